@@ -1,0 +1,44 @@
+"""Working space in the cluster's shared folder, where results outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    run = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/rollbook-{run}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and continue from there.
+
+    Besides cutting the lineage, the written table tells the optimizer its true size, so later
+    joins choose between broadcast and shuffle on facts.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_count(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Like ``materialize``, also counting the rows while they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")), purpose)
+    return stored, written.get["rows"]
