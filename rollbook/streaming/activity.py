@@ -31,7 +31,7 @@ def stream_registration_activity(
 ) -> DataFrame:
     """Count adds, waitlistings and drops per day; re-sent rows count once, late ones on their day."""
     store = store or new_folder(spark, "activity")
-    rows = stream_table(spark, source, "sfrstcr", store, batches).dropna(subset="rsts_date")
+    rows = stream_table(spark, "sfrstcr", source, store, batches).dropna(subset="rsts_date")
     is_late = F.col("activity_date") > F.col("rsts_date") + F.lit(_LATE_AFTER)
     counts = (
         classify(rows, open_records(spark, source))
@@ -74,7 +74,7 @@ def stream_registration_sessions(
         filed = merged.withColumn("end_year", F.year("last_action").cast("string"))
         table.upsert(batch, filed, remove=stored)
 
-    actions = stream_table(spark, source, "sfrstcr", store, batches).dropna(subset="rsts_date")
+    actions = stream_table(spark, "sfrstcr", source, store, batches).dropna(subset="rsts_date")
     drain(actions.select("pidm", "rsts_date", "rsts_code"), store, apply_batch)
     return table.read().drop("end_year")
 

@@ -21,7 +21,7 @@ _STATE_SETTINGS = {
 
 
 def stream_table(
-    spark: SparkSession, source: Source, table: str, store: str, batches: int
+    spark: SparkSession, table: str, source: Source, store: str, batches: int
 ) -> DataFrame:
     """A source table as a stream, whose present rows come in about ``batches`` batches.
 

@@ -24,7 +24,7 @@ def stream_best_scores(
     store = store or new_folder(spark, "scores")
     score = F.col("score").cast("bigint")
     best = (
-        placement_attempts(stream_table(spark, source, "sortest", store, batches))
+        placement_attempts(stream_table(spark, "sortest", source, store, batches))
         .groupBy(*_KEYS)
         .agg(
             F.max("score").alias("best_score"),
