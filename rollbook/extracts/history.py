@@ -7,7 +7,7 @@ from rollbook import rules
 from rollbook.functions.academics import merged_college_code
 from rollbook.functions.choices import yes_no
 from rollbook.functions.times import calendar_day
-from rollbook.operators.ordered import top_rows
+from rollbook.operators.ordered import first_rows
 from rollbook.settings import TARGET_TERM
 from rollbook.sources.records import Source, open_records
 from rollbook.students import cohorts
@@ -64,8 +64,8 @@ def record_header_flags(spark: SparkSession, source: Source) -> DataFrame:
 def latest_records(spark: SparkSession, source: Source) -> DataFrame:
     """Every known person with their most recent student record, null if they never had one."""
     records = open_records(spark, source)
-    latest = top_rows(records.history, ["pidm"], [F.desc("effective_term")], 1, "recency")
-    return records.details.select("pidm").distinct().join(latest.drop("recency"), "pidm", "left")
+    latest = first_rows(records.history, ["pidm"], [F.desc("effective_term")])
+    return records.details.select("pidm").distinct().join(latest, "pidm", "left")
 
 
 def effective_terms(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,6 @@
 """Extracts of the per-person tables and of test attempts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import rules
@@ -8,7 +8,7 @@ from rollbook.functions.academics import ap_result, gpa_number
 from rollbook.functions.choices import recode
 from rollbook.functions.lists import collect_runs, whole_list
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.ordered import number_rows, top_rows
+from rollbook.operators.ordered import first_rows, number_rows
 from rollbook.sources.records import Source, open_records
 from rollbook.students import people, scores
 from rollbook.students.registrations import total_credits
@@ -100,14 +100,15 @@ def best_test_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 def best_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """The attempt in which each person first reached their best score on a placement test."""
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("test_date")]
-    attempts = placement_attempts(spark, source)
-    return top_rows(attempts, _PERSON_TEST, best_first, 1, "place").drop("place")
+    return first_rows(placement_attempts(spark, source), _PERSON_TEST, _best_first())
 
 
 def ranked_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's distinct attempts at a placement test, numbered from the best down."""
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("test_date")]
     attempts = placement_attempts(spark, source)
     reported = attempts.groupBy(*attempts.columns).agg(F.count("*").alias("times_reported"))
-    return number_rows(reported, _PERSON_TEST, best_first, "place")
+    return number_rows(reported, _PERSON_TEST, _best_first(), "place")
+
+
+def _best_first() -> list[Column]:
+    return [F.desc_nulls_last("score"), F.asc_nulls_last("test_date")]

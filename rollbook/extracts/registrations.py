@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook import rules
 from rollbook.functions.academics import load_label
-from rollbook.functions.lists import cut_list, whole_list
+from rollbook.functions.choices import recode
 from rollbook.functions.terms import in_years
 from rollbook.plans.schedules import current_course_lists
 from rollbook.settings import FIRST_YEAR, LAST_YEAR, TARGET_TERM
@@ -100,22 +100,17 @@ def target_term_course_lists(spark: SparkSession, source: Source) -> DataFrame:
 def schedule_lists(spark: SparkSession, source: Source) -> DataFrame:
     """Each student's enrolled courses of a term as one list, by subject and number."""
     records = open_records(spark, source)
-    listed = whole_list(courses.course_runs(_has_subject(), courses.BY_SUBJECT))
-    counted = _counted_courses(enrolled_rows(records), records, PERSON_TERM)
-    return counted.groupBy(*PERSON_TERM).agg(listed.alias("courses"))
+    shelved = _shelve(enrolled_rows(records), records, PERSON_TERM, F.lit(courses.SCHEDULE))
+    return courses.spell_lists(shelved, [courses.SCHEDULE]).select(*PERSON_TERM, courses.SCHEDULE)
 
 
 def course_lists_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """Per student and term, the courses enrolled in, waited for, and left."""
     records = open_records(spark, source)
-    statuses = {"enrolled_in": ENROLLED, "waited_for": WAITING, "left_courses": NOT_ENROLLED}
-    lists = {
-        name: whole_list(courses.course_runs(_has_subject() & (F.col("enrl_status") == status)))
-        for name, status in statuses.items()
-    }
+    lists = {ENROLLED: "enrolled_in", WAITING: "waited_for", NOT_ENROLLED: "left_courses"}
     rows = classify(records.registrations, records)
-    counted = _counted_courses(rows, records, [*PERSON_TERM, "enrl_status"])
-    return counted.groupBy(*PERSON_TERM).agg(*(lists[name].alias(name) for name in lists))
+    shelved = _shelve(rows, records, PERSON_TERM, recode("enrl_status", lists), "enrl_status")
+    return courses.spell_lists(shelved, list(lists.values())).select(*PERSON_TERM, *lists.values())
 
 
 def course_history_lists(
@@ -123,25 +118,25 @@ def course_history_lists(
 ) -> DataFrame:
     """All courses each student ever enrolled in as one list, cut if it is too long."""
     records = open_records(spark, source)
-    listed = cut_list(courses.course_runs(_has_subject()), max_bytes)
-    counted = _counted_courses(enrolled_rows(records), records, ["pidm"])
-    return counted.groupBy("pidm").agg(listed.alias("courses"))
+    shelved = _shelve(enrolled_rows(records), records, ["pidm"], F.lit("courses"))
+    return courses.spell_lists(shelved, ["courses"], max_bytes).select("pidm", "courses")
 
 
 def campus_schedules(spark: SparkSession, source: Source) -> DataFrame:
     """Credits and course lists of all rows by person, term, campus and level, known or not."""
     records = open_records(spark, source)
     keys = [*PERSON_TERM, "camp_code", "levl_code"]
-    runs = courses.registered_runs(_has_subject())
-    lists = (whole_list(runs[name]).alias(name) for name in runs)
-    counted = _counted_courses(records.registrations, records, keys)
-    return counted.groupBy(*keys).agg(total_credits("credits").alias("credits"), *lists)
+    shelved = _shelve(records.registrations, records, keys, courses.registered_shelf())
+    return courses.spell_lists(shelved, courses.REGISTERED_LISTS).drop("runs")
 
 
-def _has_subject() -> Column:
-    return F.col("subject").isNotNull()
-
-
-def _counted_courses(rows: DataFrame, records: Records, keys: list[str]) -> DataFrame:
+def _shelve(
+    rows: DataFrame, records: Records, keys: list[str], shelf: Column, *shelf_inputs: str
+) -> DataFrame:
     named = courses.with_course(rows, courses.active_sections(records), "left")
-    return courses.count_courses(named, keys)
+    return courses.shelve_courses(
+        courses.count_courses(named, [*keys, *shelf_inputs]),
+        keys,
+        F.when(F.col("subject").isNotNull(), shelf),
+        total_credits("credits").alias("credits"),
+    )

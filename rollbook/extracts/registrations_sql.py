@@ -45,7 +45,7 @@ FULL_PART_TIME = (
 TARGET_TERM_COURSE_LISTS = statement(current_lists("(FROM enrolled WHERE term_code = '202140')"))
 
 SCHEDULE_LISTS = statement("""
-    SELECT pidm, term_code, string_agg(item, ', ' ORDER BY subject, course_number) AS courses
+    SELECT pidm, term_code, string_agg(item, ', ' ORDER BY subject, course_number) AS schedule
     FROM enrolled LEFT JOIN active_section USING (term_code, crn) GROUP BY pidm, term_code""")
 
 COURSE_LISTS_BY_STATUS = statement(f"""

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from rollbook import rules
 from rollbook.functions.academics import course_label, is_first_year_course
-from rollbook.functions.choices import first_match
 from rollbook.functions.lists import empty_to_null
 from rollbook.functions.terms import year_text
 from rollbook.sources.records import Source, open_records
-from rollbook.students.courses import course_groups
+from rollbook.students.courses import registered_shelf
 from rollbook.students.registrations import SECTION
 
 
@@ -33,9 +32,8 @@ def section_seasons(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def section_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """The course list that each section falls into, or ``none``."""
-    group = first_match([(belongs, name) for name, belongs in course_groups().items()], "none")
-    return section_catalog(spark, source).select(*SECTION, group.alias("course_group"))
+    """The list of a term's courses that each section falls into, if any."""
+    return section_catalog(spark, source).select(*SECTION, registered_shelf().alias("listed_in"))
 
 
 def first_year_sections(spark: SparkSession, source: Source) -> DataFrame:

@@ -16,7 +16,7 @@ SECTION_SEASONS = statement(
 SECTION_GROUPS = statement(f"""
     SELECT term_code, crn,
            CASE WHEN subject IN ('ENGL', 'MATH') THEN lower(subject) WHEN {IS_FIRST_YEAR} THEN 'fye'
-                WHEN {IS_OTHER} THEN 'oth' ELSE 'none' END AS course_group
+                WHEN {IS_OTHER} THEN 'oth' END || '_registered' AS listed_in
     FROM any_section""")
 
 FIRST_YEAR_SECTIONS = statement(f"FROM any_section WHERE {IS_FIRST_YEAR}")

@@ -44,14 +44,14 @@ def or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
-def nulls_last_key(*values: ColumnOrName) -> Column:
-    """A struct that sorts by each of ``values`` in turn, with nulls after everything else."""
-    parts = []
+def nulls_last_fields(values: Iterable[ColumnOrName]) -> list[Column]:
+    """Fields that make a struct sort by each of ``values`` in turn, with nulls last."""
+    fields = []
     for position, value in enumerate(map(as_column, values)):
-        parts += [value.isNull().alias(f"missing_{position}"), value.alias(f"value_{position}")]
-    return F.struct(*parts)
+        fields += [value.isNull().alias(f"missing_{position}"), value.alias(f"value_{position}")]
+    return fields
 
 
 def first_by(row: Column, order: Iterable[ColumnOrName], where: Column) -> Column:
     """Aggregate: ``row`` of the first input in ``order`` (nulls last) that satisfies ``where``."""
-    return F.min_by(row, F.when(where, nulls_last_key(*order)))
+    return F.min_by(row, F.when(where, F.struct(*nulls_last_fields(order))))

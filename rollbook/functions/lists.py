@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.choices import ColumnOrName, as_column, nulls_last_key
+from rollbook.functions.choices import ColumnOrName, as_column, nulls_last_fields
 
 SEPARATOR = ", "
 ELLIPSIS = "..."
@@ -29,14 +29,24 @@ def collect_runs(
     item: ColumnOrName,
     count: ColumnOrName,
     order: Sequence[ColumnOrName] = (),
-    where: Column | None = None,
+    shelf: ColumnOrName | None = None,
 ) -> Column:
-    """Aggregate: the runs that satisfy ``where``, sorted by ``order`` (nulls last), then item."""
+    """Aggregate: a group's runs, sorted by ``order`` (nulls last) and then by item.
+
+    Several lists are best collected as one. ``shelf`` then names the list that each item is for,
+    or is null to leave it out, and ``runs_on`` takes the lists apart again.
+    """
     item = as_column(item)
-    wanted = item != "" if where is None else where & (item != "")
-    position = [nulls_last_key(*order).alias("position")] if order else []
-    run = F.struct(*position, item.alias("item"), as_column(count).cast("bigint").alias("count"))
-    return F.sort_array(F.collect_list(F.when(wanted, run)))
+    fields = [*nulls_last_fields(order), item.alias("item"), as_column(count).alias("count")]
+    wanted = item != ""
+    if shelf is not None:
+        fields.append(as_column(shelf).alias("shelf"))
+        wanted &= as_column(shelf).isNotNull()
+    return F.sort_array(F.collect_list(F.when(wanted, F.struct(*fields))))
+
+
+def runs_on(runs: ColumnOrName, shelf: str) -> Column:
+    return F.filter(runs, lambda run: run["shelf"] == shelf)
 
 
 def whole_list(runs: ColumnOrName, times: Column | int = 1, separator: str = SEPARATOR) -> Column:
@@ -46,7 +56,7 @@ def whole_list(runs: ColumnOrName, times: Column | int = 1, separator: str = SEP
         repeats = (run["count"] * times - 1).cast("int")
         return F.concat(F.repeat(_separated(run, separator), repeats), run["item"])
 
-    return F.when(F.size(runs) > 0, F.array_join(F.transform(runs, spell), separator))
+    return empty_to_null(F.array_join(F.transform(runs, spell), separator))
 
 
 def cut_list(runs: ColumnOrName, max_bytes: int) -> Column:

@@ -9,9 +9,9 @@ from rollbook import rules
 from rollbook.functions.choices import is_true
 from rollbook.functions.terms import year_text
 from rollbook.models.features import ACT, GPA, SAT
+from rollbook.scratch import materialize
 from rollbook.settings import TARGET_TERM
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import materialize
 from rollbook.students.scores import with_best_exams
 from rollbook.students.warehouse import registered_rows
 

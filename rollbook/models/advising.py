@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import number_rows, top_rows
+from rollbook.scratch import materialize
 from rollbook.settings import TARGET_TERM, TERM_BEFORE_TARGET
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import materialize
 from rollbook.students.courses import course_flows, enrolled_courses, term_schedules
 
 # The model keeps, for each course, this many of the courses that most often follow it.

@@ -10,9 +10,9 @@ from rollbook import rules
 from rollbook.functions.academics import merged_college_code
 from rollbook.functions.choices import or_zero
 from rollbook.functions.terms import fall_terms, has_season, term_year
+from rollbook.scratch import materialize
 from rollbook.settings import FIRST_CENSUS_TERM, LAST_CENSUS_TERM, LAST_YEAR
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import materialize
 from rollbook.students.courses import enrolled_courses, term_schedules
 from rollbook.students.warehouse import registered_rows
 

@@ -12,9 +12,9 @@ from rollbook.functions.choices import is_true, or_zero
 from rollbook.functions.terms import fall_terms
 from rollbook.models.features import ACT, GPA, MATH_PLACEMENT, TERM_CREDITS
 from rollbook.operators.joins import prefilter
+from rollbook.scratch import materialize, new_folder
 from rollbook.settings import FIRST_YEAR, LAST_YEAR
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import materialize, new_folder
 from rollbook.students import courses, people
 from rollbook.students.aid import is_pell_offer, is_real_offer
 from rollbook.students.cohorts import admitted_freshmen, cohort_outcomes

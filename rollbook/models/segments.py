@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.choices import or_zero
+from rollbook.scratch import materialize
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import materialize
 from rollbook.sources.sinks import write_report
 from rollbook.students.warehouse import registered_rows
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
-from rollbook.sources.scratch import materialize
+from rollbook.scratch import materialize
 
 
 def weighted_baskets(

@@ -1,15 +1,21 @@
-"""Connected components and PageRank as joins and aggregations."""
+"""Connected components and PageRank of graphs that need not fit one machine."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.sizing import is_small, shuffle_width
-from rollbook.sources.scratch import materialize, materialize_and_count
+from rollbook.scratch import materialize, materialize_and_count
 
+# With Spark's default batch size, a task merges up to two million edges at a time.
+_BATCHES_AT_ONCE = 200
 _ITERATIONS_PER_TABLE = 5
+_MAX_BROADCAST_NODES = 200_000
 
 
 def link_by_shared_value(
@@ -38,58 +44,66 @@ def link_by_shared_value(
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """For each ``node`` with an edge: the smallest node of its ``component``, and its ``size``.
 
-    Edges (``src``, ``dst``) are undirected and connect only within equal ``scope`` values. The
-    method is randomised contraction (Bögeholz, Brand and Todor, 2020): each node moves to the
-    neighbour that hashes lowest, which shrinks the graph by a constant factor per step on average,
-    however long its chains are.
+    Edges join two different bigint nodes (``src``, ``dst``) within equal ``scope`` values. Every
+    task merges the edges it holds into pieces, each named after one of its nodes. Pieces that
+    share a node form a smaller graph, which is treated alike until no edge is left. A chain
+    shrinks by a constant factor per level on average, and by far more if its ids lie close.
     """
     scope = list(scope)
-    edges, remaining = materialize_and_count(_simple_edges(edges, scope), "edges")
-    moves: list[DataFrame] = []
-    while remaining or not moves:
-        moves.append(materialize(_choose_moves(edges, scope, seed=len(moves)), "moves"))
-        edges, remaining = materialize_and_count(_contract(edges, moves[-1], scope), "edges")
-
-    ends = moves.pop()
-    for move in reversed(moves):
-        onward = ends.withColumnsRenamed({"target": "_end"}).withColumnsRenamed({"node": "target"})
-        ends = lookup_join(move, onward, [*scope, "target"]).select(
-            *scope, "node", F.coalesce("_end", "target").alias("target")
-        )
-    ends = materialize(ends, "components")
-    components = ends.groupBy(*scope, "target").agg(
+    levels: list[DataFrame] = []
+    edges, remaining = materialize_and_count(edges.select(*scope, "src", "dst").distinct(), "edges")
+    while remaining or not levels:
+        nearby = edges.repartitionByRange(*scope, "dst", "src")
+        schema = nearby.toDF(*scope, "node", "piece").schema
+        pieces = materialize(nearby.mapInPandas(_piece_finder(len(levels)), schema), "pieces")
+        levels.append(pieces)
+        touching = link_by_shared_value(pieces, "piece", ["node"], scope)
+        edges, remaining = materialize_and_count(touching.distinct(), "edges")
+
+    ends = None
+    for pieces in reversed(levels):
+        placed = pieces.groupBy(*scope, "node").agg(F.min("piece").alias("piece"))
+        if ends is not None:
+            onward = ends.toDF(*scope, "piece", "_end")
+            placed = lookup_join(placed, onward, [*scope, "piece"], skewed_like=pieces).select(
+                *scope, "node", F.coalesce("_end", "piece").alias("piece")
+            )
+        ends = materialize(placed, "pieces")
+    components = ends.groupBy(*scope, "piece").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup_join(ends, components, [*scope, "target"], "inner").drop("target")
-
-
-def _simple_edges(edges: DataFrame, scope: list[str]) -> DataFrame:
-    return (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(*scope, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .distinct()
-    )
+    return lookup_join(ends, components, [*scope, "piece"], "inner").drop("piece")
 
 
-def _choose_moves(edges: DataFrame, scope: list[str], seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+def _piece_finder(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A task's function from edges to (``node``, ``piece``), using bounded memory.
 
-    lower_end = F.when(priority("src") <= priority("dst"), F.col("src")).otherwise(F.col("dst"))
-    return (
-        edges.select(*scope, F.explode(F.array("src", "dst")).alias("node"), lower_end.alias("end"))
-        .groupBy(*scope, "node")
-        .agg(F.min_by("end", priority("end")).alias("target"))
-    )
-
-
-def _contract(edges: DataFrame, moves: DataFrame, scope: list[str]) -> DataFrame:
-    moved = edges
-    for end in ("src", "dst"):
-        targets = moves.withColumnsRenamed({"node": end})
-        moved = lookup_join(moved, targets, [*scope, end], "inner", skewed_like=edges)
-        moved = moved.withColumn(end, F.col("target")).drop("target")
-    return _simple_edges(moved, scope)
+    It refers to nothing else in this package, so executors need not have the package installed.
+    """
+    batches_at_once = _BATCHES_AT_ONCE
+
+    def roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        parent = np.arange(size)
+        while (apart := parent[a] != parent[b]).any():
+            a, b = parent[a[apart]], parent[b[apart]]
+            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(parent, parent[parent]):
+                parent = parent[parent]
+        return parent
+
+    def find_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while held := list(islice(batches, batches_at_once)):
+            edges = pd.concat(held)
+            scope = list(edges.columns[:-2])
+            ends = edges.melt(scope, ["src", "dst"], value_name="node")[[*scope, "node"]]
+            # A piece is named after the node that hashes lowest, so no order of ids is slow.
+            hashed = ends.assign(hash=pd.util.hash_array(ends["node"].to_numpy() ^ seed))
+            numbers = hashed.groupby([*scope, "hash", "node"], dropna=False).ngroup().to_numpy()
+            nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
+            root = roots(len(nodes), *np.split(numbers, 2))
+            yield nodes.assign(piece=nodes["node"].to_numpy()[root])
+
+    return find_pieces
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -115,16 +129,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         .groupBy("src")
         .agg(pool.alias("dst"), F.sum("share").alias("share"))
     )
-    shares = materialize(shares.unionByName(into_pool), "shares")
+    # The pool must keep its row even if there are no dead ends, because it reaches all nodes.
+    pool_to_itself = nodes.limit(1).select(pool, pool, F.lit(0.0))
+    shares = materialize(shares.unionByName(into_pool).union(pool_to_itself), "shares")
 
     start = F.when(F.col("node").isNull(), n_nodes - n_passing).otherwise(1) * even_share
     restart = start * (1 - damping)
-    # The pool must stay in the table even if there are no dead ends, because it reaches all nodes.
-    shares = shares.union(nodes.limit(1).select(pool, pool, F.lit(0.0)))
     scores = shares.select(F.col("dst").alias("node")).distinct().withColumn("score", start)
     for done in range(1, iterations + 1):
+        known = F.broadcast(scores) if n_nodes <= _MAX_BROADCAST_NODES else scores
         scores = (
-            shares.join(scores, F.col("src").eqNullSafe(F.col("node")))
+            shares.join(known, F.col("src").eqNullSafe(F.col("node")))
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("share") * F.col("score")).alias("passed"))
             .select("node", (restart + F.col("passed") * damping).alias("score"))

@@ -15,7 +15,7 @@ from rollbook.functions.choices import ColumnOrName, or_zero
 from rollbook.functions.lists import SEPARATOR
 from rollbook.operators.joins import null_safe_join
 from rollbook.operators.sizing import is_small, shuffle_width
-from rollbook.sources.scratch import materialize
+from rollbook.scratch import materialize
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
@@ -33,16 +33,20 @@ class OrderedGroups:
     _rows: DataFrame
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
+    _cut_groups: DataFrame | None = None
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     ) -> "OrderedGroups":
-        if not is_small(rows):
-            # The cuts come from a sample, so they are fixed by writing the rows down.
-            sliced = rows.repartitionByRange(*keys, *order)
-            rows = materialize(sliced.withColumn(_SLICE, F.spark_partition_id()), "slices")
-        return cls(rows, keys, order)
+        if is_small(rows):
+            return cls(rows, keys, order)
+        # The cuts come from a sample, so they are fixed by writing the rows down.
+        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        sliced = materialize(sliced, "slices")
+        # Only the last group of a slice can go on in the next, so there is at most one per slice.
+        last_groups = sliced.groupBy(_SLICE).agg(F.max(F.struct(*keys)).alias("_group"))
+        return cls(sliced, keys, order, F.broadcast(last_groups.select("_group")))
 
     @property
     def rows(self) -> DataFrame:
@@ -68,13 +72,12 @@ class OrderedGroups:
         local = F.sum(value).over(Window.partitionBy(*self._piece))
         if not self._is_sliced:
             return self._with(name, local)
-        group = Window.partitionBy(*self.keys)
-        whole = F.when(F.count("*").over(group) > 1, F.sum("_subtotal").over(group))
+        whole = F.sum("_subtotal").over(Window.partitionBy(*self.keys))
         return self._with(name, F.coalesce(_CARRIED, local), self._carry(F.sum(value), whole))
 
     @property
     def _is_sliced(self) -> bool:
-        return _SLICE in self._rows.columns
+        return self._cut_groups is not None
 
     @property
     def _piece(self) -> list[str]:
@@ -91,7 +94,8 @@ class OrderedGroups:
 
     def _carry(self, subtotal: Column, across_slices: Column) -> DataFrame:
         return (
-            self._rows.groupBy(*self._piece)
+            self._rows.join(self._cut_groups, F.struct(*self.keys) == F.col("_group"), "left_semi")
+            .groupBy(*self._piece)
             .agg(subtotal.alias("_subtotal"))
             .select(*self._piece, across_slices.alias(_CARRIED))
             .where(F.col(_CARRIED).isNotNull())
@@ -130,6 +134,11 @@ def top_rows(
     return ranked.where(F.col(name) <= limit)
 
 
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row of each group in ``order``."""
+    return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:

@@ -1,15 +1,16 @@
 """Nearest neighbours among sets by Jaccard similarity, in work linear in the number of sets."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import number_rows, top_rows
 from rollbook.operators.sizing import shuffle_width
-from rollbook.sources.scratch import materialize, materialize_and_count
+from rollbook.scratch import materialize, materialize_and_count
 
 _PAIRS = "id bigint, peer bigint, similarity double"
 
@@ -34,7 +35,7 @@ def most_similar_sets(
         .select("ordering", "block", "id", "items", "is_query")
         .repartition(shuffle_width(sets), "ordering", "block")
         .groupBy("ordering", "block")
-        .applyInArrow(lambda block: _best_in_block(block, k), _PAIRS)
+        .applyInArrow(_block_searcher(k), _PAIRS)
     )
     found = materialize(_ranked(nearby.distinct(), k), "peers")
 
@@ -68,28 +69,34 @@ def _overlapping(queries: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _best_in_block(block: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` best peers within one block, from a single matrix product."""
-    block = block.sort_by("id")
-    ids = block["id"].to_numpy()
-    items = block["items"].combine_chunks()
-    codes = pc.list_flatten(items).dictionary_encode()
-    holds = np.zeros((len(ids), len(codes.dictionary)), dtype=np.float32)
-    holds[pc.list_parent_indices(items).to_numpy(), codes.indices.to_numpy()] = 1
-
-    queries = np.flatnonzero(block["is_query"].to_numpy())
-    sizes = holds.sum(axis=1, dtype=np.float64)
-    shared = holds[queries] @ holds.T
-    similarity = shared / (sizes[queries, None] + sizes - shared)
-    rows = np.arange(len(queries))
-    similarity[rows, queries] = 0
-
-    picks = []
-    for _ in range(k):
-        peers = similarity.argmax(axis=1)
-        picks.append(
-            pa.table({"id": ids[queries], "peer": ids[peers], "similarity": similarity[rows, peers]})
-        )
-        similarity[rows, peers] = 0
-    best = pa.concat_tables(picks)
-    return best.filter(pc.greater(best["similarity"], 0))
+def _block_searcher(k: int) -> Callable[[pa.Table], pa.Table]:
+    """A task's function that finds each query's ``k`` best peers in a block by one matrix product.
+
+    It refers to nothing else in this package, so executors need not have the package installed.
+    """
+
+    def search(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        ids = block["id"].to_numpy()
+        items = block["items"].combine_chunks()
+        codes = items.flatten().dictionary_encode()
+        holds = np.zeros((len(ids), len(codes.dictionary)), dtype=np.float32)
+        holds[items.value_parent_indices().to_numpy(), codes.indices.to_numpy()] = 1
+
+        queries = np.flatnonzero(block["is_query"].to_numpy())
+        sizes = holds.sum(axis=1, dtype=np.float64)
+        shared = holds[queries] @ holds.T
+        similarity = shared / (sizes[queries, None] + sizes - shared)
+        rows = np.arange(len(queries))
+        similarity[rows, queries] = 0
+
+        picks = []
+        for _ in range(k):
+            peers = similarity.argmax(axis=1)
+            best = similarity[rows, peers]
+            pick = pa.table({"id": ids[queries], "peer": ids[peers], "similarity": best})
+            picks.append(pick.filter(best > 0))
+            similarity[rows, peers] = 0
+        return pa.concat_tables(picks)
+
+    return search

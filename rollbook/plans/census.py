@@ -8,7 +8,6 @@ from rollbook.functions.academics import merged_college_code
 from rollbook.functions.choices import or_zero
 from rollbook.functions.terms import is_well_formed, years_later
 from rollbook.functions.times import at_hour, calendar_day
-from rollbook.operators.joins import null_safe_join
 from rollbook.settings import EnrollmentSettings
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import CREDIT_TOTAL

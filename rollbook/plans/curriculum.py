@@ -10,8 +10,8 @@ from rollbook.functions.choices import or_zero
 from rollbook.functions.lists import SEPARATOR
 from rollbook.operators.baskets import frequent_sets, take_next_item, weighted_baskets
 from rollbook.operators.graphs import page_rank
+from rollbook.scratch import materialize
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import materialize
 from rollbook.students.courses import course_flows, enrolled_courses, term_schedules
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
+from rollbook.scratch import new_folder
 from rollbook.settings import TARGET_TERM, EnrollmentSettings
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import new_folder
 from rollbook.sources.sinks import write_report
 from rollbook.sources.stored import StoredTable
 from rollbook.students.scores import with_best_exams, with_every_exam

@@ -9,16 +9,17 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import rules
 from rollbook.functions.academics import index_score, is_full_time, load_label
-from rollbook.functions.choices import is_true, yes_no
+from rollbook.functions.choices import first_match, is_true, yes_no
 from rollbook.functions.lists import distinct_list, whole_list
 from rollbook.functions.terms import in_years
 from rollbook.functions.times import at_hour, instant
 from rollbook.operators.joins import fan_out_join, lookup_join, prefilter
+from rollbook.scratch import new_folder
 from rollbook.settings import (
     FIRST_YEAR,
     LAST_YEAR,
@@ -29,19 +30,12 @@ from rollbook.settings import (
 )
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.schemas import CREDIT_TOTAL
-from rollbook.sources.scratch import new_folder
 from rollbook.sources.sinks import write_report
 from rollbook.sources.stored import StoredTable
 from rollbook.students import courses, holds, people
 from rollbook.students.aid import is_pell_offer, with_pell_flag
 from rollbook.students.cohorts import admitted_freshmen, cohort_members, describe_members
-from rollbook.students.registrations import (
-    ENROLLED,
-    PERSON_TERM,
-    WAITING,
-    classify,
-    total_credits,
-)
+from rollbook.students.registrations import ENROLLED, PERSON_TERM, WAITING, classify, total_credits
 from rollbook.students.scores import best_scores_wide
 
 # The report's columns, in the order its consumers expect.
@@ -193,7 +187,7 @@ def _profiles(
             people.schedule_blocks(records.details).where(in_terms),
         )
     )
-    return members.select("*", "name.*").withColumns(_derived_columns(settings.corrected))
+    return _spelled_out(members.select("*", "name.*"), settings)
 
 
 def _course_history(records: Records, terms: Sequence[str], excluded_campus: str) -> DataFrame:
@@ -216,29 +210,28 @@ def _course_history(records: Records, terms: Sequence[str], excluded_campus: str
 def _members_with_courses(
     records: Records, terms: Sequence[str], settings: FreshmenSettings
 ) -> DataFrame:
-    """Cohort members with their credits and all course lists, from one read of registrations."""
+    """Cohort members with their credits and shelved courses, from one read of registrations."""
     admitted = admitted_freshmen(records, F.col("term_code").isin(*terms)).select(
         *PERSON_TERM, "coll_code", "program_code", "resd_code"
     )
     this_term = F.col("taken_in") == F.col("term_code")
     enrolled = F.col("enrl_status") == ENROLLED
     current = enrolled & this_term
-    return (
-        _course_history(records, terms, settings.excluded_campus)
-        .join(admitted, "pidm")
-        .where(F.col("taken_in") <= F.col("term_code"))
-        .groupBy(*admitted.columns)
-        .agg(
-            F.sum(F.when(current, F.col("n_rows"))).alias("enrolled_rows"),
-            total_credits(F.when(current, F.col("credits"))).alias("credits"),
-            *(runs.alias(name) for name, runs in courses.registered_runs(current).items()),
-            *courses.prior_lists(enrolled & ~this_term, settings.max_list_bytes),
-            courses.waitlist(
-                ~enrolled & this_term, settings.waitlist_skips, settings.max_list_bytes
-            ),
-        )
-        .where(F.col("enrolled_rows") > 0)
+    shelf = first_match(
+        [
+            (current, courses.registered_shelf()),
+            (enrolled, courses.prior_shelf()),
+            (this_term, courses.waitlist_shelf(settings.waitlist_skips)),
+        ]
     )
+    history = _course_history(records, terms, settings.excluded_campus).join(admitted, "pidm")
+    return courses.shelve_courses(
+        history.where(F.col("taken_in") <= F.col("term_code")),
+        admitted.columns,
+        shelf,
+        F.sum(F.when(current, F.col("n_rows"))).alias("enrolled_rows"),
+        total_credits(F.when(current, F.col("credits"))).alias("credits"),
+    ).where(F.col("enrolled_rows") > 0)
 
 
 def _personal_facts(details: DataFrame) -> DataFrame:
@@ -274,17 +267,21 @@ def _with_every_row(members: DataFrame, offers: DataFrame, blocks: DataFrame) ->
     return fan_out_join(fan_out_join(members, pell, PERSON_TERM), blocks, PERSON_TERM)
 
 
-def _derived_columns(corrected: bool) -> dict[str, Column]:
-    """The spelled-out columns. Uncorrected, each course counts once per AP comment and vice versa."""
-    per_course = 1 if corrected else F.coalesce("n_comments", F.lit(1))
-    per_comment = 1 if corrected else F.col("enrolled_rows")
+def _spelled_out(members: DataFrame, settings: FreshmenSettings) -> DataFrame:
+    """Add the display columns. Uncorrected, a course counts once per AP comment and vice versa."""
+    per_course = 1 if settings.corrected else F.coalesce("n_comments", F.lit(1))
+    per_comment = 1 if settings.corrected else F.col("enrolled_rows")
     credits = (F.col("credits") * per_course).cast(CREDIT_TOTAL)
-    lists = [name for name in REPORT_COLUMNS if name.endswith("_registered")]
-    return {
+    derived = {
         "pell_award": yes_no(F.col("has_pell")),
         "index_score": index_score("act_score", "hs_gpa"),
         "term_registered_credits": credits,
         "ft_pt_ind": load_label(credits),
         "ap_courses": whole_list("ap_runs", per_comment),
-        **{name: whole_list(name, per_course) for name in lists},
     }
+    return (
+        members.withColumns(derived)
+        .transform(courses.spell_lists, courses.REGISTERED_LISTS, times=per_course)
+        .transform(courses.spell_lists, [courses.WAITLIST], settings.max_list_bytes)
+        .transform(courses.spell_prior_lists, settings.max_list_bytes)
+    )

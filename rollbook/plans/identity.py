@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.graphs import connected_components, link_by_shared_value
 from rollbook.operators.joins import lookup_join
+from rollbook.scratch import materialize
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import materialize
 from rollbook.students import people
 
 _NAMESAKES = ["birth_date", "last_name", "first_name"]

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.choices import first_match, is_true
 from rollbook.operators.joins import lookup_join
+from rollbook.scratch import materialize, new_folder
 from rollbook.sources.delimited import UNPARSED, read_extract
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import materialize, new_folder
+from rollbook.sources.schemas import TABLES
 from rollbook.sources.sinks import write_report
 from rollbook.sources.stored import KeyedTable, StoredTable
-from rollbook.students.registrations import SECTION, deciding_rows, total_credits
+from rollbook.students.registrations import REGISTRATION, SECTION, deciding_rows, total_credits
 
 LOADED = "loaded"
 
@@ -50,14 +51,21 @@ def load_registration_extract(
     )
 
 
-def merge_registrations(table: StoredTable, batch: str, changes: DataFrame) -> None:
-    """Merge a batch into the current registrations, rewriting only the terms that it touches.
+def current_registrations(spark: SparkSession, store: str) -> KeyedTable:
+    """The stored deciding row of every registration, filed by term."""
+    schema = ", ".join(f"{field.name} {field.type}" for field in TABLES["sfrstcr"])
+    return KeyedTable(spark, store, schema, REGISTRATION, "term_code")
+
+
+def merge_registrations(table: KeyedTable, batch: str, changes: DataFrame) -> None:
+    """Insert and update the registrations of one batch, reading only the terms that it touches.
 
     The deciding row wins whether it is stored or new, so late and re-sent rows do no harm.
     """
-    if batch not in table.batches:
-        terms = table.partitions_of(changes)
-        table.replace(batch, deciding_rows(table.read(terms).unionByName(changes)), terms)
+    if not table.has(batch):
+        terms = table.changes.partitions_of(changes)
+        stored = table.read(terms, matching=changes.select(*REGISTRATION).distinct())
+        table.upsert(batch, deciding_rows(stored.unionByName(changes)))
 
 
 def registration_upsert(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
@@ -66,13 +74,12 @@ def registration_upsert(spark: SparkSession, source: Source, store: str | None =
     A run on the same ``store`` goes on with the first year that is not merged yet.
     """
     changes = open_records(spark, source).registrations
-    store = store or new_folder(spark, "registrations")
     year = F.year("activity_date")
     batch = F.when(year.isNull(), "undated").otherwise(F.format_string("%04d", year))
     # Filing the changes by year first spares each merge a scan of the whole history.
     inbox = StoredTable(spark, new_folder(spark, "changes"), "batch")
     inbox.append("history", changes.withColumn("batch", batch))
-    current = StoredTable(spark, store, "term_code", changes.schema)
+    current = current_registrations(spark, store or new_folder(spark, "registrations"))
     for name in sorted(inbox.folders):
         merge_registrations(current, name, inbox.read([name]).drop("batch"))
     return current.read()

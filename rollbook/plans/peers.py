@@ -8,9 +8,9 @@ from rollbook.operators.graphs import connected_components, link_by_shared_value
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import top_rows
 from rollbook.operators.similarity import most_similar_sets
+from rollbook.scratch import materialize
 from rollbook.settings import TARGET_TERM
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import materialize
 from rollbook.students.courses import enrolled_courses
 from rollbook.students.registrations import PERSON_TERM, REGISTRATION, SECTION, enrolled_rows
 

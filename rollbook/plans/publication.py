@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordered import OrderedGroups
+from rollbook.scratch import materialize
 from rollbook.settings import LAST_CENSUS_TERM
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.scratch import materialize
 from rollbook.students.warehouse import ethnicity, registered_rows
 
 

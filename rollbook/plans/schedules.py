@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rollbook import rules
 from rollbook.functions.academics import load_label
-from rollbook.functions.lists import whole_list
 from rollbook.settings import TARGET_TERM
 from rollbook.sources.records import Source, open_records
 from rollbook.students import courses
@@ -46,8 +45,8 @@ def current_course_lists(spark: SparkSession, source: Source, term: str | None =
         in_term = F.col("term_code") == term
         rows, sections = rows.where(in_term), sections.where(in_term)
     counted = courses.count_courses(courses.with_course(rows, sections, "left"), PERSON_TERM)
-    runs = courses.registered_runs(F.col("subject").isNotNull())
-    return counted.groupBy(*PERSON_TERM).agg(*(whole_list(runs[name]).alias(name) for name in runs))
+    shelved = courses.shelve_courses(counted, PERSON_TERM, courses.registered_shelf())
+    return courses.spell_lists(shelved, courses.REGISTERED_LISTS).drop("runs")
 
 
 def prior_course_lists(
@@ -62,9 +61,9 @@ def prior_course_lists(
     rows = courses.with_course(
         enrolled_rows(records).where(earlier), courses.active_sections(records).where(earlier)
     )
-    lists = courses.prior_lists(F.col("subject").isNotNull(), max_bytes)
-    listed = courses.count_courses(rows, ["pidm"]).groupBy("pidm").agg(*lists)
-    return listed.dropna(how="all", subset=listed.columns[1:])
+    counted = courses.count_courses(rows, ["pidm"])
+    shelved = courses.shelve_courses(counted, ["pidm"], courses.prior_shelf())
+    return courses.spell_prior_lists(shelved.where(F.size("runs") > 0), max_bytes).drop("runs")
 
 
 def waitlisted_courses(
@@ -75,5 +74,7 @@ def waitlisted_courses(
     waitlisted = records.registrations.where(F.col("rsts_code") == rules.WAITLISTED)
     waiting = classify(waitlisted, records).where(F.col("enrl_status") == WAITING)
     rows = courses.with_course(waiting, courses.active_sections(records))
-    listed = courses.waitlist(F.col("subject").isNotNull(), (rules.ENGLISH, rules.MATH), max_bytes)
-    return courses.count_courses(rows, PERSON_TERM).groupBy(*PERSON_TERM).agg(listed).dropna()
+    counted = courses.count_courses(rows, PERSON_TERM)
+    shelved = courses.shelve_courses(counted, PERSON_TERM, courses.waitlist_shelf())
+    listed = courses.spell_lists(shelved.where(F.size("runs") > 0), [courses.WAITLIST], max_bytes)
+    return listed.drop("runs")

@@ -9,12 +9,13 @@ from rollbook.functions.lists import collect_runs, cut_list, empty_to_null
 from rollbook.functions.times import seconds_between
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import exact_quantiles, leading_items, number_rows
-from rollbook.sources.records import Source, open_records
+from rollbook.scratch import materialize
+from rollbook.sources.records import Records, Source, open_records
 from rollbook.students import courses, people
 from rollbook.students.registrations import (
     REGISTRATION,
     SECTION,
-    current_registrations,
+    deciding_rows,
     enrolled_rows,
     is_waitlisted,
     with_seat_flag,
@@ -27,7 +28,7 @@ def course_seat_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Compare seats offered with students seated and waiting, to decide where to add sections."""
     records = open_records(spark, source)
     sections = courses.active_sections(records).dropna(subset=["subject", "course_number"])
-    current = current_registrations(records)
+    current = _places(records)
 
     taken = current.groupBy(*SECTION).agg(F.count_if("is_seated").alias("taken"))
     supply = (
@@ -40,7 +41,7 @@ def course_seat_demand(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     demand = (
-        courses.with_course(current, sections, "left", skewed_like=records.registrations)
+        courses.with_course(current, sections)
         .groupBy(*_COURSE, "pidm")
         .agg(F.bool_or("is_seated").alias("sits"), F.bool_or(is_waitlisted()).alias("waits"))
         .groupBy(*_COURSE)
@@ -59,7 +60,7 @@ def course_seat_demand(spark: SparkSession, source: Source) -> DataFrame:
 def waitlist_positions(spark: SparkSession, source: Source) -> DataFrame:
     """Number the people still waiting for each section and mark those its free seats could take."""
     records = open_records(spark, source)
-    current = current_registrations(records)
+    current = _places(records)
     waiting = current.where(is_waitlisted()).select(
         *SECTION, "pidm", F.col("rsts_date").alias("waiting_since")
     )
@@ -77,8 +78,7 @@ def waitlist_positions(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     fits = F.col("unlimited") | (F.col("queue_position") <= F.col("free_seats"))
-    ever_waiting = records.registrations.where(is_waitlisted())
-    return lookup_join(queues, room, SECTION, skewed_like=ever_waiting).select(
+    return lookup_join(queues, room, SECTION, skewed_like=waiting).select(
         *queues.columns, is_true(fits).alias("can_be_seated")
     )
 
@@ -115,6 +115,7 @@ def section_rosters(
     enrolled = enrolled_rows(records).select(*REGISTRATION)
     ids = people.current_ids(records.details).withColumn("student_id", empty_to_null("student_id"))
     members = lookup_join(enrolled.distinct(), ids, ["pidm"], skewed_like=enrolled)
+    members = materialize(members, "members")
     counts = members.groupBy(*SECTION).agg(
         F.count("*").alias("n_students"),
         F.count_if(F.col("student_id").isNull()).alias("n_unlisted"),
@@ -125,3 +126,10 @@ def section_rosters(
         .agg(cut_list(collect_runs("student_id", F.lit(1)), max_bytes).alias("roster"))
     )
     return counts.join(rosters, SECTION, "left")
+
+
+def _places(records: Records) -> DataFrame:
+    """The registrations, of any level and campus, that now hold a seat or a place in a queue."""
+    current = with_seat_flag(deciding_rows(records.registrations), records)
+    placed = current.where(F.col("is_seated") | is_waitlisted())
+    return materialize(placed.select(*REGISTRATION, "rsts_code", "rsts_date", "is_seated"), "places")

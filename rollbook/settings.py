@@ -53,7 +53,7 @@ class FreshmenSettings:
     corrected: bool = False
     excluded_campus: str = rules.EXCLUDED_CAMPUS
     ap_marker: str = rules.AP_MARKER
-    waitlist_skips: tuple[str, ...] = (rules.ENGLISH, rules.MATH)
+    waitlist_skips: tuple[str, ...] = rules.UNLISTED_WAITS
     max_list_bytes: int = rules.MAX_LIST_BYTES
 
     def __post_init__(self) -> None:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from rollbook.scratch import new_folder
 from rollbook.sources import files
-from rollbook.sources.scratch import new_folder
 
 # How the names of the entries begin that Spark's writer leaves in a result folder.
 _RESULT_ENTRIES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.operators.joins import lookup_join
+from rollbook.operators.ordered import first_rows
 from rollbook.sources import files
 
 # A partition that has gathered more folders than this is worth rewriting as one.
@@ -147,11 +148,5 @@ class KeyedTable:
         return rows.withColumns({"_version": version, "_removed": F.lit(removed)})
 
     def _current(self, changes: DataFrame) -> DataFrame:
-        columns = [name for name in changes.columns if name not in ("_version", "_removed")]
-        values = [name for name in columns if name not in self.keys]
-        return (
-            changes.groupBy(*self.keys)
-            .agg(F.max_by(F.struct("_removed", *values), "_version").alias("_last"))
-            .where(~F.col("_last._removed"))
-            .select(*(name if name in self.keys else f"_last.{name}" for name in columns))
-        )
+        last = first_rows(changes, self.keys, [F.desc("_version")])
+        return last.where(~F.col("_removed")).drop("_version", "_removed")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import calendar_day
 from rollbook.operators.intervals import label_spells
+from rollbook.scratch import new_folder
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import CREDIT_TOTAL
-from rollbook.sources.scratch import new_folder
 from rollbook.sources.stored import KeyedTable
 from rollbook.streaming.runner import drain, drain_into, stream_table
 from rollbook.students.registrations import classify, is_waitlisted, total_credits

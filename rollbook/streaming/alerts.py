@@ -8,9 +8,9 @@ from rollbook.functions.choices import or_zero
 from rollbook.operators.intervals import covering_join, without_overlaps
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import OrderedGroups
+from rollbook.scratch import materialize, new_folder
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.schemas import CREDIT_TOTAL
-from rollbook.sources.scratch import materialize, new_folder
 from rollbook.sources.stored import KeyedTable, StoredTable
 from rollbook.streaming.runner import drain, stream_table
 from rollbook.students.holds import registration_holds

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.choices import first_by
+from rollbook.scratch import new_folder
 from rollbook.sources.records import Source
-from rollbook.sources.scratch import new_folder
 from rollbook.sources.stored import KeyedTable
 from rollbook.streaming.runner import drain_into, stream_table
 from rollbook.students.scores import placement_attempts

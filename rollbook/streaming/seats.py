@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.scratch import materialize, new_folder
 from rollbook.sources.records import Records, Source, open_records
-from rollbook.sources.scratch import materialize, new_folder
 from rollbook.sources.stored import KeyedTable, StoredTable
 from rollbook.streaming.runner import drain, stream_table
 from rollbook.students.registrations import (

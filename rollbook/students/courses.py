@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from rollbook import rules
 from rollbook.functions.academics import course_label, is_first_year_course
-from rollbook.functions.lists import collect_runs, cut_list, whole_list
+from rollbook.functions.choices import first_match
+from rollbook.functions.lists import collect_runs, cut_list, runs_on, whole_list
 from rollbook.operators.joins import lookup_join
 from rollbook.sources.records import Records
 from rollbook.students.registrations import SECTION, enrolled_rows
 
-BY_NUMBER = ("course_number",)
-BY_SUBJECT = ("subject", "course_number")
+REGISTERED_LISTS = ("engl_registered", "math_registered", "fye_registered", "oth_registered")
+PRIOR_LISTS = ("engl_prior", "math_prior", "oth_prior")
+WAITLIST = "waitlisted"
+SCHEDULE = "schedule"
+_BY_SUBJECT = ("oth_registered", SCHEDULE)
 
 
 def active_sections(records: Records) -> DataFrame:
@@ -66,46 +70,60 @@ def count_courses(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def course_runs(where: Column, order: Sequence[str] = BY_NUMBER) -> Column:
-    """Aggregate over counted courses: the runs of those that satisfy ``where``."""
-    return collect_runs(course_label("subject", "course_number"), "n_rows", order, where)
+def registered_shelf() -> Column:
+    """Which of the four lists of a term's courses a course belongs to, if any."""
+    subject = F.col("subject")
+    first_year_labels = ["".join(course) for course in rules.FIRST_YEAR_COURSES]
+    is_other = subject.isNotNull() & ~course_label(subject, "course_number").isin(first_year_labels)
+    tests = [
+        subject == rules.ENGLISH,
+        subject == rules.MATH,
+        is_first_year_course(subject, "course_number"),
+        is_other,
+    ]
+    return first_match(zip(tests, REGISTERED_LISTS))
 
 
-def course_groups() -> dict[str, Column]:
-    """What makes a course English, math, first-year experience or other."""
+def prior_shelf() -> Column:
+    """Which of the three lists of earlier courses a course belongs to, if any."""
     subject = F.col("subject")
-    own_lists = subject.isin(rules.ENGLISH, rules.MATH, rules.FIRST_YEAR_SUBJECT)
-    first_year_labels = ["".join(course) for course in rules.FIRST_YEAR_COURSES]
-    return {
-        "engl": subject == rules.ENGLISH,
-        "math": subject == rules.MATH,
-        "fye": is_first_year_course(subject, "course_number"),
-        "oth": ~own_lists & ~course_label(subject, "course_number").isin(first_year_labels),
-    }
-
-
-def registered_runs(where: Column) -> dict[str, Column]:
-    """Aggregates over counted courses: the runs behind the four lists of a term's courses."""
-    return {
-        f"{group}_registered": course_runs(
-            where & belongs, BY_SUBJECT if group == "oth" else BY_NUMBER
-        )
-        for group, belongs in course_groups().items()
-    }
-
-
-def prior_lists(where: Column, max_bytes: int) -> list[Column]:
-    """Aggregates over counted courses: earlier English, math and other courses, the last cut."""
+    tests = [subject == rules.ENGLISH, subject == rules.MATH, subject.isNotNull()]
+    return first_match(zip(tests, PRIOR_LISTS))
+
+
+def waitlist_shelf(skipped_subjects: Sequence[str] = rules.UNLISTED_WAITS) -> Column:
     subject = F.col("subject")
-    others = course_runs(where & ~subject.isin(rules.ENGLISH, rules.MATH))
-    return [
-        whole_list(course_runs(where & (subject == rules.ENGLISH))).alias("engl_prior"),
-        whole_list(course_runs(where & (subject == rules.MATH))).alias("math_prior"),
-        cut_list(others, max_bytes).alias("oth_prior"),
-    ]
+    return F.when(subject.isNotNull() & ~subject.isin(*skipped_subjects), WAITLIST)
+
+
+def shelve_courses(
+    counted: DataFrame, keys: Sequence[str], shelf: Column, *totals: Column
+) -> DataFrame:
+    """One row per key with its counted courses as sorted ``runs``, each on the list ``shelf`` names.
+
+    Lists go by course number, except those in ``_BY_SUBJECT``.
+    """
+    subject_first = F.when(F.col("shelf").isin(*_BY_SUBJECT), F.col("subject"))
+    label = course_label("subject", "course_number")
+    runs = collect_runs(label, "n_rows", [subject_first, "course_number"], "shelf")
+    # The rows are distinct already, so shuffling them as they are beats shuffling partial lists.
+    shelved = counted.withColumn("shelf", shelf).repartition(*keys)
+    return shelved.groupBy(*keys).agg(runs.alias("runs"), *totals)
+
+
+def spell_lists(
+    shelved: DataFrame,
+    names: Sequence[str],
+    max_bytes: int | None = None,
+    times: Column | int = 1,
+) -> DataFrame:
+    """Add the named lists from ``runs``: cut to ``max_bytes``, or else whole and ``times`` over."""
+    apart = shelved.withColumns({name: runs_on("runs", name) for name in names})
+    if max_bytes is None:
+        return apart.withColumns({name: whole_list(name, times) for name in names})
+    return apart.withColumns({name: cut_list(name, max_bytes) for name in names})
 
 
-def waitlist(where: Column, skipped_subjects: Sequence[str], max_bytes: int) -> Column:
-    """Aggregate over counted courses: the cut list of courses waited for."""
-    listed = F.col("subject").isNotNull() & ~F.col("subject").isin(*skipped_subjects)
-    return cut_list(course_runs(where & listed), max_bytes).alias("waitlisted")
+def spell_prior_lists(shelved: DataFrame, max_bytes: int) -> DataFrame:
+    """Add the lists of earlier courses, of which only the last, other subjects, is ever cut."""
+    return spell_lists(spell_lists(shelved, PRIOR_LISTS[:-1]), PRIOR_LISTS[-1:], max_bytes)

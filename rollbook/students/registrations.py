@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook import rules
 from rollbook.functions.choices import first_match, is_true
+from rollbook.operators.ordered import first_rows
 from rollbook.sources.records import Records
 from rollbook.sources.schemas import CREDIT_TOTAL
 
@@ -76,11 +77,4 @@ def credit_loads(rows: DataFrame) -> DataFrame:
 
 def deciding_rows(rows: DataFrame, keys: Sequence[str] = tuple(REGISTRATION)) -> DataFrame:
     """The one row that settles each registration, whatever the order in which rows arrived."""
-    decision = F.struct(*(name for name in DECISION_ORDER if name not in keys))
-    decided = rows.groupBy(*keys).agg(F.max(decision).alias("decision"))
-    return decided.select(*(name if name in keys else f"decision.{name}" for name in rows.columns))
-
-
-def current_registrations(records: Records) -> DataFrame:
-    """The deciding row of every registration, of any level and campus, with ``is_seated``."""
-    return with_seat_flag(deciding_rows(records.registrations), records)
+    return first_rows(rows, keys, [F.desc_nulls_last(name) for name in DECISION_ORDER])

@@ -11,13 +11,11 @@ from tests.support import session_settings, write_source
 
 @pytest.fixture(scope="session")
 def spark():
-    repository = str(Path(__file__).resolve().parents[1])
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.executorEnv.PYTHONPATH": repository,
             # A zone with daylight saving exposes any slip from local clock time to instants.
             "spark.sql.session.timeZone": "America/Denver",
         },
