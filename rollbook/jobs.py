@@ -14,12 +14,16 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every public function that takes a session and a source, by name."""
-    jobs = {}
-    for package in (plans, streaming, models, extracts):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                takes_source = list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-                if takes_source and function.__module__ == found.name and name[0] != "_":
-                    jobs[name] = function
-    return jobs
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, streaming, models, extracts)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }

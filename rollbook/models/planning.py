@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollbook import rules
 from rollbook.functions.academics import merged_college_code
 from rollbook.functions.choices import or_zero
-from rollbook.functions.terms import fall_terms, has_season, term_year
+from rollbook.functions.terms import fall_terms, is_well_formed, term_year
 from rollbook.scratch import materialize
 from rollbook.settings import FIRST_CENSUS_TERM, LAST_CENSUS_TERM, LAST_YEAR
 from rollbook.sources.records import Source, open_records
@@ -82,8 +82,10 @@ def course_demand_forecast(
     year at its past survival rate and takes each course at its past rate. An unusually large
     class thus moves on to second-year courses and does not inflate first-year ones.
     """
-    in_falls = has_season("term_code", rules.FALL) & (F.col("term_code") <= f"{year}{rules.FALL}")
-    age = year - term_year("term_code")
+    term, target = F.col("term_code"), f"{year}{rules.FALL}"
+    in_falls = term.endswith(rules.FALL) & (term <= target)
+    # A fall whose year cannot be read has no age: its courses are listed, but it carries no weight.
+    age = F.when(is_well_formed(term), year - term_year(term))
     standing = F.max(age).over(Window.partitionBy("pidm")) - age
     # A null course stands for the student, so that the same counts also give the headcounts.
     course_or_student = F.explode(F.array_append("courses", F.lit(None).cast("string")))
@@ -106,8 +108,13 @@ def course_demand_forecast(
     observed = counts.groupBy("course").agg(
         or_zero(F.sum(F.when(F.col("age") == 1, F.col("count")))).alias("last_fall"),
         or_zero(F.sum(F.when(F.col("age") == 0, F.col("count")))).alias("actual"),
+        F.bool_and(F.col("age").eqNullSafe(0)).alias("is_new"),
+    )
+    return (
+        observed.where(F.col("course").isNotNull() & ~F.col("is_new"))
+        .join(forecasts, "course", "left")
+        .select("course", "last_fall", or_zero("forecast").alias("forecast"), "actual")
     )
-    return forecasts.join(observed, "course").select("course", "last_fall", "forecast", "actual")
 
 
 def _growth_by_standing(headcounts: DataFrame) -> DataFrame:

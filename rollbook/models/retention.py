@@ -15,12 +15,15 @@ from rollbook.operators.joins import prefilter
 from rollbook.scratch import materialize, new_folder
 from rollbook.settings import FIRST_YEAR, LAST_YEAR
 from rollbook.sources.records import Records, Source, open_records
+from rollbook.sources.sinks import publish_folder
 from rollbook.students import courses, people
 from rollbook.students.aid import is_pell_offer, is_real_offer
 from rollbook.students.cohorts import admitted_freshmen, cohort_outcomes
 from rollbook.students.registrations import PERSON_TERM, enrolled_rows
 from rollbook.students.scores import best_scores_wide
 
+_PIPELINE = "pipeline"
+
 
 def entering_students(records: Records, terms: Column) -> DataFrame:
     """Cohort members with what was known in their first term, and whether they ``returned``."""
@@ -49,23 +52,26 @@ def entering_students(records: Records, terms: Column) -> DataFrame:
 
 
 def train_retention_model(students: DataFrame, path: str) -> None:
-    """Fit a logistic regression of ``returned`` and store it in a new folder."""
+    """Fit a logistic regression of ``returned`` and store it in the folder ``path``."""
+    spark = students.sparkSession
     inputs = _model_inputs()
     examples = students.withColumns(inputs).select(F.col("returned").cast("double"), *inputs)
     # Laplace's prior, one neutral example of each outcome, keeps even a tiny history trainable.
-    prior = students.sparkSession.range(2, numPartitions=1).select(
+    prior = spark.range(2, numPartitions=1).select(
         F.col("id").cast("double"), *(F.lit(0.0) for _ in inputs)
     )
     stages = [
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
         LogisticRegression(labelCol="returned", regParam=0.01, tol=1e-5),
     ]
-    Pipeline(stages=stages).fit(examples.union(prior)).save(path)
+    model = Pipeline(stages=stages).fit(examples.union(prior))
+    publish_folder(spark, path, lambda folder: model.save(f"{folder}/{_PIPELINE}"), (_PIPELINE,))
 
 
 def score_retention(students: DataFrame, path: str) -> DataFrame:
     """Add ``p_return`` according to the model stored at ``path``."""
-    scored = PipelineModel.load(path).transform(students.withColumns(_model_inputs()))
+    model = PipelineModel.load(f"{path}/{_PIPELINE}")
+    scored = model.transform(students.withColumns(_model_inputs()))
     return scored.select(*students.columns, vector_to_array("probability")[1].alias("p_return"))
 
 

@@ -42,16 +42,17 @@ def link_by_shared_value(
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """For each ``node`` with an edge: the smallest node of its ``component``, and its ``size``.
+    """For each ``node`` tied to another: the smallest node of its ``component``, and its ``size``.
 
-    Edges join two different bigint nodes (``src``, ``dst``) within equal ``scope`` values. Every
+    Edges are undirected and join bigint nodes (``src``, ``dst``) within equal ``scope`` values. Every
     task merges the edges it holds into pieces, each named after one of its nodes. Pieces that
     share a node form a smaller graph, which is treated alike until no edge is left. A chain
     shrinks by a constant factor per level on average, and by far more if its ids lie close.
     """
     scope = list(scope)
     levels: list[DataFrame] = []
-    edges, remaining = materialize_and_count(edges.select(*scope, "src", "dst").distinct(), "edges")
+    edges = edges.where(F.col("src") != F.col("dst")).select(*scope, "src", "dst")
+    edges, remaining = materialize_and_count(edges.distinct(), "edges")
     while remaining or not levels:
         nearby = edges.repartitionByRange(*scope, "dst", "src")
         schema = nearby.toDF(*scope, "node", "piece").schema

@@ -1,25 +1,37 @@
 """Joins for hot keys, null keys, effective-dated history and long-format measures."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.sizing import fits_broadcast, is_small, shuffle_width
+from rollbook.operators.sizing import fits_broadcast, input_bytes, is_small, shuffle_width
 
-# A key is hot if it holds this share of a sample of the rows. At most 1 / share keys are reported.
-HOT_KEY_SHARE = 0.001
-HOT_KEY_SAMPLE = 0.01
+MAX_HOT_KEYS = 1000
+# Enough of the input to see hundreds of rows of any key that would fill a task.
+_SAMPLE_BYTES_PER_TASK = 32 << 10
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The most frequent key values, from one pass over a sample, as a small fixed table.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that would fill over half a task, and the number of ``_salts`` each one needs.
 
-    Some of them may not be hot, which costs a little work and changes no result.
+    They are estimated from a sample and returned as a small fixed table, or ``None`` if there are
+    none. A wrong estimate costs time and changes no result.
     """
-    sample = rows.select(F.struct(*keys).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    frequent = sample.freqItems(["key"], HOT_KEY_SHARE).select(F.inline("key_freqItems"))
-    return rows.sparkSession.createDataFrame(frequent.distinct().toArrow(), frequent.schema)
+    tasks = shuffle_width(rows)
+    fraction = min(1.0, tasks * _SAMPLE_BYTES_PER_TASK / max(input_bytes(rows), 1))
+    sampled = Observation()
+    sample = rows.select(*keys).sample(max(fraction, 1e-6), seed=0)
+    counts = sample.groupBy(*keys).count().observe(sampled, F.sum("count").alias("rows"))
+    frequent = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
+    if not frequent:
+        return None
+    half_tasks = np.ceil(frequent["count"].to_numpy() * 2 * tasks / sampled.get["rows"])
+    salts = np.minimum(half_tasks, tasks).astype(np.int32)
+    hot = frequent.drop_columns("count").append_column("_salts", [salts]).filter(salts > 1)
+    schema = rows.select(*keys, F.lit(1).alias("_salts")).schema
+    return rows.sparkSession.createDataFrame(hot, schema) if hot else None
 
 
 def lookup_join(
@@ -32,47 +44,53 @@ def lookup_join(
     """Join ``facts``, in which one key may hold most rows, to a table that grows with the data.
 
     A lookup within the session's broadcast limit is left for Spark to broadcast. Otherwise the
-    rows of each hot key are salted over all tasks, and only those keys' lookup rows are copied.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``facts`` is costly to
-    compute, ``skewed_like`` names a cheaper table with the same hot keys.
+    rows of each hot key are salted over many tasks, and only those keys' lookup rows are copied.
+    The keys have the same types on both sides, and ``how`` is ``inner``, ``left``, ``left_semi``
+    or ``left_anti``. If ``facts`` is costly to compute, ``skewed_like`` names a cheaper table with
+    the same hot keys.
     """
     probe = facts if skewed_like is None else skewed_like
-    if is_small(probe) or fits_broadcast(lookup):
+    hot = None if is_small(probe) or fits_broadcast(lookup) else hot_keys(probe, keys)
+    if hot is None:
         return facts.join(lookup, list(keys), how)
-    hot = hot_keys(probe, keys)
-    joined = _scatter(facts, hot).join(_replicate(lookup, hot), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    joined = _scatter(facts, hot).join(_replicate(lookup, hot), [*keys, "_task"], how)
+    return joined.drop("_task", "_salts")
 
 
 def fan_out_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join that repeats a row for each of its ``matches``, of which it may have very many."""
-    if is_small(matches):
+    """A left join that repeats a row for each of its ``matches``, which may be very many."""
+    matches = matches.dropna(subset=list(keys))
+    hot = None if is_small(matches) else hot_keys(matches, keys)
+    if hot is None:
         return rows.join(matches, list(keys), "left")
-    matches = matches.dropna(subset=list(keys)).withColumn("_matched", F.lit(True))
-    hot = hot_keys(matches, keys)
-    joined = _replicate(rows, hot).join(_scatter(matches, hot), [*keys, "_salt"], "left")
+    scattered = _scatter(matches.withColumn("_matched", F.lit(True)), hot)
+    joined = _replicate(rows, hot).join(scattered, [*keys, "_task"], "left")
     # A hot key has matches, so a copy of its row that met none must not count as unmatched.
-    return joined.where(F.col("_matched") | (F.col("_salt") == 0)).drop("_salt", "_matched")
-
-
-def _mark_hot(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    marks = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    return null_safe_join(rows, marks, hot.columns, "left")
+    kept = joined.where(F.col("_matched") | F.col("_salts").isNull())
+    return kept.drop("_task", "_salts", "_matched")
 
 
 def _scatter(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Give each row of a hot key one of the salts from 1 up, and all other rows salt 0."""
+    """Send each row of a hot key to one of that key's tasks."""
     # The partition id parts exact copies. Unlike a random salt, it is the same when a task reruns.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(shuffle_width(rows))) + 1
-    salted = _mark_hot(rows, hot).withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(0))
-    return salted.drop("_hot")
+    origin = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+    return _send(rows, hot, lambda salts: F.pmod(origin, salts)).drop("_salts")
 
 
 def _replicate(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Copy each row of a hot key for every salt from 1 up; all other rows get salt 0."""
-    every_salt = F.sequence(F.lit(1), F.lit(shuffle_width(rows)))
-    salts = F.when(F.col("_hot"), every_salt).otherwise(F.array(F.lit(0)))
-    return _mark_hot(rows, hot).withColumn("_salt", F.explode(salts)).drop("_hot")
+    """Send each row of a hot key to all of that key's tasks."""
+    return _send(rows, hot, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def _send(rows: DataFrame, hot: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+    keys, tasks = hot.columns[:-1], shuffle_width(hot)
+    marked = null_safe_join(rows, F.broadcast(hot), keys, "left")
+    task = F.pmod(F.hash(*keys).cast("bigint") + F.col("_task"), F.lit(tasks)).cast("int")
+    return (
+        marked.withColumn("_task", salt(F.coalesce("_salts", F.lit(1))))
+        .withColumn("_task", task)
+        .repartitionById(tasks, "_task")
+    )
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ class OrderedGroups:
         sliced = materialize(sliced, "slices")
         # Only the last group of a slice can go on in the next, so there is at most one per slice.
         last_groups = sliced.groupBy(_SLICE).agg(F.max(F.struct(*keys)).alias("_group"))
-        return cls(sliced, keys, order, F.broadcast(last_groups.select("_group")))
+        one_per_task = sliced.repartitionById(shuffle_width(rows), _SLICE)
+        return cls(one_per_task, keys, order, F.broadcast(last_groups.select("_group")))
 
     @property
     def rows(self) -> DataFrame:

@@ -79,13 +79,15 @@ def enrollment_report_corrected(
 def load_terms(records: Records, store: StoredTable, settings: EnrollmentSettings) -> None:
     """Replace the stored report for the terms of ``settings``, leaving all other terms' files.
 
-    A stored term of the range that no longer has any rows is emptied. ``load_no`` tells which
-    load wrote a row.
+    A stored term of the range that no longer has any rows is emptied. ``load_no`` numbers the
+    ranges in the order they were first loaded, so repeating a load leaves the same rows.
     """
-    load_no = len(store.batches) + 1
+    terms = f"{settings.first_term} to {settings.last_term}"
+    ranges = dict.fromkeys([*(batch.partition(":")[2] for batch in store.batches), terms])
+    load_no = list(ranges).index(terms) + 1
     rows = enrollment_rows(records, settings).withColumn("load_no", F.lit(load_no))
     stale = [term for term in store.folders if settings.first_term <= term <= settings.last_term]
-    store.replace(f"load-{load_no}", rows, stale)
+    store.replace(f"{len(store.batches)}:{terms}", rows, stale)
 
 
 def enrollment_term_refresh(

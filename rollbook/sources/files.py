@@ -32,14 +32,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise FileExistsError(f"cannot rename {path} to {new_path}; is another run writing it?")
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that readers see either whole or not at all."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was already written by another run")
+    rename(spark, draft, path)

@@ -1,13 +1,13 @@
 """Access to the college's source tables, wherever they are kept."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.sizing import input_bytes
-from rollbook.sources.schemas import conform
+from rollbook.sources.schemas import CODE_TABLES, PERSON_TABLES, conform
 
 MAX_BROADCAST_CODE_BYTES = 4 << 20
 
@@ -16,17 +16,18 @@ class Records:
     """The source tables as DataFrames with declared types and the library's column names.
 
     ``load`` returns a raw table by name. A table is opened, and its columns are checked, when a
-    job first asks for it.
+    job first asks for it. ``folder`` is where the tables lie, if they are files.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame]) -> None:
+    def __init__(self, load: Callable[[str], DataFrame], folder: str | None = None) -> None:
+        self.folder = folder
         self._load = load
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Records":
         """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
-        return cls(lambda table: spark.read.parquet(f"{folder}/{table}.parquet"))
+        return cls(lambda table: spark.read.parquet(f"{folder}/{table}.parquet"), folder)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Records":
@@ -94,9 +95,9 @@ class Records:
         return self.table("prospect_exam")
 
     def code_list(self, name: str) -> DataFrame:
-        """One code list, marked for broadcast if all lists together are known to be small."""
-        codes = self.table("code_values").where(F.col("source_table") == name)
-        return F.broadcast(codes) if self._codes_are_small else codes
+        """One code list, marked for broadcast if the table that holds it is known to be small."""
+        codes = self._codes(name)
+        return F.broadcast(codes) if input_bytes(codes) <= MAX_BROADCAST_CODE_BYTES else codes
 
     def labels(self, name: str, code: str, description: str) -> DataFrame:
         """A code list as two columns with the given names, ready to be joined."""
@@ -111,9 +112,27 @@ class Records:
             .select(F.col("code").alias("term_code"), "term_start_date")
         )
 
+    def _codes(self, name: str) -> DataFrame:
+        return self.table("code_values").where(F.col("source_table") == name)
+
+
+class UnstackedRecords(Records):
+    """Sources in which each per-person table and each code list is a table of its own.
+
+    This is how the student information system keeps them. Stacking them here costs nothing, since
+    a filter on ``source_table`` removes the other tables from the plan.
+    """
+
     @cached_property
-    def _codes_are_small(self) -> bool:
-        return input_bytes(self.table("code_values")) <= MAX_BROADCAST_CODE_BYTES
+    def details(self) -> DataFrame:
+        parts = [
+            conform(self._load(name), name, fields).withColumn("source_table", F.lit(name))
+            for name, fields in PERSON_TABLES.items()
+        ]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    def _codes(self, name: str) -> DataFrame:
+        return conform(self._load(name), name, CODE_TABLES[name])
 
 
 Source = str | Records

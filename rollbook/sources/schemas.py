@@ -164,6 +164,52 @@ TABLES: dict[str, tuple[Field, ...]] = {
 }
 
 
+def _person_table(name: str) -> tuple[Field, ...]:
+    own = [field for field in TABLES["person_details"] if field.column.startswith(f"{name}_")]
+    return (Field(f"{name}_pidm", "bigint", "pidm"), *own)
+
+
+def _code_table(name: str, **columns: str) -> tuple[Field, ...]:
+    return tuple(Field(f"{name}_{own}", "string", stacked) for stacked, own in columns.items())
+
+
+# The tables that ``person_details`` stacks, for sources that keep them apart.
+PERSON_TABLES = {
+    **{
+        name: _person_table(name)
+        for name in ("spriden", "spbpers", "gorprac", "sorhsch", "shrlgpa", "shrtmcm", "sfrblpa")
+    },
+    "student_attribute": (
+        Field("pidm", "bigint"),
+        Field("table_name", "string"),
+        Field("attribute_name", "string"),
+        Field("seq", "int"),
+        Field("attribute_value", "string"),
+    ),
+}
+
+# The tables that ``code_values`` stacks, for sources that keep them apart.
+CODE_TABLES = {
+    **{
+        name: _code_table(name, code="code", description="desc")
+        for name in ("stvterm", "stvlevl", "stvcoll", "stvresd")
+    },
+    "stvrsts": _code_table("stvrsts", code="code", incl_sect_enrl="incl_sect_enrl"),
+    "stvhldd": _code_table(
+        "stvhldd",
+        code="code",
+        description="desc",
+        reg_hold_ind="reg_hold_ind",
+        grad_hold_ind="grad_hold_ind",
+    ),
+    "smrprle": _code_table(
+        "smrprle", code="program", description="program_desc", curr_ind="curr_ind"
+    ),
+    "gorrace": _code_table("gorrace", code="race_cde", description="desc"),
+    "term": (Field("term_id", "string", "code"), Field("term_start_date", "date")),
+}
+
+
 def declared_schema(table: str) -> str:
     """The table's schema under its source column names, as Spark readers take it."""
     return ", ".join(f"{field.column} {field.type}" for field in TABLES[table])

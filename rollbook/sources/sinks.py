@@ -1,44 +1,53 @@
-"""Delivery of finished reports as plain Parquet folders."""
+"""Delivery of finished results as plain folders that any Parquet reader can open."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.scratch import new_folder
 from rollbook.sources import files
 
 # How the names of the entries begin that Spark's writer leaves in a result folder.
-_RESULT_ENTRIES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+_WRITER_ENTRIES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 
 def write_report(
     rows: DataFrame, output: str | None = None, partition_by: str | None = None
 ) -> DataFrame:
-    """Write ``rows`` to ``output``, replacing an earlier result, and return them as stored.
+    """Write ``rows`` to ``output`` in place of an earlier result, and return them as stored.
 
-    Without ``output`` they go to a new folder in the shared working space. A folder that holds
-    anything but an earlier result with the same columns is refused, so that a mistyped path
-    cannot cost any other data.
+    Without ``output`` they go to a new folder in the shared working space.
     """
     spark = rows.sparkSession
     folder = output or new_folder(spark, "report")
-    if not _is_replaceable(folder, rows, partition_by):
-        raise FileExistsError(f"{folder} holds something other than an earlier run of this report")
+    writer, entries = rows.write, _WRITER_ENTRIES
     if partition_by:
         # Rebalancing gives each partition few files, yet splits a large one over many tasks.
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = rows.write
-    writer.mode("overwrite").parquet(folder)
+        entries = (*entries, f"{partition_by}=")
+    publish_folder(spark, folder, writer.mode("append").parquet, entries)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def _is_replaceable(folder: str, rows: DataFrame, partition_by: str | None) -> bool:
-    spark = rows.sparkSession
-    data_prefix = f"{partition_by}=" if partition_by else "part-"
-    names = files.list_names(spark, folder)
-    if not all(name.startswith((data_prefix, *_RESULT_ENTRIES)) for name in names):
-        return False
-    if not any(name.startswith(data_prefix) for name in names):
-        return True
-    # The editions of a report may differ by a key column.
-    stored, wanted = set(spark.read.parquet(folder).columns), set(rows.columns)
-    return len(stored ^ wanted) <= 1
+def publish_folder(
+    spark: SparkSession, folder: str, write: Callable[[str], None], entries: tuple[str, ...]
+) -> None:
+    """Have ``write`` fill ``folder``, taking the place of an earlier result without deleting it.
+
+    The earlier result stays in use until the new one is complete, and is then kept beside it as
+    ``<folder>.replaced-<time>``. A folder is refused if it holds any name that does not begin like
+    one of ``entries``, so a mistyped path cannot displace other data.
+    """
+    folder = folder.rstrip("/")
+    present = files.list_names(spark, folder)
+    if not all(name.startswith(entries) for name in present):
+        raise FileExistsError(f"{folder} holds something other than an earlier result")
+    if not present:
+        write(folder)
+        return
+    stamp = f"{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    write(f"{folder}.incoming-{stamp}")
+    files.rename(spark, folder, f"{folder}.replaced-{stamp}")
+    files.rename(spark, f"{folder}.incoming-{stamp}", folder)

@@ -9,7 +9,7 @@ Nothing is overwritten or removed. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +42,12 @@ class StoredTable:
         self.path = path
         self.partition_by = partition_by
         self.schema = schema
-        names = [name for name in files.list_names(spark, f"{path}/manifests") if name[0] != "."]
-        self.batches = [unquote(name.partition("-")[2]) for name in names]
+        self.batches: list[str] = []
         self.folders: dict[str, list[str]] = {}
-        if names:
-            manifest = json.loads(files.read_text(spark, f"{path}/manifests/{names[-1]}"))
-            self.folders = manifest["folders"]
+        manifests = [name for name in files.list_names(spark, f"{path}/manifests") if name.isdigit()]
+        if manifests:
+            manifest = json.loads(files.read_text(spark, f"{path}/manifests/{manifests[-1]}"))
+            self.batches, self.folders = manifest["batches"], manifest["folders"]
             self.schema = StructType.fromJson(manifest["schema"])
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -72,13 +72,11 @@ class StoredTable:
         folders = {**self.folders, **{value: [] for value in partitions}}
         for value, folder in self._write(rows).items():
             folders[value] = [*folders.get(value, []), folder]
-        files.publish_text(
-            self.spark,
-            f"{self.path}/manifests/{len(self.batches):010d}-{quote(batch, safe='')}",
-            json.dumps({"schema": rows.schema.jsonValue(), "folders": folders}),
-        )
-        self.batches.append(batch)
-        self.folders, self.schema = folders, rows.schema
+        batches = [*self.batches, batch]
+        manifest = {"batches": batches, "folders": folders, "schema": rows.schema.jsonValue()}
+        path = f"{self.path}/manifests/{len(batches):010d}"
+        files.publish_text(self.spark, path, json.dumps(manifest))
+        self.batches, self.folders, self.schema = batches, folders, rows.schema
 
     def compact(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite the partitions that have gathered many folders, passing them through ``reduce``."""

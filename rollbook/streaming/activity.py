@@ -30,11 +30,12 @@ def stream_registration_activity(
     spark: SparkSession, source: Source, store: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Count adds, waitlistings and drops per day; re-sent rows count once, late ones on their day."""
+    records = open_records(spark, source)
     store = store or new_folder(spark, "activity")
-    rows = stream_table(spark, "sfrstcr", source, store, batches).dropna(subset="rsts_date")
+    rows = stream_table(records, "sfrstcr", store, batches).dropna(subset="rsts_date")
     is_late = F.col("activity_date") > F.col("rsts_date") + F.lit(_LATE_AFTER)
     counts = (
-        classify(rows, open_records(spark, source))
+        classify(rows, records)
         .dropDuplicates(rows.columns)
         .withColumn("status_day", calendar_day("rsts_date"))
         .groupBy(*_DAY)
@@ -59,6 +60,7 @@ def stream_registration_sessions(
     A stored session and a new action are both intervals, so a batch is merged with the sessions
     of its people like any others. A late action can thereby extend a session or fuse two.
     """
+    records = open_records(spark, source)
     store = store or new_folder(spark, "sessions")
     gap = timedelta(minutes=gap_minutes)
     keys = ["pidm", "first_action", "end_year"]
@@ -74,7 +76,7 @@ def stream_registration_sessions(
         filed = merged.withColumn("end_year", F.year("last_action").cast("string"))
         table.upsert(batch, filed, remove=stored)
 
-    actions = stream_table(spark, "sfrstcr", source, store, batches).dropna(subset="rsts_date")
+    actions = stream_table(records, "sfrstcr", store, batches).dropna(subset="rsts_date")
     drain(actions.select("pidm", "rsts_date", "rsts_code"), store, apply_batch)
     return table.read().drop("end_year")
 

@@ -45,7 +45,7 @@ def stream_full_time_drops(
     """
     records = open_records(spark, source)
     store = store or new_folder(spark, "drops")
-    stream = stream_table(spark, "sfrstcr", source, store, batches).dropna(subset="rsts_date")
+    stream = stream_table(records, "sfrstcr", store, batches).dropna(subset="rsts_date")
     changes = StoredTable(spark, f"{store}/changes", "term_code", stream.schema)
     drops = KeyedTable(spark, f"{store}/drops", _DROPS, PERSON_TERM, "term_code")
 
@@ -111,6 +111,6 @@ def stream_hold_violations(
         alerts.append(batch, blocked.join(raised, _EVENT, "left_anti"))
         alerts.compact()
 
-    enrolled = keep_enrolled(stream_table(spark, "sfrstcr", source, store, batches), records)
+    enrolled = keep_enrolled(stream_table(records, "sfrstcr", store, batches), records)
     drain(enrolled.select(*_EVENT).dropna(subset="rsts_date"), store, apply_batch)
     return alerts.read()

@@ -4,10 +4,10 @@ import math
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rollbook.sources import files
-from rollbook.sources.records import Source, open_records
+from rollbook.sources.records import Records
 from rollbook.sources.schemas import conform, declared_schema, with_source_names
 from rollbook.sources.stored import KeyedTable
 
@@ -20,17 +20,16 @@ _STATE_SETTINGS = {
 }
 
 
-def stream_table(
-    spark: SparkSession, table: str, source: Source, store: str, batches: int
-) -> DataFrame:
+def stream_table(records: Records, table: str, store: str, batches: int) -> DataFrame:
     """A source table as a stream, whose present rows come in about ``batches`` batches.
 
     A table that is a folder is watched for new files. A single file or a catalog table cannot be
     watched, and is replayed from a copy that the first run cuts into pieces.
     """
-    rows = open_records(spark, source).table(table)
-    folder = f"{source}/{table}.parquet"
-    if not (isinstance(source, str) and files.is_folder(spark, folder)):
+    rows = records.table(table)
+    spark = rows.sparkSession
+    folder = f"{records.folder}/{table}.parquet"
+    if records.folder is None or not files.is_folder(spark, folder):
         folder = _replay_folder(with_source_names(rows, table), store, batches)
     schema = declared_schema(table)
     files_per_batch = max(1, len(spark.read.schema(schema).parquet(folder).inputFiles()) // batches)
@@ -69,20 +68,15 @@ def drain(
         query.stop()
 
 
-def drain_into(
-    table: KeyedTable,
-    stream: DataFrame,
-    store: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Upsert what a stateful stream emits, passed through ``finish``, and return the table."""
+def drain_into(table: KeyedTable, stream: DataFrame, store: str) -> DataFrame:
+    """Upsert the rows that a streaming aggregation changes, and return the table."""
 
     def apply_batch(batch: str, rows: DataFrame) -> None:
         if table.has(batch):
             # The table has this batch already, but Spark saves state only for rows it computes.
             rows.write.format("noop").mode("append").save()
         else:
-            table.upsert(batch, finish(rows))
+            table.upsert(batch, rows)
 
     drain(stream, store, apply_batch, "update")
     return table.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.choices import first_by
 from rollbook.scratch import new_folder
-from rollbook.sources.records import Source
+from rollbook.sources.records import Source, open_records
 from rollbook.sources.stored import KeyedTable
 from rollbook.streaming.runner import drain_into, stream_table
 from rollbook.students.scores import placement_attempts
@@ -22,15 +22,15 @@ def stream_best_scores(
     The state per person and test is one attempt and the set of days on which they sat it.
     """
     store = store or new_folder(spark, "scores")
+    attempts = stream_table(open_records(spark, source), "sortest", store, batches)
     score = F.col("score").cast("bigint")
+    first_best_day = first_by(F.col("test_date"), [-score, "test_date"], score.isNotNull())
     best = (
-        placement_attempts(stream_table(spark, "sortest", source, store, batches))
+        placement_attempts(attempts)
         .groupBy(*_KEYS)
         .agg(
             F.max("score").alias("best_score"),
-            first_by(F.col("test_date"), [-score, "test_date"], score.isNotNull()).alias(
-                "best_date"
-            ),
+            first_best_day.alias("best_date"),
             F.size(F.collect_set("test_date")).cast("bigint").alias("n_test_days"),
         )
     )

@@ -28,7 +28,7 @@ def stream_section_seats(
     """
     records = open_records(spark, source)
     store = store or new_folder(spark, "seats")
-    stream = stream_table(spark, "sfrstcr", source, store, batches)
+    stream = stream_table(records, "sfrstcr", store, batches)
     seen = StoredTable(spark, f"{store}/registrations", "term_code", stream.schema)
     counts = KeyedTable(spark, f"{store}/counts", _COUNTS, SECTION, "term_code")
 

@@ -6,7 +6,7 @@ import pytest
 from rollbook.operators.sizing import SMALL_INPUT_SETTING
 from rollbook.session import build_session
 from tests.messy import messy_tables
-from tests.support import session_settings, write_source
+from tests.support import AT_SCALE, session_settings, write_source
 
 
 @pytest.fixture(scope="session")
@@ -37,9 +37,7 @@ def messy_source(tmp_path_factory) -> str:
 
 @pytest.fixture
 def at_scale(spark):
-    """Make operators plan as they would for inputs too large to broadcast or to fit one task."""
-    large = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, large):
+    with session_settings(spark, AT_SCALE):
         yield
 
 

@@ -4,14 +4,21 @@ import importlib
 import importlib.util
 import math
 from contextlib import contextmanager
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from rollbook.operators.sizing import SMALL_INPUT_SETTING
 from rollbook.sources.schemas import TABLES
 
+# Makes operators plan as they would for inputs too large to broadcast or to fit one task.
+AT_SCALE = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -44,6 +51,14 @@ def write_source(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def frame(spark, rows, schema: str):
+    """A small DataFrame whose size Spark knows, unlike that of one made from a Python list."""
+    fields = StructType.fromDDL(schema)
+    arrow = to_arrow_schema(fields)
+    table = pa.Table.from_pylist([dict(zip(arrow.names, row)) for row in rows], arrow)
+    return spark.createDataFrame(table, fields)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
@@ -71,6 +86,14 @@ def sorted_rows(result) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in exact_first])
 
 
+def rows_by(result, *keys: str) -> dict:
+    """The rows of a DataFrame as dicts, by a key that must not repeat."""
+    rows = result.toArrow().to_pylist()
+    keyed = {itemgetter(*keys)(row): row for row in rows}
+    assert len(keyed) == len(rows), f"{keys} repeat"
+    return keyed
+
+
 def assert_same(actual, expected) -> None:
     """Both have the same columns, types and rows; doubles may differ by rounding error."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
@@ -95,7 +118,7 @@ def session_settings(spark, settings: dict[str, str]):
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

@@ -1,24 +1,44 @@
-"""Every job whose result can be stated exactly is compared with its plain SQL statement."""
+"""Every job whose result can be stated exactly is compared with its plain SQL statement.
+
+Each runs on the sample tables, on messy tables with the plans for large inputs, and on no rows.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rollbook.jobs import all_jobs
-from tests.support import assert_same, run_sql, statement_of
+from tests.support import AT_SCALE, assert_same, run_sql, statement_of, write_source
 
 STATED = {name: job for name, job in all_jobs().items() if statement_of(job)}
-each_job = pytest.mark.parametrize("job", STATED.values(), ids=STATED)
 
 
-@each_job
-def test_sample_tables(spark, data_root, job):
-    source = str(data_root / "sf0.01")
-    expected = run_sql(statement_of(job), source)
-    assert expected.num_rows > 0
-    assert_same(job(spark, source), expected)
+@pytest.fixture(scope="module")
+def sources(data_root, messy_source, tmp_path_factory):
+    empty = write_source(tmp_path_factory.mktemp("empty"))
+    return {"sample": str(data_root / "sf0.01"), "messy": messy_source, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, sources):
+    """Runs the selected cases several at a time, since one small job leaves most cores idle."""
+
+    def run(name, tables):
+        session = spark.newSession()
+        for key, value in AT_SCALE.items() if tables == "messy" else ():
+            session.conf.set(key, value)
+        return STATED[name](session, sources[tables]).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_messy_tables_with_the_plans_for_large_inputs(spark, messy_source, at_scale, job):
-    expected = run_sql(statement_of(job), messy_source)
-    assert expected.num_rows > 0
-    assert_same(job(spark, messy_source), expected)
+@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_statement(results, sources, name, tables):
+    expected = run_sql(statement_of(STATED[name]), sources[tables])
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same(results[name, tables].result(), expected)
