@@ -53,8 +53,13 @@ def lookup_join(
     hot = None if is_small(probe) or fits_broadcast(lookup) else hot_keys(probe, keys)
     if hot is None:
         return facts.join(lookup, list(keys), how)
+    kept = F.lit(True)
+    if how in ("left_semi", "left_anti"):
+        # Spark would move these joins below the placement of rows, so a left join stands in.
+        lookup = lookup.select(*keys, F.lit(True).alias("_matched")).distinct()
+        kept, how = F.col("_matched").isNull() == (how == "left_anti"), "left"
     joined = _scatter(facts, hot).join(_replicate(lookup, hot), [*keys, "_task"], how)
-    return joined.drop("_task", "_salts")
+    return joined.where(kept).drop("_task", "_salts", "_matched")
 
 
 def fan_out_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -34,6 +34,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
     _cut_groups: DataFrame | None = None
+    _placed: bool = False
 
     @classmethod
     def of(
@@ -46,8 +47,7 @@ class OrderedGroups:
         sliced = materialize(sliced, "slices")
         # Only the last group of a slice can go on in the next, so there is at most one per slice.
         last_groups = sliced.groupBy(_SLICE).agg(F.max(F.struct(*keys)).alias("_group"))
-        one_per_task = sliced.repartitionById(shuffle_width(rows), _SLICE)
-        return cls(one_per_task, keys, order, F.broadcast(last_groups.select("_group")))
+        return cls(sliced, keys, order, F.broadcast(last_groups.select("_group")))
 
     @property
     def rows(self) -> DataFrame:
@@ -105,9 +105,10 @@ class OrderedGroups:
     def _with(self, name: str, value: Column, carried: DataFrame | None = None) -> "OrderedGroups":
         rows = self._rows
         if carried is not None:
+            rows = rows if self._placed else rows.repartitionById(shuffle_width(rows), _SLICE)
             # Only the first and last group of a slice cross a cut: at most two rows per slice.
             rows = null_safe_join(rows, F.broadcast(carried), self._piece, "left")
-        return replace(self, _rows=rows.withColumn(name, value).drop(_CARRIED))
+        return replace(self, _rows=rows.withColumn(name, value).drop(_CARRIED), _placed=True)
 
 
 def number_rows(

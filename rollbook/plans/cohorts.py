@@ -66,7 +66,11 @@ def incoming_cohort(
     """List every term's new freshmen with college, program, residency and registration day."""
     records = open_records(spark, source)
     terms = in_years("term_code", first_year, last_year)
-    members = cohorts.describe_members(cohorts.cohort_members(records, terms), records, terms)
+    members = (
+        cohorts.cohort_members(records, terms)
+        .transform(cohorts.with_registration_day, records.term_headers.where(terms))
+        .transform(cohorts.with_member_labels, records)
+    )
     return members.select(
         *PERSON_TERM, "stvterm_desc", "stvcoll_desc", "program", "stvresd_desc", "initial_reg_date"
     )

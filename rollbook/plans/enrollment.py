@@ -41,6 +41,7 @@ def enrollment_rows(records: Records, settings: EnrollmentSettings) -> DataFrame
     Exams are joined to students before students are joined to their terms, so the largest table
     is shuffled only once.
     """
+    records.check("student_term_level", "student", "prospect_exam", "code_values")
     with_exams = with_best_exams if settings.corrected else with_every_exam
     students = with_exams(records.students, records.exams)
     calendar = records.calendar.withColumnRenamed("term_code", "term_id")

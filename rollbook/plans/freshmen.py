@@ -34,7 +34,12 @@ from rollbook.sources.sinks import write_report
 from rollbook.sources.stored import StoredTable
 from rollbook.students import courses, holds, people
 from rollbook.students.aid import is_pell_offer, with_pell_flag
-from rollbook.students.cohorts import admitted_freshmen, cohort_members, describe_members
+from rollbook.students.cohorts import (
+    admitted_freshmen,
+    cohort_members,
+    with_member_labels,
+    with_registration_day,
+)
 from rollbook.students.registrations import ENROLLED, PERSON_TERM, WAITING, classify, total_credits
 from rollbook.students.scores import best_scores_wide
 
@@ -47,11 +52,16 @@ REPORT_COLUMNS = """
     math_registered fye_registered oth_registered engl_prior math_prior oth_prior
 """.split()
 
+_SOURCE_TABLES = """
+    sfrstcr ssbsect sgbstdn sfbetrm sortest sprhold rpratrm person_details code_values
+""".split()
+
 AT_TERM_OPENING = FreshmenSettings(holds_at=TARGET_TERM_OPENING)
 
 
 def freshmen_rows(records: Records, settings: FreshmenSettings) -> DataFrame:
     """The rows of the freshmen report, not yet stored."""
+    records.check(*_SOURCE_TABLES)
     in_force = holds.blocking_holds(records).where(holds.in_force(instant(settings.holds_at)))
     profiles = _profiles(records, [settings.term], settings, holds.hold_summaries(in_force))
     return profiles.select(*(["pidm"] if settings.corrected else []), *REPORT_COLUMNS)
@@ -169,24 +179,33 @@ def freshmen_outreach_list(
 def _profiles(
     records: Records, terms: Sequence[str], settings: FreshmenSettings, held: DataFrame
 ) -> DataFrame:
-    """All report columns for the cohorts of ``terms``. ``held`` is per person, or person and term."""
+    """All report columns for the cohorts of ``terms``. ``held`` is by person, or person and term.
+
+    What is keyed by person and term is joined first, while rows are narrow. Once the course lists
+    are there, every join is by person and reuses one partitioning.
+    """
     in_terms = F.col("term_code").isin(*terms)
-    admitted = admitted_freshmen(records, in_terms).select("pidm")
-    details = prefilter(records.details, admitted)
-    with_aid_and_blocks = _with_merged_rows if settings.corrected else _with_every_row
+    admitted = admitted_freshmen(records, in_terms).drop("stst_code", "styp_code", "levl_code")
+    offers = records.aid_offers.where(in_terms)
+    blocks = people.schedule_blocks(records.details).where(in_terms)
+    details = prefilter(records.details, admitted.select("pidm"))
+    attempts = prefilter(records.test_attempts, admitted.select("pidm"))
+
+    admitted = with_registration_day(admitted, records.term_headers.where(in_terms))
+    if settings.corrected:
+        admitted = _with_merged_rows(admitted, offers, blocks)
+    history = _course_history(records, terms, settings.excluded_campus)
     members = (
-        describe_members(_members_with_courses(records, terms, settings), records, in_terms)
-        .join(held, [key for key in PERSON_TERM if key in held.columns], "left")
+        _enrolled_with_courses(admitted, history, settings)
         .join(_personal_facts(details), "pidm", "left")
         .join(people.ap_summaries(people.ap_comments(details, settings.ap_marker)), "pidm", "left")
-        .join(best_scores_wide(prefilter(records.test_attempts, admitted)), "pidm", "left")
+        .join(best_scores_wide(attempts), "pidm", "left")
+        .join(held, [key for key in PERSON_TERM if key in held.columns], "left")
+        .transform(with_member_labels, records)
         .transform(people.with_race_desc, records)
-        .transform(
-            with_aid_and_blocks,
-            records.aid_offers.where(in_terms),
-            people.schedule_blocks(records.details).where(in_terms),
-        )
     )
+    if not settings.corrected:
+        members = _with_every_row(members, offers, blocks)
     return _spelled_out(members.select("*", "name.*"), settings)
 
 
@@ -207,13 +226,10 @@ def _course_history(records: Records, terms: Sequence[str], excluded_campus: str
     return counted.withColumnRenamed("term_code", "taken_in")
 
 
-def _members_with_courses(
-    records: Records, terms: Sequence[str], settings: FreshmenSettings
+def _enrolled_with_courses(
+    admitted: DataFrame, history: DataFrame, settings: FreshmenSettings
 ) -> DataFrame:
-    """Cohort members with their credits and shelved courses, from one read of registrations."""
-    admitted = admitted_freshmen(records, F.col("term_code").isin(*terms)).select(
-        *PERSON_TERM, "coll_code", "program_code", "resd_code"
-    )
+    """The admitted freshmen who enrolled in their term, with its credits and shelved courses."""
     this_term = F.col("taken_in") == F.col("term_code")
     enrolled = F.col("enrl_status") == ENROLLED
     current = enrolled & this_term
@@ -224,9 +240,8 @@ def _members_with_courses(
             (this_term, courses.waitlist_shelf(settings.waitlist_skips)),
         ]
     )
-    history = _course_history(records, terms, settings.excluded_campus).join(admitted, "pidm")
     return courses.shelve_courses(
-        history.where(F.col("taken_in") <= F.col("term_code")),
+        history.join(admitted, "pidm").where(F.col("taken_in") <= F.col("term_code")),
         admitted.columns,
         shelf,
         F.sum(F.when(current, F.col("n_rows"))).alias("enrolled_rows"),

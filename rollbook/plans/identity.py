@@ -9,7 +9,9 @@ from rollbook.scratch import materialize
 from rollbook.sources.records import Source, open_records
 from rollbook.students import people
 
-_NAMESAKES = ["birth_date", "last_name", "first_name"]
+_FAMILY = ["birth_date", "last_name"]
+_NAMESAKES = [*_FAMILY, "first_name"]
+_PAIRS_PER_PART = 1_000_000
 
 
 def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,31 +51,39 @@ def duplicate_person_candidates(spark: SparkSession, source: Source) -> DataFram
     births = records.students.select("student_id", "birth_date").dropna()
     dated = lookup_join(named, births, ["student_id"], "inner")
     persons = materialize(dated.select("pidm", *_NAMESAKES).distinct(), "names")
-
+    matches = materialize(_matching_names(persons), "matches")
     others = persons.withColumnsRenamed({"pidm": "other_pidm", "first_name": "other_name"})
-    spellings = _near_spellings(persons.select(*_NAMESAKES).distinct())
-    wanted = lookup_join(persons, spellings, _NAMESAKES, "inner")
+    # Every pair of people with matching names is a result, so a common name is paired in parts.
+    own_part = F.pmod(F.xxhash64("pidm"), "parts")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    firsts = lookup_join(persons, matches, _NAMESAKES, "inner").withColumn("part", own_part)
+    seconds = lookup_join(others, matches, [*_FAMILY, "other_name"], "inner")
     return (
-        lookup_join(wanted, others, ["birth_date", "last_name", "other_name"], "inner", others)
+        firsts.join(seconds.withColumn("part", every_part), [*matches.columns, "part"])
         .where(F.col("pidm") < F.col("other_pidm"))
         .groupBy(F.col("pidm").alias("pidm_a"), F.col("other_pidm").alias("pidm_b"))
-        .agg(F.min("name_distance").alias("name_distance"))
+        .agg(F.min((F.col("first_name") != F.col("other_name")).cast("int")).alias("name_distance"))
     )
 
 
-def _near_spellings(names: DataFrame) -> DataFrame:
-    """For each name, every ``other_name`` of that birth date and last name within one edit."""
-    keyed = names.withColumn("edit_key", F.explode(_edit_keys(F.col("first_name"))))
+def _matching_names(persons: DataFrame) -> DataFrame:
+    """Pairs of equal or near-equal names, and in how many ``parts`` to pair their people."""
+    names = persons.groupBy(*_NAMESAKES).agg(F.count("*").alias("people"))
+    differ = F.min("first_name") != F.max("first_name")
+    varied = persons.groupBy(*_FAMILY).agg(differ.alias("differ")).where("differ")
+    keyed = lookup_join(names, varied, _FAMILY, "left_semi", skewed_like=persons).withColumn(
+        "edit_key", F.explode(_edit_keys(F.col("first_name")))
+    )
+    renamed = keyed.withColumnsRenamed({"first_name": "other_name", "people": "other_people"})
     one_edit = (
-        keyed.join(
-            keyed.withColumnRenamed("first_name", "other_name"),
-            ["birth_date", "last_name", "edit_key"],
-        )
+        keyed.join(renamed, [*_FAMILY, "edit_key"])
         .where(F.levenshtein("first_name", "other_name", 1) == 1)
-        .select(*_NAMESAKES, "other_name", F.lit(1).alias("name_distance"))
+        .select(*_NAMESAKES, "people", "other_name", "other_people")
         .distinct()
     )
-    return one_edit.union(names.select(*_NAMESAKES, "first_name", F.lit(0)))
+    equal = names.where(F.col("people") > 1).select("*", "first_name", "people")
+    parts = F.least("people", F.ceil(F.col("people") / _PAIRS_PER_PART * F.col("other_people")))
+    return one_edit.union(equal).select(*_NAMESAKES, "other_name", parts.alias("parts"))
 
 
 def _edit_keys(name: Column) -> Column:

@@ -1,6 +1,7 @@
 """Access to the college's source tables, wherever they are kept."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,11 @@ class Records:
         """Tables or views of one database in the session's catalog."""
         return cls(lambda table: spark.table(f"{database}.{table}"))
 
+    def check(self, *names: str) -> None:
+        """Open several tables side by side, so that a wide report starts sooner and fails early."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self.table, names))
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = conform(self._load(name), name)
@@ -123,6 +129,9 @@ class UnstackedRecords(Records):
     a filter on ``source_table`` removes the other tables from the plan.
     """
 
+    def check(self, *names: str) -> None:
+        super().check(*(name for name in names if name not in ("person_details", "code_values")))
+
     @cached_property
     def details(self) -> DataFrame:
         parts = [

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.choices import is_true
 from rollbook.functions.times import calendar_day
 from rollbook.operators.intervals import label_spells
 from rollbook.scratch import new_folder
@@ -29,23 +30,48 @@ _SESSIONS = (
 def stream_registration_activity(
     spark: SparkSession, source: Source, store: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Count adds, waitlistings and drops per day; re-sent rows count once, late ones on their day."""
+    """Count adds, waitlistings and drops per day. Re-sent rows count once, late ones on their day.
+
+    The stream's state notes the first and last batch that brought each distinct row, and a row is
+    counted while the two are the same. Unlike ``dropDuplicates``, such an aggregation merges
+    copies before the shuffle, so a flood of one row does not land in one task.
+    """
     records = open_records(spark, source)
     store = store or new_folder(spark, "activity")
+    table = KeyedTable(spark, f"{store}/counts", _DAILY_COUNTS, _DAY)
     rows = stream_table(records, "sfrstcr", store, batches).dropna(subset="rsts_date")
-    is_late = F.col("activity_date") > F.col("rsts_date") + F.lit(_LATE_AFTER)
-    counts = (
+    sightings = (
         classify(rows, records)
-        .dropDuplicates(rows.columns)
-        .withColumn("status_day", calendar_day("rsts_date"))
-        .groupBy(*_DAY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            total_credits().alias("credits"),
-            F.count_if(is_late).alias("late_rows"),
-        )
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns, "enrl_status")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return drain_into(KeyedTable(spark, f"{store}/counts", _DAILY_COUNTS, _DAY), counts, store)
+
+    def changed_days(seen: DataFrame) -> DataFrame:
+        is_late = F.col("activity_date") > F.col("rsts_date") + F.lit(_LATE_AFTER)
+        additions = seen.where("is_new").select(
+            "term_code",
+            calendar_day("rsts_date").alias("status_day"),
+            "enrl_status",
+            F.lit(1).alias("n_rows"),
+            F.col("credit_hr").alias("credits"),
+            is_true(is_late).cast("int").alias("late_rows"),
+            "is_new",
+        )
+        return (
+            additions.unionByName(table.read(), allowMissingColumns=True)
+            .groupBy(*_DAY)
+            .agg(
+                F.sum("n_rows").alias("n_rows"),
+                total_credits("credits").alias("credits"),
+                F.sum("late_rows").alias("late_rows"),
+                F.bool_or("is_new").alias("changed"),
+            )
+            .where("changed")
+            .drop("changed")
+        )
+
+    return drain_into(table, sightings, store, changed_days)
 
 
 def stream_registration_sessions(

@@ -68,15 +68,20 @@ def drain(
         query.stop()
 
 
-def drain_into(table: KeyedTable, stream: DataFrame, store: str) -> DataFrame:
-    """Upsert the rows that a streaming aggregation changes, and return the table."""
+def drain_into(
+    table: KeyedTable,
+    stream: DataFrame,
+    store: str,
+    to_rows: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+) -> DataFrame:
+    """Upsert ``to_rows`` of the groups that a streaming aggregation changes; return the table."""
 
     def apply_batch(batch: str, rows: DataFrame) -> None:
         if table.has(batch):
             # The table has this batch already, but Spark saves state only for rows it computes.
             rows.write.format("noop").mode("append").save()
         else:
-            table.upsert(batch, rows)
+            table.upsert(batch, to_rows(rows))
 
     drain(stream, store, apply_batch, "update")
     return table.read()

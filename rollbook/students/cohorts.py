@@ -101,11 +101,10 @@ def with_registration_day(rows: DataFrame, headers: DataFrame) -> DataFrame:
     return rows.join(days, PERSON_TERM, "left")
 
 
-def describe_members(members: DataFrame, records: Records, terms: Column) -> DataFrame:
-    """Add the term, college, program, residency and registration day that cohort lists show."""
+def with_member_labels(members: DataFrame, records: Records) -> DataFrame:
+    """Add the term, college, program and residency in the words that cohort lists show."""
     return (
-        with_registration_day(members, records.term_headers.where(terms))
-        .transform(with_term_label, records)
+        with_term_label(members, records)
         .transform(with_merged_college, records)
         .transform(with_current_program, records)
         .transform(with_residency_label, records)

@@ -99,15 +99,15 @@ def waitlist_shelf(skipped_subjects: Sequence[str] = rules.UNLISTED_WAITS) -> Co
 def shelve_courses(
     counted: DataFrame, keys: Sequence[str], shelf: Column, *totals: Column
 ) -> DataFrame:
-    """One row per key with its counted courses as sorted ``runs``, each on the list ``shelf`` names.
+    """Gather counted courses into sorted ``runs``, each marked for the list that ``shelf`` names.
 
-    Lists go by course number, except those in ``_BY_SUBJECT``.
+    ``keys`` include the person. Lists go by course number, except those in ``_BY_SUBJECT``.
     """
     subject_first = F.when(F.col("shelf").isin(*_BY_SUBJECT), F.col("subject"))
     label = course_label("subject", "course_number")
     runs = collect_runs(label, "n_rows", [subject_first, "course_number"], "shelf")
     # The rows are distinct already, so shuffling them as they are beats shuffling partial lists.
-    shelved = counted.withColumn("shelf", shelf).repartition(*keys)
+    shelved = counted.withColumn("shelf", shelf).repartition("pidm")
     return shelved.groupBy(*keys).agg(runs.alias("runs"), *totals)
 
 
