@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffles of codes compress so well that a megabyte is already much work for one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The wide reports and the batches of a stream reuse more generated code than the default holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide reports slow to plan.
