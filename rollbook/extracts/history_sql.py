@@ -29,7 +29,8 @@ RECORD_PROGRAMS = statement(
 
 RECORD_HEADER_FLAGS = statement("""
     SELECT pidm, effective_term,
-           if(EXISTS (FROM sfbetrm WHERE sfbetrm_pidm = pidm AND sfbetrm_term_code = effective_term),
+           if(EXISTS (FROM sfbetrm
+                      WHERE sfbetrm_pidm = pidm AND sfbetrm_term_code = effective_term),
               'Y', 'N') AS has_header
     FROM student_record""")
 

@@ -75,7 +75,7 @@ def enrolled_and_waiting_credits(spark: SparkSession, source: Source) -> DataFra
 
 
 def credit_overloads(spark: SparkSession, source: Source, max_credits: int = 18) -> DataFrame:
-    """The terms in which a student's enrolled rows add up to more credits than anyone should take."""
+    """The terms in which a student's enrolled rows add up to an overload."""
     loads = enrolled_rows(open_records(spark, source)).transform(credit_loads)
     return loads.where(F.col("credits") > max_credits)
 

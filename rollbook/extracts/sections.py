@@ -1,4 +1,4 @@
-"""Extracts of the section catalog, showing how the course lists will name and group each section."""
+"""Extracts of the section catalog, showing how the course lists name and group sections."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -94,7 +94,7 @@ def act_reports(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def exam_combinations(spark: SparkSession, source: Source) -> DataFrame:
-    """Every student once per pair of ACT and SAT reports, as the uncorrected report repeats them."""
+    """Every student once per pair of ACT and SAT reports, as in the uncorrected report."""
     records = open_records(spark, source)
     reported = scores.with_every_exam(records.students, records.exams)
     return reported.select("student_id", "act_score", "sat_score")
@@ -109,7 +109,7 @@ def enrollment_exam_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def warehouse_index_points(spark: SparkSession, source: Source) -> DataFrame:
-    """The unrounded admission index from the warehouse's scores, to compare with the registrar's."""
+    """The unrounded admission index from the warehouse's own scores and GPA."""
     records = open_records(spark, source)
     points = index_points("act_score", "latest_high_school_gpa").alias("index_points")
     return scores.with_best_exams(records.students, records.exams).select("student_id", points)

@@ -101,7 +101,7 @@ def act_score_imputation(spark: SparkSession, source: Source, term: str = TARGET
 
 
 def _least_squares(y: str, a: str, b: str) -> dict[str, Column]:
-    """Aggregates that solve the normal equations for ``y`` on the decimal columns ``a`` and ``b``."""
+    """Aggregates that solve the normal equations for ``y`` on the decimals ``a`` and ``b``."""
     n = F.count("*")
 
     def spread(first: str, second: str) -> Column:

@@ -10,9 +10,7 @@ from rollbook.settings import TARGET_TERM, TERM_BEFORE_TARGET
 from rollbook.sources.records import Source, open_records
 from rollbook.students.courses import course_flows, enrolled_courses, term_schedules
 
-# The model keeps, for each course, this many of the courses that most often follow it.
-_SUCCESSORS = 40
-# Popularity is too light to outweigh any evidence; it only fills lists that would stay short.
+# Popularity is too light to outweigh any rule; it only fills lists that would stay short.
 _POPULARITY_WEIGHT = 1e-9
 
 
@@ -22,26 +20,17 @@ def course_recommendations(
     term: str = TARGET_TERM,
     last_term: str = TERM_BEFORE_TARGET,
     choices: int = 5,
+    min_confidence: float = 0.01,
 ) -> DataFrame:
     """Suggest new courses for ``term`` to the students of ``last_term``.
 
-    A course scores the share of earlier takers of each of the student's last courses who took it
-    next. The most popular courses that the student has not taken make up any shortfall.
+    Earlier terms give rules of the form "who takes this course takes that one next". A suggestion
+    scores the summed confidence of the rules that lead to it from the student's last courses.
+    The most popular courses that the student has not taken make up any shortfall.
     """
     taken = enrolled_courses(open_records(spark, source), F.col("term_code") < term)
     schedules = materialize(term_schedules(taken), "schedules")
-    takings = schedules.select(F.explode("courses").alias("course")).groupBy("course").count()
-    most_often = [F.desc("weight"), "next_course"]
-    successors = (
-        top_rows(course_flows(schedules), ["course"], most_often, _SUCCESSORS, "rank")
-        .join(takings, "course")
-        .select("course", "next_course", (F.col("weight") / F.col("count")).alias("score"))
-    )
-    popular = number_rows(takings, [], [F.desc("count"), "course"], "place").select(
-        "place",
-        F.col("course").alias("next_course"),
-        (_POPULARITY_WEIGHT / F.col("place")).alias("score"),
-    )
+    rules, popular = _learn(schedules, min_confidence)
     students = (
         schedules.groupBy("pidm")
         .agg(
@@ -54,13 +43,30 @@ def course_recommendations(
     places = F.sequence(F.lit(1), (F.size("taken") + choices).cast("bigint"))
     by_course = students.select("pidm", "taken", F.explode("last_courses").alias("course"))
     by_place = students.select("pidm", "taken", F.explode(places).alias("place"))
+    from_rules = lookup_join(by_course, rules, ["course"], "inner").drop("course")
+    from_popularity = lookup_join(by_place, popular, ["place"], "inner").drop("place")
     scores = (
-        lookup_join(by_course, materialize(successors, "model"), ["course"], "inner")
-        .drop("course")
-        .union(lookup_join(by_place, materialize(popular, "model"), ["place"], "inner").drop("place"))
+        from_rules.unionByName(from_popularity)
         .where(~F.array_contains("taken", F.col("next_course")))
         .groupBy("pidm", F.col("next_course").alias("course"))
         .agg(F.sum("score").alias("score"))
     )
     best = top_rows(scores, ["pidm"], [F.desc("score"), "course"], choices, "choice_no")
     return best.select("pidm", "choice_no", "course", "score")
+
+
+def _learn(schedules: DataFrame, min_confidence: float) -> tuple[DataFrame, DataFrame]:
+    """The rules from a ``course`` to a ``next_course``, and all courses by ``place``."""
+    takings = schedules.select(F.explode("courses").alias("course")).groupBy("course").count()
+    rules = (
+        course_flows(schedules)
+        .join(takings, "course")
+        .select("course", "next_course", (F.col("weight") / F.col("count")).alias("score"))
+        .where(F.col("score") >= min_confidence)
+    )
+    popular = number_rows(takings, [], [F.desc("count"), "course"], "place").select(
+        "place",
+        F.col("course").alias("next_course"),
+        (_POPULARITY_WEIGHT / F.col("place")).alias("score"),
+    )
+    return materialize(rules, "rules"), materialize(popular, "popular")

@@ -123,7 +123,7 @@ def first_year_course_effect(
 def matched_effect(
     rows: DataFrame, cohort: str, likeness: list[Column], took: Column, outcome: Column
 ) -> DataFrame:
-    """The effect of ``took`` on ``outcome`` among takers, from counts per stratum of ``likeness``."""
+    """The effect of ``took`` on ``outcome`` among takers, within strata of ``likeness``."""
     strata = rows.groupBy(cohort, F.struct(*likeness).alias("stratum")).agg(
         F.count_if(took).alias("takers"),
         F.count_if(took & outcome).alias("takers_kept"),

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.sizing import is_small, shuffle_width
+from rollbook.operators.sizing import shuffle_width
+from rollbook.operators.skew import split_hot
 from rollbook.scratch import materialize, materialize_and_count
 
 # With Spark's default batch size, a task merges up to two million edges at a time.
@@ -24,29 +25,29 @@ def link_by_shared_value(
     """Edges (``src``, ``dst``) that connect all nodes having the same ``shared`` values.
 
     Nodes are tied to the smallest of their group, so a group of n gives n - 1 edges and never its
-    pairs. On a large input this happens within salted parts first, and then among their leaders.
+    pairs. A very large group is tied within salted parts first, and then among their leaders.
     """
     group = [*scope, *shared]
 
     def with_leader(members: DataFrame, *salt: Column) -> DataFrame:
         return members.withColumn("dst", F.min("src").over(Window.partitionBy(*group, *salt)))
 
-    members = rows.select(*group, F.col(node).alias("src"))
-    if is_small(rows):
-        edges = with_leader(members)
+    hot, others = split_hot(rows.select(*group, F.col(node).alias("src")), group)
+    if hot is None:
+        edges = with_leader(others)
     else:
-        salt = F.pmod(F.xxhash64("src"), F.lit(shuffle_width(rows)))
-        local = with_leader(members, salt)
-        edges = local.unionByName(with_leader(local.where(F.col("src") == F.col("dst"))))
+        in_parts = with_leader(hot, F.pmod(F.xxhash64("src"), F.lit(shuffle_width(rows))))
+        leaders = in_parts.where(F.col("src") == F.col("dst")).drop("dst")
+        edges = in_parts.union(with_leader(others.union(leaders)))
     return edges.where(F.col("src") != F.col("dst")).select(*scope, "src", "dst")
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """For each ``node`` tied to another: the smallest node of its ``component``, and its ``size``.
 
-    Edges are undirected and join bigint nodes (``src``, ``dst``) within equal ``scope`` values. Every
-    task merges the edges it holds into pieces, each named after one of its nodes. Pieces that
-    share a node form a smaller graph, which is treated alike until no edge is left. A chain
+    Edges (``src``, ``dst``) are undirected and join bigint nodes within equal ``scope`` values.
+    Every task merges the edges it holds into pieces, each named after one of its nodes. Pieces
+    that share a node form a smaller graph, which is treated alike until no edge is left. A chain
     shrinks by a constant factor per level on average, and by far more if its ids lie close.
     """
     scope = list(scope)

@@ -1,37 +1,12 @@
 """Joins for hot keys, null keys, effective-dated history and long-format measures."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.sizing import fits_broadcast, input_bytes, is_small, shuffle_width
-
-MAX_HOT_KEYS = 1000
-# Enough of the input to see hundreds of rows of any key that would fill a task.
-_SAMPLE_BYTES_PER_TASK = 32 << 10
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that would fill over half a task, and the number of ``_salts`` each one needs.
-
-    They are estimated from a sample and returned as a small fixed table, or ``None`` if there are
-    none. A wrong estimate costs time and changes no result.
-    """
-    tasks = shuffle_width(rows)
-    fraction = min(1.0, tasks * _SAMPLE_BYTES_PER_TASK / max(input_bytes(rows), 1))
-    sampled = Observation()
-    sample = rows.select(*keys).sample(max(fraction, 1e-6), seed=0)
-    counts = sample.groupBy(*keys).count().observe(sampled, F.sum("count").alias("rows"))
-    frequent = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
-    if not frequent:
-        return None
-    half_tasks = np.ceil(frequent["count"].to_numpy() * 2 * tasks / sampled.get["rows"])
-    salts = np.minimum(half_tasks, tasks).astype(np.int32)
-    hot = frequent.drop_columns("count").append_column("_salts", [salts]).filter(salts > 1)
-    schema = rows.select(*keys, F.lit(1).alias("_salts")).schema
-    return rows.sparkSession.createDataFrame(hot, schema) if hot else None
+from rollbook.operators.sizing import fits_broadcast, is_small
+from rollbook.operators.skew import SALTS, TASK, hot_keys, replicate, scatter
 
 
 def lookup_join(
@@ -58,44 +33,21 @@ def lookup_join(
         # Spark would move these joins below the placement of rows, so a left join stands in.
         lookup = lookup.select(*keys, F.lit(True).alias("_matched")).distinct()
         kept, how = F.col("_matched").isNull() == (how == "left_anti"), "left"
-    joined = _scatter(facts, hot).join(_replicate(lookup, hot), [*keys, "_task"], how)
-    return joined.where(kept).drop("_task", "_salts", "_matched")
+    joined = scatter(facts, hot).join(replicate(lookup, hot), [*keys, TASK], how)
+    return joined.where(kept).drop(TASK, SALTS, "_matched")
 
 
 def fan_out_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join that repeats a row for each of its ``matches``, which may be very many."""
     matches = matches.dropna(subset=list(keys))
-    hot = None if is_small(matches) else hot_keys(matches, keys)
+    hot = hot_keys(matches, keys)
     if hot is None:
         return rows.join(matches, list(keys), "left")
-    scattered = _scatter(matches.withColumn("_matched", F.lit(True)), hot)
-    joined = _replicate(rows, hot).join(scattered, [*keys, "_task"], "left")
+    scattered = scatter(matches.withColumn("_matched", F.lit(True)), hot)
+    joined = replicate(rows, hot).join(scattered, [*keys, TASK], "left")
     # A hot key has matches, so a copy of its row that met none must not count as unmatched.
-    kept = joined.where(F.col("_matched") | F.col("_salts").isNull())
-    return kept.drop("_task", "_salts", "_matched")
-
-
-def _scatter(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Send each row of a hot key to one of that key's tasks."""
-    # The partition id parts exact copies. Unlike a random salt, it is the same when a task reruns.
-    origin = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
-    return _send(rows, hot, lambda salts: F.pmod(origin, salts)).drop("_salts")
-
-
-def _replicate(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Send each row of a hot key to all of that key's tasks."""
-    return _send(rows, hot, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
-
-
-def _send(rows: DataFrame, hot: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-    keys, tasks = hot.columns[:-1], shuffle_width(hot)
-    marked = null_safe_join(rows, F.broadcast(hot), keys, "left")
-    task = F.pmod(F.hash(*keys).cast("bigint") + F.col("_task"), F.lit(tasks)).cast("int")
-    return (
-        marked.withColumn("_task", salt(F.coalesce("_salts", F.lit(1))))
-        .withColumn("_task", task)
-        .repartitionById(tasks, "_task")
-    )
+    kept = joined.where(F.col("_matched") | F.col(SALTS).isNull())
+    return kept.drop(TASK, SALTS, "_matched")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from rollbook.functions.choices import ColumnOrName, or_zero
 from rollbook.functions.lists import SEPARATOR
 from rollbook.operators.joins import null_safe_join
 from rollbook.operators.sizing import is_small, shuffle_width
+from rollbook.operators.skew import split_hot
 from rollbook.scratch import materialize
 
 _SLICE = "_slice"
@@ -176,7 +177,7 @@ def exact_quantiles(
 def leading_items(rows: DataFrame, keys: Sequence[str], item: str, max_bytes: int) -> DataFrame:
     """The rows that decide how a group's sorted list reads when cut to ``max_bytes``.
 
-    These are the items that fit and the first that does not. A large input is thinned in salted
+    These are the items that fit and the first that does not. A huge group is thinned in salted
     parts first: an item that is too far back within its part is too far back in the whole group.
     """
 
@@ -187,6 +188,8 @@ def leading_items(rows: DataFrame, keys: Sequence[str], item: str, max_bytes: in
         placed = candidates.withColumn("_offset", offset)
         return placed.where(F.col("_offset") <= max_bytes + len(SEPARATOR)).drop("_offset")
 
-    if not is_small(rows):
-        rows = thin(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(rows))))
-    return thin(rows, *keys)
+    hot, others = split_hot(rows, keys)
+    if hot is not None:
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(rows)))
+        others = others.union(thin(hot, *keys, salt))
+    return thin(others, *keys)

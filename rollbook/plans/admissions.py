@@ -121,3 +121,17 @@ def math_placement_by_score(spark: SparkSession, source: Source, band: int = 10)
         .agg(F.count("*").alias("n_students"))
         .withColumn("band_share", F.col("n_students") / of_band)
     )
+
+
+def prospect_yield(spark: SparkSession, source: Source) -> DataFrame:
+    """Show, for each best ACT score, how many of the prospects who sent it became students."""
+    records = open_records(spark, source)
+    admitted = records.students.select("sis_system_id", F.lit(True).alias("is_student")).distinct()
+    return (
+        scores.best_exams(records.exams)
+        .where(F.col("act_score").isNotNull())
+        .join(admitted, "sis_system_id", "left")
+        .groupBy("act_score")
+        .agg(F.count("*").alias("prospects"), F.count("is_student").alias("students"))
+        .withColumn("yield_rate", F.col("students") / F.col("prospects"))
+    )

@@ -64,3 +64,9 @@ MATH_PLACEMENT_BY_SCORE = statement(f"""
     SELECT score_band, course_number, count(*) AS n_students,
            count(*) / sum(count(*)) OVER (PARTITION BY score_band) AS band_share
     FROM banded GROUP BY score_band, course_number""")
+
+PROSPECT_YIELD = statement("""
+    SELECT act_score, count(*) AS prospects,
+           count(*) FILTER (sis_system_id IN (SELECT sis_system_id FROM student)) AS students,
+           students / prospects AS yield_rate
+    FROM best_exam WHERE act_score IS NOT NULL GROUP BY act_score""")

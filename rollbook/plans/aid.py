@@ -14,7 +14,7 @@ from rollbook.students.registrations import PERSON_TERM, credit_loads, enrolled_
 
 
 def term_pell_and_blocks(spark: SparkSession, source: Source) -> DataFrame:
-    """Give one Pell flag and one list of schedule blocks per person and term with aid or a block."""
+    """Give each person and term with aid or a block one Pell flag and one list of blocks."""
     records = open_records(spark, source)
     offers = records.aid_offers.select(*PERSON_TERM, is_pell_offer().alias("is_pell"))
     blocks = schedule_blocks(records.details).withColumn("is_block", F.lit(True))

@@ -3,7 +3,8 @@
 from rollbook.students.definitions_sql import statement
 
 TERM_PELL_AND_BLOCKS = statement("""
-    SELECT pidm, term_code, coalesce(grants, 0) AS pell_rows, if(grants > 0, 'Y', 'N') AS pell_award,
+    SELECT pidm, term_code, coalesce(grants, 0) AS pell_rows,
+           if(grants > 0, 'Y', 'N') AS pell_award,
            coalesce(blocks, 0) AS block_rows, codes AS block_code
     FROM (SELECT pidm, term_code, count(*) FILTER (fund_code = 'FPELL' AND offer_amt > 0) AS grants
           FROM aid_offer GROUP BY ALL)

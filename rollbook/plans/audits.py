@@ -10,13 +10,16 @@ from rollbook.functions.academics import is_full_time
 from rollbook.functions.choices import first_match, or_zero
 from rollbook.operators.joins import lookup_join
 from rollbook.sources.records import Source, open_records
+from rollbook.sources.schemas import CREDIT_TOTAL
 from rollbook.students import people
 from rollbook.students.registrations import (
     PERSON_TERM,
     REGISTRATION,
     SECTION,
     credit_loads,
+    deciding_rows,
     enrolled_rows,
+    keep_enrolled,
 )
 from rollbook.students.warehouse import ethnicity, registered_rows
 
@@ -104,6 +107,27 @@ def warehouse_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     return compared.where(F.col("finding").isNotNull())
 
 
+def stale_credit_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the terms in which reports count other credits than the student still holds.
+
+    Reports add up every enrolled row, even if it was sent twice or a later row dropped the course.
+    ``held_credits`` counts only the row that decides each registration.
+    """
+    records = open_records(spark, source)
+    reported = credit_loads(enrolled_rows(records)).withColumnRenamed("credits", "reported")
+    held = credit_loads(keep_enrolled(deciding_rows(records.registrations), records))
+    return (
+        reported.join(held.drop("enrolled_rows"), PERSON_TERM, "left")
+        .select(
+            *PERSON_TERM,
+            or_zero("reported").cast(CREDIT_TOTAL).alias("reported_credits"),
+            or_zero("credits").cast(CREDIT_TOTAL).alias("held_credits"),
+            (is_full_time("reported") & ~is_full_time("credits")).alias("wrongly_full_time"),
+        )
+        .where(F.col("reported_credits") != F.col("held_credits"))
+    )
+
+
 def race_rule_crosswalk(spark: SparkSession, source: Source) -> DataFrame:
     """Cross-tabulate the two reports' race labels, to explain why their totals differ."""
     records = open_records(spark, source)

@@ -67,7 +67,9 @@ SOURCE_REFERENCE_AUDIT = statement(
             _link("hold_type", "sprhold", "sprhold_hldd_code", _codes("stvhldd")),
             _link("student", "student_term_level", "student_id", "SELECT student_id FROM student"),
             _link("calendar", "student_term_level", "term_id", _codes("term")),
-            _link("prospect", "prospect_exam", "sis_system_id", "SELECT sis_system_id FROM student"),
+            _link(
+                "prospect", "prospect_exam", "sis_system_id", "SELECT sis_system_id FROM student"
+            ),
         ]
     )
 )
@@ -83,6 +85,14 @@ WAREHOUSE_RECONCILIATION = statement("""
                FROM registered WHERE level_id = 'UG' GROUP BY 1, 2) USING (student_id, term_code)
     WHERE registrar_load IS DISTINCT FROM warehouse_load""")
 
+STALE_CREDIT_AUDIT = statement("""
+    SELECT *, reported_credits >= 12 AND held_credits < 12 AS wrongly_full_time
+    FROM (SELECT pidm, term_code, coalesce(max(credits), 0)::DECIMAL(17, 3) AS reported_credits,
+                 coalesce(sum(credit_hr) FILTER (in_scope AND sits), 0)::DECIMAL(17, 3)
+                     AS held_credits
+          FROM term_load JOIN decided USING (pidm, term_code) GROUP BY pidm, term_code)
+    WHERE reported_credits <> held_credits""")
+
 RACE_RULE_CROSSWALK = statement(f"""
     SELECT race_desc, ethnicity, count(*) AS n_persons,
            count(*) / sum(count(*)) OVER (PARTITION BY race_desc) AS share

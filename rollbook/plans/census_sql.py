@@ -76,5 +76,6 @@ EXACT_RANGE_HEADCOUNTS = statement("""
     WITH term AS (SELECT DISTINCT term_code AS code FROM term_load)
     SELECT a.code AS first_term, b.code AS last_term, count(DISTINCT term_code)::INT AS n_terms,
            count(DISTINCT pidm) AS headcount
-    FROM term a JOIN term b ON a.code <= b.code JOIN term_load ON term_code BETWEEN a.code AND b.code
+    FROM term a JOIN term b ON a.code <= b.code
+    JOIN term_load ON term_code BETWEEN a.code AND b.code
     GROUP BY 1, 2""")

@@ -76,6 +76,23 @@ def incoming_cohort(
     )
 
 
+def freshmen_with_earlier_terms(spark: SparkSession, source: Source) -> DataFrame:
+    """List cohort members who had enrolled before, and so are not first-time students.
+
+    A new freshman record is enough to join a cohort, so first-time counts must leave these out.
+    """
+    earlier = F.filter("enrolled_terms", lambda term: term < F.col("term_code"))
+    return (
+        cohorts.cohort_outcomes(open_records(spark, source))
+        .select(
+            *PERSON_TERM,
+            F.size(earlier).alias("earlier_terms"),
+            F.array_min("enrolled_terms").alias("first_term"),
+        )
+        .where(F.col("earlier_terms") > 0)
+    )
+
+
 def cohort_exclusion_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Explain, term by term, at which step people with a freshman record fall out of the cohort."""
     records = open_records(spark, source)

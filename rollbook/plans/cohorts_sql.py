@@ -36,6 +36,10 @@ INCOMING_COHORT = statement(f"""
            {REGISTRATION_DAY} AS initial_reg_date
     FROM cohort WHERE term_code[:4] BETWEEN '2012' AND '2021'""")
 
+FRESHMEN_WITH_EARLIER_TERMS = statement("""
+    SELECT pidm, c.term_code, count(*)::INT AS earlier_terms, min(l.term_code) AS first_term
+    FROM cohort c JOIN term_load l USING (pidm) WHERE l.term_code < c.term_code GROUP BY 1, 2""")
+
 COHORT_EXCLUSION_REASONS = statement("""
     WITH judged AS (
         SELECT effective_term AS term_code,

@@ -6,13 +6,26 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.academics import course_label
 from rollbook.functions.choices import or_zero
 from rollbook.functions.lists import SEPARATOR
 from rollbook.operators.baskets import frequent_sets, take_next_item, weighted_baskets
 from rollbook.operators.graphs import page_rank
 from rollbook.scratch import materialize
 from rollbook.sources.records import Source, open_records
-from rollbook.students.courses import course_flows, enrolled_courses, term_schedules
+from rollbook.students.courses import (
+    course_flows,
+    enrolled_courses,
+    named_sections,
+    term_schedules,
+    with_course,
+)
+from rollbook.students.registrations import (
+    REGISTRATION,
+    deciding_rows,
+    enrolled_rows,
+    keep_enrolled,
+)
 
 
 def course_repeats(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,6 +45,25 @@ def course_repeats(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def course_withdrawal_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure, per course and term, how many students who enrolled no longer hold a seat in it.
+
+    Someone who moved to another section of the same course has not withdrawn.
+    """
+    records = open_records(spark, source)
+    ever = enrolled_rows(records).select(*REGISTRATION, F.lit(False).alias("stays"))
+    still = keep_enrolled(deciding_rows(records.registrations), records)
+    seats = ever.union(still.select(*REGISTRATION, F.lit(True)))
+    return (
+        with_course(seats, named_sections(records), skewed_like=ever)
+        .groupBy("term_code", course_label("subject", "course_number").alias("course"), "pidm")
+        .agg(F.bool_or("stays").alias("stays"))
+        .groupBy("term_code", "course")
+        .agg(F.count("*").alias("students"), F.count_if(~F.col("stays")).alias("withdrew"))
+        .withColumn("withdrawal_rate", F.col("withdrew") / F.col("students"))
+    )
+
+
 def course_pair_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the students shared by two courses of a term, so that exams keep those courses apart.
 

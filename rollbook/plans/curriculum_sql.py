@@ -9,6 +9,14 @@ COURSE_REPEATS = statement("""
     FROM (SELECT course, count(*) AS terms FROM course_taken GROUP BY course, pidm)
     GROUP BY course""")
 
+COURSE_WITHDRAWAL_RATES = statement("""
+    WITH staying AS (
+        SELECT DISTINCT pidm, term_code, course, true AS stays
+        FROM decided JOIN active_section USING (term_code, crn) WHERE in_scope AND sits)
+    SELECT term_code, course, count(*) AS students, count(*) - count(stays) AS withdrew,
+           withdrew / students AS withdrawal_rate
+    FROM course_taken LEFT JOIN staying USING (pidm, term_code, course) GROUP BY 1, 2""")
+
 COURSE_PAIR_CONFLICTS = statement("""
     WITH sized AS (
         SELECT *, count(*) OVER (PARTITION BY term_code, course) AS takers FROM course_taken)
@@ -36,7 +44,8 @@ COURSE_BUNDLES = statement(f"""
 
 COURSE_FLOW_RANK = statement("""
     WITH RECURSIVE numbered AS (
-        SELECT *, dense_rank() OVER (PARTITION BY pidm ORDER BY term_code) AS nth FROM course_taken),
+        SELECT *, dense_rank() OVER (PARTITION BY pidm ORDER BY term_code) AS nth
+        FROM course_taken),
     flow AS (
         SELECT a.course AS src, b.course AS dst, count(*) AS weight
         FROM numbered a JOIN numbered b ON a.pidm = b.pidm AND b.nth = a.nth + 1

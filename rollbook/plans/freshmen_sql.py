@@ -1,4 +1,4 @@
-"""The results of ``freshmen`` in plain DuckDB SQL, put together from those of the report's parts."""
+"""The results of ``freshmen`` in plain DuckDB SQL, put together from the report's parts."""
 
 from rollbook.plans import admissions_sql, aid_sql, cohorts_sql, people_sql, schedules_sql
 from rollbook.plans.freshmen import REPORT_COLUMNS
@@ -67,7 +67,8 @@ FRESHMEN_CREDIT_INFLATION = statement("""
 
 FRESHMEN_OUTREACH_LIST = statement(f"""
     WITH member AS (FROM cohort WHERE term_code = '202140'),
-    so_far AS (FROM enrolled JOIN active_section USING (term_code, crn) WHERE term_code <= '202140'),
+    so_far AS (
+        FROM enrolled JOIN active_section USING (term_code, crn) WHERE term_code <= '202140'),
     concern AS (
         SELECT pidm, 'hold' AS reason FROM member JOIN blocking_hold USING (pidm)
         WHERE blocks_registration AND {TERM_OPENING} BETWEEN from_date AND to_date

@@ -3,7 +3,8 @@
 from rollbook.students.definitions_sql import statement
 
 GPA_CLASS_RANK = statement("""
-    SELECT *, count(*) OVER class AS class_size, rank() OVER (class ORDER BY gpa DESC) AS class_rank,
+    SELECT *, count(*) OVER class AS class_size,
+           rank() OVER (class ORDER BY gpa DESC) AS class_rank,
            cume_dist() OVER (class ORDER BY gpa) AS percentile,
            class_rank <= (class_size + 9) // 10 AS top_tenth
     FROM (SELECT term_id, level_id, student_id, max(institutional_cumulative_gpa) AS gpa

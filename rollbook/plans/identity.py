@@ -15,7 +15,7 @@ _PAIRS_PER_PART = 1_000_000
 
 
 def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Resolve people who share a current or former id, directly or by a chain, into one identity."""
+    """Merge people who share a current or former id, directly or by a chain, into one identity."""
     names = open_records(spark, source).details.where(people.from_source("spriden"))
     ids = names.where(F.col("spriden_id") != "").select("pidm", "spriden_id").distinct()
     clusters = connected_components(link_by_shared_value(ids, "pidm", ["spriden_id"]))

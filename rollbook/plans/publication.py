@@ -1,4 +1,4 @@
-"""Data that leaves the college: headcount tables safe to publish, and samples for questionnaires."""
+"""Data that leaves the college: headcounts safe to publish, and samples for questionnaires."""
 
 from decimal import Decimal
 

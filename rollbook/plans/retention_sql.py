@@ -33,7 +33,8 @@ RETENTION_EQUITY_GAPS = statement(f"""
     SELECT cohort_term, dimension, if(applies, 'Y', 'N') AS flag, count(*) AS members,
            count(*) FILTER (returned) AS retained, retained / members AS retention_rate,
            retention_rate / nullif(max(whole_rate), 0) AS rate_ratio
-    FROM (SELECT *, unnest(['pell', 'first_gen', 'full_time']) AS dimension, unnest(flags) AS applies
+    FROM (SELECT *, unnest(['pell', 'first_gen', 'full_time']) AS dimension,
+                 unnest(flags) AS applies
           FROM member)
     GROUP BY 1, 2, 3""")
 
@@ -45,7 +46,8 @@ ENROLLMENT_SPELLS = statement("""
         SELECT *, lag(n) OVER (PARTITION BY pidm ORDER BY n) IS DISTINCT FROM n - 1 AS opens,
                lead(n) OVER (PARTITION BY pidm ORDER BY n) - n - 1 AS away
         FROM main_term)
-    SELECT pidm, spell_no::INT AS spell_no, min(term_code) AS first_term, max(term_code) AS last_term,
+    SELECT pidm, spell_no::INT AS spell_no,
+           min(term_code) AS first_term, max(term_code) AS last_term,
            count(*)::INT AS n_terms, nullif(max(away), 0) AS terms_away
     FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY pidm ORDER BY n) AS spell_no FROM marked)
     GROUP BY pidm, spell_no""")
@@ -54,7 +56,8 @@ COLLEGE_CHANGE_FLOWS = statement(f"""
     WITH flow AS (
         SELECT term_code, from_college, to_college, count(*) AS moves
         FROM (SELECT effective_term AS term_code, {merged_college("coll_code")} AS to_college,
-                     lag(to_college) OVER (PARTITION BY pidm ORDER BY effective_term) AS from_college
+                     lag(to_college) OVER (PARTITION BY pidm ORDER BY effective_term)
+                         AS from_college
               FROM student_record WHERE coll_code IS NOT NULL)
         WHERE from_college <> to_college GROUP BY ALL)
     SELECT f.*, f.moves - coalesce(back.moves, 0) AS net_moves

@@ -27,7 +27,7 @@ _COURSE = ["term_code", "subject", "course_number"]
 def course_seat_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Compare seats offered with students seated and waiting, to decide where to add sections."""
     records = open_records(spark, source)
-    sections = courses.active_sections(records).dropna(subset=["subject", "course_number"])
+    sections = courses.named_sections(records)
     current = _places(records)
 
     taken = current.groupBy(*SECTION).agg(F.count_if("is_seated").alias("taken"))
@@ -131,5 +131,7 @@ def section_rosters(
 def _places(records: Records) -> DataFrame:
     """The registrations, of any level and campus, that now hold a seat or a place in a queue."""
     current = with_seat_flag(deciding_rows(records.registrations), records)
-    placed = current.where(F.col("is_seated") | is_waitlisted())
-    return materialize(placed.select(*REGISTRATION, "rsts_code", "rsts_date", "is_seated"), "places")
+    placed = current.where(F.col("is_seated") | is_waitlisted()).select(
+        *REGISTRATION, "rsts_code", "rsts_date", "is_seated"
+    )
+    return materialize(placed, "places")

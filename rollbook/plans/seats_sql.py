@@ -24,7 +24,8 @@ WAITLIST_POSITIONS = statement("""
                AS queue_position,
            ssts_code IS NOT NULL AND (max_enrl IS NULL OR queue_position <= max_enrl - filled)
                AS can_be_seated
-    FROM (SELECT *, count(*) FILTER (sits) OVER (PARTITION BY term_code, crn) AS filled FROM decided)
+    FROM (SELECT *, count(*) FILTER (sits) OVER (PARTITION BY term_code, crn) AS filled
+          FROM decided)
     LEFT JOIN active_section USING (term_code, crn) WHERE waits""")
 
 WAITLIST_OUTCOMES = statement("""

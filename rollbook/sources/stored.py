@@ -44,7 +44,7 @@ class StoredTable:
         self.schema = schema
         self.batches: list[str] = []
         self.folders: dict[str, list[str]] = {}
-        manifests = [name for name in files.list_names(spark, f"{path}/manifests") if name.isdigit()]
+        manifests = list(filter(str.isdigit, files.list_names(spark, f"{path}/manifests")))
         if manifests:
             manifest = json.loads(files.read_text(spark, f"{path}/manifests/{manifests[-1]}"))
             self.batches, self.folders = manifest["batches"], manifest["folders"]
@@ -79,7 +79,7 @@ class StoredTable:
         self.batches, self.folders, self.schema = batches, folders, rows.schema
 
     def compact(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite the partitions that have gathered many folders, passing them through ``reduce``."""
+        """Rewrite each partition that has gathered many folders, passing it through ``reduce``."""
         crowded = [value for value, folders in self.folders.items() if len(folders) > MAX_FOLDERS]
         if crowded:
             self.replace(f"compaction-{len(self.batches)}", reduce(self.read(crowded)), crowded)

@@ -97,8 +97,9 @@ def stream_hold_violations(
     """
     records = open_records(spark, source)
     store = store or new_folder(spark, "violations")
-    held = registration_holds(records)
-    held = materialize(without_overlaps(held, ["pidm", "hold_type"], "from_date", "to_date"), "held")
+    holds = registration_holds(records)
+    trimmed = without_overlaps(holds, ["pidm", "hold_type"], "from_date", "to_date")
+    held = materialize(trimmed, "holds")
     alerts = StoredTable(spark, f"{store}/alerts", "term_code", _ALERTS)
 
     def apply_batch(batch: str, rows: DataFrame) -> None:

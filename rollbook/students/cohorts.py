@@ -44,7 +44,7 @@ def cohort_members(records: Records, terms: Column | None = None) -> DataFrame:
     return admitted.join(loads, PERSON_TERM)
 
 
-def cohort_outcomes(records: Records, terms: Column) -> DataFrame:
+def cohort_outcomes(records: Records, terms: Column | None = None) -> DataFrame:
     """Cohort members with their first ``credits``, all ``enrolled_terms`` and ``returned``.
 
     A member has returned if they enrolled in the same season a year later. Registrations are read

@@ -24,6 +24,11 @@ def active_sections(records: Records) -> DataFrame:
     return records.sections.where(F.col("ssts_code") == rules.ACTIVE_SECTION)
 
 
+def named_sections(records: Records) -> DataFrame:
+    """The active sections whose subject and number are both known."""
+    return active_sections(records).dropna(subset=["subject", "course_number"])
+
+
 def with_course(
     rows: DataFrame, sections: DataFrame, how: str = "inner", skewed_like: DataFrame | None = None
 ) -> DataFrame:
@@ -35,7 +40,7 @@ def with_course(
 def enrolled_courses(records: Records, terms: Column | None = None) -> DataFrame:
     """``pidm``, ``term_code`` and ``course`` of enrolled rows in active, fully named sections."""
     rows = enrolled_rows(records)
-    sections = active_sections(records).dropna(subset=["subject", "course_number"])
+    sections = named_sections(records)
     if terms is not None:
         rows, sections = rows.where(terms), sections.where(terms)
     course = course_label("subject", "course_number").alias("course")

@@ -15,7 +15,8 @@ def merged_college(code: str, fallback: str | None = None) -> str:
 
 
 def described(code_list: str, code: str, column: str = "description") -> str:
-    return f"(SELECT {column} FROM code_values WHERE source_table = '{code_list}' AND code = {code})"
+    listed = f"source_table = '{code_list}' AND code = {code}"
+    return f"(SELECT {column} FROM code_values WHERE {listed})"
 
 
 def numeric_gpa(text: str) -> str:

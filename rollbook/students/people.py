@@ -41,7 +41,7 @@ def current_ids(details: DataFrame) -> DataFrame:
 
 
 def race_evidence() -> Column:
-    """Aggregate: the ``label`` that overrides any single race, or else the one declared ``code``."""
+    """Aggregate: a ``label`` that overrides any single race, or else the declared ``code``."""
     is_person_row = from_source("spbpers")
     nonresident = is_person_row & (F.col("spbpers_citz_code") == rules.NONRESIDENT_CITIZENSHIP)
     hispanic = is_person_row & (F.col("spbpers_ethn_cde") == rules.HISPANIC_ETHNICITY)

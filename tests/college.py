@@ -1,4 +1,4 @@
-"""A builder of tiny hand-made colleges. Everyone and everything in them is made up for the tests."""
+"""A builder of tiny colleges. Everyone and everything in them is made up for the tests."""
 
 from collections import defaultdict
 from pathlib import Path

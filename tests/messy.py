@@ -61,7 +61,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         return pick("2021-08-23", "2021-08-24", "2020-08-24", "2019-05-30", "1901-01-01")
 
     def gpa():
-        return pick("4.000", "3.450", "3.449", "2.000", "0.000", "99.999", chance.randrange(400) / 100)
+        any_gpa = chance.randrange(400) / 100
+        return pick("4.000", "3.450", "3.449", "2.000", "0.000", "99.999", any_gpa)
 
     def repeated(count, make_row):
         rows = [make_row() for _ in range(count)]
@@ -158,6 +159,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
 
     tests = [*rules.PLACEMENT_TESTS.values(), *rules.TEST_CODE_ALIASES, "a05", "A03"]
     hold_types = ["H1", "H2", "H3", "H4", "H5", "H6", ""]
+    calendar = sorted(set(terms))[:-1]
     statuses = {"RE": "Y", "RW": "Y", "WL": "N", "DD": "N", "PN": None, "": "y"}
     listed = {
         "stvhldd": hold_types[1:],
@@ -240,6 +242,6 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "code_values": [
             *(code("stvrsts", value, incl_sect_enrl=flag) for value, flag in statuses.items()),
             *(code(name, value) for name, values in listed.items() for value in values),
-            *(code("term", term, term_start_date=start_of(term)) for term in sorted(set(terms))[:-1]),
+            *(code("term", term, term_start_date=start_of(term)) for term in calendar),
         ],
     }

@@ -41,7 +41,8 @@ def test_a_cut_list_keeps_the_most_whole_items_that_fit(spark, groups, max_bytes
     rows = [(key, item) for key, items in enumerate(groups) for item in items]
     counted = frame(spark, rows, "key int, item string").groupBy("key", "item").count()
     cut = counted.groupBy("key").agg(lists.cut_list(lists.collect_runs("item", "count"), max_bytes))
-    assert dict(cut.collect()) == {k: cut_by_hand(items, max_bytes) for k, items in enumerate(groups)}
+    expected = {key: cut_by_hand(items, max_bytes) for key, items in enumerate(groups)}
+    assert dict(cut.collect()) == expected
 
 
 def test_a_limit_too_small_for_the_ellipsis_is_rejected(spark):

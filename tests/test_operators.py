@@ -45,7 +45,8 @@ def busiest_share(rows) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, at_scale, skewed, how):
-    lookup = frame(spark, [(0, "a"), (0, "b"), (1, "c"), (8, "d"), (None, "e")], "key int, x string")
+    entries = [(0, "a"), (0, "b"), (1, "c"), (8, "d"), (None, "e")]
+    lookup = frame(spark, entries, "key int, x string")
     assert_same(joins.lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, ["key"], how))
 
 
@@ -167,7 +168,7 @@ def test_each_instant_meets_just_the_earliest_interval_that_covers_it(spark, eit
     points = {(k, t + d) for k, *ends in spans for t in ends for d in (-tick, 0 * tick, tick)}
     expected = {}
     for key, start, end in sorted(spans, reverse=True):
-        expected |= {point: start for point in points if point[0] == key and start <= point[1] <= end}
+        expected |= {(k, at): start for k, at in points if k == key and start <= at <= end}
 
     owners = intervals.without_overlaps(frame(spark, spans, SPANS), ["key"], "start", "end")
     probes = frame(spark, list(points), "key int, at timestamp_ntz")
@@ -179,10 +180,11 @@ def test_each_instant_meets_just_the_earliest_interval_that_covers_it(spark, eit
 
 def test_components_follow_long_chains_and_hubs_within_their_scope(spark, either_plan, chance):
     ids = chance.sample(range(-(2**61), 2**61), 1500)
-    parts = [("a", ids[:600]), ("a", ids[600:1400]), ("a", ids[1400:1402]), ("b", ids[500:700])]
-    parts.append(("b", list(range(300))))
+    chains = [("a", ids[:600]), ("a", ids[1400:1402]), ("b", ids[500:700]), ("b", range(300))]
+    parts = [*chains, ("a", ids[600:1400])]
     edges = [("a", ids[600], node) for node in ids[601:1400]]
-    edges += [(scope, *pair) for scope, nodes in parts if len(nodes) != 800 for pair in pairwise(nodes)]
+    edges += [(scope, *pair) for scope, nodes in chains for pair in pairwise(nodes)]
+    edges.append(("only a loop", 1, 1))
     graph = frame(spark, edges + edges[:50], "scope string, src bigint, dst bigint")
     assert sorted_rows(graphs.connected_components(graph, ["scope"])) == sorted(
         (scope, node, min(nodes), len(nodes)) for scope, nodes in parts for node in nodes
@@ -216,7 +218,10 @@ def test_frequent_sets_equal_counting_every_subset(spark, chance):
     owned = [chance.sample("abcdefgh", chance.randint(1, 5)) for _ in range(150)]
     owned.append([*"abcdefghijklmnopqrstuvwxyz", "a"])
     counts = Counter(
-        subset for items in owned for n in (1, 2, 3) for subset in combinations(sorted(set(items)), n)
+        subset
+        for items in owned
+        for size in (1, 2, 3)
+        for subset in combinations(sorted(set(items)), size)
     )
     rows = [(owner, item) for owner, items in enumerate(owned) for item in items]
     weighted = baskets.weighted_baskets(frame(spark, rows, "o int, item string"), ["o"], "item")

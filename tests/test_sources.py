@@ -30,7 +30,8 @@ def test_a_missing_column_fails_and_an_extra_one_is_ignored(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="prospect_exam lacks .* highest_exam_score"):
         open_records(spark, str(tmp_path)).table("prospect_exam")
 
-    pq.write_table(pa.table(exams | {"highest_exam_score": [30]}), tmp_path / "prospect_exam.parquet")
+    exams["highest_exam_score"] = [30]
+    pq.write_table(pa.table(exams), tmp_path / "prospect_exam.parquet")
     conformed = open_records(spark, str(tmp_path)).exams
     assert conformed.dtypes == [(field.name, field.type) for field in TABLES["prospect_exam"]]
     assert sorted_rows(conformed) == [("007", "ACT", 30)]
