@@ -132,7 +132,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         .agg(pool.alias("dst"), F.sum("share").alias("share"))
     )
     # The pool must keep its row even if there are no dead ends, because it reaches all nodes.
-    pool_to_itself = nodes.limit(1).select(pool, pool, F.lit(0.0))
+    pool_to_itself = nodes.sparkSession.range(1, numPartitions=1).select(pool, pool, F.lit(0.0))
     shares = materialize(shares.unionByName(into_pool).union(pool_to_itself), "shares")
 
     start = F.when(F.col("node").isNull(), n_nodes - n_passing).otherwise(1) * even_share

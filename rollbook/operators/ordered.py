@@ -8,7 +8,7 @@ small table carries each group's subtotals across the cuts.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.choices import ColumnOrName, or_zero
@@ -85,7 +85,7 @@ class OrderedGroups:
     def _piece(self) -> list[str]:
         return [*self.keys, _SLICE] if self._is_sliced else list(self.keys)
 
-    def _earlier_rows(self):
+    def _earlier_rows(self) -> WindowSpec:
         ordered = Window.partitionBy(*self._piece).orderBy(*self.order)
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -30,7 +30,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sample = rows.select(*keys).sample(min(max(fraction, _SMALLEST_SAMPLE), 1.0), seed=0)
     sampled = Observation()
     counts = sample.groupBy(*keys).count().observe(sampled, F.sum("count").alias("rows"))
-    frequent = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
+    repeated = counts.where(F.col("count") > 1)
+    frequent = repeated.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
     if frequent.num_rows == 0:
         return None
     half_tasks = np.ceil(frequent["count"].to_numpy() * 2 * tasks / sampled.get["rows"])

@@ -104,7 +104,10 @@ def freshmen_cohort_backfill(
     together. A run on the same ``store`` continues with the terms that are still missing. Holds
     are judged on the morning that each term starts.
     """
+    if terms_per_batch < 1:
+        raise ValueError("a batch needs at least one term")
     records = open_records(spark, source)
+    records.check(*_SOURCE_TABLES)
     settings = FreshmenSettings(str(last_year), first_year, last_year, corrected=True)
     table = StoredTable(spark, store or new_folder(spark, "freshmen"), "term_code")
     wanted = admitted_freshmen(records, in_years("term_code", first_year, last_year))

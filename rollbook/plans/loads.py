@@ -74,12 +74,13 @@ def registration_upsert(spark: SparkSession, source: Source, store: str | None =
     A run on the same ``store`` goes on with the first year that is not merged yet.
     """
     changes = open_records(spark, source).registrations
+    current = current_registrations(spark, store or new_folder(spark, "registrations"))
     year = F.year("activity_date")
     batch = F.when(year.isNull(), "undated").otherwise(F.format_string("%04d", year))
     # Filing the changes by year first spares each merge a scan of the whole history.
     inbox = StoredTable(spark, new_folder(spark, "changes"), "batch")
-    inbox.append("history", changes.withColumn("batch", batch))
-    current = current_registrations(spark, store or new_folder(spark, "registrations"))
+    pending = changes.where(~batch.isin(current.changes.batches))
+    inbox.append("pending", pending.withColumn("batch", batch))
     for name in sorted(inbox.folders):
         merge_registrations(current, name, inbox.read([name]).drop("batch"))
     return current.read()
