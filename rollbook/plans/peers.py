@@ -1,5 +1,7 @@
 """Students who study together or alike."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,15 @@ from rollbook.operators.graphs import connected_components, link_by_shared_value
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import top_rows
 from rollbook.operators.similarity import most_similar_sets
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, materialize_and_count
 from rollbook.settings import TARGET_TERM
 from rollbook.sources.records import Source, open_records
 from rollbook.students.courses import enrolled_courses
 from rollbook.students.registrations import PERSON_TERM, REGISTRATION, SECTION, enrolled_rows
 
+# One task forms all of a student's choices, so with more than this many, counting is always used.
+_MAX_CHOICES = 1_000_000
+
 
 def classmate_groups(
     spark: SparkSession, source: Source, min_shared: int = 3, usual_sections: int = 16
@@ -21,18 +26,21 @@ def classmate_groups(
     """Find informal learning communities: students tied together by sharing several sections.
 
     Classmates are never paired. Each student names every choice of ``min_shared`` of their own
-    sections, and those who name the same choice are linked. That would be too many choices for
-    the few records with more than ``usual_sections``, such as placeholders that reserve seats;
-    these are matched by counting instead. Both ways are exact.
+    sections, and those who name the same choice are linked. A record with more than
+    ``usual_sections``, such as a placeholder that reserves seats, may have more choices than
+    classmates; it is then matched by counting instead. Both ways are exact.
     """
     enrolled = enrolled_rows(open_records(spark, source))
     seats = materialize(enrolled.select(*REGISTRATION).distinct(), "seats")
-    loads = seats.groupBy(*PERSON_TERM).count()
-    crowded = materialize(loads.where(F.col("count") > usual_sections).drop("count"), "crowded")
-    links = _links_by_choices(lookup_join(seats, crowded, PERSON_TERM, "left_anti"), min_shared)
-    if not crowded.isEmpty():
-        crowded_seats = lookup_join(seats, crowded, PERSON_TERM, "left_semi")
-        links = links.union(_links_by_counting(crowded_seats, seats, min_shared))
+    unusual, n_unusual = materialize_and_count(_unusual_seats(seats, usual_sections), "seats")
+    if n_unusual:
+        searched = materialize(_seats_to_search(unusual, min_shared), "seats")
+        counting = searched.select(*PERSON_TERM).distinct()
+        choosing = lookup_join(seats, counting, PERSON_TERM, "left_anti")
+        links = _links_by_choices(choosing, min_shared)
+        links = links.union(_links_by_counting(searched, seats, min_shared))
+    else:
+        links = _links_by_choices(seats, min_shared)
     return connected_components(links, ["term_code"]).select(
         "term_code",
         F.col("node").alias("pidm"),
@@ -73,29 +81,46 @@ def _links_by_choices(seats: DataFrame, min_shared: int) -> DataFrame:
     return link_by_shared_value(choices, "pidm", chosen, scope=["term_code"])
 
 
-def _links_by_counting(crowded_seats: DataFrame, seats: DataFrame, min_shared: int) -> DataFrame:
-    """Links between the holders of ``crowded_seats`` and anyone who shares enough sections.
+def _unusual_seats(seats: DataFrame, usual_sections: int) -> DataFrame:
+    """The seats of those who have unusually many in a term, with each section's ``size``."""
+    holders = seats.groupBy(*PERSON_TERM).count().where(F.col("count") > usual_sections)
+    theirs = lookup_join(seats, materialize(holders, "holders"), PERSON_TERM, "left_semi")
+    sizes = seats.groupBy(*SECTION).agg(F.count("*").alias("size"))
+    return lookup_join(theirs, sizes, SECTION, skewed_like=seats)
+
 
-    Whoever shares n sections with a holder shares one outside the holder's n - 1 largest. So
+def _seats_to_search(unusual: DataFrame, min_shared: int) -> DataFrame:
+    """Where to seek partners for the holders who are better matched by counting.
+
+    Whoever shares n sections with a holder shares one outside the holder's n - 1 ``largest``. So
     partners are sought only in the smaller sections, and the largest are merely checked.
     """
-    holder = ["term_code", "src"]
-    held = lookup_join(crowded_seats, seats.groupBy(*SECTION).count(), SECTION, skewed_like=seats)
-    held = materialize(held.withColumnRenamed("pidm", "src"), "crowded-seats")
-    largest = top_rows(held, holder, [F.desc("count"), "crn"], min_shared - 1, "rank")
-    smaller = held.join(largest, [*holder, "crn"], "left_anti").drop("count")
-    to_check = largest.groupBy(*holder).agg(F.collect_list("crn").alias("largest"))
+    largest = top_rows(unusual, PERSON_TERM, [F.desc("size"), "crn"], min_shared - 1, "rank")
+    smaller = unusual.join(largest, REGISTRATION, "left_anti")
+    choices = F.pow(F.count("*"), min_shared) / math.factorial(min_shared)
+    holders = (
+        smaller.groupBy(*PERSON_TERM)
+        .agg((choices > F.least(F.sum("size"), F.lit(_MAX_CHOICES))).alias("counts"))
+        .where("counts")
+        .join(largest, PERSON_TERM, "left")
+        .groupBy(*PERSON_TERM)
+        .agg(F.collect_list("crn").alias("largest"))
+    )
+    searched = lookup_join(smaller, holders, PERSON_TERM, "inner", skewed_like=unusual)
+    return searched.select(*REGISTRATION, "largest")
+
 
+def _links_by_counting(searched: DataFrame, seats: DataFrame, min_shared: int) -> DataFrame:
+    pair = ["term_code", "src", "dst"]
     partners = seats.withColumnRenamed("pidm", "dst")
-    searched = lookup_join(smaller, to_check, holder, skewed_like=held)
     return (
-        lookup_join(partners, searched, SECTION, "inner")
-        .groupBy(*holder, "dst", "largest")
+        lookup_join(partners, searched.withColumnRenamed("pidm", "src"), SECTION, "inner")
+        .groupBy(*pair, "largest")
         .agg(F.count("*").alias("in_smaller"))
         .withColumn("crn", F.explode_outer("largest"))
         .join(partners.withColumn("in_largest", F.lit(1)), [*SECTION, "dst"], "left")
-        .groupBy(*holder, "dst")
+        .groupBy(*pair)
         .agg((F.max("in_smaller") + F.count("in_largest")).alias("shared"))
         .where(F.col("shared") >= min_shared)
-        .drop("shared")
+        .select(*pair)
     )

@@ -52,7 +52,7 @@ class College:
         usual = {"is_registered": True, "primary_major_campus_id": "A01", "level_id": "UG"}
         self.add("student_term_level", student_id=student_id, term_id=term_id, **usual | columns)
 
-    def hold(self, pidm: int, from_date: str | None, to_date: str | None, **columns) -> None:
+    def hold(self, pidm: int, from_date, to_date, **columns) -> None:
         usual = {"hold_type": "RG", "release_ind": "N"}
         self.add("sprhold", pidm=pidm, from_date=from_date, to_date=to_date, **usual | columns)
 

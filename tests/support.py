@@ -17,7 +17,11 @@ from rollbook.operators.sizing import SMALL_INPUT_SETTING
 from rollbook.sources.schemas import TABLES
 
 # Makes operators plan as they would for inputs too large to broadcast or to fit one task.
-AT_SCALE = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AT_SCALE = {
+    SMALL_INPUT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

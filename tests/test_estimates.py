@@ -75,9 +75,12 @@ def test_similar_histories_are_exactly_scored_and_nearly_the_best(spark, source,
     assert 0.95 <= quality <= 1 + 1e-9
 
 
-@pytest.mark.parametrize("usual_sections", [2, 4])
-def test_classmates_do_not_depend_on_how_they_are_matched(spark, messy_source, usual_sections):
-    groups = peers.classmate_groups(spark, messy_source, usual_sections=usual_sections)
+@pytest.mark.parametrize("usual, max_choices", [(2, 0), (4, 0), (2, 1000)])
+def test_classmates_do_not_depend_on_how_they_are_matched(
+    spark, messy_source, monkeypatch, usual, max_choices
+):
+    monkeypatch.setattr(peers, "_MAX_CHOICES", max_choices)
+    groups = peers.classmate_groups(spark, messy_source, usual_sections=usual)
     assert_same(groups, run_sql(peers_sql.CLASSMATE_GROUPS, messy_source))
 
 

@@ -9,7 +9,7 @@ from rollbook.plans.enrollment import enrollment_rows
 from rollbook.plans.freshmen import freshmen_rows
 from rollbook.settings import EnrollmentSettings, FreshmenSettings
 from rollbook.sources import records
-from tests.support import statement_of, write_source
+from tests.support import assert_same, statement_of, write_source
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
 UNSTATED = {name: job for name, job in all_jobs().items() if not statement_of(job)}
@@ -62,6 +62,20 @@ def test_a_building_block_needs_one_shuffle(spark, tables, plan_of, at_scale, na
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
 
+def test_a_table_filed_by_term_is_read_only_for_the_terms_needed(spark, tables, plan_of, tmp_path):
+    def load(table):
+        rows = spark.read.parquet(f"{tables.folder}/{table}.parquet")
+        if table != "student_term_level":
+            return rows
+        rows.write.partitionBy("term_id").parquet(f"{tmp_path}/{table}.parquet")
+        return spark.read.parquet(f"{tmp_path}/{table}.parquet")
+
+    report = enrollment_rows(records.Records(load), EnrollmentSettings())
+    [scan] = scans_of(plan_of(report), "student_term_level")
+    assert re.search(r"PartitionFilters: .*201540.*202040", scan)
+    assert_same(report, enrollment_rows(tables, EnrollmentSettings()))
+
+
 def test_a_code_list_is_broadcast_only_while_it_is_small(tables, plan_of, at_scale, monkeypatch):
     def plan() -> str:
         return plan_of(tables.history.join(tables.labels("stvlevl", "levl_code", "x"), "levl_code"))
