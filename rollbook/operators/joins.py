@@ -37,10 +37,18 @@ def lookup_join(
     return joined.where(kept).drop(TASK, SALTS, "_matched")
 
 
-def fan_out_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join that repeats a row for each of its ``matches``, which may be very many."""
+def fan_out_join(
+    rows: DataFrame, matches: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """A left join that repeats a row for each of its ``matches``, which may be very many.
+
+    If keys can repeat in ``rows`` as well, ``skewed_like`` names a table with their hot keys,
+    which are salted instead where ``matches`` has none.
+    """
     matches = matches.dropna(subset=list(keys))
     hot = hot_keys(matches, keys)
+    if hot is None and skewed_like is not None:
+        return lookup_join(rows, matches, keys, "left", skewed_like)
     if hot is None:
         return rows.join(matches, list(keys), "left")
     scattered = scatter(matches.withColumn("_matched", F.lit(True)), hot)

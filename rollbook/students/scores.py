@@ -43,8 +43,9 @@ def with_best_exams(students: DataFrame, exams: DataFrame) -> DataFrame:
 
 def with_every_exam(students: DataFrame, exams: DataFrame, *columns: str) -> DataFrame:
     """Repeat each student for every combination of reported scores (default: ACT and SAT)."""
+    repeated = students
     for column in columns or rules.ADMISSION_EXAMS:
         reports = exams.where(F.col("exam_code") == rules.ADMISSION_EXAMS[column])
         scores = reports.select("sis_system_id", F.col("highest_exam_score").alias(column))
-        students = fan_out_join(students, scores, ["sis_system_id"])
-    return students
+        repeated = fan_out_join(repeated, scores, ["sis_system_id"], skewed_like=students)
+    return repeated
