@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 from types import UnionType
@@ -19,12 +20,15 @@ _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
         parameters = dict(_job_arguments(options))
     except ValueError as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rollbook").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     result = options.job(spark, _source(spark, options), **parameters)
     if options.output is None:

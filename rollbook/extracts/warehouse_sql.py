@@ -1,7 +1,6 @@
 """The results of ``warehouse`` in plain DuckDB SQL."""
 
-from rollbook.plans.enrollment_sql import merged_name
-from rollbook.students.definitions_sql import described, statement
+from rollbook.students.definitions_sql import described, merged_name, statement
 
 _ENROLLMENT = "student_id, term_id, level_id"
 _TERM_START = f"{described('term', 'term_id', 'term_start_date')} AS term_start_date"

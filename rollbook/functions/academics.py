@@ -17,6 +17,7 @@ def merged_college_code(code: ColumnOrName, fallback: ColumnOrName | None = None
 
 
 def merged_college_name(name: ColumnOrName) -> Column:
+    """The present name of a merged or renamed college; any other name stays."""
     return recode(name, rules.COLLEGE_NAME_MERGERS)
 
 
@@ -26,6 +27,7 @@ def course_label(subject: ColumnOrName, number: ColumnOrName) -> Column:
 
 
 def is_first_year_course(subject: ColumnOrName, number: ColumnOrName) -> Column:
+    """Whether a course counts as first-year experience."""
     subject, number = as_column(subject), as_column(number)
     matches = subject == rules.FIRST_YEAR_SUBJECT
     for listed_subject, listed_number in rules.FIRST_YEAR_COURSES:
@@ -39,6 +41,7 @@ def is_full_time(credits: ColumnOrName) -> Column:
 
 
 def load_label(credits: ColumnOrName) -> Column:
+    """``FT`` for a full-time load, else ``PT``."""
     return F.when(is_full_time(credits), "FT").otherwise("PT")
 
 

@@ -9,6 +9,7 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """A column, given as such or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -21,6 +22,11 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
     return chosen.otherwise(default)
 
 
+def names_that_apply(conditions: Mapping[str, Column]) -> Column:
+    """An array of the names of all conditions that are true."""
+    return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))
+
+
 def recode(
     value: ColumnOrName, mapping: Mapping[str, str], fallback: ColumnOrName | None = None
 ) -> Column:
@@ -41,6 +47,7 @@ def is_true(condition: ColumnOrName) -> Column:
 
 
 def or_zero(number: ColumnOrName) -> Column:
+    """The number with null read as 0."""
     return F.coalesce(number, F.lit(0))
 
 

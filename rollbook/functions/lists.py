@@ -17,6 +17,7 @@ ELLIPSIS = "..."
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
+    """The text, or null if it is empty."""
     return F.nullif(as_column(text), F.lit(""))
 
 
@@ -46,6 +47,7 @@ def collect_runs(
 
 
 def runs_on(runs: ColumnOrName, shelf: str) -> Column:
+    """The runs that were collected for one list, still in order."""
     return F.filter(runs, lambda run: run["shelf"] == shelf)
 
 

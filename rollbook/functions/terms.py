@@ -11,10 +11,12 @@ from rollbook.functions.choices import ColumnOrName, as_column
 
 
 def fall_terms(first_year: int, last_year: int) -> list[str]:
+    """The codes of the falls in a range of years, both ends included."""
     return [f"{year}{rules.FALL}" for year in range(first_year, last_year + 1)]
 
 
 def year_text(term: ColumnOrName) -> Column:
+    """The first four characters of a code."""
     return F.substring(term, 1, 4)
 
 
@@ -26,14 +28,17 @@ def in_years(term: ColumnOrName, first_year: int, last_year: int) -> Column:
 
 
 def has_season(term: ColumnOrName, *seasons: str) -> Column:
+    """Whether a code is four digits followed by one of the seasons."""
     return as_column(term).rlike(rf"^[0-9]{{4}}({'|'.join(seasons)})\z")
 
 
 def term_year(term: ColumnOrName) -> Column:
+    """The year of a code as a number."""
     return year_text(term).try_cast("int")
 
 
 def is_well_formed(term: ColumnOrName) -> Column:
+    """Whether a code is exactly six digits."""
     return as_column(term).rlike(r"^[0-9]{6}\z")
 
 

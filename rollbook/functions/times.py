@@ -16,10 +16,12 @@ def instant(at: datetime | None = None) -> Column:
 
 
 def calendar_day(time: ColumnOrName) -> Column:
+    """A local time without its time of day."""
     return as_column(time).cast("date")
 
 
 def at_hour(day: ColumnOrName, hour: int) -> Column:
+    """The local time at which the clock shows ``hour`` on a day."""
     return as_column(day).cast("timestamp_ntz") + F.lit(timedelta(hours=hour))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.sizing import shuffle_width
 from rollbook.operators.skew import split_hot
-from rollbook.scratch import materialize, materialize_and_count
+from rollbook.scratch import materialize
 
 # With Spark's default batch size, a task merges up to two million edges at a time.
 _BATCHES_AT_ONCE = 200
@@ -53,14 +53,14 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     scope = list(scope)
     levels: list[DataFrame] = []
     edges = edges.where(F.col("src") != F.col("dst")).select(*scope, "src", "dst")
-    edges, remaining = materialize_and_count(edges.distinct(), "edges")
-    while remaining or not levels:
+    edges = materialize(edges.distinct(), "edges")
+    while not (levels and edges.isEmpty()):
         nearby = edges.repartitionByRange(*scope, "dst", "src")
         schema = nearby.toDF(*scope, "node", "piece").schema
         pieces = materialize(nearby.mapInPandas(_piece_finder(len(levels)), schema), "pieces")
         levels.append(pieces)
         touching = link_by_shared_value(pieces, "piece", ["node"], scope)
-        edges, remaining = materialize_and_count(touching.distinct(), "edges")
+        edges = materialize(touching.distinct(), "edges")
 
     ends = None
     for pieces in reversed(levels):

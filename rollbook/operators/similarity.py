@@ -1,4 +1,4 @@
-"""Nearest neighbours among sets by Jaccard similarity, in work linear in the number of sets."""
+"""Nearest neighbours among sets by Jaccard similarity, in nearly linear work."""
 
 from collections.abc import Callable
 
@@ -10,23 +10,23 @@ from pyspark.sql import functions as F
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import number_rows, top_rows
 from rollbook.operators.sizing import shuffle_width
-from rollbook.scratch import materialize, materialize_and_count
+from rollbook.scratch import materialize
 
 _PAIRS = "id bigint, peer bigint, similarity double"
 
 
-def most_similar_sets(
-    sets: DataFrame, k: int, orderings: int = 8, block_size: int = 2048
-) -> DataFrame:
+def most_similar_sets(sets: DataFrame, k: int, block_size: int = 2048) -> DataFrame:
     """For each set that ``is_query``, up to ``k`` overlapping peers with their ``rank``.
 
     ``sets`` has a bigint ``id`` and an array of distinct ``items``. Similarities are exact and the
     choice of peers is approximate. Sets are sorted by their hashed items, which tends to put
     similar ones side by side (Bawa, Condie and Ganesan, 2005), and searched in blocks of fixed
-    size; several ``orderings`` make up for unlucky cuts. A popular item thus never forms a large
-    bucket. A query that is still short of peers has only rare items, and is searched exactly.
+    size, so a popular item never forms a large bucket. Each doubling of the blocks adds two
+    orderings with other hashes, to make up for unlucky cuts. A query that is still short of peers
+    has only rare items, and is searched exactly.
     """
     sets = materialize(sets, "sets")
+    orderings = 1 + 2 * (sets.count() // block_size).bit_length()
     signature = F.sort_array(F.transform("items", lambda item: F.hash("ordering", item)))
     signed = sets.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
     placed = number_rows(signed.withColumn("key", signature), ["ordering"], ["key", "id"], "place")
@@ -40,10 +40,8 @@ def most_similar_sets(
     found = materialize(_ranked(nearby.distinct(), k), "peers")
 
     satisfied = found.where(F.col("rank") == k).select("id")
-    short, n_short = materialize_and_count(
-        sets.where("is_query").join(satisfied, "id", "left_anti"), "sets"
-    )
-    if not n_short:
+    short = materialize(sets.where("is_query").join(satisfied, "id", "left_anti"), "sets")
+    if short.isEmpty():
         return found
     return found.join(short, "id", "left_anti").union(_ranked(_overlapping(short, sets), k))
 

@@ -1,9 +1,10 @@
 """Finding hot keys and spreading their rows over many tasks."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.sizing import input_bytes, is_small, shuffle_width
@@ -16,6 +17,8 @@ TASK = "_task"
 _SAMPLE_BYTES_PER_TASK = 32 << 10
 _SMALLEST_SAMPLE = 1e-5
 
+log = logging.getLogger(__name__)
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would fill over half a task, with the number of salts each one needs.
@@ -28,16 +31,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     tasks = shuffle_width(rows)
     fraction = tasks * _SAMPLE_BYTES_PER_TASK / max(input_bytes(rows), 1)
     sample = rows.select(*keys).sample(min(max(fraction, _SMALLEST_SAMPLE), 1.0), seed=0)
-    sampled = Observation()
-    counts = sample.groupBy(*keys).count().observe(sampled, F.sum("count").alias("rows"))
-    repeated = counts.where(F.col("count") > 1)
-    frequent = repeated.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
-    if frequent.num_rows == 0:
+    # The count of the whole sample is one more group, which sorts first.
+    counts = sample.groupingSets([list(keys), []], *keys).agg(
+        F.count("*").alias("count"), F.grouping_id().alias("is_total")
+    )
+    repeated = counts.where(F.col("count") > 1).orderBy(F.desc("is_total"), F.desc("count"))
+    frequent = repeated.limit(1 + MAX_HOT_KEYS).toArrow()
+    if frequent.num_rows < 2:
         return None
-    half_tasks = np.ceil(frequent["count"].to_numpy() * 2 * tasks / sampled.get["rows"])
-    salts = np.minimum(half_tasks, tasks).astype(np.int32)
-    hot = frequent.drop_columns("count").append_column(SALTS, [salts]).filter(salts > 1)
-    schema = rows.select(*keys, F.lit(1).alias(SALTS)).schema
+    shares = frequent["count"].to_numpy()[1:] / frequent["count"][0].as_py()
+    salts = np.minimum(np.ceil(shares * 2 * tasks), tasks).astype(np.int32)
+    hot = frequent[1:].select(list(keys)).append_column(SALTS, [salts]).filter(salts > 1)
+    log.info("%d hot values of %s; the top one has %.1f%%", hot.num_rows, keys, 100 * shares[0])
+    schema = counts.select(*keys, F.lit(1).alias(SALTS)).schema
     return rows.sparkSession.createDataFrame(hot, schema) if hot.num_rows else None
 
 

@@ -1,30 +1,16 @@
 """The results of ``enrollment`` in plain DuckDB SQL."""
 
+from rollbook import rules
 from rollbook.plans.enrollment import REPORT_COLUMNS
-from rollbook.students.definitions_sql import described, merged_college, statement
+from rollbook.students.definitions_sql import described, merged_college, merged_name, statement
 
-ETHNICITY = """coalesce(
-    if(is_international, 'International student', NULL),
-    if(us_citizenship_code = '2', 'Non-resident alien', NULL),
-    if(is_hispanic_latino_ethnicity, 'Hispanic', NULL),
-    if(is_multi_racial, 'Multiracial', NULL),
-    if(is_hawaiian_pacific_islander, 'Hawaiian/Pacific Islander', NULL),
-    if(is_black, 'Black/African American', NULL),
-    if(is_american_indian_alaskan, 'American Indian/Alaskan', NULL),
-    if(is_asian, 'Asian', NULL),
-    if(is_white, 'White', NULL),
-    'Unspecified')"""
+_BY_FLAG = " ".join(
+    f"WHEN {flag} THEN '{label}'" for flag, label in rules.ETHNICITY_FLAG_LABELS.items()
+)
 
-
-def merged_name(name: str) -> str:
-    return f"""CASE
-        WHEN {name} IN ('* Natural Sciences', 'Computer Information Tech', 'Mathematics',
-                        'Technologies') THEN 'Coll of Sci, Engr & Tech'
-        WHEN {name} IN ('History/Political Science', 'Humanities & Social Sciences')
-             THEN 'Coll of Humanities/Soc Sci'
-        WHEN {name} = '*Education/Family Studies/PE' THEN 'College of Education'
-        WHEN {name} = 'Nursing' THEN 'College of Health Sciences'
-        ELSE {name} END"""
+ETHNICITY = f"""CASE WHEN is_international THEN '{rules.INTERNATIONAL_LABEL}'
+    WHEN us_citizenship_code = '2' THEN '{rules.NONRESIDENT_LABEL}'
+    {_BY_FLAG} ELSE '{rules.UNSPECIFIED_LABEL}' END"""
 
 
 def _consolidated(rows: str, corrected: bool = False) -> str:

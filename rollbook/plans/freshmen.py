@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook import rules
 from rollbook.functions.academics import index_score, is_full_time, load_label
-from rollbook.functions.choices import first_match, is_true, yes_no
+from rollbook.functions.choices import first_match, is_true, names_that_apply, yes_no
 from rollbook.functions.lists import distinct_list, whole_list
 from rollbook.functions.terms import in_years
 from rollbook.functions.times import at_hour, instant
@@ -173,7 +173,7 @@ def freshmen_outreach_list(
         "no_english": ~is_true("has_english"),
         "no_math": ~is_true("has_math"),
     }
-    reasons = F.array_compact(F.array(*(F.when(test, name) for name, test in concerns.items())))
+    reasons = names_that_apply(concerns)
     return members.select(
         "pidm", F.explode(reasons).alias("reason"), F.size(reasons).alias("n_reasons")
     )

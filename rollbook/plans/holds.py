@@ -2,10 +2,10 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.choices import or_zero
+from rollbook.functions.choices import names_that_apply, or_zero
 from rollbook.functions.times import calendar_day, instant
 from rollbook.operators.intervals import label_spells
 from rollbook.settings import FIRST_YEAR, LAST_YEAR, OPENING_HOUR, TARGET_TERM_OPENING
@@ -55,42 +55,52 @@ def daily_blocked_students(
     more rows per group than the range has days.
     """
     n_days = (last_day - first_day).days + 1
-    opening = timedelta(hours=OPENING_HOUR)
-    just_before = F.col("from_date") - F.lit(opening + timedelta(microseconds=1))
-    first = F.datediff(calendar_day(just_before), F.lit(first_day)) + 1
-    after = F.datediff(calendar_day(F.col("to_date") - F.lit(opening)), F.lit(first_day)) + 1
-    counts = {
+    kinds = {
         "registration_blocked": F.col("blocks_registration"),
         "graduation_blocked": F.col("blocks_graduation"),
         "any_blocked": F.lit(True),
     }
-    counted_in = F.array_compact(F.array(*(F.when(test, name) for name, test in counts.items())))
-    ranges = (
-        holds.blocking_holds(open_records(spark, source))
-        .select(
-            "pidm",
-            F.explode(counted_in).alias("kind"),
-            F.greatest(first, F.lit(0)).alias("first"),
-            F.least(after, F.lit(n_days)).alias("after"),
-        )
-        .where(F.col("first") < F.col("after"))
-        .groupBy("pidm", "kind", "first")
-        .agg(F.max("after").alias("after"))
+    first, after = _mornings_covered(first_day)
+    ranges = holds.blocking_holds(open_records(spark, source)).select(
+        "pidm",
+        F.explode(names_that_apply(kinds)).alias("kind"),
+        F.greatest(first, F.lit(0)).alias("first"),
+        F.least(after, F.lit(n_days)).alias("after"),
     )
-    person = Window.partitionBy("pidm", "kind").orderBy("first")
-    covered_until = F.max("after").over(person.rowsBetween(Window.unboundedPreceding, -1))
+    up_and_down = F.stack(F.lit(2), "first", F.lit(1), "after", F.lit(-1))
     steps = (
-        ranges.withColumn("first", F.greatest("first", covered_until))
-        .where(F.col("first") < F.col("after"))
-        .select(
-            "kind",
-            F.stack(F.lit(2), "first", F.lit(1), "after", F.lit(-1)).alias("day", "step"),
-        )
+        _without_overlaps(ranges)
+        .select("kind", up_and_down.alias("day", "step"))
         .groupBy("day")
-        .agg(*(F.sum(F.when(F.col("kind") == name, F.col("step"))).alias(name) for name in counts))
+        .agg(*(F.sum(F.when(F.col("kind") == name, F.col("step"))).alias(name) for name in kinds))
     )
     days = spark.range(n_days).select(F.col("id").cast("int").alias("day"))
     return days.join(steps, "day", "left").select(
         F.date_add(F.lit(first_day), "day").alias("as_of_date"),
-        *(or_zero(F.sum(name).over(Window.orderBy("day"))).alias(name) for name in counts),
+        *(or_zero(F.sum(name).over(Window.orderBy("day"))).alias(name) for name in kinds),
+    )
+
+
+def _mornings_covered(day_zero: date) -> tuple[Column, Column]:
+    """The numbers of the first day whose morning a hold covers, and of the day after the last."""
+    opening = timedelta(hours=OPENING_HOUR)
+    before_start = F.col("from_date") - F.lit(opening + timedelta(microseconds=1))
+    by_end = F.col("to_date") - F.lit(opening)
+    return (
+        F.datediff(calendar_day(before_start), F.lit(day_zero)) + 1,
+        F.datediff(calendar_day(by_end), F.lit(day_zero)) + 1,
+    )
+
+
+def _without_overlaps(ranges: DataFrame) -> DataFrame:
+    """Trim a person's day ranges of one kind so that each day lies in only one of them."""
+    has_days = F.col("first") < F.col("after")
+    in_order = Window.partitionBy("pidm", "kind").orderBy("first")
+    covered_until = F.max("after").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.where(has_days)
+        .groupBy("pidm", "kind", "first")
+        .agg(F.max("after").alias("after"))
+        .withColumn("first", F.greatest("first", covered_until))
+        .where(has_days)
     )

@@ -30,12 +30,12 @@ def load_registration_extract(
     Good rows go to ``<output>/loaded`` by term and the others, whole, to ``<output>/quarantine``.
     ``source`` supplies the statuses and sections that rows are checked against.
     """
-    rows = read_extract(spark, "sfrstcr", extract)
-    judged = materialize(_with_outcome(rows, open_records(spark, source)), "extract")
+    rows = materialize(read_extract(spark, "sfrstcr", extract), "extract")
+    checked = _with_outcome(rows, open_records(spark, source))
     is_good = F.col("outcome") == LOADED
-    good = judged.where(is_good).drop("outcome", UNPARSED)
+    good = checked.where(is_good).drop("outcome", UNPARSED)
     loaded = write_report(good, f"{output}/loaded", partition_by="term_code")
-    quarantine = write_report(judged.where(~is_good), f"{output}/quarantine")
+    quarantine = write_report(checked.where(~is_good), f"{output}/quarantine")
     # An empty term has no folder name of its own and comes back as null.
     return (
         loaded.fillna("", ["term_code"])
@@ -119,15 +119,18 @@ def _with_outcome(rows: DataFrame, records: Records) -> DataFrame:
     statuses = records.code_list("stvrsts").select(
         F.col("code").alias("rsts_code"), F.lit(True).alias("known_status")
     )
-    sections = records.sections.select(*SECTION, F.lit(True).alias("known_section"))
+    # Unknown sections are normally few, so looking rows up among them needs no shuffle.
+    named = rows.select(*SECTION, F.lit(True).alias("is_unknown")).distinct()
+    unknown = materialize(named.join(records.sections, SECTION, "left_anti"), "sections")
+    has_no_section = F.col("is_unknown") | F.col("term_code").isNull() | F.col("crn").isNull()
     outcome = first_match(
         [
             (F.col(UNPARSED).isNotNull(), "malformed"),
             (F.col("known_status").isNull(), "unknown_status"),
             (~is_true(F.col("credit_hr") >= 0), "bad_credit"),
-            (F.col("known_section").isNull(), "unknown_section"),
+            (has_no_section, "unknown_section"),
         ],
         LOADED,
     )
-    checked = lookup_join(rows, sections, SECTION).join(statuses, "rsts_code", "left")
+    checked = lookup_join(rows, unknown, SECTION).join(statuses, "rsts_code", "left")
     return checked.select(*rows.columns, outcome.alias("outcome"))

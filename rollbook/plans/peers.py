@@ -10,7 +10,7 @@ from rollbook.operators.graphs import connected_components, link_by_shared_value
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import top_rows
 from rollbook.operators.similarity import most_similar_sets
-from rollbook.scratch import materialize, materialize_and_count
+from rollbook.scratch import materialize
 from rollbook.settings import TARGET_TERM
 from rollbook.sources.records import Source, open_records
 from rollbook.students.courses import enrolled_courses
@@ -32,15 +32,15 @@ def classmate_groups(
     """
     enrolled = enrolled_rows(open_records(spark, source))
     seats = materialize(enrolled.select(*REGISTRATION).distinct(), "seats")
-    unusual, n_unusual = materialize_and_count(_unusual_seats(seats, usual_sections), "seats")
-    if n_unusual:
+    unusual = materialize(_unusual_seats(seats, usual_sections), "seats")
+    if unusual.isEmpty():
+        links = _links_by_choices(seats, min_shared)
+    else:
         searched = materialize(_seats_to_search(unusual, min_shared), "seats")
         counting = searched.select(*PERSON_TERM).distinct()
         choosing = lookup_join(seats, counting, PERSON_TERM, "left_anti")
         links = _links_by_choices(choosing, min_shared)
         links = links.union(_links_by_counting(searched, seats, min_shared))
-    else:
-        links = _links_by_choices(seats, min_shared)
     return connected_components(links, ["term_code"]).select(
         "term_code",
         F.col("node").alias("pidm"),

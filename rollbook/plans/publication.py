@@ -17,10 +17,10 @@ def publishable_headcounts(
 ) -> DataFrame:
     """Tabulate students by ethnicity and gender per term and level, hiding what could expose them.
 
-    Cells below ``min_headcount`` are hidden (``small``), and so are enough others
-    (``complementary``) that sums cannot narrow a hidden cell to a range under ``min_uncertainty``.
-    ``rolled_up`` adds 2 for totals over ethnicity and 1 for totals over gender. Totals across
-    terms or levels must not be published beside these tables.
+    Cells below ``min_headcount`` are ``suppressed``, and so are enough others that sums cannot
+    narrow a hidden cell to a range under ``min_uncertainty``. The two kinds look alike, since
+    telling them apart would narrow that range. ``rolled_up`` adds 2 for totals over ethnicity and
+    1 for totals over gender. Totals across terms or levels must not be published beside these.
     """
     records = open_records(spark, source)
 
@@ -45,7 +45,6 @@ def publishable_headcounts(
     )
     cells = materialize(cells, "cells")
     hidden = _cells_to_hide(cells, min_headcount, min_uncertainty).withColumn("hide", F.lit(True))
-    reason = F.when(F.col("headcount") < min_headcount, "small").otherwise("complementary")
     rolled_up = F.col("row.is_total").cast("int") * 2 + F.col("column.is_total").cast("int")
     return cells.join(hidden, ["table", "row", "column"], "left").select(
         "table.*",
@@ -53,7 +52,7 @@ def publishable_headcounts(
         F.col("row.value").alias("ethnicity"),
         F.col("column.value").alias("gender_code"),
         F.when(F.col("hide").isNull(), F.col("headcount")).alias("headcount"),
-        F.when(F.col("hide"), reason).alias("suppression"),
+        F.col("hide").isNotNull().alias("suppressed"),
     )
 
 

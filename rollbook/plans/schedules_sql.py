@@ -1,12 +1,15 @@
 """The results of ``schedules`` in plain DuckDB SQL."""
 
+from rollbook import rules
 from rollbook.students.definitions_sql import cut_lists, statement
 
-IS_FIRST_YEAR = """(subject = 'SSC' OR [subject, course_number] IN
-    (['ART', '1001'], ['BUS', '1050'], ['DNC', '1001'], ['MUSC', '1001'], ['THTR', '1001']))"""
+_FIRST_YEAR_PAIRS = tuple(list(course) for course in rules.FIRST_YEAR_COURSES)
+_FIRST_YEAR_LABELS = tuple("".join(course) for course in rules.FIRST_YEAR_COURSES)
 
-IS_OTHER = """(subject NOT IN ('ENGL', 'MATH', 'SSC') AND concat(subject, course_number)
-    NOT IN ('ART1001', 'BUS1050', 'DNC1001', 'MUSC1001', 'THTR1001'))"""
+IS_FIRST_YEAR = f"(subject = 'SSC' OR [subject, course_number] IN {_FIRST_YEAR_PAIRS})"
+
+IS_OTHER = f"""(subject NOT IN ('ENGL', 'MATH', 'SSC')
+    AND concat(subject, course_number) NOT IN {_FIRST_YEAR_LABELS})"""
 
 BY_NUMBER = "string_agg(item, ', ' ORDER BY course_number, item)"
 

@@ -44,7 +44,9 @@ COLLEGE_NAME_MERGERS = {
     "Technologies": "Coll of Sci, Engr & Tech",
 }
 
-# The warehouse's race flags and their labels, in order of precedence.
+# The warehouse's ethnicity labels, in order of precedence, and the flags behind them.
+INTERNATIONAL_LABEL = "International student"
+NONRESIDENT_LABEL = "Non-resident alien"
 ETHNICITY_FLAG_LABELS = {
     "is_hispanic_latino_ethnicity": "Hispanic",
     "is_multi_racial": "Multiracial",
@@ -54,6 +56,7 @@ ETHNICITY_FLAG_LABELS = {
     "is_asian": "Asian",
     "is_white": "White",
 }
+UNSPECIFIED_LABEL = "Unspecified"
 
 # Report columns and the registrar's test codes that fill them.
 PLACEMENT_TESTS = {

@@ -11,6 +11,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is a folder."""
     system, location = _locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
@@ -24,6 +25,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small UTF-8 file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

@@ -1,5 +1,6 @@
 """Delivery of finished results as plain folders that any Parquet reader can open."""
 
+import logging
 import uuid
 from collections.abc import Callable
 from datetime import datetime
@@ -12,6 +13,8 @@ from rollbook.sources import files
 # How the names of the entries begin that Spark's writer leaves in a result folder.
 _WRITER_ENTRIES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
+log = logging.getLogger(__name__)
+
 
 def write_report(
     rows: DataFrame, output: str | None = None, partition_by: str | None = None
@@ -44,10 +47,13 @@ def publish_folder(
     present = files.list_names(spark, folder)
     if not all(name.startswith(entries) for name in present):
         raise FileExistsError(f"{folder} holds something other than an earlier result")
-    if not present:
+    if present:
+        stamp = f"{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        incoming, replaced = f"{folder}.incoming-{stamp}", f"{folder}.replaced-{stamp}"
+        write(incoming)
+        files.rename(spark, folder, replaced)
+        files.rename(spark, incoming, folder)
+        log.info("kept the earlier result as %s", replaced)
+    else:
         write(folder)
-        return
-    stamp = f"{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    write(f"{folder}.incoming-{stamp}")
-    files.rename(spark, folder, f"{folder}.replaced-{stamp}")
-    files.rename(spark, f"{folder}.incoming-{stamp}", folder)
+    log.info("wrote %s", folder)

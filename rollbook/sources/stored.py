@@ -7,6 +7,7 @@ Nothing is overwritten or removed. A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
@@ -22,6 +23,8 @@ from rollbook.sources import files
 # A partition that has gathered more folders than this is worth rewriting as one.
 MAX_FOLDERS = 16
 
+log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """A table to which batches add rows, or in which they replace whole partitions.
@@ -68,6 +71,7 @@ class StoredTable:
     def replace(self, batch: str, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Empty ``partitions`` and add ``rows``, in one step."""
         if batch in self.batches:
+            log.info("%s already has batch %s", self.path, batch)
             return
         folders = {**self.folders, **{value: [] for value in partitions}}
         for value, folder in self._write(rows).items():
@@ -77,6 +81,7 @@ class StoredTable:
         path = f"{self.path}/manifests/{len(batches):010d}"
         files.publish_text(self.spark, path, json.dumps(manifest))
         self.batches, self.folders, self.schema = batches, folders, rows.schema
+        log.info("stored batch %s in %s", batch, self.path)
 
     def compact(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite each partition that has gathered many folders, passing it through ``reduce``."""

@@ -13,6 +13,7 @@ def is_real_offer() -> Column:
 
 
 def is_pell_offer() -> Column:
+    """Offers of some money from the Pell grant fund."""
     return (F.col("fund_code") == rules.PELL_FUND) & is_real_offer()
 
 

@@ -71,14 +71,17 @@ def cohort_outcomes(records: Records, terms: Column | None = None) -> DataFrame:
 
 
 def with_term_label(rows: DataFrame, records: Records) -> DataFrame:
+    """Add ``stvterm_desc``, null for an unlisted term."""
     return rows.join(records.labels("stvterm", "term_code", "stvterm_desc"), "term_code", "left")
 
 
 def with_level_label(rows: DataFrame, records: Records) -> DataFrame:
+    """Add ``stvlevl_desc``, null for an unlisted level."""
     return rows.join(records.labels("stvlevl", "levl_code", "stvlevl_desc"), "levl_code", "left")
 
 
 def with_residency_label(rows: DataFrame, records: Records) -> DataFrame:
+    """Add ``stvresd_desc``, null for an unlisted residency."""
     return rows.join(records.labels("stvresd", "resd_code", "stvresd_desc"), "resd_code", "left")
 
 

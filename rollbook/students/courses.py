@@ -21,6 +21,7 @@ _BY_SUBJECT = ("oth_registered", SCHEDULE)
 
 
 def active_sections(records: Records) -> DataFrame:
+    """The sections whose status is active."""
     return records.sections.where(F.col("ssts_code") == rules.ACTIVE_SECTION)
 
 
@@ -97,6 +98,7 @@ def prior_shelf() -> Column:
 
 
 def waitlist_shelf(skipped_subjects: Sequence[str] = rules.UNLISTED_WAITS) -> Column:
+    """The list of courses waited for, unless the subject is unknown or skipped."""
     subject = F.col("subject")
     return F.when(subject.isNotNull() & ~subject.isin(*skipped_subjects), WAITLIST)
 

@@ -1,17 +1,25 @@
 """The shared definitions in plain DuckDB SQL, for the statements that tests compare jobs with.
 
-The statements favour being obviously right over being fast, and spell out their own constants so
-that they also check ``rollbook.rules``.
+The statements favour being obviously right over being fast.
 """
 
 import re
+from collections.abc import Mapping
+
+from rollbook import rules
+
+
+def recoded(value: str, mapping: Mapping[str, str], fallback: str | None = None) -> str:
+    cases = " ".join(f"WHEN '{old}' THEN '{new}'" for old, new in mapping.items())
+    return f"CASE {value} {cases} ELSE {fallback or value} END"
 
 
 def merged_college(code: str, fallback: str | None = None) -> str:
-    return (
-        f"CASE WHEN {code} IN ('CT', 'MA', 'NS', 'TE') THEN 'SC' WHEN {code} = 'EF' THEN 'ED' "
-        f"WHEN {code} = 'HI' THEN 'HS' ELSE {fallback or code} END"
-    )
+    return recoded(code, rules.COLLEGE_CODE_MERGERS, fallback)
+
+
+def merged_name(name: str) -> str:
+    return recoded(name, rules.COLLEGE_NAME_MERGERS)
 
 
 def described(code_list: str, code: str, column: str = "description") -> str:

@@ -31,6 +31,7 @@ def blocking_holds(records: Records) -> DataFrame:
 
 
 def registration_holds(records: Records) -> DataFrame:
+    """The blocking holds that keep a person from registering."""
     return blocking_holds(records).where("blocks_registration")
 
 

@@ -16,10 +16,12 @@ from rollbook.students.registrations import total_credits
 
 
 def from_source(*sources: str) -> Column:
+    """Picks the rows that came from the given tables."""
     return F.col("source_table").isin(*sources)
 
 
 def is_current_name() -> Column:
+    """Picks the name rows that no later change has replaced."""
     return from_source("spriden") & F.col("spriden_change_ind").isNull()
 
 
@@ -88,6 +90,7 @@ def attribute_value(attribute: Column) -> Column:
 
 
 def says_first_generation() -> Column:
+    """Picks the attribute rows that answer exactly ``Y`` to first-generation status."""
     return is_attribute() & (F.col("attribute_value") == "Y")
 
 
@@ -119,6 +122,7 @@ def latest_schools(details: DataFrame) -> DataFrame:
 
 
 def is_institutional_hours() -> Column:
+    """Picks the rows of hours earned at the college itself."""
     return from_source("shrlgpa") & (F.col("shrlgpa_gpa_type_ind") == rules.INSTITUTIONAL_HOURS)
 
 

@@ -27,6 +27,7 @@ def in_scope(excluded_campus: str = rules.EXCLUDED_CAMPUS) -> Column:
 
 
 def is_waitlisted() -> Column:
+    """Whether a row's status is that of waiting for a seat; never null."""
     return is_true(F.col("rsts_code") == rules.WAITLISTED)
 
 

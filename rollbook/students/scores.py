@@ -38,6 +38,7 @@ def best_exams(exams: DataFrame) -> DataFrame:
 
 
 def with_best_exams(students: DataFrame, exams: DataFrame) -> DataFrame:
+    """Add each student's highest ``act_score`` and ``sat_score``."""
     return lookup_join(students, best_exams(exams), ["sis_system_id"])
 
 

@@ -29,11 +29,11 @@ def ethnicity() -> Column:
     The registrar's ``race_desc`` has other inputs and spellings; the two are not interchangeable.
     """
     by_citizenship = [
-        (F.col("is_international"), "International student"),
-        (F.col("us_citizenship_code") == rules.NONRESIDENT_CITIZENSHIP, "Non-resident alien"),
+        (F.col("is_international"), rules.INTERNATIONAL_LABEL),
+        (F.col("us_citizenship_code") == rules.NONRESIDENT_CITIZENSHIP, rules.NONRESIDENT_LABEL),
     ]
     by_flag = [(F.col(flag), label) for flag, label in rules.ETHNICITY_FLAG_LABELS.items()]
-    return first_match(by_citizenship + by_flag, "Unspecified")
+    return first_match(by_citizenship + by_flag, rules.UNSPECIFIED_LABEL)
 
 
 def consolidated_colleges(corrected: bool = False) -> dict[str, Column]:

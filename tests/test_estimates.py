@@ -150,11 +150,11 @@ def test_published_headcounts_are_true_and_give_no_hidden_cell_away(spark, sourc
     tables = defaultdict(list)
     for key, cell in published.items():
         tables[key[:2]].append(cell)
-        assert (cell["suppression"] == "small") == (truth[key] < 10)
-        assert cell["headcount"] == (None if cell["suppression"] else truth[key])
+        assert cell["suppressed"] or truth[key] >= 10
+        assert cell["headcount"] == (None if cell["suppressed"] else truth[key])
     assert [cell for cells in tables.values() for cell in derivable(cells)] == []
-    reasons = Counter(cell["suppression"] for cell in published.values())
-    assert reasons["complementary"] < reasons["small"] / 2
+    is_small = Counter(truth[key] < 10 for key, cell in published.items() if cell["suppressed"])
+    assert is_small[False] < is_small[True] / 2
 
 
 def test_one_small_cell_costs_the_three_cheapest_others(spark, tmp_path):
@@ -167,10 +167,7 @@ def test_one_small_cell_costs_the_three_cheapest_others(spark, tmp_path):
                 college.add("student", student_id=student_id, gender_code=gender, **{flag: True})
                 college.enroll(student_id)
     cells = publication.publishable_headcounts(spark, college.write(tmp_path))
-    hidden = cells.where("headcount IS NULL").select("ethnicity", "gender_code", "suppression")
+    hidden = cells.where("headcount IS NULL").select("ethnicity", "gender_code")
     assert sorted_rows(hidden) == [
-        ("Asian", "F", "small"),
-        ("Asian", "M", "complementary"),
-        ("Black/African American", "F", "complementary"),
-        ("Black/African American", "M", "complementary"),
+        (ethnicity, gender) for ethnicity in ("Asian", "Black/African American") for gender in "FM"
     ]

@@ -232,8 +232,8 @@ def test_frequent_sets_equal_counting_every_subset(spark, chance):
 
 
 def test_sets_with_only_rare_items_still_find_all_their_peers(spark, at_scale):
-    sets = [(n, [f"own {n}", f"pair {n % 200}", f"also {n}"], n < 50) for n in range(400)]
+    sets = [(n, [f"pair {n % 200}", *(f"{n} {i}" for i in range(20))], n < 50) for n in range(400)]
     sets.append((400, ["nobody else"], True))
     rows = frame(spark, sets, "id bigint, items array<string>, is_query boolean")
-    found = most_similar_sets(rows, k=2, orderings=1, block_size=8)
-    assert sorted_rows(found) == [(n, n + 200, 0.2, 1) for n in range(50)]
+    found = most_similar_sets(rows, k=2, block_size=8)
+    assert sorted_rows(found) == [(n, n + 200, 1 / 41, 1) for n in range(50)]

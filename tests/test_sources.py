@@ -1,6 +1,7 @@
 """Reading sources, delivering results and keeping stored tables."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -92,11 +93,18 @@ def test_working_tables_go_to_the_sessions_shared_folder(spark, tmp_path):
         "spark.checkpoint.dir": str(tmp_path),
     }
     with session_settings(spark, shared):
-        written, count = scratch.materialize_and_count(spark.range(3), "numbers")
-    assert count == 3
+        written = scratch.materialize(spark.range(3), "numbers")
+    assert written.count() == 3
     assert all(str(tmp_path) in file for file in written.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)
+
+
 def test_a_stored_table_shows_only_whole_batches_and_takes_each_once(spark, tmp_path):
     def batch(*rows):
         return frame(spark, rows, "term string, value int")
@@ -168,12 +176,13 @@ def test_loading_keeps_bad_rows_apart_with_the_first_reason(spark, tmp_path, end
         "x,4,202140,NONE,0,RE,A01,UG,,",
         "x,5,202140,ART 1001,three,RE,A01,UG,,",
         "x,6,202140",
+        "x,7,,ART 1001,3,RE,A01,UG,,",
         ending=ending,
     )
     output = str(tmp_path / "load")
     counts = load_registration_extract(spark, college.write(tmp_path / "source"), extract, output)
 
-    assert counts.agg(F.sum("n_rows")).first()[0] == 6
+    assert counts.agg(F.sum("n_rows")).first()[0] == 7
     assert sorted_rows(spark.read.parquet(f"{output}/loaded").select("pidm")) == [(1,)]
     quarantine = spark.read.parquet(f"{output}/quarantine")
     assert sorted_rows(quarantine.select("pidm", "outcome", F.col(UNPARSED).contains("x,"))) == [
@@ -182,6 +191,7 @@ def test_loading_keeps_bad_rows_apart_with_the_first_reason(spark, tmp_path, end
         (4, "unknown_section", None),
         (5, "malformed", True),
         (6, "malformed", True),
+        (7, "unknown_section", None),
     ]
 
 
