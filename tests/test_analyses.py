@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from rollbook.plans import (
+    admissions,
     audits,
     census,
     curriculum,
@@ -12,7 +13,9 @@ from rollbook.plans import (
     holds,
     identity,
     peers,
+    people,
     retention,
+    schedules,
     seats,
 )
 from rollbook.streaming import activity, alerts
@@ -151,6 +154,43 @@ def test_a_placeholder_links_only_those_who_share_three_sections_with_it(college
     assert run(peers.classmate_groups) == [(TERM, pidm, 1, 3) for pidm in (1, 2, 9)]
 
 
+def test_shared_ids_chain_people_but_blank_ones_do_not(college, run):
+    ids = {5: ["a"], 4: ["a", "b"], 3: ["b", ""], 2: ["", None], 1: [None, "A"]}
+    for pidm, own in ids.items():
+        for student_id in own:
+            college.detail(pidm, "spriden", id=student_id)
+    clusters = [(1, 1, 1), (2, 2, 1), (3, 3, 3), (4, 3, 3), (5, 3, 3)]
+    assert run(identity.identity_clusters) == clusters
+
+
+def test_among_current_names_the_last_name_outranks_the_first(college, run):
+    names = [(None, "A", "A"), ("1", "A", None), ("1", "A", "C"), ("1", "B", "B")]
+    for student_id, first, last in names:
+        college.detail(1, "spriden", id=student_id, first_name=first, last_name=last)
+    assert run(people.current_identity) == [(1, "1", "B", "B")]
+
+
+def test_one_race_code_with_a_separator_means_several_races(college, run):
+    for pidm, code in [(1, "W|A"), (2, "W"), (2, ""), (2, None)]:
+        college.detail(pidm, "gorprac", race_cde=code)
+    assert run(people.race_from_codes) == [(1, "Two or more races"), (2, "White")]
+
+
+def test_a_placement_score_counts_up_to_the_first_day_of_the_term(college, run):
+    college.register(1, "MATH 1050")
+    college.register(1, "MATH 1010")
+    for score, day in [(35, "2021-08-22"), (49, "2021-08-23"), (70, "2021-08-24"), (90, None)]:
+        college.add("sortest", pidm=1, test_code="ALEKSN", score=score, test_date=day)
+    assert run(admissions.math_placement_by_score) == [(40, "1010", 1, 1.0)]
+
+
+def test_a_course_that_only_looks_like_a_first_year_one_is_in_no_list(college, run):
+    college.section("BUS unnumbered", course_number=None)
+    for course in ("BUS1 050", "BUS unnumbered", "BUS 2010"):
+        college.register(1, course)
+    assert run(schedules.current_course_lists) == [(1, TERM, None, None, None, "BUS2010, BUS")]
+
+
 def test_first_names_match_within_one_edit_and_pairs_are_not_chained(college, run):
     for pidm, name in enumerate(["Ana", " ANA", "Anna", "Annas", "Naa", "Ána"]):
         college.detail(pidm, "spriden", id=pidm, first_name=name, last_name="Example")
@@ -193,3 +233,22 @@ def test_a_student_leaves_the_drop_list_on_returning_to_full_time(college, run):
     college.register(1, "ART 1010", credit_hr=12, rsts_date=august(3))
     college.register(2, "ART 1010", credit_hr=11, rsts_date=august(3))
     assert run(alerts.stream_full_time_drops) == [(2, TERM, 12, 11, august(2))]
+
+
+def test_where_the_waitlist_takes_seats_nobody_is_waiting(college, run):
+    for code in college.tables["code_values"]:
+        code["incl_sect_enrl"] = "Y"
+    college.register(1, rsts_code="WL")
+    assert run(stream_section_seats) == [(TERM, "BIOL 1010", 1, 0, None)]
+    assert run(schedules.waitlisted_courses) == []
+
+
+def test_one_alert_is_raised_where_two_holds_of_a_type_meet(college, run):
+    college.hold(1, august(1), august(5))
+    college.hold(1, august(3), august(9))
+    for moment in (august(5), august(5, microsecond=1), august(9, microsecond=1), august(5)):
+        college.register(1, rsts_date=moment)
+    assert [alert[3:] for alert in run(alerts.stream_hold_violations, batches=2)] == [
+        (august(5), 1, august(1)),
+        (august(5, microsecond=1), 1, august(3)),
+    ]

@@ -69,6 +69,12 @@ def test_fanning_out_equals_the_plain_left_join(spark, at_scale, skewed):
     assert busiest_share(fanned) < 0.25
 
 
+def test_fanning_out_adds_no_row_for_a_salt_without_matches(spark, at_scale):
+    copies = spark.range(50, numPartitions=1).select((F.col("id") * 0).alias("key"), F.lit("x"))
+    fanned = joins.fan_out_join(spark.range(2).toDF("key"), copies, ["key"])
+    assert sorted_rows(fanned) == [(0, "x")] * 50 + [(1, None)]
+
+
 def test_as_of_takes_the_whole_latest_row_not_after_the_probe(spark):
     history = frame(
         spark,
