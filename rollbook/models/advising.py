@@ -1,10 +1,10 @@
 """Course suggestions for continuing students."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.ordered import number_rows, top_rows
+from rollbook.operators.ordered import top_rows
 from rollbook.scratch import materialize
 from rollbook.settings import TARGET_TERM, TERM_BEFORE_TARGET
 from rollbook.sources.records import Source, open_records
@@ -40,7 +40,7 @@ def course_recommendations(
         .where(F.col("last_courses").isNotNull())
     )
     # A student with n courses finds enough new ones among the n + choices most popular.
-    places = F.sequence(F.lit(1), (F.size("taken") + choices).cast("bigint"))
+    places = F.sequence(F.lit(1), F.size("taken") + choices)
     by_course = students.select("pidm", "taken", F.explode("last_courses").alias("course"))
     by_place = students.select("pidm", "taken", F.explode(places).alias("place"))
     from_rules = lookup_join(by_course, rules, ["course"], "inner").drop("course")
@@ -64,7 +64,9 @@ def _learn(schedules: DataFrame, min_confidence: float) -> tuple[DataFrame, Data
         .select("course", "next_course", (F.col("weight") / F.col("count")).alias("score"))
         .where(F.col("score") >= min_confidence)
     )
-    popular = number_rows(takings, [], [F.desc("count"), "course"], "place").select(
+    # This window has one row per course of the catalog.
+    place = F.row_number().over(Window.orderBy(F.desc("count"), "course"))
+    popular = takings.withColumn("place", place).select(
         "place",
         F.col("course").alias("next_course"),
         (_POPULARITY_WEIGHT / F.col("place")).alias("score"),

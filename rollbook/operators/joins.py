@@ -64,7 +64,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     For use before an aggregation whose result is joined to the wanted keys anyway. When the keys
     are too many to broadcast, aggregating first shuffles less and is immune to hot keys.
     """
-    return rows.join(wanted, wanted.columns, "left_semi") if fits_broadcast(wanted) else rows
+    # Keys take far more memory than their stored size, and this broadcast is only a shortcut.
+    is_worthwhile = fits_broadcast(wanted, share=0.25)
+    return rows.join(wanted, wanted.columns, "left_semi") if is_worthwhile else rows
 
 
 def null_safe_join(

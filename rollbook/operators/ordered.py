@@ -95,9 +95,11 @@ class OrderedGroups:
         return self._carry(aggregate(value), aggregate("_subtotal").over(earlier))
 
     def _carry(self, subtotal: Column, across_slices: Column) -> DataFrame:
+        rows = self._rows
+        if self.keys:
+            rows = rows.join(self._cut_groups, F.struct(*self.keys) == F.col("_group"), "left_semi")
         return (
-            self._rows.join(self._cut_groups, F.struct(*self.keys) == F.col("_group"), "left_semi")
-            .groupBy(*self._piece)
+            rows.groupBy(*self._piece)
             .agg(subtotal.alias("_subtotal"))
             .select(*self._piece, across_slices.alias(_CARRIED))
             .where(F.col(_CARRIED).isNotNull())

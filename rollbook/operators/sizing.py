@@ -1,11 +1,13 @@
 """Size checks by which operators choose between a plain plan and one that splits hot keys.
 
-The checks use file sizes and table statistics and run no Spark job. They only ever choose between
-plans that give the same rows.
+The checks use file sizes and table statistics. They only ever choose between plans that give the
+same rows.
 """
 
 from pyspark.sql import DataFrame
 
+from rollbook.scratch import materialize
+
 SMALL_INPUT_SETTING = "spark.rollbook.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 16 << 20
 
@@ -22,10 +24,19 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(limit)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether ``rows`` is within a share of ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * share
+
+
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """``rows`` with a size that can be trusted when deciding to broadcast them.
+
+    Spark's estimate ignores filters. A selection that seems too large is therefore written down,
+    which is cheap beside shuffling a fact table to meet it.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, "selection")
 
 
 def shuffle_width(rows: DataFrame) -> int:

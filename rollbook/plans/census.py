@@ -1,6 +1,6 @@
 """Headcounts and credit totals for official reporting and planning."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook import rules
@@ -10,7 +10,6 @@ from rollbook.functions.terms import is_well_formed, years_later
 from rollbook.functions.times import at_hour, calendar_day
 from rollbook.settings import EnrollmentSettings
 from rollbook.sources.records import Source, open_records
-from rollbook.sources.schemas import CREDIT_TOTAL
 from rollbook.sources.sinks import write_report
 from rollbook.students import courses
 from rollbook.students.cohorts import with_record_in_force
@@ -115,27 +114,23 @@ def census_day_enrollment(spark: SparkSession, source: Source, census_day: int =
         .unpivot(PERSON_TERM, ["final", "known"], "view", "decision")
         .select(*PERSON_TERM, "view", "decision.*")
     )
-    loads = (
-        keep_enrolled(decisions, records)
-        .groupBy(*PERSON_TERM, "view")
-        .agg(F.sum("credit_hr").alias("load"))
-    )
-
-    def figures(view: str, prefix: str) -> list[Column]:
-        in_view = F.col("view") == view
-        return [
-            F.count_if(in_view).alias(f"{prefix}headcount"),
-            total_credits(F.when(in_view, F.col("load"))).alias(f"{prefix}credits"),
-        ]
-
-    totals = loads.groupBy("term_code").agg(*figures("final", ""), *figures("known", "known_"))
-    return records.calendar.join(totals, "term_code", "left").select(
-        "term_code",
-        or_zero("headcount").alias("headcount"),
-        or_zero("credits").cast(CREDIT_TOTAL).alias("credits"),
-        (or_zero("credits").cast("double") / rules.FTE_CREDITS).alias("fte"),
-        or_zero("known_headcount").alias("known_headcount"),
-        or_zero("known_credits").cast(CREDIT_TOTAL).alias("known_credits"),
+    # A person's load in a view is null only if none of their registrations counts in it.
+    in_view = [
+        F.sum(F.when(F.col("view") == view, or_zero("credit_hr"))).alias(view)
+        for view in ("final", "known")
+    ]
+    loads = keep_enrolled(decisions, records).groupBy(*PERSON_TERM).agg(*in_view)
+    credits = total_credits(or_zero("final"))
+    return (
+        loads.unionByName(records.calendar.select("term_code"), allowMissingColumns=True)
+        .groupBy("term_code")
+        .agg(
+            F.count("final").alias("headcount"),
+            credits.alias("credits"),
+            (credits.cast("double") / rules.FTE_CREDITS).alias("fte"),
+            F.count("known").alias("known_headcount"),
+            total_credits(or_zero("known")).alias("known_credits"),
+        )
     )
 
 

@@ -19,6 +19,7 @@ from rollbook.functions.lists import distinct_list, whole_list
 from rollbook.functions.terms import in_years
 from rollbook.functions.times import at_hour, instant
 from rollbook.operators.joins import fan_out_join, lookup_join, prefilter
+from rollbook.operators.sizing import with_true_size
 from rollbook.scratch import new_folder
 from rollbook.settings import (
     FIRST_YEAR,
@@ -153,7 +154,7 @@ def freshmen_outreach_list(
     """Tell advisers which new freshmen to call and why: a hold, few credits, no English or math."""
     records = open_records(spark, source)
     held = holds.registration_holds(records).where(holds.in_force(instant(holds_at)))
-    taken = _course_history(records, [term], rules.EXCLUDED_CAMPUS)
+    taken = _course_history(records, _admitted_persons(records, [term]), [term])
     this_term = F.col("taken_in") == term
     members = (
         taken.where(F.col("enrl_status") == ENROLLED)
@@ -191,13 +192,14 @@ def _profiles(
     admitted = admitted_freshmen(records, in_terms).drop("stst_code", "styp_code", "levl_code")
     offers = records.aid_offers.where(in_terms)
     blocks = people.schedule_blocks(records.details).where(in_terms)
-    details = prefilter(records.details, admitted.select("pidm"))
-    attempts = prefilter(records.test_attempts, admitted.select("pidm"))
+    persons = _admitted_persons(records, terms)
+    details = prefilter(records.details, persons)
+    attempts = prefilter(records.test_attempts, persons)
 
     admitted = with_registration_day(admitted, records.term_headers.where(in_terms))
     if settings.corrected:
         admitted = _with_merged_rows(admitted, offers, blocks)
-    history = _course_history(records, terms, settings.excluded_campus)
+    history = _course_history(records, persons, terms, settings.excluded_campus)
     members = (
         _enrolled_with_courses(admitted, history, settings)
         .join(_personal_facts(details), "pidm", "left")
@@ -212,8 +214,18 @@ def _profiles(
     return _spelled_out(members.select("*", "name.*"), settings)
 
 
-def _course_history(records: Records, terms: Sequence[str], excluded_campus: str) -> DataFrame:
-    """Counted courses, up to the last of ``terms``, of the freshmen admitted to any of them."""
+def _admitted_persons(records: Records, terms: Sequence[str]) -> DataFrame:
+    admitted = admitted_freshmen(records, F.col("term_code").isin(*terms))
+    return with_true_size(admitted.select("pidm"))
+
+
+def _course_history(
+    records: Records,
+    persons: DataFrame,
+    terms: Sequence[str],
+    excluded_campus: str = rules.EXCLUDED_CAMPUS,
+) -> DataFrame:
+    """The counted courses of ``persons`` up to the last of ``terms``, and their waits in these."""
     in_terms = F.col("term_code").isin(*terms)
     so_far = F.col("term_code") <= max(terms, default="")
     status = F.col("enrl_status")
@@ -221,8 +233,7 @@ def _course_history(records: Records, terms: Sequence[str], excluded_campus: str
         (status == ENROLLED) | ((status == WAITING) & in_terms)
     )
     rows = rows.select(*PERSON_TERM, "crn", "credit_hr", "enrl_status")
-    admitted = admitted_freshmen(records, in_terms).select("pidm")
-    theirs = lookup_join(rows, admitted, ["pidm"], "left_semi")
+    theirs = lookup_join(rows, persons, ["pidm"], "left_semi")
     sections = courses.active_sections(records).where(so_far)
     named = courses.with_course(theirs, sections, "left", skewed_like=rows)
     counted = courses.count_courses(named, [*PERSON_TERM, "enrl_status"])

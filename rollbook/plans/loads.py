@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.choices import first_match, is_true
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import lookup_join, prefilter
 from rollbook.scratch import materialize, new_folder
 from rollbook.sources.delimited import UNPARSED, read_extract
 from rollbook.sources.records import Records, Source, open_records
@@ -60,12 +60,15 @@ def current_registrations(spark: SparkSession, store: str) -> KeyedTable:
 def merge_registrations(table: KeyedTable, batch: str, changes: DataFrame) -> None:
     """Insert and update the registrations of one batch, reading only the terms that it touches.
 
-    The deciding row wins whether it is stored or new, so late and re-sent rows do no harm.
+    A change is written only if it beats every stored row of its registration, so late and re-sent
+    rows do no harm.
     """
-    if not table.has(batch):
-        terms = table.changes.partitions_of(changes)
-        stored = table.read(terms, matching=changes.select(*REGISTRATION).distinct())
-        table.upsert(batch, deciding_rows(stored.unionByName(changes)))
+    if table.has(batch):
+        return
+    stored = table.changes.read(table.changes.partitions_of(changes))
+    rivals = prefilter(stored, changes.select(*REGISTRATION)).select(*changes.columns, F.lit(False))
+    decided = deciding_rows(changes.withColumn("is_change", F.lit(True)).union(rivals))
+    table.upsert(batch, decided.where("is_change").drop("is_change"))
 
 
 def registration_upsert(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:

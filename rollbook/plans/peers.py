@@ -74,7 +74,9 @@ def similar_course_histories(
 
 
 def _links_by_choices(seats: DataFrame, min_shared: int) -> DataFrame:
-    choices = seats.groupBy(*PERSON_TERM).agg(F.sort_array(F.collect_list("crn")).alias("items"))
+    sections = F.sort_array(F.collect_list("crn")).alias("items")
+    schedules = seats.repartition(*PERSON_TERM).groupBy(*PERSON_TERM).agg(sections)
+    choices = materialize(schedules.where(F.size("items") >= min_shared), "schedules")
     chosen = [f"crn_{position}" for position in range(min_shared)]
     for name in chosen:
         choices = take_next_item(choices, name)

@@ -44,7 +44,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.batches: list[str] = []
         self.folders: dict[str, list[str]] = {}
         manifests = list(filter(str.isdigit, files.list_names(spark, f"{path}/manifests")))
@@ -59,6 +59,9 @@ class StoredTable:
             raise FileNotFoundError(f"no batch has been stored in {self.path}")
         wanted = self.folders if partitions is None else set(partitions) & set(self.folders)
         paths = [f"{self.path}/{folder}" for value in wanted for folder in self.folders[value]]
+        if not paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
