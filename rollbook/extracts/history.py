@@ -7,6 +7,7 @@ from rollbook import rules
 from rollbook.functions.academics import merged_college_code
 from rollbook.functions.choices import yes_no
 from rollbook.functions.times import calendar_day
+from rollbook.operators.joins import flag_matches
 from rollbook.operators.ordered import first_rows
 from rollbook.settings import TARGET_TERM
 from rollbook.sources.records import Source, open_records
@@ -56,8 +57,8 @@ def record_programs(spark: SparkSession, source: Source) -> DataFrame:
 def record_header_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the person began to register in the term in which each record takes effect."""
     records = open_records(spark, source)
-    headers = records.term_headers.select(*PERSON_TERM, F.lit(True)).toDF(*_RECORD, "found")
-    flagged = records.history.join(headers, _RECORD, "left")
+    headers = records.term_headers.withColumnRenamed("term_code", "effective_term")
+    flagged = flag_matches(records.history, headers, _RECORD, "found")
     return flagged.select(*_RECORD, yes_no(F.col("found")).alias("has_header"))
 
 

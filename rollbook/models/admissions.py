@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import rules
-from rollbook.functions.choices import is_true
 from rollbook.functions.terms import year_text
 from rollbook.models.features import ACT, GPA, SAT
+from rollbook.operators.joins import flag_matches
 from rollbook.scratch import materialize
 from rollbook.settings import TARGET_TERM
 from rollbook.sources.records import Source, open_records
@@ -62,13 +62,11 @@ def act_score_imputation(spark: SparkSession, source: Source, term: str = TARGET
     It has a line of its own for each combination of known predictors.
     """
     records = open_records(spark, source)
-    earlier = records.enrollments.where(F.col("term_id") < term).select(
-        "student_id", F.lit(True).alias("attended")
-    )
-    in_training = is_true("attended") & F.col("act_score").isNotNull()
+    earlier = records.enrollments.where(F.col("term_id") < term)
+    in_training = F.col("attended") & F.col("act_score").isNotNull()
     students = (
         with_best_exams(records.students, records.exams)
-        .join(earlier.distinct(), "student_id", "left")
+        .transform(flag_matches, earlier, ["student_id"], "attended")
         .select(
             "student_id",
             "act_score",

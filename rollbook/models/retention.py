@@ -11,7 +11,7 @@ from rollbook.functions.academics import gpa_number, is_first_year_course, is_fu
 from rollbook.functions.choices import is_true, or_zero
 from rollbook.functions.terms import fall_terms
 from rollbook.models.features import ACT, GPA, MATH_PLACEMENT, TERM_CREDITS
-from rollbook.operators.joins import prefilter
+from rollbook.operators.joins import flag_matches, prefilter
 from rollbook.scratch import materialize, new_folder
 from rollbook.settings import FIRST_YEAR, LAST_YEAR
 from rollbook.sources.records import Records, Source, open_records
@@ -107,17 +107,15 @@ def first_year_course_effect(
     sections = courses.active_sections(records).where(
         in_falls & is_first_year_course("subject", "course_number")
     )
-    takers = courses.with_course(enrolled_rows(records).where(in_falls), sections).select(
-        *PERSON_TERM, F.lit(True).alias("took")
-    )
+    takers = courses.with_course(enrolled_rows(records).where(in_falls), sections)
     likeness = [
         F.floor(ACT.valid("act_score") / 4),
         F.floor(GPA.valid("hs_gpa") * 2),
         is_true("has_pell"),
         is_full_time("credits"),
     ]
-    students = entering_students(records, in_falls).join(takers.distinct(), PERSON_TERM, "left")
-    return matched_effect(students, "term_code", likeness, is_true("took"), F.col("returned"))
+    students = flag_matches(entering_students(records, in_falls), takers, PERSON_TERM, "took")
+    return matched_effect(students, "term_code", likeness, F.col("took"), F.col("returned"))
 
 
 def matched_effect(

@@ -31,7 +31,7 @@ def lookup_join(
     kept = F.lit(True)
     if how in ("left_semi", "left_anti"):
         # Spark would move these joins below the placement of rows, so a left join stands in.
-        lookup = lookup.select(*keys, F.lit(True).alias("_matched")).distinct()
+        lookup = lookup.select(*keys).distinct().withColumn("_matched", F.lit(True))
         kept, how = F.col("_matched").isNull() == (how == "left_anti"), "left"
     joined = scatter(facts, hot).join(replicate(lookup, hot), [*keys, TASK], how)
     return joined.where(kept).drop(TASK, SALTS, "_matched")
@@ -69,6 +69,12 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted, wanted.columns, "left_semi") if is_worthwhile else rows
 
 
+def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the boolean ``name``: whether any of ``others`` has the row's key. No row is repeated."""
+    found = others.select(*keys).distinct().withColumn(name, F.lit(True))
+    return rows.join(found, list(keys), "left").fillna(False, [name])
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

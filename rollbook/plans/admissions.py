@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook import rules
 from rollbook.functions.academics import index_score
 from rollbook.functions.choices import first_by
-from rollbook.operators.joins import prefilter
+from rollbook.operators.joins import flag_matches, prefilter
 from rollbook.operators.ordered import exact_quantiles, top_rows
 from rollbook.sources.records import Source, open_records
 from rollbook.students import courses, people, scores
@@ -126,12 +126,11 @@ def math_placement_by_score(spark: SparkSession, source: Source, band: int = 10)
 def prospect_yield(spark: SparkSession, source: Source) -> DataFrame:
     """Show, for each best ACT score, how many of the prospects who sent it became students."""
     records = open_records(spark, source)
-    admitted = records.students.select("sis_system_id", F.lit(True).alias("is_student")).distinct()
     return (
         scores.best_exams(records.exams)
         .where(F.col("act_score").isNotNull())
-        .join(admitted, "sis_system_id", "left")
+        .transform(flag_matches, records.students, ["sis_system_id"], "is_student")
         .groupBy("act_score")
-        .agg(F.count("*").alias("prospects"), F.count("is_student").alias("students"))
+        .agg(F.count("*").alias("prospects"), F.count_if("is_student").alias("students"))
         .withColumn("yield_rate", F.col("students") / F.col("prospects"))
     )

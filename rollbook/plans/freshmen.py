@@ -18,7 +18,7 @@ from rollbook.functions.choices import first_match, is_true, names_that_apply, y
 from rollbook.functions.lists import distinct_list, whole_list
 from rollbook.functions.terms import in_years
 from rollbook.functions.times import at_hour, instant
-from rollbook.operators.joins import fan_out_join, lookup_join, prefilter
+from rollbook.operators.joins import fan_out_join, flag_matches, lookup_join, prefilter
 from rollbook.operators.sizing import with_true_size
 from rollbook.scratch import new_folder
 from rollbook.settings import (
@@ -166,7 +166,7 @@ def freshmen_outreach_list(
             F.bool_or(F.col("subject") == rules.MATH).alias("has_math"),
         )
         .where("is_member")
-        .join(held.select("pidm", F.lit(True).alias("is_held")).distinct(), "pidm", "left")
+        .transform(flag_matches, held, ["pidm"], "is_held")
     )
     concerns = {
         "hold": F.col("is_held"),

@@ -123,7 +123,7 @@ def _with_outcome(rows: DataFrame, records: Records) -> DataFrame:
         F.col("code").alias("rsts_code"), F.lit(True).alias("known_status")
     )
     # Unknown sections are normally few, so looking rows up among them needs no shuffle.
-    named = rows.select(*SECTION, F.lit(True).alias("is_unknown")).distinct()
+    named = rows.select(*SECTION).distinct().withColumn("is_unknown", F.lit(True))
     unknown = materialize(named.join(records.sections, SECTION, "left_anti"), "sections")
     has_no_section = F.col("is_unknown") | F.col("term_code").isNull() | F.col("crn").isNull()
     outcome = first_match(

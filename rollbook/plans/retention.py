@@ -9,6 +9,7 @@ from rollbook import rules
 from rollbook.functions.academics import is_full_time, merged_college_code
 from rollbook.functions.choices import or_zero, yes_no
 from rollbook.functions.terms import fall_terms, main_term_index, years_later
+from rollbook.operators.joins import flag_matches
 from rollbook.settings import FIRST_YEAR, LAST_YEAR
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import CREDIT_TOTAL
@@ -62,9 +63,7 @@ def retention_equity_gaps(
     """Compare second-fall retention of Pell, first-generation and full-time freshmen with all."""
     records = open_records(spark, source)
     in_falls = _in_falls(first_year, last_year)
-    first_generation = records.details.where(people.says_first_generation()).select(
-        "pidm", F.lit(True).alias("is_first_gen")
-    )
+    first_generation = records.details.where(people.says_first_generation())
     dimensions = {
         "pell": F.col("has_pell"),
         "first_gen": F.col("is_first_gen"),
@@ -72,7 +71,7 @@ def retention_equity_gaps(
     }
     groups = (
         cohort_outcomes(records, in_falls)
-        .join(first_generation.distinct(), "pidm", "left")
+        .transform(flag_matches, first_generation, ["pidm"], "is_first_gen")
         .transform(with_pell_flag, records.aid_offers.where(in_falls))
         .withColumns({name: yes_no(applies) for name, applies in dimensions.items()})
         .unpivot(["term_code", "returned"], list(dimensions), "dimension", "flag")

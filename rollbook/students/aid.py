@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import rules
+from rollbook.operators.joins import flag_matches
 from rollbook.students.registrations import PERSON_TERM
 
 
@@ -19,5 +20,4 @@ def is_pell_offer() -> Column:
 
 def with_pell_flag(person_terms: DataFrame, offers: DataFrame) -> DataFrame:
     """Add ``has_pell``: whether the person was offered a Pell grant for the term."""
-    offered = offers.where(is_pell_offer()).select(*PERSON_TERM, F.lit(True).alias("has_pell"))
-    return person_terms.join(offered.distinct(), PERSON_TERM, "left").fillna(False, ["has_pell"])
+    return flag_matches(person_terms, offers.where(is_pell_offer()), PERSON_TERM, "has_pell")
