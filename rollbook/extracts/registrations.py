@@ -49,8 +49,10 @@ def prior_course_rows(spark: SparkSession, source: Source, term: str = TARGET_TE
     records = open_records(spark, source)
     rows = classify(records.registrations, records).select(*REGISTRATION, "enrl_status")
     feeds = (F.col("term_code") < term) & (F.col("enrl_status") == ENROLLED)
-    named = courses.with_course(rows.where(feeds), courses.active_sections(records), "left")
-    return named.unionByName(rows.where(~feeds), allowMissingColumns=True)
+    # The other rows look for a section without a number, and find none.
+    guarded = rows.withColumns({"own_crn": F.col("crn"), "crn": F.when(feeds, F.col("crn"))})
+    named = courses.with_course(guarded, courses.active_sections(records), "left")
+    return named.withColumn("crn", F.col("own_crn")).drop("own_crn")
 
 
 def enrolled_student_terms(

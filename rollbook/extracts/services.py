@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from rollbook.functions.choices import yes_no
 from rollbook.functions.lists import distinct_list
 from rollbook.functions.times import instant
-from rollbook.operators.joins import fan_out_join
+from rollbook.operators.joins import as_of_join, fan_out_join
 from rollbook.settings import TARGET_TERM, TARGET_TERM_OPENING
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import MONEY_TOTAL
 from rollbook.sources.sinks import write_report
 from rollbook.students import aid, holds, people
-from rollbook.students.cohorts import with_record_in_force
 from rollbook.students.registrations import PERSON_TERM, enrolled_terms
 
 
@@ -63,9 +62,10 @@ def aid_packages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def aid_package_records(spark: SparkSession, source: Source) -> DataFrame:
-    """Each aid package with the student record that was in force in its term."""
+    """Each aid package with the student record that was in force in its term, or all that tie."""
     records = open_records(spark, source)
-    return with_record_in_force(aid_packages(spark, records), records.history)
+    packages = aid_packages(spark, records)
+    return as_of_join(packages, records.history, ["pidm"], "term_code", "effective_term")
 
 
 def pell_award_flags(spark: SparkSession, source: Source, term: str = TARGET_TERM) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.sizing import fits_broadcast, is_small
-from rollbook.operators.skew import SALTS, TASK, hot_keys, replicate, scatter
+from rollbook.operators.sizing import estimated_bytes, fits_broadcast
+from rollbook.operators.skew import SWAPPED, TASK, Skew, on_either_side, replicate, scatter
+
+# A bitmap of keys has 2 ** 20 cells of 64 bits, however many the keys are.
+_BITMAP_CELL_BITS = 20
+# Keys of more bytes than this would set nearly all of its bits.
+_MAX_BITMAP_KEY_BYTES = 512 << 20
+_COPIES_AT_ONCE = 10_000
 
 
 def lookup_join(
@@ -14,18 +20,19 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | Skew | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``facts``, in which one key may hold most rows, to a table that grows with the data.
 
     A lookup within the session's broadcast limit is left for Spark to broadcast. Otherwise the
-    rows of each hot key are salted over many tasks, and only those keys' lookup rows are copied.
-    The keys have the same types on both sides, and ``how`` is ``inner``, ``left``, ``left_semi``
-    or ``left_anti``. If ``facts`` is costly to compute, ``skewed_like`` names a cheaper table with
-    the same hot keys.
+    rows of each hot key are salted over many tasks, by their partition and any ``spread_by``
+    columns, and only those keys' lookup rows are copied. The keys have the same types on both
+    sides, and ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``facts`` is costly
+    to compute, ``skewed_like`` names a cheaper table with the same hot keys, or a shared sample.
     """
-    probe = facts if skewed_like is None else skewed_like
-    hot = None if is_small(probe) or fits_broadcast(lookup) else hot_keys(probe, keys)
+    skew = Skew.of(facts if skewed_like is None else skewed_like, keys)
+    hot = skew.hot_keys(keys) if skew.can_matter and not fits_broadcast(lookup) else None
     if hot is None:
         return facts.join(lookup, list(keys), how)
     kept = F.lit(True)
@@ -33,40 +40,64 @@ def lookup_join(
         # Spark would move these joins below the placement of rows, so a left join stands in.
         lookup = lookup.select(*keys).distinct().withColumn("_matched", F.lit(True))
         kept, how = F.col("_matched").isNull() == (how == "left_anti"), "left"
-    joined = scatter(facts, hot).join(replicate(lookup, hot), [*keys, TASK], how)
-    return joined.where(kept).drop(TASK, SALTS, "_matched")
+    joined = scatter(facts, hot, spread_by).join(replicate(lookup, hot), [*keys, TASK], how)
+    return joined.where(kept).drop(TASK, SWAPPED, "_matched")
 
 
 def fan_out_join(
-    rows: DataFrame, matches: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None
+    rows: DataFrame,
+    matches: DataFrame,
+    keys: Sequence[str],
+    skewed_like: DataFrame | Skew | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """A left join that repeats a row for each of its ``matches``, which may be very many.
 
-    If keys can repeat in ``rows`` as well, ``skewed_like`` names a table with their hot keys,
-    which are salted instead where ``matches`` has none.
+    If keys, null among them, can repeat in ``rows`` as well, ``skewed_like`` names a table with
+    their hot keys. Each key is then salted on the side where it is hot.
     """
     matches = matches.dropna(subset=list(keys))
-    hot = hot_keys(matches, keys)
-    if hot is None and skewed_like is not None:
-        return lookup_join(rows, matches, keys, "left", skewed_like)
+    in_rows = None if skewed_like is None else Skew.of(skewed_like, keys).hot_keys(keys)
+    hot = on_either_side(in_rows, Skew(matches, keys).hot_keys(keys))
     if hot is None:
         return rows.join(matches, list(keys), "left")
-    scattered = scatter(matches.withColumn("_matched", F.lit(True)), hot)
-    joined = replicate(rows, hot).join(scattered, [*keys, TASK], "left")
-    # A hot key has matches, so a copy of its row that met none must not count as unmatched.
-    kept = joined.where(F.col("_matched") | F.col(SALTS).isNull())
-    return kept.drop(TASK, SALTS, "_matched")
+    marked = matches.withColumn("_matched", F.lit(True))
+    joined = scatter(rows, hot, spread_by).join(replicate(marked, hot), [*keys, TASK], "left")
+    # A row is copied only if it has matches, so a copy that met none must not count as unmatched.
+    is_spare_copy = F.col("_matched").isNull() & F.col(SWAPPED).eqNullSafe(True)
+    return joined.where(~is_spare_copy).drop(TASK, SWAPPED, "_matched")
+
+
+def repeat_rows(rows: DataFrame, times: Column, spread: bool) -> DataFrame:
+    """Each row ``times`` over. With ``spread``, very many copies of one are made by many tasks."""
+    firsts = F.sequence(F.lit(0), times - 1, F.lit(_COPIES_AT_ONCE))
+    runs = rows.withColumn("_first", F.explode(firsts))
+    if spread:
+        runs = runs.repartition(F.spark_partition_id(), "_first")
+    copies = F.sequence(F.lit(1), F.least(times - F.col("_first"), F.lit(_COPIES_AT_ONCE)))
+    return runs.withColumn("_copy", F.explode(copies)).drop("_first", "_copy")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows whose key is not in ``wanted``, if that can be done without a shuffle.
+    """Drop all or most rows whose key is not in ``wanted``, without a shuffle.
 
     For use before an aggregation whose result is joined to the wanted keys anyway. When the keys
-    are too many to broadcast, aggregating first shuffles less and is immune to hot keys.
+    are too many even for a bitmap, aggregating first shuffles less and is immune to hot keys.
     """
     # Keys take far more memory than their stored size, and this broadcast is only a shortcut.
-    is_worthwhile = fits_broadcast(wanted, share=0.25)
-    return rows.join(wanted, wanted.columns, "left_semi") if is_worthwhile else rows
+    if fits_broadcast(wanted, share=0.25):
+        return rows.join(wanted, wanted.columns, "left_semi")
+    return bitmap_filter(rows, wanted) if estimated_bytes(wanted) <= _MAX_BITMAP_KEY_BYTES else rows
+
+
+def bitmap_filter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others, by a broadcast of bounded size."""
+    hashed = F.xxhash64(*wanted.columns)
+    cell = F.shiftrightunsigned(hashed, 64 - _BITMAP_CELL_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -85,31 +116,43 @@ def null_safe_join(
 
 
 def as_of_join(
-    probes: DataFrame, history: DataFrame, keys: Sequence[str], at: str, effective: str
+    probes: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    effective: str,
+    how: str = "left",
+    has_ties: bool = True,
 ) -> DataFrame:
-    """Add to each probe the history row with the greatest ``effective`` not after its ``at``.
+    """Join each probe to all history rows with the greatest ``effective`` not after its ``at``.
 
-    Probes without such a row get nulls. ``history`` has at most one row per key and effective
-    value. Both sides are sorted into one timeline per key, so the work is one shuffle and no
-    probe is paired with the versions it does not need. Aggregate a fact table to the grain of
-    the timeline, such as person and term, before probing with it.
+    Probes without such a row get nulls, or are dropped if ``how`` is ``inner``. Both sides are
+    sorted into one timeline per key, so no probe is paired with the versions it does not need.
+    Only distinct effective values enter the timeline, and their rows are fetched afterwards. A
+    history that never ``has_ties`` travels along instead, which leaves one shuffle. Aggregate a
+    fact table to the grain of the timeline, such as person and term, before probing with it.
     """
+    if how not in ("left", "inner"):
+        raise ValueError(f"an as-of join is left or inner, not {how}")
     carried = [name for name in history.columns if name not in keys]
-    versions = history.dropna(subset=[*keys, effective]).select(
-        *keys, F.col(effective).alias(at), F.struct(*carried).alias("_version")
-    )
+    history = history.dropna(subset=[*keys, effective])
+    version = F.struct(*([effective] if has_ties else carried)).alias("_version")
+    versions = history.select(*keys, F.col(effective).alias(at), version)
     is_probe = F.col("_version").isNull()
     so_far = (
         Window.partitionBy(*keys)
         .orderBy(at, is_probe)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        probes.unionByName(versions, allowMissingColumns=True)
+    matched = (
+        probes.unionByName(versions.distinct() if has_ties else versions, allowMissingColumns=True)
         .withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
-        .where(is_probe)
+        .where(is_probe & (F.col("_in_force").isNotNull() | F.lit(how == "left")))
         .select(*probes.columns, "_in_force.*")
     )
+    if has_ties:
+        matched = fan_out_join(matched, history, [*keys, effective])
+    return matched.select(*probes.columns, *carried)
 
 
 def highest_by_code(

@@ -1,12 +1,13 @@
 """Ranks, running totals and quantiles over groups of any size.
 
-A window sends a whole group to one task. Here the rows are first cut into *slices* of similar
-size along the sort order, so a huge group spans many slices. Windows run within a slice, and a
-small table carries each group's subtotals across the cuts.
+A window sends a whole group to one task, which suits all but the hot groups. Their rows are cut
+into *slices* of similar size along the sort order. Windows then run within a slice, and a small
+table carries each group's subtotals across the cuts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from rollbook.functions.choices import ColumnOrName, or_zero
 from rollbook.functions.lists import SEPARATOR
 from rollbook.operators.joins import null_safe_join
 from rollbook.operators.sizing import is_small, shuffle_width
-from rollbook.operators.skew import split_hot
+from rollbook.operators.skew import Skew, split_hot
 from rollbook.scratch import materialize
 
 _SLICE = "_slice"
@@ -31,18 +32,52 @@ class OrderedGroups:
     Rows that tie in ``order`` stay in one slice, so count repeats before ordering them.
     """
 
-    _rows: DataFrame
+    _parts: Sequence["_Part"]
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[ColumnOrName],
+        skewed_like: DataFrame | Skew | None = None,
+    ) -> "OrderedGroups":
+        """If ``rows`` is costly, ``skewed_like`` names a cheaper table with the same hot keys."""
+        if not keys:
+            return cls([(_Part if is_small(rows) else _Part.sliced)(rows, keys, order)])
+        hot, others = split_hot(rows, keys, skewed_like)
+        plain = _Part(others, keys, order)
+        return cls([plain] if hot is None else [plain, _Part.sliced(hot, keys, order)])
+
+    @property
+    def rows(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, (part.rows.drop(_SLICE) for part in self._parts))
+
+    def sum_before(self, name: str, value: ColumnOrName) -> "OrderedGroups":
+        """Add the sum of ``value`` over the group's earlier rows; 0 for the first row."""
+        return OrderedGroups([part.sum_before(name, value) for part in self._parts])
+
+    def max_before(self, name: str, value: ColumnOrName) -> "OrderedGroups":
+        """Add the greatest ``value`` of the group's earlier rows; null for the first row."""
+        return OrderedGroups([part.max_before(name, value) for part in self._parts])
+
+    def group_sum(self, name: str, value: ColumnOrName) -> "OrderedGroups":
+        """Add the sum of ``value`` over the whole group."""
+        return OrderedGroups([part.group_sum(name, value) for part in self._parts])
+
+
+@dataclass(frozen=True)
+class _Part:
+    """Some of the groups, which are either all whole or all in slices."""
+
+    rows: DataFrame
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
     _cut_groups: DataFrame | None = None
     _placed: bool = False
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
-    ) -> "OrderedGroups":
-        if is_small(rows):
-            return cls(rows, keys, order)
+    def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> "_Part":
         # The cuts come from a sample, so they are fixed by writing the rows down.
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         sliced = materialize(sliced, "slices")
@@ -50,27 +85,20 @@ class OrderedGroups:
         last_groups = sliced.groupBy(_SLICE).agg(F.max(F.struct(*keys)).alias("_group"))
         return cls(sliced, keys, order, F.broadcast(last_groups.select("_group")))
 
-    @property
-    def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
-
-    def sum_before(self, name: str, value: ColumnOrName) -> "OrderedGroups":
-        """Add the sum of ``value`` over the group's earlier rows; 0 for the first row."""
+    def sum_before(self, name: str, value: ColumnOrName) -> "_Part":
         local = or_zero(F.sum(value).over(self._earlier_rows()))
         if not self._is_sliced:
             return self._with(name, local)
         return self._with(name, local + or_zero(_CARRIED), self._from_earlier_slices(F.sum, value))
 
-    def max_before(self, name: str, value: ColumnOrName) -> "OrderedGroups":
-        """Add the greatest ``value`` of the group's earlier rows; null for the first row."""
+    def max_before(self, name: str, value: ColumnOrName) -> "_Part":
         local = F.max(value).over(self._earlier_rows())
         if not self._is_sliced:
             return self._with(name, local)
         carried = self._from_earlier_slices(F.max, value)
         return self._with(name, F.greatest(local, _CARRIED), carried)
 
-    def group_sum(self, name: str, value: ColumnOrName) -> "OrderedGroups":
-        """Add the sum of ``value`` over the whole group."""
+    def group_sum(self, name: str, value: ColumnOrName) -> "_Part":
         local = F.sum(value).over(Window.partitionBy(*self._piece))
         if not self._is_sliced:
             return self._with(name, local)
@@ -95,7 +123,7 @@ class OrderedGroups:
         return self._carry(aggregate(value), aggregate("_subtotal").over(earlier))
 
     def _carry(self, subtotal: Column, across_slices: Column) -> DataFrame:
-        rows = self._rows
+        rows = self.rows
         if self.keys:
             rows = rows.join(self._cut_groups, F.struct(*self.keys) == F.col("_group"), "left_semi")
         return (
@@ -105,13 +133,13 @@ class OrderedGroups:
             .where(F.col(_CARRIED).isNotNull())
         )
 
-    def _with(self, name: str, value: Column, carried: DataFrame | None = None) -> "OrderedGroups":
-        rows = self._rows
+    def _with(self, name: str, value: Column, carried: DataFrame | None = None) -> "_Part":
+        rows = self.rows
         if carried is not None:
             rows = rows if self._placed else rows.repartitionById(shuffle_width(rows), _SLICE)
             # Only the first and last group of a slice cross a cut: at most two rows per slice.
             rows = null_safe_join(rows, F.broadcast(carried), self._piece, "left")
-        return replace(self, _rows=rows.withColumn(name, value).drop(_CARRIED), _placed=True)
+        return replace(self, rows=rows.withColumn(name, value).drop(_CARRIED), _placed=True)
 
 
 def number_rows(

@@ -1,17 +1,22 @@
 """Finding hot keys and spreading their rows over many tasks."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.sizing import input_bytes, is_small, shuffle_width
 
-MAX_HOT_KEYS = 1000
 SALTS = "_salts"
 TASK = "_task"
+# Marks the hot keys for which the roles of scattering and replicating are the other way round.
+SWAPPED = "_swapped"
 
 # Enough of the input to see hundreds of rows of any key that would fill a task.
 _SAMPLE_BYTES_PER_TASK = 32 << 10
@@ -20,68 +25,132 @@ _SMALLEST_SAMPLE = 1e-5
 log = logging.getLogger(__name__)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that would fill over half a task, with the number of salts each one needs.
+class Skew:
+    """The hot keys of ``rows`` under each of several ``key_sets``.
 
-    They are estimated from a sample and returned as a fixed table of at most ``MAX_HOT_KEYS``
-    rows, or as ``None`` if there are none. A wrong estimate costs time and changes no result.
+    One sample serves them all, and is taken only when it is first needed. A wrong estimate costs
+    time and changes no result.
     """
-    if is_small(rows):
-        return None
-    tasks = shuffle_width(rows)
-    fraction = tasks * _SAMPLE_BYTES_PER_TASK / max(input_bytes(rows), 1)
-    sample = rows.select(*keys).sample(min(max(fraction, _SMALLEST_SAMPLE), 1.0), seed=0)
-    # The count of the whole sample is one more group, which sorts first.
-    counts = sample.groupingSets([list(keys), []], *keys).agg(
-        F.count("*").alias("count"), F.grouping_id().alias("is_total")
-    )
-    repeated = counts.where(F.col("count") > 1).orderBy(F.desc("is_total"), F.desc("count"))
-    frequent = repeated.limit(1 + MAX_HOT_KEYS).toArrow()
-    if frequent.num_rows < 2:
-        return None
-    shares = frequent["count"].to_numpy()[1:] / frequent["count"][0].as_py()
-    salts = np.minimum(np.ceil(shares * 2 * tasks), tasks).astype(np.int32)
-    hot = frequent[1:].select(list(keys)).append_column(SALTS, [salts]).filter(salts > 1)
-    log.info("%d hot values of %s; the top one has %.1f%%", hot.num_rows, keys, 100 * shares[0])
-    schema = counts.select(*keys, F.lit(1).alias(SALTS)).schema
-    return rows.sparkSession.createDataFrame(hot, schema) if hot.num_rows else None
-
-
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame]:
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
+        self._rows = rows
+        self._key_sets = [list(keys) for keys in key_sets]
+        self._columns = list(dict.fromkeys(chain(*key_sets)))
+
+    @classmethod
+    def of(cls, probe: "DataFrame | Skew", keys: Sequence[str]) -> "Skew":
+        return probe if isinstance(probe, Skew) else cls(probe, keys)
+
+    @cached_property
+    def can_matter(self) -> bool:
+        return not is_small(self._rows)
+
+    def hot_keys(self, keys: Sequence[str]) -> DataFrame | None:
+        """The keys that would fill over half a task, with the number of salts each one needs.
+
+        They come as a fixed table of fewer than two rows per task, or as ``None`` if there are none.
+        """
+        if list(keys) not in self._key_sets:
+            raise ValueError(f"{keys} are not among the sampled keys {self._key_sets}")
+        if not self.can_matter:
+            return None
+        frequent, total = (self._counts_by(grouped) for grouped in (keys, []))
+        if not frequent.num_rows:
+            return None
+        tasks = shuffle_width(self._rows)
+        shares = frequent["_count"].to_numpy() / total["_count"][0].as_py()
+        salts = np.minimum(np.ceil(shares * 2 * tasks), tasks).astype(np.int32)
+        hot = frequent.select(list(keys)).append_column(SALTS, [salts]).filter(salts > 1)
+        log.info("%d hot values of %s; the top one has %.1f%%", hot.num_rows, keys, 100 * shares[0])
+        if not hot.num_rows:
+            return None
+        schema = self._counts.select(*keys, F.lit(1).alias(SALTS)).schema
+        return self._rows.sparkSession.createDataFrame(hot, schema).withColumn(SWAPPED, F.lit(False))
+
+    def _counts_by(self, keys: Sequence[str]) -> pa.Table:
+        grouping = int("".join("0" if name in keys else "1" for name in self._columns), 2)
+        return self._frequent.filter(pc.field("_grouping") == grouping)
+
+    @cached_property
+    def _counts(self) -> DataFrame:
+        wanted = shuffle_width(self._rows) * _SAMPLE_BYTES_PER_TASK
+        fraction = min(max(wanted / max(input_bytes(self._rows), 1), _SMALLEST_SAMPLE), 1.0)
+        sample = self._rows.select(*self._columns).sample(fraction, seed=0)
+        # The count of the whole sample is one more group.
+        return sample.groupingSets([*self._key_sets, []], *self._columns).agg(
+            F.count("*").alias("_count"), F.grouping_id().alias("_grouping")
+        )
+
+    @cached_property
+    def _frequent(self) -> pa.Table:
+        repeated = self._counts.where(F.col("_count") > 1).orderBy(F.desc("_count"))
+        return repeated.limit(1 + 2 * shuffle_width(self._rows) * len(self._key_sets)).toArrow()
+
+
+def split_hot(
+    rows: DataFrame, keys: Sequence[str], skewed_like: DataFrame | Skew | None = None
+) -> tuple[DataFrame | None, DataFrame]:
     """The rows of hot keys, or ``None`` if there are no such keys, and all other rows."""
-    hot = hot_keys(rows, keys)
+    hot = Skew.of(rows if skewed_like is None else skewed_like, keys).hot_keys(keys)
     if hot is None:
         return None, rows
-    marked, is_hot = _with_salts(rows, hot), F.col(SALTS).isNotNull()
+    marked, is_hot = _with_salts(rows, hot).drop(SWAPPED), F.col(SALTS).isNotNull()
     return marked.where(is_hot).drop(SALTS), marked.where(~is_hot).drop(SALTS)
 
 
-def scatter(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Shuffle by key, sending each row of a ``hot`` key to one of that key's several tasks."""
-    # The partition id parts exact copies. Unlike a random salt, it is the same when a task reruns.
-    origin = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
-    return _send(rows, hot, lambda salts: F.pmod(origin, salts)).drop(SALTS)
+def on_either_side(scattered: DataFrame | None, replicated: DataFrame | None) -> DataFrame | None:
+    """The hot keys of both sides of a join, each to be scattered on the side where it is hotter."""
+    if replicated is None:
+        return scattered
+    replicated = replicated.withColumn(SWAPPED, F.lit(True))
+    if scattered is None:
+        return replicated
+    # A key that is hot on both sides yields the product of its rows.
+    salts = F.least(F.product(SALTS), F.lit(shuffle_width(scattered))).cast("int")
+    hotter = F.max(F.struct(SALTS, SWAPPED))[SWAPPED]
+    both = scattered.union(replicated).coalesce(1).groupBy(*_keys_of(scattered))
+    return both.agg(salts.alias(SALTS), hotter.alias(SWAPPED))
+
+
+def scatter(rows: DataFrame, hot: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Shuffle by key, sending each row of a ``hot`` key to one of that key's several tasks.
+
+    The task depends on the partition that the row comes from, which parts even exact copies and,
+    unlike chance, is the same when a task reruns. ``spread_by`` names narrow columns that part the
+    rows of one partition as well. No other column is read.
+    """
+    return _send(rows, hot, F.col(SWAPPED), spread_by)
 
 
 def replicate(rows: DataFrame, hot: DataFrame) -> DataFrame:
     """Shuffle by key, sending each row of a ``hot`` key to all of that key's tasks."""
-    return _send(rows, hot, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _send(rows, hot, ~F.col(SWAPPED)).drop(SWAPPED)
 
 
-def _send(rows: DataFrame, hot: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-    tasks = shuffle_width(hot)
-    first_task = F.hash(*hot.drop(SALTS).columns).cast("bigint")
+def _send(
+    rows: DataFrame, hot: DataFrame, to_all: Column, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    tasks, salts = shuffle_width(hot), F.coalesce(SALTS, F.lit(1))
+    origin = F.hash(F.lit(0), *spread_by).cast("bigint") + F.spark_partition_id()
+    own_salt = F.array(F.pmod("_origin", salts).cast("int"))
+    chosen = F.when(to_all, F.sequence(F.lit(0), salts - 1)).otherwise(own_salt)
+    first_task = F.hash(*_keys_of(hot)).cast("bigint")
     return (
         _with_salts(rows, hot)
-        .withColumn("_salt", salt(F.coalesce(SALTS, F.lit(1))))
+        .withColumn("_origin", origin)
+        .withColumn("_salt", F.explode(chosen))
         .withColumn(TASK, F.pmod(first_task + F.col("_salt"), F.lit(tasks)).cast("int"))
-        .drop("_salt")
+        .drop("_origin", "_salt", SALTS)
         .repartitionById(tasks, TASK)
     )
 
 
+def _keys_of(hot: DataFrame) -> list[str]:
+    return hot.drop(SALTS, SWAPPED).columns
+
+
 def _with_salts(rows: DataFrame, hot: DataFrame) -> DataFrame:
     # Compared as one struct, a null key equals itself and can be hot like any other.
-    key = F.struct(*hot.drop(SALTS).columns)
-    marks = F.broadcast(hot.select(key.alias("_hot_key"), SALTS))
+    key = F.struct(*_keys_of(hot))
+    marks = F.broadcast(hot.select(key.alias("_hot_key"), SALTS, SWAPPED))
     return rows.join(marks, key == F.col("_hot_key"), "left").drop("_hot_key")

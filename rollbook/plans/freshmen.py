@@ -18,9 +18,10 @@ from rollbook.functions.choices import first_match, is_true, names_that_apply, y
 from rollbook.functions.lists import distinct_list, whole_list
 from rollbook.functions.terms import in_years
 from rollbook.functions.times import at_hour, instant
-from rollbook.operators.joins import fan_out_join, flag_matches, lookup_join, prefilter
-from rollbook.operators.sizing import with_true_size
-from rollbook.scratch import new_folder
+from rollbook.operators.joins import flag_matches, lookup_join, prefilter, repeat_rows
+from rollbook.operators.sizing import is_small, with_true_size
+from rollbook.operators.skew import Skew
+from rollbook.scratch import materialize, new_folder
 from rollbook.settings import (
     FIRST_YEAR,
     LAST_YEAR,
@@ -41,7 +42,14 @@ from rollbook.students.cohorts import (
     with_member_labels,
     with_registration_day,
 )
-from rollbook.students.registrations import ENROLLED, PERSON_TERM, WAITING, classify, total_credits
+from rollbook.students.registrations import (
+    ENROLLED,
+    PERSON_TERM,
+    SECTION,
+    WAITING,
+    classify,
+    total_credits,
+)
 from rollbook.students.scores import best_scores_wide
 
 # The report's columns, in the order its consumers expect.
@@ -191,9 +199,9 @@ def _profiles(
     in_terms = F.col("term_code").isin(*terms)
     admitted = admitted_freshmen(records, in_terms).drop("stst_code", "styp_code", "levl_code")
     offers = records.aid_offers.where(in_terms)
-    blocks = people.schedule_blocks(records.details).where(in_terms)
     persons = _admitted_persons(records, terms)
-    details = prefilter(records.details, persons)
+    details = _details_of(persons, records)
+    blocks = people.schedule_blocks(details).where(in_terms)
     attempts = prefilter(records.test_attempts, persons)
 
     admitted = with_registration_day(admitted, records.term_headers.where(in_terms))
@@ -219,6 +227,14 @@ def _admitted_persons(records: Records, terms: Sequence[str]) -> DataFrame:
     return with_true_size(admitted.select("pidm"))
 
 
+def _details_of(persons: DataFrame, records: Records) -> DataFrame:
+    """The cohort's own details. Several parts of the profile read them, the large table once."""
+    if is_small(records.details):
+        return prefilter(records.details, persons)
+    theirs = prefilter(records.details, persons).join(persons, "pidm", "left_semi")
+    return materialize(theirs, "details")
+
+
 def _course_history(
     records: Records,
     persons: DataFrame,
@@ -233,9 +249,10 @@ def _course_history(
         (status == ENROLLED) | ((status == WAITING) & in_terms)
     )
     rows = rows.select(*PERSON_TERM, "crn", "credit_hr", "enrl_status")
-    theirs = lookup_join(rows, persons, ["pidm"], "left_semi")
+    skew = Skew(rows, ["pidm"], SECTION)
+    theirs = lookup_join(rows, persons, ["pidm"], "left_semi", skew, spread_by=["crn"])
     sections = courses.active_sections(records).where(so_far)
-    named = courses.with_course(theirs, sections, "left", skewed_like=rows)
+    named = courses.with_course(theirs, sections, "left", skew)
     counted = courses.count_courses(named, [*PERSON_TERM, "enrl_status"])
     return counted.withColumnRenamed("term_code", "taken_in")
 
@@ -292,8 +309,13 @@ def _with_merged_rows(members: DataFrame, offers: DataFrame, blocks: DataFrame)
 
 
 def _with_every_row(members: DataFrame, offers: DataFrame, blocks: DataFrame) -> DataFrame:
-    pell = offers.where(is_pell_offer()).select(*PERSON_TERM, F.lit(True).alias("has_pell"))
-    return fan_out_join(fan_out_join(members, pell, PERSON_TERM), blocks, PERSON_TERM)
+    """Each member once for every pair of a Pell offer and a block, which are counted first."""
+    pell = offers.where(is_pell_offer()).groupBy(*PERSON_TERM).agg(F.count("*").alias("offers"))
+    assigned = blocks.groupBy(*blocks.columns).agg(F.count("*").alias("assignments"))
+    counted = members.join(pell, PERSON_TERM, "left").join(assigned, PERSON_TERM, "left")
+    times = F.coalesce("offers", F.lit(1)) * F.coalesce("assignments", F.lit(1))
+    flagged = counted.withColumn("has_pell", F.col("offers").isNotNull())
+    return repeat_rows(flagged, times, spread=not (is_small(offers) and is_small(blocks)))
 
 
 def _spelled_out(members: DataFrame, settings: FreshmenSettings) -> DataFrame:

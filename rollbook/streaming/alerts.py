@@ -8,6 +8,7 @@ from rollbook.functions.choices import or_zero
 from rollbook.operators.intervals import covering_join, without_overlaps
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import OrderedGroups
+from rollbook.operators.skew import Skew
 from rollbook.scratch import materialize, new_folder
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.schemas import CREDIT_TOTAL
@@ -54,21 +55,23 @@ def stream_full_time_drops(
         changes.compact(lambda crowded: deciding_rows(crowded, _EVENT))
         touched = materialize(rows.select(*PERSON_TERM).distinct(), "touched")
         terms = changes.partitions_of(touched)
-        theirs = lookup_join(changes.read(terms), touched, PERSON_TERM, "left_semi")
-        drops.upsert(batch, full_time_drops(theirs, records), remove=drops.read(terms, touched))
+        skew = Skew(changes.read(terms), PERSON_TERM, REGISTRATION)
+        theirs = lookup_join(changes.read(terms), touched, PERSON_TERM, "left_semi", skew)
+        found = full_time_drops(theirs, records, skew)
+        drops.upsert(batch, found, remove=drops.read(terms, touched))
 
     drain(stream, store, apply_batch)
     return drops.read()
 
 
-def full_time_drops(changes: DataFrame, records: Records) -> DataFrame:
+def full_time_drops(changes: DataFrame, records: Records, skew: Skew | None = None) -> DataFrame:
     """Follow each student's load through a term's dated changes; keep those who end part-time."""
     counted = or_zero(F.when(in_scope() & F.col("is_seated"), F.col("credit_hr")))
     states = with_seat_flag(deciding_rows(changes, _EVENT), records).select(
         *_EVENT, counted.alias("credits")
     )
     steps = (
-        OrderedGroups.of(states, REGISTRATION, ["rsts_date"])
+        OrderedGroups.of(states, REGISTRATION, ["rsts_date"], skew)
         .max_before("previous", F.struct("rsts_date", "credits"))
         .rows.groupBy(*PERSON_TERM, "rsts_date")
         .agg(F.sum(F.col("credits") - or_zero("previous.credits")).alias("step"))
@@ -76,7 +79,7 @@ def full_time_drops(changes: DataFrame, records: Records) -> DataFrame:
     after = F.col("before") + F.col("step")
     falls_below = is_full_time("before") & ~is_full_time(after)
     return (
-        OrderedGroups.of(steps, PERSON_TERM, ["rsts_date"])
+        OrderedGroups.of(steps, PERSON_TERM, ["rsts_date"], skew)
         .sum_before("before", "step")
         .rows.groupBy(*PERSON_TERM)
         .agg(

@@ -15,7 +15,8 @@ from rollbook.students.registrations import PERSON_TERM, credit_loads, enrolled_
 
 def with_record_in_force(person_terms: DataFrame, history: DataFrame) -> DataFrame:
     """Add the student record that holds in each row's term, whatever its status, or nulls."""
-    return as_of_join(person_terms, history, ["pidm"], "term_code", "effective_term")
+    timeline = (["pidm"], "term_code", "effective_term")
+    return as_of_join(person_terms, history, *timeline, has_ties=False)
 
 
 def takes_effect_flag() -> Column:

@@ -10,6 +10,7 @@ from rollbook.functions.academics import course_label, is_first_year_course
 from rollbook.functions.choices import first_match
 from rollbook.functions.lists import collect_runs, cut_list, runs_on, whole_list
 from rollbook.operators.joins import lookup_join
+from rollbook.operators.skew import Skew
 from rollbook.sources.records import Records
 from rollbook.students.registrations import SECTION, enrolled_rows
 
@@ -31,11 +32,15 @@ def named_sections(records: Records) -> DataFrame:
 
 
 def with_course(
-    rows: DataFrame, sections: DataFrame, how: str = "inner", skewed_like: DataFrame | None = None
+    rows: DataFrame,
+    sections: DataFrame,
+    how: str = "inner",
+    skewed_like: DataFrame | Skew | None = None,
 ) -> DataFrame:
     """Add each row's ``subject`` and ``course_number``. One online section may hold most rows."""
     courses = sections.select(*SECTION, "subject", "course_number")
-    return lookup_join(rows, courses, SECTION, how, skewed_like)
+    by_person = ["pidm"] if "pidm" in rows.columns else []
+    return lookup_join(rows, courses, SECTION, how, skewed_like, by_person)
 
 
 def enrolled_courses(records: Records, terms: Column | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook import rules
 from rollbook.functions.choices import recode
 from rollbook.operators.joins import fan_out_join, highest_by_code, lookup_join
+from rollbook.operators.skew import Skew
 
 
 def placement_attempts(attempts: DataFrame, *tests: str) -> DataFrame:
@@ -39,14 +40,14 @@ def best_exams(exams: DataFrame) -> DataFrame:
 
 def with_best_exams(students: DataFrame, exams: DataFrame) -> DataFrame:
     """Add each student's highest ``act_score`` and ``sat_score``."""
-    return lookup_join(students, best_exams(exams), ["sis_system_id"])
+    return lookup_join(students, best_exams(exams), ["sis_system_id"], spread_by=["student_id"])
 
 
 def with_every_exam(students: DataFrame, exams: DataFrame, *columns: str) -> DataFrame:
     """Repeat each student for every combination of reported scores (default: ACT and SAT)."""
-    repeated = students
+    repeated, skew = students, Skew(students, ["sis_system_id"])
     for column in columns or rules.ADMISSION_EXAMS:
         reports = exams.where(F.col("exam_code") == rules.ADMISSION_EXAMS[column])
         scores = reports.select("sis_system_id", F.col("highest_exam_score").alias(column))
-        repeated = fan_out_join(repeated, scores, ["sis_system_id"], skewed_like=students)
+        repeated = fan_out_join(repeated, scores, ["sis_system_id"], skew, ["student_id"])
     return repeated

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.lists import collect_runs, cut_list
 from rollbook.operators import baskets, graphs, intervals, joins, ordered
 from rollbook.operators.similarity import most_similar_sets
+from rollbook.operators.skew import Skew
 from tests.support import assert_same, frame, session_settings, sorted_rows
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -75,6 +76,59 @@ def test_fanning_out_adds_no_row_for_a_salt_without_matches(spark, at_scale):
     assert sorted_rows(fanned) == [(0, "x")] * 50 + [(1, None)]
 
 
+def test_keys_that_are_hot_on_either_side_are_all_spread(spark, at_scale):
+    number = F.col("id")
+    own_key = F.when(number % 2 == 0, None).when(number % 8 == 1, -1).otherwise(number)
+    rows = spark.range(40_000, numPartitions=16).select("id", own_key.alias("key"))
+    matched_key = F.when(number % 2 == 0, 3).otherwise(number)
+    matches = spark.range(-1, 20_000, numPartitions=16).select(matched_key, number).toDF("key", "x")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        fanned = joins.fan_out_join(rows, matches, ["key"], rows, spread_by=["id"])
+        assert_same(fanned, rows.join(matches, ["key"], "left"))
+        sizes = np.bincount(fanned.withColumn("task", F.spark_partition_id()).toArrow()["task"])
+    assert sizes.max() <= 3 * np.median(sizes)
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_every_pair(spark, at_scale, skewed):
+    rows, matches = skewed.where("id < 300"), skewed.where("id < 90").toDF("other", "key", "x")
+    fanned = joins.fan_out_join(rows, matches, ["key"], rows)
+    assert_same(fanned, rows.join(matches, ["key"], "left"))
+
+
+def test_a_wide_shuffle_has_more_than_a_thousand_hot_keys(spark, at_scale):
+    rows = spark.range(24_000).select((F.col("id") % 1200).alias("key"))
+    wide = {"spark.sql.shuffle.partitions": "2000"} | dict.fromkeys(UNMERGED_TASKS, "true")
+    with session_settings(spark, wide):
+        assert Skew(rows, ["key"]).hot_keys(["key"]).count() == 1200
+
+
+def test_very_many_copies_of_a_row_are_made_by_many_tasks(spark):
+    rows = frame(spark, [("few", 2), ("many", 400_001)], "name string, times bigint")
+    repeated = joins.repeat_rows(rows, F.col("times"), spread=True)
+    assert sorted_rows(repeated.groupBy("name").count()) == [("few", 2), ("many", 400_001)]
+    assert busiest_share(repeated) < 0.3
+
+
+def test_keys_too_many_to_broadcast_still_thin_out_rows(spark, at_scale):
+    kept = joins.prefilter(spark.range(100_000), spark.range(0, 100_000, 100))
+    assert kept.where("id % 100 = 0").count() == 1000
+    assert kept.count() < 1020
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_as_of_keeps_all_rows_that_tie(spark, either_plan, how):
+    versions = [(1, "a", "old"), (1, "c", "x"), (1, "c", "x"), (1, "c", None), (1, "e", "new")]
+    history = frame(spark, versions, "key int, since string, value string")
+    probes = frame(spark, [(1, "d"), (2, "d")], "key int, at string")
+    unmatched = [(2, "d", None, None)] if how == "left" else []
+    assert sorted_rows(joins.as_of_join(probes, history, ["key"], "at", "since", how)) == [
+        (1, "d", "c", None),
+        (1, "d", "c", "x"),
+        (1, "d", "c", "x"),
+        *unmatched,
+    ]
+
+
 def test_as_of_takes_the_whole_latest_row_not_after_the_probe(spark):
     history = frame(
         spark,
@@ -119,6 +173,15 @@ def test_sliced_running_values_equal_plain_windows(at_scale, skewed, keys):
     assert busiest_share(sliced) < 0.2 < 0.5 < busiest_share(plain)
 
 
+def test_only_hot_groups_are_written_down_in_slices(at_scale, skewed, monkeypatch):
+    written = []
+    monkeypatch.setattr(ordered, "materialize", lambda rows, _: written.append(rows) or rows)
+    ordered.number_rows(skewed, ["value"], ["id"], "place")
+    assert not written
+    ordered.number_rows(skewed.where("key IN (0, 8, 9)"), ["key"], ["id"], "place")
+    assert [sorted_rows(rows.select("key").distinct()) for rows in written] == [[(0,)]]
+
+
 def test_quantiles_equal_numpy(either_plan, skewed):
     fractions = {"least": 0.0, "low": 0.25, "middle": 0.5, "high": 0.9, "most": 1.0}
     groups = defaultdict(list)

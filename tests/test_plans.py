@@ -3,13 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.jobs import all_jobs
 from rollbook.plans.enrollment import enrollment_rows
 from rollbook.plans.freshmen import freshmen_rows
 from rollbook.settings import EnrollmentSettings, FreshmenSettings
 from rollbook.sources import records
-from tests.support import assert_same, statement_of, write_source
+from tests.support import assert_same, session_settings, statement_of, write_source
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
 UNSTATED = {name: job for name, job in all_jobs().items() if not statement_of(job)}
@@ -45,6 +46,30 @@ def test_the_freshmen_report_reads_registrations_once(tables, plan_of, at_scale,
     assert "In(sortest_tesc_code" in scan
 
 
+@pytest.mark.parametrize("corrected", [False, True])
+def test_a_whole_freshmen_run_makes_few_passes(spark, tables, at_scale, corrected):
+    most_passes = {"sfrstcr": 2, "person_details": 1, "rpratrm": 1, "sortest": 1}
+    rows_read = {name: spark.sparkContext.accumulator(0) for name in most_passes}
+
+    def load(table):
+        rows, counter = spark.read.parquet(f"{tables.folder}/{table}.parquet"), rows_read.get(table)
+        counted = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+        return rows.where(counted()) if counter else rows
+
+    freshmen_rows(records.Records(load), FreshmenSettings(corrected=corrected)).toArrow()
+    passes = {name: read.value / tables.table(name).count() for name, read in rows_read.items()}
+    assert passes == most_passes
+
+
+@pytest.mark.parametrize("name", ["current_course_lists", "course_repeats", "prior_course_rows"])
+def test_a_salted_join_reads_only_the_columns_it_needs(spark, tables, plan_of, at_scale, name):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        plan = plan_of(all_jobs()[name](spark, tables))
+    [scan] = scans_of(plan, "sfrstcr")
+    assert "_salt" in plan
+    assert "sfrstcr_rsts_date" not in scan and "sfrstcr_activity_date" not in scan
+
+
 @pytest.mark.parametrize("corrected", [False, True])
 def test_the_enrollment_report_filters_in_the_scan(tables, plan_of, at_scale, corrected):
     plan = plan_of(enrollment_rows(tables, EnrollmentSettings(corrected=corrected)))
