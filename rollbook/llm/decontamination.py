@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.rows import broadcast_up_to, row_key, without_rows
+from rollbook.operators.joins import bitmap_filter
 from rollbook.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # The hash that stands for positions before and after a text.
 _NO_WORD = 0
-# The benchmark's seeds set bits in a bitmap of 2 ** 20 cells of 64 bits, however many they are.
-_BITMAP_CELL_BITS = 20
 
 
 def _ones(mask: str) -> list[int]:
@@ -90,14 +89,8 @@ def _verified_windows(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule)
     index = materialize(index, "seeds")
 
     # Nearly all of the documents' seeds end at the bitmap, before anything is copied or shuffled.
-    cell = F.shiftrightunsigned("seed", 64 - _BITMAP_CELL_BITS).alias("cell")
-    bit = F.expr("shiftleft(1L, int(seed & 63))")
-    bitmap = index.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
     hits = (
-        _seeds(docs, row_key(), rule)
-        .withColumn("cell", cell)
-        .join(F.broadcast(bitmap), "cell")
-        .where(F.col("bits").bitwiseAND(bit) != 0)
+        bitmap_filter(_seeds(docs, row_key(), rule), index.select("seed"))
         .select("row_key", "position", "seed", _surroundings(rule).alias("found"))
         .join(broadcast_up_to(index, rule.max_broadcast_seeds), "seed")
     )
