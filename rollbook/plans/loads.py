@@ -10,7 +10,7 @@ from rollbook.sources.delimited import UNPARSED, read_extract
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.schemas import TABLES
 from rollbook.sources.sinks import write_report
-from rollbook.sources.stored import KeyedTable, StoredTable
+from rollbook.sources.stored import KeyedTable, StoredTable, fingerprint
 from rollbook.students.registrations import REGISTRATION, SECTION, deciding_rows, total_credits
 
 LOADED = "loaded"
@@ -74,18 +74,21 @@ def merge_registrations(table: KeyedTable, batch: str, changes: DataFrame) -> No
 def registration_upsert(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Build the table of current registrations from their history, one year of changes at a time.
 
-    A run on the same ``store`` goes on with the first year that is not merged yet.
+    A run on the same ``store`` merges the years that are new or have changed since, oldest first.
     """
     changes = open_records(spark, source).registrations
     current = current_registrations(spark, store or new_folder(spark, "registrations"))
     year = F.year("activity_date")
     batch = F.when(year.isNull(), "undated").otherwise(F.format_string("%04d", year))
+    # There is one of these for each year.
+    contents = sorted(changes.groupBy(batch).agg(fingerprint(changes.columns)).collect())
+    names = {period: f"{period}:{content}" for period, content in contents}
+    pending = {period: name for period, name in names.items() if not current.has(name)}
     # Filing the changes by year first spares each merge a scan of the whole history.
     inbox = StoredTable(spark, new_folder(spark, "changes"), "batch")
-    pending = changes.where(~batch.isin(current.changes.batches))
-    inbox.append("pending", pending.withColumn("batch", batch))
-    for name in sorted(inbox.folders):
-        merge_registrations(current, name, inbox.read([name]).drop("batch"))
+    inbox.append("pending", changes.where(batch.isin(list(pending))).withColumn("batch", batch))
+    for period, name in pending.items():
+        merge_registrations(current, name, inbox.read([period]).drop("batch"))
     return current.read()
 
 

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,10 +22,18 @@ from rollbook.sources import files
 
 # A partition that has gathered more folders than this is worth rewriting as one.
 MAX_FOLDERS = 16
+# More partitions than this mean that junk has reached the column by which a table is filed.
+MAX_PARTITIONS = 10_000
 
 log = logging.getLogger(__name__)
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """Aggregate: a text that changes when rows are added or altered, but not with their order."""
+    hashed = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+    return F.concat_ws(":", F.count("*"), F.sum(hashed.cast("decimal(28,0)")))
+
+
 class StoredTable:
     """A table to which batches add rows, or in which they replace whole partitions.
 
@@ -66,7 +74,10 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
-        return [row[0] or "" for row in rows.select(self.partition_by).distinct().collect()]
+        found = rows.select(self.partition_by).distinct().take(MAX_PARTITIONS + 1)
+        if len(found) > MAX_PARTITIONS:
+            raise ValueError(f"{self.partition_by} has over {MAX_PARTITIONS} values to file by")
+        return [row[0] or "" for row in found]
 
     def append(self, batch: str, rows: DataFrame) -> None:
         self.replace(batch, rows, partitions=())

@@ -6,10 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from rollbook.operators.sizing import input_bytes, shuffle_width
+from rollbook.scratch import materialize
 from rollbook.sources import files
 from rollbook.sources.records import Records
 from rollbook.sources.schemas import conform, declared_schema, with_source_names
-from rollbook.sources.stored import KeyedTable
+from rollbook.sources.stored import KeyedTable, fingerprint
+
+BATCH_BYTES_SETTING = "spark.rollbook.batchBytesPerTask"
+DEFAULT_BATCH_BYTES_PER_TASK = 64 << 20
 
 # State is never evicted, so it belongs on disk. A session's own choices take precedence.
 _STATE_SETTINGS = {
@@ -23,8 +28,9 @@ _STATE_SETTINGS = {
 def stream_table(records: Records, table: str, store: str, batches: int) -> DataFrame:
     """A source table as a stream, whose present rows come in about ``batches`` batches.
 
-    A table that is a folder is watched for new files. A single file or a catalog table cannot be
-    watched, and is replayed from a copy that the first run cuts into pieces.
+    There are more if a batch would exceed ``spark.rollbook.batchBytesPerTask`` for each task of a
+    shuffle. A table that is a folder is watched for new files. A single file or a catalog table
+    cannot be watched, and is replayed from a copy to which each run adds the rows that are new.
     """
     rows = records.table(table)
     spark = rows.sparkSession
@@ -32,8 +38,10 @@ def stream_table(records: Records, table: str, store: str, batches: int) -> Data
     if records.folder is None or not files.is_folder(spark, folder):
         folder = _replay_folder(with_source_names(rows, table), store, batches)
     schema = declared_schema(table)
-    files_per_batch = max(1, len(spark.read.schema(schema).parquet(folder).inputFiles()) // batches)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    per_task = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES_PER_TASK)))
+    even_share = input_bytes(spark.read.schema(schema).parquet(folder)) // batches + 1
+    batch_bytes = min(even_share, per_task * shuffle_width(rows))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return conform(reader.parquet(folder), table)
 
 
@@ -88,10 +96,24 @@ def drain_into(
 
 
 def _replay_folder(rows: DataFrame, store: str, pieces: int) -> str:
+    """A folder in ``store`` that holds the same rows, and to which files are only ever added."""
     spark = rows.sparkSession
     if "replay" not in files.list_names(spark, store):
         name = f"replay-{uuid.uuid4().hex}"
-        rows_per_file = math.ceil(rows.count() / pieces)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{store}/{name}")
+        _add_files(rows, f"{store}/{name}", pieces)
         files.publish_text(spark, f"{store}/replay", name)
-    return f"{store}/{files.read_text(spark, f'{store}/replay')}"
+        return f"{store}/{name}"
+
+    folder = f"{store}/{files.read_text(spark, f'{store}/replay')}"
+    copy, content = spark.read.schema(rows.schema).parquet(folder), fingerprint(rows.columns)
+    if rows.agg(content).first() != copy.agg(content).first():
+        added = materialize(rows.exceptAll(copy), "added")
+        if copy.count() + added.count() != rows.count():
+            raise ValueError(f"rows that {store} has taken in were changed or removed since")
+        _add_files(added, folder, pieces)
+    return folder
+
+
+def _add_files(rows: DataFrame, folder: str, pieces: int) -> None:
+    rows_per_file = math.ceil(rows.count() / pieces)
+    rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)

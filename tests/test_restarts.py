@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 
 from rollbook.plans import loads
 from rollbook.plans.freshmen import freshmen_cohort_backfill
-from rollbook.sources.records import open_records
+from rollbook.sources.records import Records, open_records
 from rollbook.sources.stored import StoredTable
-from rollbook.streaming import activity, alerts, scores, seats
-from tests.support import assert_same, frame, run_sql, sorted_rows, statement_of
+from rollbook.streaming import activity, alerts, runner, scores, seats
+from tests.college import College
+from tests.support import (
+    assert_same,
+    frame,
+    run_sql,
+    session_settings,
+    sorted_rows,
+    source_table,
+    statement_of,
+)
 
 # Each stream, its table, and the write of its second batch after which a stop is most dangerous.
 STREAMS = [
@@ -42,6 +51,10 @@ def stopped_after_write(number: int):
             yield
 
 
+def merged_periods(spark, store: str) -> list[str]:
+    return [batch.partition(":")[0] for batch in StoredTable(spark, store).batches]
+
+
 @pytest.mark.parametrize("job, table, write", STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
 def test_a_stream_resumes_and_takes_in_new_files(spark, messy_source, tmp_path, job, table, write):
     source, store = str(tmp_path / "source"), str(tmp_path / "store")
@@ -60,6 +73,40 @@ def test_a_stream_resumes_and_takes_in_new_files(spark, messy_source, tmp_path,
     assert_same(job(spark, source, store), run_sql(statement_of(job), source))
 
 
+@pytest.mark.parametrize("is_file", [True, False])
+def test_a_stream_follows_a_table_that_it_cannot_watch(spark, tmp_path, is_file):
+    college, store = College(), str(tmp_path / "store")
+
+    def actions() -> list[tuple]:
+        folder = college.write(tmp_path / "source")
+        unplaced = Records(lambda table: spark.read.parquet(f"{folder}/{table}.parquet"))
+        sessions = activity.stream_registration_sessions(
+            spark, folder if is_file else unplaced, store, batches=1
+        )
+        return sorted_rows(sessions.select("pidm", "n_actions"))
+
+    college.register(1, rsts_date="2021-04-01 09:00")
+    assert actions() == [(1, 1)]
+    college.register(1, rsts_date="2021-04-01 09:00")
+    college.register(2, rsts_date="2021-04-01 09:00")
+    assert actions() == actions() == [(1, 2), (2, 1)]
+    college.tables["sfrstcr"].pop()
+    with pytest.raises(ValueError, match="changed or removed"):
+        actions()
+
+
+def test_a_stream_takes_more_batches_than_asked_for_if_they_would_be_too_large(spark, tmp_path):
+    inbox, batches = tmp_path / "sortest.parquet", []
+    inbox.mkdir()
+    for pidm in range(3):
+        pq.write_table(source_table("sortest", [{"pidm": pidm}]), inbox / f"{pidm}.parquet")
+    store = str(tmp_path / "store")
+    with session_settings(spark, {runner.BATCH_BYTES_SETTING: "1"}):
+        stream = runner.stream_table(open_records(spark, str(tmp_path)), "sortest", store, batches=1)
+    runner.drain(stream, store, lambda _, rows: batches.append(rows.count()))
+    assert batches == [1, 1, 1]
+
+
 def test_a_backfill_resumes_without_redoing_finished_terms(spark, messy_source, tmp_path):
     store = str(tmp_path)
     with stopped_after_write(1):
@@ -76,11 +123,25 @@ def test_an_upsert_resumes_with_the_first_unfinished_batch(spark, messy_source,
     store = str(tmp_path)
     with stopped_after_write(2):
         loads.registration_upsert(spark, messy_source, store)
-    assert StoredTable(spark, store).batches == ["2020"]
+    assert merged_periods(spark, store) == ["2020"]
 
     resumed = loads.registration_upsert(spark, messy_source, store)
     assert_same(resumed, run_sql(statement_of(loads.registration_upsert), messy_source))
-    assert StoredTable(spark, store).batches == ["2020", "2021", "undated"]
+    assert merged_periods(spark, store) == ["2020", "2021", "undated"]
+
+
+def test_an_upsert_merges_again_just_the_periods_that_gained_rows(spark, tmp_path):
+    college, store = College(), str(tmp_path / "store")
+    for pidm, recorded in enumerate(["2020-05-01", "2021-05-01", None]):
+        college.register(pidm, activity_date=recorded)
+    loads.registration_upsert(spark, college.write(tmp_path / "before"), store)
+
+    college.register(1, rsts_code="DD", activity_date="2021-09-01")
+    college.register(3)
+    current = loads.registration_upsert(spark, college.write(tmp_path / "after"), store)
+    statuses = sorted_rows(current.select("pidm", "rsts_code"))
+    assert statuses == [(0, "RE"), (1, "DD"), (2, "RE"), (3, "RE")]
+    assert merged_periods(spark, store) == ["2020", "2021", "undated", "2021", "undated"]
 
 
 def test_registrations_do_not_depend_on_batches_or_their_order(spark, messy_source, tmp_path):
