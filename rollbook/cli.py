@@ -81,7 +81,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
     if default is inspect.Parameter.empty:
         command.add_argument(flag, required=True)
     elif kind is datetime:
-        command.add_argument(flag, type=_PARSERS[kind], help="a local time (default: now)")
+        command.add_argument(flag, type=_PARSERS[kind], help="a local time; else usually now")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:

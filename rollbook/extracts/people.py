@@ -51,8 +51,8 @@ def hours_by_type(spark: SparkSession, source: Source) -> DataFrame:
 def high_school_gpas(spark: SparkSession, source: Source) -> DataFrame:
     """Every high-school GPA as entered, beside the number it is read as, if any."""
     rows = open_records(spark, source).details.where(people.from_source("sorhsch"))
-    number = gpa_number(people.school_gpa()).cast("decimal(9,6)")
-    return rows.select("pidm", people.school_gpa().alias("hs_gpa"), number.alias("gpa"))
+    number = gpa_number("sorhsch_gpa").cast("decimal(9,6)")
+    return rows.select("pidm", F.col("sorhsch_gpa").alias("hs_gpa"), number.alias("gpa"))
 
 
 def record_attributes(

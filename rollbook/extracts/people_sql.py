@@ -22,8 +22,7 @@ HOURS_BY_TYPE = """
     FROM person_details WHERE source_table = 'shrlgpa' GROUP BY 1, 2"""
 
 HIGH_SCHOOL_GPAS = f"""
-    SELECT pidm, if(sorhsch_sbgi_code IN ('459995', '960000'), 'GED', sorhsch_gpa) AS hs_gpa,
-           ({numeric_gpa("hs_gpa")})::DECIMAL(9, 6) AS gpa
+    SELECT pidm, sorhsch_gpa AS hs_gpa, ({numeric_gpa("hs_gpa")})::DECIMAL(9, 6) AS gpa
     FROM person_details WHERE source_table = 'sorhsch'"""
 
 RECORD_ATTRIBUTES = statement("""

@@ -48,14 +48,23 @@ def load_label(credits: ColumnOrName) -> Column:
 def gpa_number(text: ColumnOrName) -> Column:
     """A GPA kept as text, as a decimal; null for ``GED``, ``N/A``, ``3,45`` and the like.
 
-    Decimals that the type cannot hold are dropped, since rounding them could carry into the
-    admission index.
+    Decimals that the type cannot hold leave a last 1, so that the number rounds as its text would.
     """
-    digits = F.regexp_extract(F.trim(text), rf"^[0-9]*\.?[0-9]{{0,{_GPA_DECIMALS}}}", 0)
+    held = rf"^(\d*\.\d{{{_GPA_DECIMALS - 1}}})0*[1-9]\d*$"
+    digits = F.regexp_replace(F.trim(text), held, r"$1\1")
     number = digits.try_cast(f"decimal({_GPA_DECIMALS + 2},{_GPA_DECIMALS})")
     return F.when(as_column(text).rlike(_GPA_NUMBER), number)
 
 
+def highest_gpa_first(text: ColumnOrName) -> Column:
+    """A key that sorts GPA texts from the highest number down, by all their digits; else null."""
+    whole = F.lpad(F.regexp_extract(text, r"^ *0*([0-9]*)", 1), 2, "0")
+    fraction = F.rtrim(F.regexp_extract(text, r"\.([0-9]*)", 1), F.lit("0"))
+    falling = F.translate(F.concat(whole, fraction), "0123456789", "9876543210")
+    # The mark sorts after any digit, as a shorter number is the lower one.
+    return F.when(as_column(text).rlike(_GPA_NUMBER), F.concat(falling, F.lit("~")))
+
+
 def index_points(act_score: ColumnOrName, gpa: ColumnOrName) -> Column:
     """The unrounded admission index for a numeric GPA."""
     return as_column(act_score) + as_column(gpa) * rules.INDEX_GPA_WEIGHT

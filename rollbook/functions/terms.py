@@ -15,6 +15,13 @@ def fall_terms(first_year: int, last_year: int) -> list[str]:
     return [f"{year}{rules.FALL}" for year in range(first_year, last_year + 1)]
 
 
+def main_term_before(term: str) -> str:
+    """The code of the last spring or fall before a term."""
+    year = int(term[:4])
+    candidates = (f"{y}{season}" for y in (year - 1, year) for season in (rules.SPRING, rules.FALL))
+    return max(code for code in candidates if code < term)
+
+
 def year_text(term: ColumnOrName) -> Column:
     """The first four characters of a code."""
     return F.substring(term, 1, 4)

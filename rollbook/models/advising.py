@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.terms import main_term_before
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import top_rows
 from rollbook.scratch import materialize
-from rollbook.settings import TARGET_TERM, TERM_BEFORE_TARGET
+from rollbook.settings import TARGET_TERM
 from rollbook.sources.records import Source, open_records
 from rollbook.students.courses import course_flows, enrolled_courses, term_schedules
 
@@ -18,7 +19,7 @@ def course_recommendations(
     spark: SparkSession,
     source: Source,
     term: str = TARGET_TERM,
-    last_term: str = TERM_BEFORE_TARGET,
+    last_term: str | None = None,
     choices: int = 5,
     min_confidence: float = 0.01,
 ) -> DataFrame:
@@ -27,7 +28,11 @@ def course_recommendations(
     Earlier terms give rules of the form "who takes this course takes that one next". A suggestion
     scores the summed confidence of the rules that lead to it from the student's last courses.
     The most popular courses that the student has not taken make up any shortfall.
+    ``last_term`` is the spring or fall before ``term`` unless it is given.
     """
+    last_term = last_term or main_term_before(term)
+    if last_term >= term:
+        raise ValueError(f"the last term {last_term} does not lie before {term}")
     taken = enrolled_courses(open_records(spark, source), F.col("term_code") < term)
     schedules = materialize(term_schedules(taken), "schedules")
     rules, popular = _learn(schedules, min_confidence)

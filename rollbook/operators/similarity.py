@@ -12,21 +12,25 @@ from rollbook.operators.ordered import number_rows, top_rows
 from rollbook.operators.sizing import shuffle_width
 from rollbook.scratch import materialize
 
+DEFAULT_BLOCK_SIZE = 2048
+
 _PAIRS = "id bigint, peer bigint, similarity double"
 
 
-def most_similar_sets(sets: DataFrame, k: int, block_size: int = 2048) -> DataFrame:
+def most_similar_sets(
+    sets: DataFrame, k: int, block_size: int = DEFAULT_BLOCK_SIZE, orderings: int | None = None
+) -> DataFrame:
     """For each set that ``is_query``, up to ``k`` overlapping peers with their ``rank``.
 
     ``sets`` has a bigint ``id`` and an array of distinct ``items``. Similarities are exact and the
     choice of peers is approximate. Sets are sorted by their hashed items, which tends to put
     similar ones side by side (Bawa, Condie and Ganesan, 2005), and searched in blocks of fixed
-    size, so a popular item never forms a large bucket. Each doubling of the blocks adds two
-    orderings with other hashes, to make up for unlucky cuts. A query that is still short of peers
-    has only rare items, and is searched exactly.
+    size, so a popular item never forms a large bucket. Further ``orderings`` with other hashes
+    make up for unlucky cuts; by default each doubling of the blocks adds two. A query that is
+    still short of peers has only rare items, and is searched exactly.
     """
     sets = materialize(sets, "sets")
-    orderings = 1 + 2 * (sets.count() // block_size).bit_length()
+    orderings = orderings or 1 + 2 * (sets.count() // block_size).bit_length()
     signature = F.sort_array(F.transform("items", lambda item: F.hash("ordering", item)))
     signed = sets.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
     placed = number_rows(signed.withColumn("key", signature), ["ordering"], ["key", "id"], "place")

@@ -7,7 +7,7 @@ numbers at the end.
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,10 +157,14 @@ def freshmen_outreach_list(
     spark: SparkSession,
     source: Source,
     term: str = TARGET_TERM,
-    holds_at: datetime | None = TARGET_TERM_OPENING,
+    holds_at: datetime | None = None,
 ) -> DataFrame:
-    """Tell advisers which new freshmen to call and why: a hold, few credits, no English or math."""
+    """Tell advisers which new freshmen to call and why: a hold, few credits, no English or math.
+
+    Holds are judged at ``holds_at``, by default on the morning that the term starts.
+    """
     records = open_records(spark, source)
+    holds_at = holds_at or _opening_of(term, records)
     held = holds.registration_holds(records).where(holds.in_force(instant(holds_at)))
     taken = _course_history(records, _admitted_persons(records, [term]), [term])
     this_term = F.col("taken_in") == term
@@ -188,6 +192,15 @@ def freshmen_outreach_list(
     )
 
 
+def _opening_of(term: str, records: Records) -> datetime:
+    if term == TARGET_TERM:
+        return TARGET_TERM_OPENING
+    entry = records.calendar.where(F.col("term_code") == term).first()
+    if entry is None:
+        raise ValueError(f"the calendar has no start for term {term}; say when to judge holds")
+    return datetime.combine(entry.term_start_date, time(OPENING_HOUR))
+
+
 def _profiles(
     records: Records, terms: Sequence[str], settings: FreshmenSettings, held: DataFrame
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from rollbook.operators.baskets import take_next_item
 from rollbook.operators.graphs import connected_components, link_by_shared_value
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import top_rows
-from rollbook.operators.similarity import most_similar_sets
+from rollbook.operators.similarity import DEFAULT_BLOCK_SIZE, most_similar_sets
 from rollbook.scratch import materialize
 from rollbook.settings import TARGET_TERM
 from rollbook.sources.records import Source, open_records
@@ -55,8 +55,15 @@ def similar_course_histories(
     term: str = TARGET_TERM,
     peers: int = 5,
     min_courses: int = 10,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    orderings: int | None = None,
 ) -> DataFrame:
-    """Find, for each student of a term, the peers with the most similar course history."""
+    """Find, for each student of a term, the peers with the most similar course history.
+
+    Students are compared in blocks of ``block_size``, under several ``orderings`` that put alike
+    ones together. The choice of peers is exact while one block holds all students, and approximate
+    beyond. Larger blocks and more orderings find better peers at more cost.
+    """
     records = open_records(spark, source)
     current = enrolled_rows(records).where(F.col("term_code") == term)
     histories = (
@@ -69,8 +76,9 @@ def similar_course_histories(
         )
         .where(F.size("items") >= min_courses)
     )
-    similar = most_similar_sets(histories, peers).select("id", "rank", "peer", "similarity")
-    return similar.toDF("pidm", "peer_rank", "peer_pidm", "similarity")
+    similar = most_similar_sets(histories, peers, block_size, orderings)
+    ranked = similar.select("id", "rank", "peer", "similarity")
+    return ranked.toDF("pidm", "peer_rank", "peer_pidm", "similarity")
 
 
 def _links_by_choices(seats: DataFrame, min_shared: int) -> DataFrame:

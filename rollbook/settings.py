@@ -7,7 +7,6 @@ from rollbook import rules
 
 # The reporting period that jobs use unless they are given another.
 TARGET_TERM = "202140"
-TERM_BEFORE_TARGET = "202120"
 TARGET_TERM_OPENING = datetime(2021, 8, 23, 8)
 FIRST_YEAR = 2012
 LAST_YEAR = 2021

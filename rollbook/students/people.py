@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import rules
-from rollbook.functions.academics import ap_result, gpa_number
+from rollbook.functions.academics import ap_result, highest_gpa_first
 from rollbook.functions.choices import first_by, first_match
 from rollbook.functions.lists import collect_runs, empty_to_null
 from rollbook.sources.records import Records
@@ -111,7 +111,8 @@ def latest_school() -> Column:
         F.col("sorhsch_graduation_date").alias("graduation_date"),
         gpa.alias("hs_gpa"),
     )
-    order = [-F.unix_date("sorhsch_graduation_date"), -gpa_number(gpa), "sorhsch_sbgi_code", gpa]
+    latest_first = -F.unix_date("sorhsch_graduation_date")
+    order = [latest_first, highest_gpa_first(gpa), "sorhsch_sbgi_code", gpa]
     return first_by(school, order, gpa.isNotNull())
 
 

@@ -62,6 +62,15 @@ def test_the_index_rounds_exactly_with_halves_away_from_zero(spark):
     check(spark, academics.index_score(F.lit(22), "x"), cases)
 
 
+def test_gpas_are_ordered_and_rounded_by_all_their_decimals(spark):
+    long = "3.445" + "0" * 21
+    falling = ["92.5", "010", " 4. ", long + "2", long + "19", "3.4450", "3.44", ".95", "0"]
+    texts = frame(spark, [(text,) for text in sorted(falling)], "x string")
+    assert [row.x for row in texts.orderBy(academics.highest_gpa_first("x")).collect()] == falling
+    rounded = {long: Decimal("-6.6"), long + "1": Decimal("-6.5")}
+    check(spark, academics.index_score(F.lit(-41), "x"), rounded)
+
+
 def test_merging_colleges_twice_is_merging_them_once(spark):
     for merge, old in (
         (academics.merged_college_code, rules.COLLEGE_CODE_MERGERS),
