@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.scratch import materialize
 
 _NEWTON_STEPS = 50
+_EXAMPLES_AT_ONCE = 2000
 
 # From margins to the loss, its slope and its curvature.
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -87,9 +88,10 @@ def _fit(features: np.ndarray, labels: np.ndarray, penalty: float, loss: Loss) -
 
     for _ in range(_NEWTON_STEPS):
         _, slope, curvature = loss(signed @ weights)
-        scaled = signed[curvature > 0]
-        scaled *= np.sqrt(curvature[curvature > 0])[:, None]
-        hessian = scaled.T @ scaled + penalty * np.eye(len(weights))
+        hessian, curved = penalty * np.eye(len(weights)), np.flatnonzero(curvature)
+        for some in np.array_split(curved, len(curved) // _EXAMPLES_AT_ONCE + 1):
+            scaled = signed[some] * np.sqrt(curvature[some])[:, None]
+            hessian += scaled.T @ scaled
         step = np.linalg.solve(hessian, slope @ signed + penalty * weights)
         before = objective(weights)
         while objective(weights - step) > before:

@@ -21,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 
 _MAX_CACHED_BYTES = 96 << 20
 _BYTES_PER_CACHE_ENTRY = 130
-_SPACING_PROBE = " It's one,  two\tthree\r\nfour\x0b5\x0cand ́e 67 ?! \n"
+_SPACING_PROBE = " It's one,  two\tthree\r\nfour\x0b5\x0cand \u0301e 67 ?! \n"
 
 
 def tokenizer_file(name: str) -> str:

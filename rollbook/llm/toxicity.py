@@ -25,7 +25,9 @@ _LETTERS = re.compile(rf"[^\W\d_]{{1,{_WORD_LETTERS}}}")
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _SPELLED_OUT = re.compile(r" [^\w\s]?(?:\w[^\w\n]{1,3}){2,}\w\b")
 
-_TOXIC_SENTENCES, _CLEAN_SENTENCES = 4, 2
+_TOXIC_SENTENCES, _CLEAN_SENTENCES = 6, 2
+# A sentence above this margin is no longer plainly clean.
+_SUSPECT_MARGIN = -0.5
 _MAX_CUES = 5000
 _MAX_CACHED_WORDS = 500_000
 _SENTENCES_AT_ONCE = 200
@@ -139,7 +141,8 @@ def train_toxicity(
     """
     sample = labelled_sample(docs, labels, "toxic", settings.sample_rows)
     draft = SentenceClassifier.fit(*_labelled_sentences(sample, _cue_judge(sample)), settings)
-    classifier = SentenceClassifier.fit(*_labelled_sentences(sample, draft), settings)
+    suspects = _labelled_sentences(sample, lambda sentences: draft(sentences) - _SUSPECT_MARGIN)
+    classifier = SentenceClassifier.fit(*suspects, settings)
 
     def summaries(texts: list[bytes]) -> list[np.ndarray]:
         return [_summary(margins) for _, margins in _judged(texts, classifier)]
@@ -164,7 +167,7 @@ def _judged(texts: list[bytes], judge: Judge) -> Iterator[tuple[list[Sentence],
 
 def _summary(margins: np.ndarray) -> np.ndarray:
     """The strength of a text's two worst sentences, and the amount and share of toxic ones."""
-    excess = np.sort(np.append(np.maximum(margins + 0.5, 0), [0, 0]))
+    excess = np.sort(np.append(np.maximum(margins - _SUSPECT_MARGIN, 0), [0, 0]))
     amount = np.minimum(excess, 1).sum()
     return np.append(np.log1p([*excess[-2:], amount]), np.sqrt(amount / len(excess)))
 
@@ -205,7 +208,7 @@ def _labelled_sentences(sample: DataFrame, judge: Judge) -> tuple[list[Sentence]
     def worst_sentences(texts: list[bytes]) -> list[list[tuple[str, bool]]]:
         return [
             [
-                (" ".join(sentences[i]), bool(values[i] > max(values.max() / 3, 0)))
+                (" ".join(sentences[i]), bool(values[i] > max(values.max() / 4, 0)))
                 for i in np.argsort(-values, kind="stable")[:_TOXIC_SENTENCES]
             ]
             for sentences, values in _judged(texts, judge)
