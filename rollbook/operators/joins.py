@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.sizing import estimated_bytes, fits_broadcast
-from rollbook.operators.skew import SWAPPED, TASK, Skew, on_either_side, replicate, scatter
+from rollbook.operators.skew import COPIED, TASK, HotKeys, Skew
 
 # A bitmap of keys has 2 ** 20 cells of 64 bits, however many the keys are.
 _BITMAP_CELL_BITS = 20
@@ -28,20 +28,20 @@ def lookup_join(
     A lookup within the session's broadcast limit is left for Spark to broadcast. Otherwise the
     rows of each hot key are salted over many tasks, by their partition and any ``spread_by``
     columns, and only those keys' lookup rows are copied. The keys have the same types on both
-    sides, and ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``facts`` is costly
-    to compute, ``skewed_like`` names a cheaper table with the same hot keys, or a shared sample.
+    sides, and ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``facts`` is
+    costly, ``skewed_like`` names a cheaper table with the same hot keys, or a shared sample.
     """
     skew = Skew.of(facts if skewed_like is None else skewed_like, keys)
     hot = skew.hot_keys(keys) if skew.can_matter and not fits_broadcast(lookup) else None
-    if hot is None:
+    if not hot:
         return facts.join(lookup, list(keys), how)
     kept = F.lit(True)
     if how in ("left_semi", "left_anti"):
         # Spark would move these joins below the placement of rows, so a left join stands in.
         lookup = lookup.select(*keys).distinct().withColumn("_matched", F.lit(True))
         kept, how = F.col("_matched").isNull() == (how == "left_anti"), "left"
-    joined = scatter(facts, hot, spread_by).join(replicate(lookup, hot), [*keys, TASK], how)
-    return joined.where(kept).drop(TASK, SWAPPED, "_matched")
+    joined = hot.scatter(facts, spread_by).join(hot.replicate(lookup), [*keys, TASK], how)
+    return joined.where(kept).drop(TASK, COPIED, "_matched")
 
 
 def fan_out_join(
@@ -57,15 +57,15 @@ def fan_out_join(
     their hot keys. Each key is then salted on the side where it is hot.
     """
     matches = matches.dropna(subset=list(keys))
-    in_rows = None if skewed_like is None else Skew.of(skewed_like, keys).hot_keys(keys)
-    hot = on_either_side(in_rows, Skew(matches, keys).hot_keys(keys))
-    if hot is None:
+    hot = HotKeys(keys, {}) if skewed_like is None else Skew.of(skewed_like, keys).hot_keys(keys)
+    hot = hot.joined_with(Skew(matches, keys).hot_keys(keys))
+    if not hot:
         return rows.join(matches, list(keys), "left")
     marked = matches.withColumn("_matched", F.lit(True))
-    joined = scatter(rows, hot, spread_by).join(replicate(marked, hot), [*keys, TASK], "left")
+    joined = hot.scatter(rows, spread_by).join(hot.replicate(marked), [*keys, TASK], "left")
     # A row is copied only if it has matches, so a copy that met none must not count as unmatched.
-    is_spare_copy = F.col("_matched").isNull() & F.col(SWAPPED).eqNullSafe(True)
-    return joined.where(~is_spare_copy).drop(TASK, SWAPPED, "_matched")
+    is_spare_copy = F.col("_matched").isNull() & F.col(COPIED).eqNullSafe(True)
+    return joined.where(~is_spare_copy).drop(TASK, COPIED, "_matched")
 
 
 def repeat_rows(rows: DataFrame, times: Column, spread: bool) -> DataFrame:

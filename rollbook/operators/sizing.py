@@ -18,10 +18,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the whole input is less than one task's normal share, so skew cannot matter."""
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether the whole input is within a ``share`` of one task's work, so skew cannot matter."""
     limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return input_bytes(rows) < int(limit)
+    return input_bytes(rows) < int(limit) * share
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -1,23 +1,22 @@
 """Finding hot keys and spreading their rows over many tasks."""
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.sizing import input_bytes, is_small, shuffle_width
 
-SALTS = "_salts"
 TASK = "_task"
-# Marks the hot keys for which the roles of scattering and replicating are the other way round.
-SWAPPED = "_swapped"
+# Marks the rows that ``scatter`` has copied to several tasks.
+COPIED = "_copied"
 
+_SALTS = "_salts"
 # Enough of the input to see hundreds of rows of any key that would fill a task.
 _SAMPLE_BYTES_PER_TASK = 32 << 10
 _SMALLEST_SAMPLE = 1e-5
@@ -25,6 +24,72 @@ _SMALLEST_SAMPLE = 1e-5
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """Values of ``keys`` that would fill over half a task, of which there are under two per task.
+
+    ``salts`` gives the number of tasks that each needs, by the hash of the value.
+    """
+
+    keys: Sequence[str]
+    salts: Mapping[int, int]
+    # The values for which the two sides of a join swap the roles of scattering and replicating.
+    swapped: frozenset[int] = frozenset()
+
+    def __len__(self) -> int:
+        return len(self.salts)
+
+    def joined_with(self, other: "HotKeys") -> "HotKeys":
+        """Those of both sides of a join, each to be scattered on the side where it is hotter."""
+        # A value that is hot on both sides yields the product of its rows.
+        both = {value: n * self.salts.get(value, 1) for value, n in other.salts.items()}
+        hotter = (value for value, n in other.salts.items() if n > self.salts.get(value, 1))
+        return HotKeys(self.keys, {**self.salts, **both}, frozenset(hotter))
+
+    def scatter(self, rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+        """Shuffle by key, sending each row of a hot key to one of that key's several tasks.
+
+        The task depends on the partition that the row comes from, which parts even exact copies
+        and, unlike chance, is the same when a task reruns. ``spread_by`` names narrow columns that
+        part the rows of one partition as well. No other column is read.
+        """
+        return self._send(rows, F.col(COPIED), spread_by)
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by key, sending each row of a hot key to all of that key's tasks."""
+        return self._send(rows, ~F.col(COPIED)).drop(COPIED)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of hot keys, and all others."""
+        marked, is_hot = self._mark(rows).drop(COPIED), F.col(_SALTS).isNotNull()
+        return marked.where(is_hot).drop(_SALTS), marked.where(~is_hot).drop(_SALTS)
+
+    def _send(self, rows: DataFrame, to_all: Column, spread_by: Sequence[str] = ()) -> DataFrame:
+        tasks, salts = shuffle_width(rows), F.coalesce(_SALTS, F.lit(1))
+        origin = F.hash(F.lit(0), *spread_by).cast("bigint") + F.spark_partition_id()
+        own_salt = F.array(F.pmod("_origin", salts).cast("int"))
+        chosen = F.when(to_all, F.sequence(F.lit(0), salts - 1)).otherwise(own_salt)
+        first_task = F.hash(*self.keys).cast("bigint")
+        return (
+            self._mark(rows)
+            .withColumn("_origin", origin)
+            .withColumn("_salt", F.explode(chosen))
+            .withColumn(TASK, F.pmod(first_task + F.col("_salt"), F.lit(tasks)).cast("int"))
+            .drop("_origin", "_salt", _SALTS)
+            .repartitionById(tasks, TASK)
+        )
+
+    def _mark(self, rows: DataFrame) -> DataFrame:
+        tasks = shuffle_width(rows)
+        columns = {
+            "_hot_key": pa.array(self.salts.keys(), pa.int64()),
+            _SALTS: pa.array((min(n, tasks) for n in self.salts.values()), pa.int32()),
+            COPIED: [value in self.swapped for value in self.salts],
+        }
+        marks = F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns)))
+        return rows.join(marks, _hashed(self.keys) == F.col("_hot_key"), "left").drop("_hot_key")
+
+
 class Skew:
     """The hot keys of ``rows`` under each of several ``key_sets``.
 
@@ -35,7 +100,6 @@ class Skew:
     def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
         self._rows = rows
         self._key_sets = [list(keys) for keys in key_sets]
-        self._columns = list(dict.fromkeys(chain(*key_sets)))
 
     @classmethod
     def of(cls, probe: "DataFrame | Skew", keys: Sequence[str]) -> "Skew":
@@ -45,46 +109,34 @@ class Skew:
     def can_matter(self) -> bool:
         return not is_small(self._rows)
 
-    def hot_keys(self, keys: Sequence[str]) -> DataFrame | None:
-        """The keys that would fill over half a task, with the number of salts each one needs.
+    def hot_keys(self, keys: Sequence[str]) -> HotKeys:
+        """The hot values of one of the key sets."""
+        return HotKeys(keys, self._salts[self._key_sets.index(list(keys))])
 
-        They come as a fixed table of fewer than two rows per task, or as ``None`` if there are none.
-        """
-        if list(keys) not in self._key_sets:
-            raise ValueError(f"{keys} are not among the sampled keys {self._key_sets}")
+    @cached_property
+    def _salts(self) -> list[dict[int, int]]:
+        salts = [{} for _ in self._key_sets]
         if not self.can_matter:
-            return None
-        frequent, total = (self._counts_by(grouped) for grouped in (keys, []))
-        if not frequent.num_rows:
-            return None
+            return salts
         tasks = shuffle_width(self._rows)
-        shares = frequent["_count"].to_numpy() / total["_count"][0].as_py()
-        salts = np.minimum(np.ceil(shares * 2 * tasks), tasks).astype(np.int32)
-        hot = frequent.select(list(keys)).append_column(SALTS, [salts]).filter(salts > 1)
-        log.info("%d hot values of %s; the top one has %.1f%%", hot.num_rows, keys, 100 * shares[0])
-        if not hot.num_rows:
-            return None
-        schema = self._counts.select(*keys, F.lit(1).alias(SALTS)).schema
-        return self._rows.sparkSession.createDataFrame(hot, schema).withColumn(SWAPPED, F.lit(False))
-
-    def _counts_by(self, keys: Sequence[str]) -> pa.Table:
-        grouping = int("".join("0" if name in keys else "1" for name in self._columns), 2)
-        return self._frequent.filter(pc.field("_grouping") == grouping)
-
-    @cached_property
-    def _counts(self) -> DataFrame:
-        wanted = shuffle_width(self._rows) * _SAMPLE_BYTES_PER_TASK
-        fraction = min(max(wanted / max(input_bytes(self._rows), 1), _SMALLEST_SAMPLE), 1.0)
-        sample = self._rows.select(*self._columns).sample(fraction, seed=0)
-        # The count of the whole sample is one more group.
-        return sample.groupingSets([*self._key_sets, []], *self._columns).agg(
-            F.count("*").alias("_count"), F.grouping_id().alias("_grouping")
+        fraction = tasks * _SAMPLE_BYTES_PER_TASK / max(input_bytes(self._rows), 1)
+        # The whole sample is counted as the one value of a further key set.
+        values = F.array(*map(_hashed, self._key_sets), F.lit(0)).alias("values")
+        frequent = (
+            self._rows.select(values)
+            .sample(min(max(fraction, _SMALLEST_SAMPLE), 1.0), seed=0)
+            .select(F.posexplode("values").alias("key_set", "value"))
+            .groupBy("key_set", "value")
+            .count()
+            .where(F.col("count") > 1)
+            .orderBy(F.desc("count"), F.desc("key_set"))
+            .take(1 + 2 * tasks * len(salts))
         )
-
-    @cached_property
-    def _frequent(self) -> pa.Table:
-        repeated = self._counts.where(F.col("_count") > 1).orderBy(F.desc("_count"))
-        return repeated.limit(1 + 2 * shuffle_width(self._rows) * len(self._key_sets)).toArrow()
+        for key_set, value, count in frequent[1:]:
+            if (needed := math.ceil(2 * tasks * count / frequent[0]["count"])) > 1:
+                salts[key_set][value] = needed
+        log.info("hot values of %s: %s", self._key_sets, [len(values) for values in salts])
+        return salts
 
 
 def split_hot(
@@ -92,65 +144,9 @@ def split_hot(
 ) -> tuple[DataFrame | None, DataFrame]:
     """The rows of hot keys, or ``None`` if there are no such keys, and all other rows."""
     hot = Skew.of(rows if skewed_like is None else skewed_like, keys).hot_keys(keys)
-    if hot is None:
-        return None, rows
-    marked, is_hot = _with_salts(rows, hot).drop(SWAPPED), F.col(SALTS).isNotNull()
-    return marked.where(is_hot).drop(SALTS), marked.where(~is_hot).drop(SALTS)
-
-
-def on_either_side(scattered: DataFrame | None, replicated: DataFrame | None) -> DataFrame | None:
-    """The hot keys of both sides of a join, each to be scattered on the side where it is hotter."""
-    if replicated is None:
-        return scattered
-    replicated = replicated.withColumn(SWAPPED, F.lit(True))
-    if scattered is None:
-        return replicated
-    # A key that is hot on both sides yields the product of its rows.
-    salts = F.least(F.product(SALTS), F.lit(shuffle_width(scattered))).cast("int")
-    hotter = F.max(F.struct(SALTS, SWAPPED))[SWAPPED]
-    both = scattered.union(replicated).coalesce(1).groupBy(*_keys_of(scattered))
-    return both.agg(salts.alias(SALTS), hotter.alias(SWAPPED))
-
-
-def scatter(rows: DataFrame, hot: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
-    """Shuffle by key, sending each row of a ``hot`` key to one of that key's several tasks.
-
-    The task depends on the partition that the row comes from, which parts even exact copies and,
-    unlike chance, is the same when a task reruns. ``spread_by`` names narrow columns that part the
-    rows of one partition as well. No other column is read.
-    """
-    return _send(rows, hot, F.col(SWAPPED), spread_by)
-
-
-def replicate(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Shuffle by key, sending each row of a ``hot`` key to all of that key's tasks."""
-    return _send(rows, hot, ~F.col(SWAPPED)).drop(SWAPPED)
-
-
-def _send(
-    rows: DataFrame, hot: DataFrame, to_all: Column, spread_by: Sequence[str] = ()
-) -> DataFrame:
-    tasks, salts = shuffle_width(hot), F.coalesce(SALTS, F.lit(1))
-    origin = F.hash(F.lit(0), *spread_by).cast("bigint") + F.spark_partition_id()
-    own_salt = F.array(F.pmod("_origin", salts).cast("int"))
-    chosen = F.when(to_all, F.sequence(F.lit(0), salts - 1)).otherwise(own_salt)
-    first_task = F.hash(*_keys_of(hot)).cast("bigint")
-    return (
-        _with_salts(rows, hot)
-        .withColumn("_origin", origin)
-        .withColumn("_salt", F.explode(chosen))
-        .withColumn(TASK, F.pmod(first_task + F.col("_salt"), F.lit(tasks)).cast("int"))
-        .drop("_origin", "_salt", SALTS)
-        .repartitionById(tasks, TASK)
-    )
-
-
-def _keys_of(hot: DataFrame) -> list[str]:
-    return hot.drop(SALTS, SWAPPED).columns
+    return hot.split(rows) if hot else (None, rows)
 
 
-def _with_salts(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    # Compared as one struct, a null key equals itself and can be hot like any other.
-    key = F.struct(*_keys_of(hot))
-    marks = F.broadcast(hot.select(key.alias("_hot_key"), SALTS, SWAPPED))
-    return rows.join(marks, key == F.col("_hot_key"), "left").drop("_hot_key")
+def _hashed(keys: Sequence[str]) -> Column:
+    """A hash under which null is a value like any other, and can be hot like any other."""
+    return F.xxhash64(*keys, *map(F.isnull, keys))

@@ -99,7 +99,7 @@ def test_a_wide_shuffle_has_more_than_a_thousand_hot_keys(spark, at_scale):
     rows = spark.range(24_000).select((F.col("id") % 1200).alias("key"))
     wide = {"spark.sql.shuffle.partitions": "2000"} | dict.fromkeys(UNMERGED_TASKS, "true")
     with session_settings(spark, wide):
-        assert Skew(rows, ["key"]).hot_keys(["key"]).count() == 1200
+        assert len(Skew(rows, ["key"]).hot_keys(["key"])) == 1200
 
 
 def test_very_many_copies_of_a_row_are_made_by_many_tasks(spark):
