@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.choices import ColumnOrName
 from rollbook.llm.learning import LinearModel, fit_logistic, labelled_sample
-from rollbook.llm.rows import row_key, without_rows
+from rollbook.llm.rows import join_written, row_key, without_rows
 from rollbook.llm.texts import per_chunk, shingle_set, word_hashes
-from rollbook.operators.joins import lookup_join
 from rollbook.scratch import materialize
 
 # Classes of characters whose share of a text the classifier sees.
@@ -96,8 +95,8 @@ def score_quality(
     path_prior = shrunk("n", "good", host_prior, path_strength)
     prior = F.least(F.greatest(path_prior, F.lit(_LEAST_SHARE)), F.lit(1 - _LEAST_SHARE))
     score = F.coalesce(_sigmoid(F.col("evidence") + F.log(prior / (1 - prior))), F.lit(0.0))
-    sites = lookup_join(paths, hosts.select("host", "host_n", "host_good"), ["host"])
-    return lookup_join(rows, materialize(sites, "sites"), ["host", "path"]).select(
+    sites = join_written(paths, hosts.select("host", "host_n", "host_good"), ["host"])
+    return join_written(rows, materialize(sites, "sites"), ["host", "path"], "left").select(
         "row_key.doc_id",
         score.alias("score"),
         (score >= threshold).alias("kept"),

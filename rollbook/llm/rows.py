@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rollbook.operators.joins import lookup_join
+from rollbook.operators.sizing import is_small
 from rollbook.scratch import materialize
 
 _ROWS_AT_ONCE = 500
+# A working table is broadcast while its files take less than this share of a small input.
+_BROADCAST_SHARE = 0.25
 
 
 def row_key() -> Column:
@@ -32,9 +36,23 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not among ``unwanted``."""
     name = unused_name(docs, "unwanted")
     keys = materialize(unwanted.select(F.col("row_key").alias(name)).distinct(), "unwanted")
+    keys = F.broadcast(keys) if is_small(keys, _BROADCAST_SHARE) else keys
     return docs.join(keys, row_key() == F.col(name), "left_anti")
 
 
+def join_written(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join a written working table: by broadcast if its files are small, else salting hot keys."""
+    if is_small(table, _BROADCAST_SHARE):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup_join(rows, table, keys, how, skewed_like)
+
+
 def broadcast_up_to(rows: DataFrame, max_rows: int) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if a count shows that they are few enough.
 

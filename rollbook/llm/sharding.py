@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from rollbook.llm.rows import join_written
 from rollbook.llm.texts import text_bytes
-from rollbook.operators.joins import flag_matches, lookup_join
+from rollbook.operators.joins import flag_matches
 from rollbook.operators.ordered import number_rows
 from rollbook.scratch import materialize
 
@@ -66,9 +67,9 @@ def shard_documents(docs: DataFrame, settings: ShardSettings = ShardSettings())
     firsts = rows.groupBy(*same_text).agg(F.min("node").alias("dst"), F.count("*").alias("copies"))
     firsts = materialize(firsts.where(F.col("copies") > 1), "firsts")
     copies = rows.select(*same_text, F.col("node").alias("src"))
-    shards = balanced_shards(rows, lookup_join(copies, firsts, same_text, "inner"), settings)
+    shards = balanced_shards(rows, join_written(copies, firsts, same_text), settings)
 
-    placed = materialize(lookup_join(rows, shards, ["node"]), "placed")
+    placed = materialize(join_written(rows, materialize(shards, "shards"), ["node"]), "placed")
     numbered = number_rows(placed, ["shard"], ["node", "text_hash"], "slot")
     slot = (F.col("slot") - 1).cast("bigint").alias("slot")
     return numbered.select("doc_id", "size", "text_crc32", "shard", slot)
@@ -152,7 +153,7 @@ def _requests(placed: DataFrame, edges: DataFrame, turn: int, n_draws: int) -> D
     theirs = placed.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"))
     leads = (F.col("neighbour") < F.col("node")) == (turn % 2 == 0)
     votes = (
-        lookup_join(edges, theirs, ["neighbour"], "inner")
+        join_written(edges, theirs, ["neighbour"])
         .groupBy("node", "target")
         .agg(F.count("*").alias("votes"), F.bool_or(leads).alias("is_open"))
     )
@@ -161,7 +162,7 @@ def _requests(placed: DataFrame, edges: DataFrame, turn: int, n_draws: int) -> D
     best = F.max(F.when(F.col("is_open") & ~is_home, choice))
     gain = best["votes"] - F.max(F.when(is_home, F.col("votes")).otherwise(0))
     return (
-        votes.join(placed, "node")
+        join_written(votes, placed, ["node"])
         .groupBy("node", "size", "shard")
         .agg(best["target"].alias("target"), gain.alias("gain"))
         .where(F.col("gain") > 0)
