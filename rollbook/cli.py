@@ -12,11 +12,16 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import SparkSession
 
 from rollbook.jobs import Job, all_jobs
+from rollbook.policy import Policy
 from rollbook.session import build_session
-from rollbook.sources.records import Records, Source, UnstackedRecords
+from rollbook.sources.records import Records, UnstackedRecords
 from rollbook.sources.sinks import write_report
 
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
+# Settings of the policy that are simple enough to be options. The others need a file.
+_POLICY_OPTIONS = [
+    field for field in dataclasses.fields(Policy) if field.type in (str, float, tuple[str, ...])
+]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -24,13 +29,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
-        parameters = dict(_job_arguments(options))
+        parameters, policy = dict(_job_arguments(options)), _policy(options)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    result = options.job(spark, _source(spark, options), **parameters)
+    records = _records(spark, options).under(vars(policy))
+    result = options.job(spark, records, **parameters)
     if options.output is None:
         result.show(truncate=40)
     elif "output" not in parameters:
@@ -57,6 +63,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--output", help="folder for the result; else some rows are shown")
         for option in _options(job):
             _add_option(command, *option)
+        command.add_argument("--policy", help="JSON file with the college's own rules")
+        for setting in _POLICY_OPTIONS:
+            _add_option(command, setting.name, setting.type, None)
     return parser
 
 
@@ -106,7 +115,13 @@ def _job_arguments(options: argparse.Namespace) -> Iterator[tuple[str, Any]]:
             yield parameter.name, given[parameter.name]
 
 
-def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+def _policy(options: argparse.Namespace) -> Policy:
+    given = {setting.name: getattr(options, setting.name) for setting in _POLICY_OPTIONS}
+    from_file = Policy().changed(options.policy or {})
+    return from_file.changed({name: value for name, value in given.items() if value is not None})
+
+
+def _records(spark: SparkSession, options: argparse.Namespace) -> Records:
     layout = UnstackedRecords if options.unstacked else Records
     if options.database:
         return layout.from_catalog(spark, options.database)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook import rules
 from rollbook.functions.academics import merged_college_code
 from rollbook.functions.choices import yes_no
 from rollbook.functions.times import calendar_day
@@ -19,13 +18,15 @@ _RECORD = ["pidm", "effective_term"]
 
 def freshman_records(spark: SparkSession, source: Source) -> DataFrame:
     """All student records of the freshman type, of any status."""
-    return open_records(spark, source).history.where(F.col("styp_code") == rules.FRESHMAN)
+    records = open_records(spark, source)
+    return records.history.where(cohorts.is_entering(records.policy))
 
 
 def successor_college_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Each record's college code beside the code it has after the mergers."""
-    merged = merged_college_code("coll_code").alias("merged_coll_code")
-    return open_records(spark, source).history.select(*_RECORD, "coll_code", merged)
+    records = open_records(spark, source)
+    merged = merged_college_code("coll_code", records.policy).alias("merged_coll_code")
+    return records.history.select(*_RECORD, "coll_code", merged)
 
 
 def record_colleges(spark: SparkSession, source: Source) -> DataFrame:

@@ -25,11 +25,10 @@ from rollbook.students.registrations import (
 )
 
 
-def reported_campus_registrations(
-    spark: SparkSession, source: Source, excluded_campus: str = rules.EXCLUDED_CAMPUS
-) -> DataFrame:
+def reported_campus_registrations(spark: SparkSession, source: Source) -> DataFrame:
     """The registration rows that pass the campus rule, which also drops rows without a campus."""
-    return open_records(spark, source).registrations.where(F.col("camp_code") != excluded_campus)
+    records = open_records(spark, source)
+    return records.registrations.where(F.col("camp_code") != records.policy.excluded_campus)
 
 
 def distinct_registrations(spark: SparkSession, source: Source) -> DataFrame:
@@ -90,8 +89,9 @@ def term_header_loads(spark: SparkSession, source: Source) -> DataFrame:
 
 def full_part_time(spark: SparkSession, source: Source) -> DataFrame:
     """Every term header as full-time or part-time; a header without credits is part-time."""
-    loads = term_header_loads(spark, source)
-    return loads.select(*PERSON_TERM, load_label("credits").alias("ft_pt_ind"))
+    records = open_records(spark, source)
+    loads = term_header_loads(spark, records)
+    return loads.select(*PERSON_TERM, load_label("credits", records.policy).alias("ft_pt_ind"))
 
 
 def target_term_course_lists(spark: SparkSession, source: Source) -> DataFrame:
@@ -128,7 +128,8 @@ def campus_schedules(spark: SparkSession, source: Source) -> DataFrame:
     """Credits and course lists of all rows by person, term, campus and level, known or not."""
     records = open_records(spark, source)
     keys = [*PERSON_TERM, "camp_code", "levl_code"]
-    shelved = _shelve(records.registrations, records, keys, courses.registered_shelf())
+    shelf = courses.registered_shelf(records.policy)
+    shelved = _shelve(records.registrations, records, keys, shelf)
     return courses.spell_lists(shelved, courses.REGISTERED_LISTS).drop("runs")
 
 

@@ -33,12 +33,14 @@ def section_seasons(spark: SparkSession, source: Source) -> DataFrame:
 
 def section_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The list of a term's courses that each section falls into, if any."""
-    return section_catalog(spark, source).select(*SECTION, registered_shelf().alias("listed_in"))
+    records = open_records(spark, source)
+    return records.sections.select(*SECTION, registered_shelf(records.policy).alias("listed_in"))
 
 
 def first_year_sections(spark: SparkSession, source: Source) -> DataFrame:
     """The sections that count as first-year experience."""
-    return section_catalog(spark, source).where(is_first_year_course("subject", "course_number"))
+    records = open_records(spark, source)
+    return records.sections.where(is_first_year_course("subject", "course_number", records.policy))
 
 
 def non_gateway_sections(spark: SparkSession, source: Source) -> DataFrame:

@@ -51,7 +51,8 @@ def funded_offers(spark: SparkSession, source: Source) -> DataFrame:
 
 def pell_offer_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the Pell offers to a Parquet folder, and return them as stored."""
-    return write_report(open_records(spark, source).aid_offers.where(aid.is_pell_offer()), output)
+    records = open_records(spark, source)
+    return write_report(records.aid_offers.where(aid.is_pell_offer(records.policy)), output)
 
 
 def aid_packages(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,7 +73,7 @@ def pell_award_flags(spark: SparkSession, source: Source, term: str = TARGET_TER
     """Whether each student of a term was offered a Pell grant for it."""
     records = open_records(spark, source)
     students = enrolled_terms(records).where(F.col("term_code") == term)
-    flagged = aid.with_pell_flag(students, records.aid_offers)
+    flagged = aid.with_pell_flag(students, records.aid_offers, records.policy)
     return flagged.select(*PERSON_TERM, yes_no(F.col("has_pell")).alias("pell_award"))
 
 

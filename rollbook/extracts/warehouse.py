@@ -70,9 +70,9 @@ def enrollment_demographics(spark: SparkSession, source: Source) -> DataFrame:
 
 def successor_college_names(spark: SparkSession, source: Source) -> DataFrame:
     """Each enrollment row's primary college beside the name it has after the mergers."""
-    merged = merged_college_name("primary_major_college_desc").alias("merged_college_desc")
-    enrollments = open_records(spark, source).enrollments
-    return enrollments.select(*_ENROLLMENT, "primary_major_college_desc", merged)
+    records, college = open_records(spark, source), "primary_major_college_desc"
+    merged = merged_college_name(college, records.policy).alias("merged_college_desc")
+    return records.enrollments.select(*_ENROLLMENT, college, merged)
 
 
 def rounded_gpas(spark: SparkSession, source: Source) -> DataFrame:

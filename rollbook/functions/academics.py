@@ -5,20 +5,23 @@ from pyspark.sql import functions as F
 
 from rollbook import rules
 from rollbook.functions.choices import ColumnOrName, as_column, recode
+from rollbook.policy import Policy
 
 # Digits with at most one point and a value below 100, perhaps between spaces.
 _GPA_NUMBER = r"^ *(?=\.?[0-9])0*[0-9]{0,2}(\.[0-9]*)? *\z"
 _GPA_DECIMALS = 24
 
 
-def merged_college_code(code: ColumnOrName, fallback: ColumnOrName | None = None) -> Column:
+def merged_college_code(
+    code: ColumnOrName, policy: Policy, fallback: ColumnOrName | None = None
+) -> Column:
     """The successor of a merged college; for any other college ``fallback``, or its own code."""
-    return recode(code, rules.COLLEGE_CODE_MERGERS, fallback)
+    return recode(code, policy.college_code_mergers, fallback)
 
 
-def merged_college_name(name: ColumnOrName) -> Column:
+def merged_college_name(name: ColumnOrName, policy: Policy) -> Column:
     """The present name of a merged or renamed college; any other name stays."""
-    return recode(name, rules.COLLEGE_NAME_MERGERS)
+    return recode(name, policy.college_name_mergers)
 
 
 def course_label(subject: ColumnOrName, number: ColumnOrName) -> Column:
@@ -26,23 +29,23 @@ def course_label(subject: ColumnOrName, number: ColumnOrName) -> Column:
     return F.concat_ws("", subject, number)
 
 
-def is_first_year_course(subject: ColumnOrName, number: ColumnOrName) -> Column:
+def is_first_year_course(subject: ColumnOrName, number: ColumnOrName, policy: Policy) -> Column:
     """Whether a course counts as first-year experience."""
     subject, number = as_column(subject), as_column(number)
-    matches = subject == rules.FIRST_YEAR_SUBJECT
-    for listed_subject, listed_number in rules.FIRST_YEAR_COURSES:
+    matches = subject.isin(*policy.first_year_subjects)
+    for listed_subject, listed_number in policy.first_year_courses:
         matches |= (subject == listed_subject) & (number == listed_number)
     return matches
 
 
-def is_full_time(credits: ColumnOrName) -> Column:
+def is_full_time(credits: ColumnOrName, policy: Policy) -> Column:
     """Whether a term's credits make a full-time load. Unknown credits do not."""
-    return F.coalesce(as_column(credits) >= rules.FULL_TIME_CREDITS, F.lit(False))
+    return F.coalesce(as_column(credits) >= policy.full_time_credits, F.lit(False))
 
 
-def load_label(credits: ColumnOrName) -> Column:
+def load_label(credits: ColumnOrName, policy: Policy) -> Column:
     """``FT`` for a full-time load, else ``PT``."""
-    return F.when(is_full_time(credits), "FT").otherwise("PT")
+    return F.when(is_full_time(credits, policy), "FT").otherwise("PT")
 
 
 def gpa_number(text: ColumnOrName) -> Column:

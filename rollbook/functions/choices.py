@@ -33,7 +33,8 @@ def recode(
     """Translate ``value``. What the mapping lacks becomes ``fallback``, or else stays."""
     value = as_column(value)
     cases = [(value == old, new) for old, new in mapping.items()]
-    return first_match(cases, value if fallback is None else as_column(fallback))
+    unlisted = value if fallback is None else as_column(fallback)
+    return first_match(cases, unlisted) if cases else unlisted
 
 
 def yes_no(condition: Column) -> Column:

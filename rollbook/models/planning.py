@@ -34,7 +34,9 @@ def enrollment_projection(
     Each projected fall also gains as many entrants as the last observed one did.
     """
     falls = fall_terms(first_year, last_year)
-    college = F.coalesce(merged_college_code("primary_major_college_id"), F.lit("?"))
+    records = open_records(spark, source)
+    merged = merged_college_code("primary_major_college_id", records.policy)
+    college = F.coalesce(merged, F.lit("?"))
     steps = [
         F.struct(
             F.col(earlier).alias("origin"),
@@ -44,7 +46,7 @@ def enrollment_projection(
         for earlier, later in pairwise(falls)
     ]
     moves = (
-        registered_rows(open_records(spark, source))
+        registered_rows(records)
         .where(F.col("term_id").isin(falls))
         .groupBy("student_id")
         .agg(*(F.min(F.when(F.col("term_id") == fall, college)).alias(fall) for fall in falls))

@@ -33,18 +33,22 @@ def entering_students(records: Records, terms: Column) -> DataFrame:
         .where(people.from_source("sorhsch", "student_attribute"))
         .groupBy("pidm")
         .agg(
-            gpa_number(people.latest_school()["hs_gpa"]).alias("hs_gpa"),
+            gpa_number(people.latest_school(records.policy)["hs_gpa"]).alias("hs_gpa"),
             F.bool_or(people.says_first_generation()).alias("is_first_gen"),
         )
     )
     aid = (
         records.aid_offers.where(terms & is_real_offer())
         .groupBy(*PERSON_TERM)
-        .agg(F.bool_or(is_pell_offer()).alias("has_pell"), F.sum("offer_amt").alias("aid"))
+        .agg(
+            F.bool_or(is_pell_offer(records.policy)).alias("has_pell"),
+            F.sum("offer_amt").alias("aid"),
+        )
     )
     return (
         cohort_outcomes(records, terms)
         .drop("enrolled_terms")
+        .withColumn("is_full_time", is_full_time("credits", records.policy))
         .join(background, "pidm", "left")
         .join(best_scores_wide(prefilter(records.test_attempts, admitted)), "pidm", "left")
         .join(aid, PERSON_TERM, "left")
@@ -105,14 +109,14 @@ def first_year_course_effect(
     records = open_records(spark, source)
     in_falls = F.col("term_code").isin(fall_terms(first_year, last_year))
     sections = courses.active_sections(records).where(
-        in_falls & is_first_year_course("subject", "course_number")
+        in_falls & is_first_year_course("subject", "course_number", records.policy)
     )
     takers = courses.with_course(enrolled_rows(records).where(in_falls), sections)
     likeness = [
         F.floor(ACT.valid("act_score") / 4),
         F.floor(GPA.valid("hs_gpa") * 2),
         is_true("has_pell"),
-        is_full_time("credits"),
+        F.col("is_full_time"),
     ]
     students = flag_matches(entering_students(records, in_falls), takers, PERSON_TERM, "took")
     return matched_effect(students, "term_code", likeness, F.col("took"), F.col("returned"))
@@ -162,7 +166,7 @@ def _model_inputs() -> dict[str, Column]:
     """Bounded inputs, so that no missing or absurd value can dominate the fit or a prediction."""
     inputs = {
         "load": TERM_CREDITS.centred(TERM_CREDITS.clipped("credits")),
-        "full_time": is_full_time("credits").cast("double"),
+        "full_time": F.col("is_full_time").cast("double"),
         "first_generation": is_true("is_first_gen").cast("double"),
         "pell": is_true("has_pell").cast("double"),
         "aid_level": F.log1p(or_zero("aid")),

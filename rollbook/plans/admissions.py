@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from rollbook import rules
 from rollbook.functions.academics import index_score
 from rollbook.functions.choices import first_by
-from rollbook.operators.joins import flag_matches, prefilter
+from rollbook.functions.times import calendar_day
+from rollbook.operators.joins import as_of_join, flag_matches, prefilter
 from rollbook.operators.ordered import exact_quantiles, top_rows
 from rollbook.sources.records import Source, open_records
 from rollbook.students import courses, people, scores
 from rollbook.students.cohorts import admitted_freshmen, cohort_members
-from rollbook.students.registrations import enrolled_rows
+from rollbook.students.registrations import PERSON_TERM, enrolled_rows
 
 
 def placement_scores_wide(spark: SparkSession, source: Source) -> DataFrame:
@@ -21,14 +22,16 @@ def placement_scores_wide(spark: SparkSession, source: Source) -> DataFrame:
 
 def latest_high_school(spark: SparkSession, source: Source) -> DataFrame:
     """Pick each person's latest high-school record that has a GPA or stands for a GED."""
-    return people.latest_schools(open_records(spark, source).details)
+    records = open_records(spark, source)
+    return people.latest_schools(records.details, records.policy)
 
 
 def admission_index(spark: SparkSession, source: Source) -> DataFrame:
     """Compute ACT composite plus ten times high-school GPA, listing everyone who has either."""
     records = open_records(spark, source)
     composites = scores.best_scores(records.test_attempts, rules.PLACEMENT_TESTS["act_score"])
-    return composites.join(people.latest_schools(records.details), "pidm", "full").select(
+    schools = people.latest_schools(records.details, records.policy)
+    return composites.join(schools, "pidm", "full").select(
         "pidm",
         F.col("score").alias("act_score"),
         "hs_gpa",
@@ -36,6 +39,20 @@ def admission_index(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def last_sitting_before_registration(spark: SparkSession, source: Source) -> DataFrame:
+    """Give all scores of a student's last test day up to the day they registered for a term.
+
+    These are the scores that advisers saw. A term without an earlier test day gives no row.
+    """
+    records = open_records(spark, source)
+    day = calendar_day("initial_reg_date").alias("registration_day")
+    headers = records.term_headers.select(*PERSON_TERM, day)
+    attempts = records.test_attempts.select(
+        "pidm", "test_date", "test_code", F.col("score").alias("test_score")
+    )
+    return as_of_join(headers, attempts, ["pidm"], "registration_day", "test_date", "inner")
+
+
 def cohort_score_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give the exact quartiles of best test scores for each entering class."""
     records = open_records(spark, source)
@@ -66,10 +83,11 @@ def feeder_high_schools(spark: SparkSession, source: Source, top: int = 10) -> D
     records = open_records(spark, source)
     code = F.col("sorhsch_sbgi_code")
     latest_first = [-F.unix_date("sorhsch_graduation_date"), code]
+    is_school = code.isNotNull() & ~code.isin(*records.policy.ged_schools)
     schools = (
         records.details.where(people.from_source("sorhsch"))
         .groupBy("pidm")
-        .agg(first_by(code, latest_first, ~code.isin(*rules.GED_SCHOOLS)).alias("school_code"))
+        .agg(first_by(code, latest_first, is_school).alias("school_code"))
     )
     counts = (
         cohort_members(records)

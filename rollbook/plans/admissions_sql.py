@@ -70,3 +70,11 @@ PROSPECT_YIELD = statement("""
            count(*) FILTER (sis_system_id IN (SELECT sis_system_id FROM student)) AS students,
            students / prospects AS yield_rate
     FROM best_exam WHERE act_score IS NOT NULL GROUP BY act_score""")
+
+LAST_SITTING_BEFORE_REGISTRATION = """
+    SELECT sfbetrm_pidm AS pidm, sfbetrm_term_code AS term_code,
+           sfbetrm_initial_reg_date::DATE AS registration_day, sortest_test_date AS test_date,
+           sortest_tesc_code AS test_code, sortest_test_score AS test_score
+    FROM sfbetrm JOIN sortest
+        ON sortest_pidm = sfbetrm_pidm AND sortest_test_date <= sfbetrm_initial_reg_date::DATE
+    QUALIFY test_date = max(test_date) OVER (PARTITION BY pidm, term_code)"""

@@ -16,7 +16,7 @@ from rollbook.students.registrations import PERSON_TERM, credit_loads, enrolled_
 def term_pell_and_blocks(spark: SparkSession, source: Source) -> DataFrame:
     """Give each person and term with aid or a block one Pell flag and one list of blocks."""
     records = open_records(spark, source)
-    offers = records.aid_offers.select(*PERSON_TERM, is_pell_offer().alias("is_pell"))
+    offers = records.aid_offers.select(*PERSON_TERM, is_pell_offer(records.policy).alias("is_pell"))
     blocks = schedule_blocks(records.details).withColumn("is_block", F.lit(True))
     return (
         offers.unionByName(blocks, allowMissingColumns=True)
@@ -39,7 +39,8 @@ def aid_by_enrollment_status(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*PERSON_TERM, "fund_code")
         .agg(F.sum("offer_amt").alias("total"))
     )
-    load = F.when(F.col("enrolled_rows").isNull(), "NONE").otherwise(load_label("credits"))
+    if_enrolled = load_label("credits", records.policy)
+    load = F.when(F.col("enrolled_rows").isNull(), "NONE").otherwise(if_enrolled)
     return (
         totals.join(credit_loads(enrolled_rows(records)), PERSON_TERM, "left")
         .groupBy(F.col("term_code").alias("period"), "fund_code", load.alias("load_status"))

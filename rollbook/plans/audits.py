@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook import rules
 from rollbook.functions.academics import is_full_time
 from rollbook.functions.choices import first_match, or_zero
 from rollbook.operators.joins import lookup_join
@@ -17,9 +16,8 @@ from rollbook.students.registrations import (
     REGISTRATION,
     SECTION,
     credit_loads,
-    deciding_rows,
     enrolled_rows,
-    keep_enrolled,
+    enrollment_outcomes,
 )
 from rollbook.students.warehouse import ethnicity, registered_rows
 
@@ -83,16 +81,17 @@ def warehouse_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Find undergraduates whom registrar and warehouse count differently, in presence or load."""
     records = open_records(spark, source)
     keys = ["student_id", "term_code"]
+    full_load = is_full_time(F.sum("credits"), records.policy)
     registrar = (
         credit_loads(enrolled_rows(records))
         .join(people.current_ids(records.details), "pidm")
         .groupBy(*keys)
-        .agg(F.when(is_full_time(F.sum("credits")), "F").otherwise("P").alias("registrar_load"))
+        .agg(F.when(full_load, "F").otherwise("P").alias("registrar_load"))
     )
     any_full_time = F.bool_or(F.col("student_time_code") == "F")
     warehouse = (
         registered_rows(records)
-        .where(F.col("level_id") == rules.UNDERGRADUATE)
+        .where(F.col("level_id") == records.policy.course_level)
         .groupBy("student_id", F.col("term_id").alias("term_code"))
         .agg(F.when(any_full_time, "F").otherwise("P").alias("warehouse_load"))
     )
@@ -114,15 +113,15 @@ def stale_credit_audit(spark: SparkSession, source: Source) -> DataFrame:
     ``held_credits`` counts only the row that decides each registration.
     """
     records = open_records(spark, source)
-    reported = credit_loads(enrolled_rows(records)).withColumnRenamed("credits", "reported")
-    held = credit_loads(keep_enrolled(deciding_rows(records.registrations), records))
+    reported, held = F.sum("reported"), F.sum("held")
+    is_wrong = is_full_time(reported, records.policy) & ~is_full_time(held, records.policy)
     return (
-        reported.join(held.drop("enrolled_rows"), PERSON_TERM, "left")
-        .select(
-            *PERSON_TERM,
-            or_zero("reported").cast(CREDIT_TOTAL).alias("reported_credits"),
-            or_zero("credits").cast(CREDIT_TOTAL).alias("held_credits"),
-            (is_full_time("reported") & ~is_full_time("credits")).alias("wrongly_full_time"),
+        enrollment_outcomes(records)
+        .groupBy(*PERSON_TERM)
+        .agg(
+            or_zero(reported).cast(CREDIT_TOTAL).alias("reported_credits"),
+            or_zero(held).cast(CREDIT_TOTAL).alias("held_credits"),
+            is_wrong.alias("wrongly_full_time"),
         )
         .where(F.col("reported_credits") != F.col("held_credits"))
     )

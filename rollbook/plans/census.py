@@ -72,8 +72,9 @@ def enrollment_census_cube(
 
 def college_enrollment_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Track each college's headcount against a year earlier, so mergers do not look like growth."""
-    registered = registered_rows(open_records(spark, source)).where(is_well_formed("term_id"))
-    college = merged_college_code("primary_major_college_id").alias("college_id")
+    records = open_records(spark, source)
+    registered = registered_rows(records).where(is_well_formed("term_id"))
+    college = merged_college_code("primary_major_college_id", records.policy).alias("college_id")
     own_colleges = Window.partitionBy("term_id", "student_id").orderBy("college_id")
     headcounts = (
         registered.select("term_id", "student_id", college)
@@ -170,9 +171,8 @@ def credits_by_college_and_subject(spark: SparkSession, source: Source) -> DataF
         .groupBy(*PERSON_TERM, "subject")
         .agg(F.sum("credit_hr").alias("credits"))
     )
-    colleges = records.history.select(
-        "pidm", "effective_term", merged_college_code("coll_code").alias("coll_code")
-    )
+    merged = merged_college_code("coll_code", records.policy).alias("coll_code")
+    colleges = records.history.select("pidm", "effective_term", merged)
     return (
         with_record_in_force(per_student, colleges)
         .groupBy("term_code", "coll_code", "subject")

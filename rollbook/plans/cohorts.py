@@ -96,11 +96,11 @@ def freshmen_with_earlier_terms(spark: SparkSession, source: Source) -> DataFram
 def cohort_exclusion_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Explain, term by term, at which step people with a freshman record fall out of the cohort."""
     records = open_records(spark, source)
-    freshmen = records.history.where(F.col("styp_code") == rules.FRESHMAN).select(
+    freshmen = records.history.where(cohorts.is_entering(records.policy)).select(
         "pidm", F.col("effective_term").alias("term_code"), "stst_code"
     )
     theirs = prefilter(records.registrations, freshmen.select(*PERSON_TERM))
-    counts = is_true(in_scope())
+    counts = is_true(in_scope(records.policy))
     activity = (
         with_seat_flag(theirs, records)
         .groupBy(*PERSON_TERM)

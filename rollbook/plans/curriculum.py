@@ -20,12 +20,7 @@ from rollbook.students.courses import (
     term_schedules,
     with_course,
 )
-from rollbook.students.registrations import (
-    REGISTRATION,
-    deciding_rows,
-    enrolled_rows,
-    keep_enrolled,
-)
+from rollbook.students.registrations import enrollment_outcomes
 
 
 def course_repeats(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,11 +46,9 @@ def course_withdrawal_rates(spark: SparkSession, source: Source) -> DataFrame:
     Someone who moved to another section of the same course has not withdrawn.
     """
     records = open_records(spark, source)
-    ever = enrolled_rows(records).select(*REGISTRATION, F.lit(False).alias("stays"))
-    still = keep_enrolled(deciding_rows(records.registrations), records)
-    seats = ever.union(still.select(*REGISTRATION, F.lit(True)))
+    seats = enrollment_outcomes(records)
     return (
-        with_course(seats, named_sections(records), skewed_like=ever)
+        with_course(seats, named_sections(records), skewed_like=records.registrations)
         .groupBy("term_code", course_label("subject", "course_number").alias("course"), "pidm")
         .agg(F.bool_or("stays").alias("stays"))
         .groupBy("term_code", "course")

@@ -45,10 +45,11 @@ def enrollment_rows(records: Records, settings: EnrollmentSettings) -> DataFrame
     with_exams = with_best_exams if settings.corrected else with_every_exam
     students = with_exams(records.students, records.exams)
     calendar = records.calendar.withColumnRenamed("term_code", "term_id")
+    colleges = consolidated_colleges(records.policy, settings.corrected)
     return (
         lookup_join(census_population(records, settings), students, ["student_id"])
         .join(calendar, "term_id", "left")
-        .withColumns({"ethnicity": ethnicity(), **consolidated_colleges(settings.corrected)})
+        .withColumns({"ethnicity": ethnicity(), **colleges})
         .withColumnsRenamed(_REPORT_NAMES)
         .select(*REPORT_COLUMNS)
     )
@@ -104,10 +105,7 @@ def enrollment_term_refresh(
     records = open_records(spark, source)
     table = StoredTable(spark, store or new_folder(spark, "enrollment"), "term_id")
     if not table.batches:
-        standard = EnrollmentSettings(
-            excluded_campus=settings.excluded_campus, corrected=settings.corrected
-        )
-        load_terms(records, table, standard)
+        load_terms(records, table, EnrollmentSettings(corrected=settings.corrected))
     load_terms(records, table, settings)
     return (
         table.read()
@@ -129,6 +127,7 @@ def ethnicity_from_flags(spark: SparkSession, source: Source) -> DataFrame:
 
 def college_consolidation(spark: SparkSession, source: Source) -> DataFrame:
     """Map the colleges of every enrollment row to their successors, as the report does."""
-    colleges = [column.alias(name) for name, column in consolidated_colleges().items()]
-    enrollments = open_records(spark, source).enrollments
-    return enrollments.select("student_id", "term_id", "level_id", *colleges)
+    records = open_records(spark, source)
+    colleges = consolidated_colleges(records.policy)
+    consolidated = records.enrollments.withColumns(colleges)
+    return consolidated.select("student_id", "term_id", "level_id", *colleges)

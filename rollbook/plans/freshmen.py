@@ -21,6 +21,7 @@ from rollbook.functions.times import at_hour, instant
 from rollbook.operators.joins import flag_matches, lookup_join, prefilter, repeat_rows
 from rollbook.operators.sizing import is_small, with_true_size
 from rollbook.operators.skew import Skew
+from rollbook.policy import Changes, Policy
 from rollbook.scratch import materialize, new_folder
 from rollbook.settings import (
     FIRST_YEAR,
@@ -67,6 +68,20 @@ _SOURCE_TABLES = """
 
 AT_TERM_OPENING = FreshmenSettings(holds_at=TARGET_TERM_OPENING)
 
+# The change of rules that the college is considering.
+PROPOSAL = {
+    "student_types": ("F", "T"),
+    "excluded_campus": "O01",
+    "full_time_credits": 15,
+    "pell_funds": ("FPELL", "FPELL2"),
+    "ged_schools": ("960000",),
+    "college_code_mergers": {**rules.COLLEGE_CODE_MERGERS, "NU": "HL"},
+    "first_year_courses": (*rules.FIRST_YEAR_COURSES, ("COMM", "1010")),
+}
+_RULED_FIELDS = """
+    member stvcoll_desc ft_pt_ind pell_award hs_gpa fye_registered oth_registered
+""".split()
+
 
 def freshmen_rows(records: Records, settings: FreshmenSettings) -> DataFrame:
     """The rows of the freshmen report, not yet stored."""
@@ -130,6 +145,33 @@ def freshmen_cohort_backfill(
     return table.read(terms)
 
 
+def rule_change_impact(
+    spark: SparkSession,
+    source: Source,
+    proposed: Changes = PROPOSAL,
+    settings: FreshmenSettings = AT_TERM_OPENING,
+) -> DataFrame:
+    """List whose corrected profile would change under proposed rules, field by field.
+
+    ``proposed`` holds the settings of the policy that are to change, or names a JSON file of them.
+    Someone who is in the cohort under one set of rules only has null fields under the other.
+    """
+    present, corrected = open_records(spark, source), replace(settings, corrected=True)
+
+    def fields(records: Records, name: str) -> DataFrame:
+        profiles = freshmen_rows(records, corrected).withColumn("member", F.lit("Y"))
+        return profiles.select("pidm", F.array(*_RULED_FIELDS).alias(name))
+
+    before, after = (F.col(side)[F.col("place")] for side in ("present", "proposed"))
+    return (
+        fields(present.under(proposed), "proposed")
+        .join(fields(present, "present"), "pidm", "full")
+        .select("*", F.posexplode(F.lit(_RULED_FIELDS)).alias("place", "field"))
+        .where(~before.eqNullSafe(after))
+        .select("pidm", "field", before.alias("present_value"), after.alias("proposed_value"))
+    )
+
+
 def freshmen_credit_inflation(spark: SparkSession, source: Source) -> DataFrame:
     """List the freshmen whose credits the uncorrected report multiplies by their AP comments."""
     records = open_records(spark, source)
@@ -140,6 +182,7 @@ def freshmen_credit_inflation(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("ap_comments") > 1)
     )
     reported = (F.col("credits") * F.col("ap_comments")).cast(CREDIT_TOTAL)
+    is_wrong = is_full_time(reported, records.policy) & ~is_full_time("credits", records.policy)
     return (
         cohort_members(records)
         .join(factors, "pidm")
@@ -148,7 +191,7 @@ def freshmen_credit_inflation(spark: SparkSession, source: Source) -> DataFrame:
             "ap_comments",
             F.col("credits").alias("true_credits"),
             reported.alias("reported_credits"),
-            (is_full_time(reported) & ~is_full_time("credits")).alias("wrongly_full_time"),
+            is_wrong.alias("wrongly_full_time"),
         )
     )
 
@@ -182,7 +225,7 @@ def freshmen_outreach_list(
     )
     concerns = {
         "hold": F.col("is_held"),
-        "part_time": ~is_full_time("credits"),
+        "part_time": ~is_full_time("credits", records.policy),
         "no_english": ~is_true("has_english"),
         "no_math": ~is_true("has_math"),
     }
@@ -219,11 +262,11 @@ def _profiles(
 
     admitted = with_registration_day(admitted, records.term_headers.where(in_terms))
     if settings.corrected:
-        admitted = _with_merged_rows(admitted, offers, blocks)
-    history = _course_history(records, persons, terms, settings.excluded_campus)
+        admitted = _with_merged_rows(admitted, offers, blocks, records.policy)
+    history = _course_history(records, persons, terms)
     members = (
-        _enrolled_with_courses(admitted, history, settings)
-        .join(_personal_facts(details), "pidm", "left")
+        _enrolled_with_courses(admitted, history, settings, records.policy)
+        .join(_personal_facts(details, records.policy), "pidm", "left")
         .join(people.ap_summaries(people.ap_comments(details, settings.ap_marker)), "pidm", "left")
         .join(best_scores_wide(attempts), "pidm", "left")
         .join(held, [key for key in PERSON_TERM if key in held.columns], "left")
@@ -231,8 +274,8 @@ def _profiles(
         .transform(people.with_race_desc, records)
     )
     if not settings.corrected:
-        members = _with_every_row(members, offers, blocks)
-    return _spelled_out(members.select("*", "name.*"), settings)
+        members = _with_every_row(members, offers, blocks, records.policy)
+    return _spelled_out(members.select("*", "name.*"), settings, records.policy)
 
 
 def _admitted_persons(records: Records, terms: Sequence[str]) -> DataFrame:
@@ -248,17 +291,12 @@ def _details_of(persons: DataFrame, records: Records) -> DataFrame:
     return materialize(theirs, "details")
 
 
-def _course_history(
-    records: Records,
-    persons: DataFrame,
-    terms: Sequence[str],
-    excluded_campus: str = rules.EXCLUDED_CAMPUS,
-) -> DataFrame:
+def _course_history(records: Records, persons: DataFrame, terms: Sequence[str]) -> DataFrame:
     """The counted courses of ``persons`` up to the last of ``terms``, and their waits in these."""
     in_terms = F.col("term_code").isin(*terms)
     so_far = F.col("term_code") <= max(terms, default="")
     status = F.col("enrl_status")
-    rows = classify(records.registrations.where(so_far), records, excluded_campus).where(
+    rows = classify(records.registrations.where(so_far), records).where(
         (status == ENROLLED) | ((status == WAITING) & in_terms)
     )
     rows = rows.select(*PERSON_TERM, "crn", "credit_hr", "enrl_status")
@@ -271,7 +309,7 @@ def _course_history(
 
 
 def _enrolled_with_courses(
-    admitted: DataFrame, history: DataFrame, settings: FreshmenSettings
+    admitted: DataFrame, history: DataFrame, settings: FreshmenSettings, policy: Policy
 ) -> DataFrame:
     """The admitted freshmen who enrolled in their term, with its credits and shelved courses."""
     this_term = F.col("taken_in") == F.col("term_code")
@@ -279,7 +317,7 @@ def _enrolled_with_courses(
     current = enrolled & this_term
     shelf = first_match(
         [
-            (current, courses.registered_shelf()),
+            (current, courses.registered_shelf(policy)),
             (enrolled, courses.prior_shelf()),
             (this_term, courses.waitlist_shelf(settings.waitlist_skips)),
         ]
@@ -293,7 +331,7 @@ def _enrolled_with_courses(
     ).where(F.col("enrolled_rows") > 0)
 
 
-def _personal_facts(details: DataFrame) -> DataFrame:
+def _personal_facts(details: DataFrame, policy: Policy) -> DataFrame:
     sources = ("spriden", "spbpers", "gorprac", "sorhsch", "shrlgpa", "student_attribute")
     return (
         details.where(people.from_source(*sources))
@@ -302,7 +340,7 @@ def _personal_facts(details: DataFrame) -> DataFrame:
             people.current_name().alias("name"),
             people.race_evidence().alias("race"),
             people.attribute_value(people.is_attribute()).alias("first_gen"),
-            people.latest_school()["hs_gpa"].alias("hs_gpa"),
+            people.latest_school(policy)["hs_gpa"].alias("hs_gpa"),
             people.hours_earned().alias("hrs_earned"),
         )
     )
@@ -316,14 +354,19 @@ def _holds_at_term_start(records: Records, terms: Sequence[str]) -> DataFrame:
     return holds.hold_summaries(in_force, PERSON_TERM)
 
 
-def _with_merged_rows(members: DataFrame, offers: DataFrame, blocks: DataFrame) -> DataFrame:
+def _with_merged_rows(
+    members: DataFrame, offers: DataFrame, blocks: DataFrame, policy: Policy
+) -> DataFrame:
     lists = blocks.groupBy(*PERSON_TERM).agg(distinct_list("block_code").alias("block_code"))
-    return with_pell_flag(members, offers).join(lists, PERSON_TERM, "left")
+    return with_pell_flag(members, offers, policy).join(lists, PERSON_TERM, "left")
 
 
-def _with_every_row(members: DataFrame, offers: DataFrame, blocks: DataFrame) -> DataFrame:
+def _with_every_row(
+    members: DataFrame, offers: DataFrame, blocks: DataFrame, policy: Policy
+) -> DataFrame:
     """Each member once for every pair of a Pell offer and a block, which are counted first."""
-    pell = offers.where(is_pell_offer()).groupBy(*PERSON_TERM).agg(F.count("*").alias("offers"))
+    grants = offers.where(is_pell_offer(policy))
+    pell = grants.groupBy(*PERSON_TERM).agg(F.count("*").alias("offers"))
     assigned = blocks.groupBy(*blocks.columns).agg(F.count("*").alias("assignments"))
     counted = members.join(pell, PERSON_TERM, "left").join(assigned, PERSON_TERM, "left")
     times = F.coalesce("offers", F.lit(1)) * F.coalesce("assignments", F.lit(1))
@@ -331,7 +374,7 @@ def _with_every_row(members: DataFrame, offers: DataFrame, blocks: DataFrame) ->
     return repeat_rows(flagged, times, spread=not (is_small(offers) and is_small(blocks)))
 
 
-def _spelled_out(members: DataFrame, settings: FreshmenSettings) -> DataFrame:
+def _spelled_out(members: DataFrame, settings: FreshmenSettings, policy: Policy) -> DataFrame:
     """Add the display columns. Uncorrected, a course counts once per AP comment and vice versa."""
     per_course = 1 if settings.corrected else F.coalesce("n_comments", F.lit(1))
     per_comment = 1 if settings.corrected else F.col("enrolled_rows")
@@ -340,7 +383,7 @@ def _spelled_out(members: DataFrame, settings: FreshmenSettings) -> DataFrame:
         "pell_award": yes_no(F.col("has_pell")),
         "index_score": index_score("act_score", "hs_gpa"),
         "term_registered_credits": credits,
-        "ft_pt_ind": load_label(credits),
+        "ft_pt_ind": load_label(credits, policy),
         "ap_courses": whole_list("ap_runs", per_comment),
     }
     return (

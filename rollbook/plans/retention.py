@@ -67,12 +67,12 @@ def retention_equity_gaps(
     dimensions = {
         "pell": F.col("has_pell"),
         "first_gen": F.col("is_first_gen"),
-        "full_time": is_full_time("credits"),
+        "full_time": is_full_time("credits", records.policy),
     }
     groups = (
         cohort_outcomes(records, in_falls)
         .transform(flag_matches, first_generation, ["pidm"], "is_first_gen")
-        .transform(with_pell_flag, records.aid_offers.where(in_falls))
+        .transform(with_pell_flag, records.aid_offers.where(in_falls), records.policy)
         .withColumns({name: yes_no(applies) for name, applies in dimensions.items()})
         .unpivot(["term_code", "returned"], list(dimensions), "dimension", "flag")
         .groupBy(F.col("term_code").alias("cohort_term"), "dimension", "flag")
@@ -117,8 +117,9 @@ def enrollment_spells(spark: SparkSession, source: Source) -> DataFrame:
 
 def college_change_flows(spark: SparkSession, source: Source) -> DataFrame:
     """Count students moving between colleges each term; a merger of colleges is no move."""
-    history = open_records(spark, source).history.where(F.col("coll_code").isNotNull())
-    college = merged_college_code("coll_code")
+    records = open_records(spark, source)
+    history = records.history.where(F.col("coll_code").isNotNull())
+    college = merged_college_code("coll_code", records.policy)
     before = F.lag(college).over(Window.partitionBy("pidm").orderBy("effective_term"))
     flows = (
         history.select(

@@ -26,11 +26,12 @@ def classify_registrations(spark: SparkSession, source: Source) -> DataFrame:
 
 def term_credit_load(spark: SparkSession, source: Source) -> DataFrame:
     """Total each student's enrolled credits per term and class the load as full- or part-time."""
-    return credit_loads(enrolled_rows(open_records(spark, source))).select(
+    records = open_records(spark, source)
+    return credit_loads(enrolled_rows(records)).select(
         *PERSON_TERM,
         "enrolled_rows",
         F.col("credits").alias("term_registered_credits"),
-        load_label("credits").alias("ft_pt_ind"),
+        load_label("credits", records.policy).alias("ft_pt_ind"),
     )
 
 
@@ -45,7 +46,7 @@ def current_course_lists(spark: SparkSession, source: Source, term: str | None =
         in_term = F.col("term_code") == term
         rows, sections = rows.where(in_term), sections.where(in_term)
     counted = courses.count_courses(courses.with_course(rows, sections, "left"), PERSON_TERM)
-    shelved = courses.shelve_courses(counted, PERSON_TERM, courses.registered_shelf())
+    shelved = courses.shelve_courses(counted, PERSON_TERM, courses.registered_shelf(records.policy))
     return courses.spell_lists(shelved, courses.REGISTERED_LISTS).drop("runs")
 
 

@@ -1,4 +1,7 @@
-"""The college's business rules as plain values: codes, mergers, labels and thresholds."""
+"""The college's business rules as plain values: codes, mergers, labels and thresholds.
+
+Those that differ between colleges are only the defaults of ``rollbook.policy.Policy``.
+"""
 
 # Codes of the student information system.
 UNDERGRADUATE = "UG"
@@ -7,6 +10,7 @@ WAITLISTED = "WL"
 ACTIVE_STUDENT = "AS"
 FRESHMAN = "F"
 ACTIVE_SECTION = "A"
+AWARDED_DEGREE = "AW"
 PELL_FUND = "FPELL"
 INSTITUTIONAL_HOURS = "I"
 NONRESIDENT_CITIZENSHIP = "2"

@@ -28,7 +28,6 @@ class EnrollmentSettings:
 
     first_term: str = FIRST_CENSUS_TERM
     last_term: str = LAST_CENSUS_TERM
-    excluded_campus: str = rules.EXCLUDED_CAMPUS
     corrected: bool = False
 
     def __post_init__(self) -> None:
@@ -50,7 +49,6 @@ class FreshmenSettings:
     last_year: int = LAST_YEAR
     holds_at: datetime | None = None
     corrected: bool = False
-    excluded_campus: str = rules.EXCLUDED_CAMPUS
     ap_marker: str = rules.AP_MARKER
     waitlist_skips: tuple[str, ...] = rules.UNLISTED_WAITS
     max_list_bytes: int = rules.MAX_LIST_BYTES

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from copy import copy
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.sizing import input_bytes
+from rollbook.policy import Changes, Policy
 from rollbook.sources.schemas import CODE_TABLES, PERSON_TABLES, conform
 
 MAX_BROADCAST_CODE_BYTES = 4 << 20
@@ -17,11 +19,13 @@ class Records:
     """The source tables as DataFrames with declared types and the library's column names.
 
     ``load`` returns a raw table by name. A table is opened, and its columns are checked, when a
-    job first asks for it. ``folder`` is where the tables lie, if they are files.
+    job first asks for it. ``folder`` is where the tables lie, if they are files. Jobs count
+    by the ``policy`` of the records they are given.
     """
 
     def __init__(self, load: Callable[[str], DataFrame], folder: str | None = None) -> None:
         self.folder = folder
+        self.policy = Policy()
         self._load = load
         self._tables: dict[str, DataFrame] = {}
 
@@ -35,6 +39,12 @@ class Records:
         """Tables or views of one database in the session's catalog."""
         return cls(lambda table: spark.table(f"{database}.{table}"))
 
+    def under(self, changes: Changes) -> "Records":
+        """The same tables under a policy in which some settings are changed."""
+        records = copy(self)
+        records.policy = self.policy.changed(changes)
+        return records
+
     def check(self, *names: str) -> None:
         """Open several tables side by side, so that a wide report starts sooner and fails early."""
         with ThreadPoolExecutor() as pool:
@@ -80,6 +90,11 @@ class Records:
         """Financial aid offers by term and fund."""
         return self.table("rpratrm")
 
+    @property
+    def degrees(self) -> DataFrame:
+        """Degrees applied for and awarded."""
+        return self.table("shrdgmr")
+
     @property
     def details(self) -> DataFrame:
         """The narrow per-person tables, stacked and told apart by ``source_table``."""

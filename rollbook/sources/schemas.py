@@ -66,6 +66,13 @@ TABLES: dict[str, tuple[Field, ...]] = {
         Field("sortest_test_score", "int", "score"),
         Field("sortest_test_date", "date", "test_date"),
     ),
+    "shrdgmr": (
+        Field("shrdgmr_pidm", "bigint", "pidm"),
+        Field("shrdgmr_program", "string", "program_code"),
+        Field("shrdgmr_term_code_grad", "string", "award_term"),
+        Field("shrdgmr_levl_code", "string", "levl_code"),
+        Field("shrdgmr_degs_code", "string", "degs_code"),
+    ),
     "sprhold": (
         Field("sprhold_pidm", "bigint", "pidm"),
         Field("sprhold_hldd_code", "string", "hold_type"),

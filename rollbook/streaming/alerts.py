@@ -66,7 +66,8 @@ def stream_full_time_drops(
 
 def full_time_drops(changes: DataFrame, records: Records, skew: Skew | None = None) -> DataFrame:
     """Follow each student's load through a term's dated changes; keep those who end part-time."""
-    counted = or_zero(F.when(in_scope() & F.col("is_seated"), F.col("credit_hr")))
+    policy = records.policy
+    counted = or_zero(F.when(in_scope(policy) & F.col("is_seated"), F.col("credit_hr")))
     states = with_seat_flag(deciding_rows(changes, _EVENT), records).select(
         *_EVENT, counted.alias("credits")
     )
@@ -77,7 +78,7 @@ def full_time_drops(changes: DataFrame, records: Records, skew: Skew | None = No
         .agg(F.sum(F.col("credits") - or_zero("previous.credits")).alias("step"))
     )
     after = F.col("before") + F.col("step")
-    falls_below = is_full_time("before") & ~is_full_time(after)
+    falls_below = is_full_time("before", policy) & ~is_full_time(after, policy)
     return (
         OrderedGroups.of(steps, PERSON_TERM, ["rsts_date"], skew)
         .sum_before("before", "step")
@@ -87,7 +88,7 @@ def full_time_drops(changes: DataFrame, records: Records, skew: Skew | None = No
             total_credits("step").alias("final_credits"),
             F.max(F.when(falls_below, F.col("rsts_date"))).alias("dropped_at"),
         )
-        .where(is_full_time("peak_credits") & ~is_full_time("final_credits"))
+        .where(is_full_time("peak_credits", policy) & ~is_full_time("final_credits", policy))
     )
 
 

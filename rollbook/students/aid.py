@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook import rules
 from rollbook.operators.joins import flag_matches
+from rollbook.policy import Policy
 from rollbook.students.registrations import PERSON_TERM
 
 
@@ -13,11 +13,11 @@ def is_real_offer() -> Column:
     return F.col("offer_amt") > 0
 
 
-def is_pell_offer() -> Column:
-    """Offers of some money from the Pell grant fund."""
-    return (F.col("fund_code") == rules.PELL_FUND) & is_real_offer()
+def is_pell_offer(policy: Policy) -> Column:
+    """Offers of some money from a Pell grant fund."""
+    return F.col("fund_code").isin(*policy.pell_funds) & is_real_offer()
 
 
-def with_pell_flag(person_terms: DataFrame, offers: DataFrame) -> DataFrame:
+def with_pell_flag(person_terms: DataFrame, offers: DataFrame, policy: Policy) -> DataFrame:
     """Add ``has_pell``: whether the person was offered a Pell grant for the term."""
-    return flag_matches(person_terms, offers.where(is_pell_offer()), PERSON_TERM, "has_pell")
+    return flag_matches(person_terms, offers.where(is_pell_offer(policy)), PERSON_TERM, "has_pell")

@@ -1,5 +1,7 @@
 """Student records over time, and the entering class of each term."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from rollbook.functions.choices import yes_no
 from rollbook.functions.terms import years_later
 from rollbook.functions.times import calendar_day
 from rollbook.operators.joins import as_of_join, prefilter
+from rollbook.policy import Policy
 from rollbook.sources.records import Records
 from rollbook.students.registrations import PERSON_TERM, credit_loads, enrolled_rows
 
@@ -25,10 +28,15 @@ def takes_effect_flag() -> Column:
     return yes_no(starts_now & F.col("styp_code").isNotNull())
 
 
+def is_entering(policy: Policy) -> Column:
+    """Whether a record is of a student type that makes up entering classes, by default freshman."""
+    return F.col("styp_code").isin(*policy.student_types)
+
+
 def admitted_freshmen(records: Records, terms: Column | None = None) -> DataFrame:
     """Active freshman records, with the term in which they take effect as ``term_code``."""
     admitted = records.history.where(
-        (F.col("stst_code") == rules.ACTIVE_STUDENT) & (F.col("styp_code") == rules.FRESHMAN)
+        (F.col("stst_code") == rules.ACTIVE_STUDENT) & is_entering(records.policy)
     ).withColumnRenamed("effective_term", "term_code")
     return admitted if terms is None else admitted.where(terms)
 
@@ -45,13 +53,16 @@ def cohort_members(records: Records, terms: Column | None = None) -> DataFrame:
     return admitted.join(loads, PERSON_TERM)
 
 
-def cohort_outcomes(records: Records, terms: Column | None = None) -> DataFrame:
+def cohort_outcomes(
+    records: Records, terms: Column | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Cohort members with their first ``credits``, all ``enrolled_terms`` and ``returned``.
 
     A member has returned if they enrolled in the same season a year later. Registrations are read
-    once, and each person's terms are bounded by the calendar.
+    once, and each person's terms are bounded by the calendar. ``carried`` names columns of the
+    student record to keep.
     """
-    admitted = admitted_freshmen(records, terms).select(*PERSON_TERM)
+    admitted = admitted_freshmen(records, terms).select(*PERSON_TERM, *carried)
     by_term = F.map_from_entries(F.collect_list(F.struct("term_code", "credits")))
     attendance = (
         credit_loads(prefilter(enrolled_rows(records), admitted.select("pidm")))
@@ -63,7 +74,7 @@ def cohort_outcomes(records: Records, terms: Column | None = None) -> DataFrame:
         admitted.join(attendance, "pidm")
         .where(F.array_contains(attended, F.col("term_code")))
         .select(
-            *PERSON_TERM,
+            *admitted.columns,
             F.col("loads")[F.col("term_code")].alias("credits"),
             attended.alias("enrolled_terms"),
             F.array_contains(attended, years_later("term_code", 1)).alias("returned"),
@@ -88,7 +99,7 @@ def with_residency_label(rows: DataFrame, records: Records) -> DataFrame:
 
 def with_merged_college(rows: DataFrame, records: Records) -> DataFrame:
     """Replace ``coll_code`` by its successor and add that college's name."""
-    merged = rows.withColumn("coll_code", merged_college_code("coll_code"))
+    merged = rows.withColumn("coll_code", merged_college_code("coll_code", records.policy))
     return merged.join(records.labels("stvcoll", "coll_code", "stvcoll_desc"), "coll_code", "left")
 
 

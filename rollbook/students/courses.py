@@ -11,6 +11,7 @@ from rollbook.functions.choices import first_match
 from rollbook.functions.lists import collect_runs, cut_list, runs_on, whole_list
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.skew import Skew
+from rollbook.policy import Policy
 from rollbook.sources.records import Records
 from rollbook.students.registrations import SECTION, enrolled_rows
 
@@ -81,15 +82,15 @@ def count_courses(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def registered_shelf() -> Column:
+def registered_shelf(policy: Policy) -> Column:
     """Which of the four lists of a term's courses a course belongs to, if any."""
     subject = F.col("subject")
-    first_year_labels = ["".join(course) for course in rules.FIRST_YEAR_COURSES]
+    first_year_labels = ["".join(course) for course in policy.first_year_courses]
     is_other = subject.isNotNull() & ~course_label(subject, "course_number").isin(first_year_labels)
     tests = [
         subject == rules.ENGLISH,
         subject == rules.MATH,
-        is_first_year_course(subject, "course_number"),
+        is_first_year_course(subject, "course_number", policy),
         is_other,
     ]
     return first_match(zip(tests, REGISTERED_LISTS))

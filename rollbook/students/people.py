@@ -11,6 +11,7 @@ from rollbook import rules
 from rollbook.functions.academics import ap_result, highest_gpa_first
 from rollbook.functions.choices import first_by, first_match
 from rollbook.functions.lists import collect_runs, empty_to_null
+from rollbook.policy import Policy
 from rollbook.sources.records import Records
 from rollbook.students.registrations import total_credits
 
@@ -94,18 +95,18 @@ def says_first_generation() -> Column:
     return is_attribute() & (F.col("attribute_value") == "Y")
 
 
-def school_gpa() -> Column:
+def school_gpa(policy: Policy) -> Column:
     """A high-school row's GPA text, or ``GED``; null for rows that say neither."""
-    gpa = F.when(F.col("sorhsch_sbgi_code").isin(*rules.GED_SCHOOLS), "GED")
+    gpa = F.when(F.col("sorhsch_sbgi_code").isin(*policy.ged_schools), "GED")
     return F.when(from_source("sorhsch"), gpa.otherwise(F.col("sorhsch_gpa")))
 
 
-def latest_school() -> Column:
+def latest_school(policy: Policy) -> Column:
     """Aggregate: ``school_code``, ``graduation_date`` and ``hs_gpa`` of the latest graded school.
 
     Ties go to the higher GPA, then to the smaller school code and GPA text.
     """
-    gpa = school_gpa()
+    gpa = school_gpa(policy)
     school = F.struct(
         F.col("sorhsch_sbgi_code").alias("school_code"),
         F.col("sorhsch_graduation_date").alias("graduation_date"),
@@ -116,10 +117,11 @@ def latest_school() -> Column:
     return first_by(school, order, gpa.isNotNull())
 
 
-def latest_schools(details: DataFrame) -> DataFrame:
+def latest_schools(details: DataFrame, policy: Policy) -> DataFrame:
     """The latest graded high school of each person who has one."""
-    graded = details.where(from_source("sorhsch") & school_gpa().isNotNull())
-    return graded.groupBy("pidm").agg(latest_school().alias("school")).select("pidm", "school.*")
+    graded = details.where(from_source("sorhsch") & school_gpa(policy).isNotNull())
+    latest = graded.groupBy("pidm").agg(latest_school(policy).alias("school"))
+    return latest.select("pidm", "school.*")
 
 
 def is_institutional_hours() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook import rules
 from rollbook.functions.choices import first_match, is_true
 from rollbook.operators.ordered import first_rows
+from rollbook.policy import Policy
 from rollbook.sources.records import Records
 from rollbook.sources.schemas import CREDIT_TOTAL
 
@@ -21,9 +22,10 @@ DECISION_ORDER = ["rsts_date", "activity_date", "rsts_code", "credit_hr", "camp_
 ENROLLED, WAITING, NOT_ENROLLED = "Y", "WL", "N"
 
 
-def in_scope(excluded_campus: str = rules.EXCLUDED_CAMPUS) -> Column:
-    """Undergraduate rows on a reported campus. A row without a campus is out of scope."""
-    return (F.col("levl_code") == rules.UNDERGRADUATE) & (F.col("camp_code") != excluded_campus)
+def in_scope(policy: Policy) -> Column:
+    """Rows of the reported level on a reported campus. A row without a campus is out of scope."""
+    on_campus = F.col("camp_code") != policy.excluded_campus
+    return (F.col("levl_code") == policy.course_level) & on_campus
 
 
 def is_waitlisted() -> Column:
@@ -40,18 +42,16 @@ def with_seat_flag(rows: DataFrame, records: Records, how: str = "left") -> Data
     return rows.join(statuses, "rsts_code", how).select(*rows.columns, seated.alias("is_seated"))
 
 
-def classify(
-    rows: DataFrame, records: Records, excluded_campus: str = rules.EXCLUDED_CAMPUS
-) -> DataFrame:
+def classify(rows: DataFrame, records: Records) -> DataFrame:
     """Rows in scope with a known status, tagged in ``enrl_status`` as enrolled, waiting or not."""
     status = first_match([(F.col("is_seated"), ENROLLED), (is_waitlisted(), WAITING)], NOT_ENROLLED)
-    known = with_seat_flag(rows.where(in_scope(excluded_campus)), records, "inner")
+    known = with_seat_flag(rows.where(in_scope(records.policy)), records, "inner")
     return known.select(*rows.columns, status.alias("enrl_status"))
 
 
 def keep_enrolled(rows: DataFrame, records: Records) -> DataFrame:
     """The rows in scope whose status counts as enrolled."""
-    return with_seat_flag(rows.where(in_scope()), records, "inner").where("is_seated")
+    return with_seat_flag(rows.where(in_scope(records.policy)), records, "inner").where("is_seated")
 
 
 def enrolled_rows(records: Records) -> DataFrame:
@@ -79,3 +79,24 @@ def credit_loads(rows: DataFrame) -> DataFrame:
 def deciding_rows(rows: DataFrame, keys: Sequence[str] = tuple(REGISTRATION)) -> DataFrame:
     """The one row that settles each registration, whatever the order in which rows arrived."""
     return first_rows(rows, keys, [F.desc_nulls_last(name) for name in DECISION_ORDER])
+
+
+def enrollment_outcomes(records: Records) -> DataFrame:
+    """Each registration that ever had an enrolled row, from one pass over the rows.
+
+    It ``stays`` if its deciding row is enrolled, and then has that row's credits as ``held``.
+    ``reported`` sums those of all its enrolled rows.
+    """
+    is_enrolled = is_true(in_scope(records.policy)) & F.col("is_seated")
+    decision = F.max(F.struct(*DECISION_ORDER, is_enrolled.alias("stays")))
+    return (
+        with_seat_flag(records.registrations, records)
+        .groupBy(*REGISTRATION)
+        .agg(
+            F.bool_or(is_enrolled).alias("was_enrolled"),
+            decision["stays"].alias("stays"),
+            F.when(decision["stays"], decision["credit_hr"]).alias("held"),
+            F.sum(F.when(is_enrolled, F.col("credit_hr"))).alias("reported"),
+        )
+        .where("was_enrolled")
+    )

@@ -6,21 +6,21 @@ from pyspark.sql import functions as F
 from rollbook import rules
 from rollbook.functions.academics import merged_college_code, merged_college_name
 from rollbook.functions.choices import first_match
+from rollbook.policy import Policy
 from rollbook.settings import EnrollmentSettings
 from rollbook.sources.records import Records
 
 
-def registered_rows(records: Records, excluded_campus: str = rules.EXCLUDED_CAMPUS) -> DataFrame:
+def registered_rows(records: Records) -> DataFrame:
     """Registered rows on a reported campus, at every level. A row without a campus is left out."""
-    return records.enrollments.where(
-        F.col("is_registered") & (F.col("primary_major_campus_id") != excluded_campus)
-    )
+    on_campus = F.col("primary_major_campus_id") != records.policy.excluded_campus
+    return records.enrollments.where(F.col("is_registered") & on_campus)
 
 
 def census_population(records: Records, settings: EnrollmentSettings) -> DataFrame:
     """The registered rows of the enrollment report's terms."""
-    registered = registered_rows(records, settings.excluded_campus)
-    return registered.where(F.col("term_id").between(settings.first_term, settings.last_term))
+    in_terms = F.col("term_id").between(settings.first_term, settings.last_term)
+    return registered_rows(records).where(in_terms)
 
 
 def ethnicity() -> Column:
@@ -36,7 +36,7 @@ def ethnicity() -> Column:
     return first_match(by_citizenship + by_flag, rules.UNSPECIFIED_LABEL)
 
 
-def consolidated_colleges(corrected: bool = False) -> dict[str, Column]:
+def consolidated_colleges(policy: Policy, corrected: bool = False) -> dict[str, Column]:
     """Names and ids of both majors' colleges after the mergers.
 
     Unless ``corrected``, the id of a primary college that was never merged is given as its
@@ -44,8 +44,8 @@ def consolidated_colleges(corrected: bool = False) -> dict[str, Column]:
     """
     unmerged_primary = "primary_major_college_id" if corrected else "primary_major_college_desc"
     return {
-        "primary_major_college_desc": merged_college_name("primary_major_college_desc"),
-        "college_id1": merged_college_code("primary_major_college_id", unmerged_primary),
-        "secondary_major_college_desc": merged_college_name("secondary_major_college_desc"),
-        "college_id2": merged_college_code("secondary_major_college_id"),
+        "primary_major_college_desc": merged_college_name("primary_major_college_desc", policy),
+        "college_id1": merged_college_code("primary_major_college_id", policy, unmerged_primary),
+        "secondary_major_college_desc": merged_college_name("secondary_major_college_desc", policy),
+        "college_id2": merged_college_code("secondary_major_college_id", policy),
     }

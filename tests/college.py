@@ -47,6 +47,11 @@ class College:
         usual = {"credit_hr": 3, "rsts_code": "RE", "camp_code": "A01", "levl_code": "UG"}
         self.add("sfrstcr", pidm=pidm, term_code=term, crn=course, **usual | columns)
 
+    def freshman(self, pidm: int, term: str = TERM, **registration) -> None:
+        """A member of the term's cohort, with one course."""
+        self.record(pidm, term)
+        self.register(pidm, term=term, **registration)
+
     def enroll(self, student_id: str, term_id: str = "201940", **columns) -> None:
         """A row of the warehouse's enrollment table."""
         usual = {"is_registered": True, "primary_major_campus_id": "A01", "level_id": "UG"}

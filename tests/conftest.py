@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from rollbook.operators.sizing import SMALL_INPUT_SETTING
 from rollbook.session import build_session
+from tests.college import College
 from tests.messy import messy_tables
-from tests.support import AT_SCALE, session_settings, write_source
+from tests.support import AT_SCALE, session_settings, sorted_rows, write_source
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +37,17 @@ def messy_source(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture
+def college():
+    return College()
+
+
+@pytest.fixture
+def run(spark, college, tmp_path):
+    """Runs a job on the test's ``college`` and gives its sorted rows."""
+    return lambda job, **options: sorted_rows(job(spark, college.write(tmp_path), **options))
+
+
 @pytest.fixture
 def at_scale(spark):
     with session_settings(spark, AT_SCALE):

@@ -244,4 +244,14 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             *(code(name, value) for name, values in listed.items() for value in values),
             *(code("term", term, term_start_date=start_of(term)) for term in calendar),
         ],
+        "shrdgmr": repeated(
+            80,
+            lambda: {
+                "pidm": hot(persons),
+                "program_code": pick("P1", "P2"),
+                "award_term": pick(*terms),
+                "levl_code": pick("UG", "UG", "UG", "GR", "ug"),
+                "degs_code": pick("AW", "AW", "AW", "SO", "aw"),
+            },
+        ),
     }

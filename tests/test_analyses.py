@@ -2,8 +2,6 @@
 
 from datetime import date, datetime
 
-import pytest
-
 from rollbook.plans import (
     admissions,
     audits,
@@ -20,18 +18,7 @@ from rollbook.plans import (
 )
 from rollbook.streaming import activity, alerts
 from rollbook.streaming.seats import stream_section_seats
-from tests.college import TERM, College
-from tests.support import sorted_rows
-
-
-@pytest.fixture
-def college():
-    return College()
-
-
-@pytest.fixture
-def run(spark, college, tmp_path):
-    return lambda job, **options: sorted_rows(job(spark, college.write(tmp_path), **options))
+from tests.college import TERM
 
 
 def august(day: int, hour: int = 0, minute: int = 0, microsecond: int = 0) -> datetime:

@@ -52,8 +52,12 @@ def test_gpa_quantiles_are_within_a_percent_of_rank(spark, source):
             assert bisect_right(gpas, row["gpa"]) >= (row["pct"] - 1) / 100 * len(gpas) - 1
 
 
-def test_similar_histories_are_exactly_scored_and_nearly_the_best(spark, source, tmp_path):
-    peers.similar_course_histories(spark, source).write.parquet(str(tmp_path / "found"))
+@pytest.mark.parametrize("block_size, floor", [(2048, 0.95), (32, 0.9)])
+def test_similar_histories_are_exactly_scored_and_nearly_the_best(
+    spark, source, tmp_path, block_size, floor
+):
+    found = peers.similar_course_histories(spark, source, block_size=block_size)
+    found.write.parquet(str(tmp_path / "found"))
     [(wrong, missing, quality)] = sorted_rows(
         run_sql(
             f"""
@@ -72,7 +76,7 @@ def test_similar_histories_are_exactly_scored_and_nearly_the_best(spark, source,
         )
     )
     assert (wrong, missing) == (0, 0)
-    assert 0.95 <= quality <= 1 + 1e-9
+    assert floor <= quality <= 1 + 1e-9
 
 
 @pytest.mark.parametrize("usual, max_choices", [(2, 0), (4, 0), (2, 1000)])

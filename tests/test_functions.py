@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook import rules
 from rollbook.functions import academics, lists, terms, times
+from rollbook.policy import Policy
 from tests.support import frame
 
 
@@ -76,7 +77,8 @@ def test_merging_colleges_twice_is_merging_them_once(spark):
         (academics.merged_college_code, rules.COLLEGE_CODE_MERGERS),
         (academics.merged_college_name, rules.COLLEGE_NAME_MERGERS),
     ):
-        check(spark, merge(merge("x")), {**old, "nursing ": "nursing ", None: None})
+        twice = merge(merge("x", Policy()), Policy())
+        check(spark, twice, {**old, "nursing ": "nursing ", None: None})
 
 
 def test_an_ap_result_drops_ten_characters_not_ten_bytes(spark):

@@ -100,9 +100,9 @@ def test_a_stream_takes_more_batches_than_asked_for_if_they_would_be_too_large(s
     inbox.mkdir()
     for pidm in range(3):
         pq.write_table(source_table("sortest", [{"pidm": pidm}]), inbox / f"{pidm}.parquet")
-    store = str(tmp_path / "store")
+    records, store = open_records(spark, str(tmp_path)), str(tmp_path / "store")
     with session_settings(spark, {runner.BATCH_BYTES_SETTING: "1"}):
-        stream = runner.stream_table(open_records(spark, str(tmp_path)), "sortest", store, batches=1)
+        stream = runner.stream_table(records, "sortest", store, batches=1)
     runner.drain(stream, store, lambda _, rows: batches.append(rows.count()))
     assert batches == [1, 1, 1]
 
