@@ -5,24 +5,17 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
 from rollbook.llm.bin_completion import complete_bins
+from rollbook.llm.encoding import ID_BYTES, Encoder
 from rollbook.llm.rows import unused_name
 from rollbook.llm.texts import per_text
 from rollbook.scratch import materialize
 
-# Token ids are stored as little-endian unsigned 32-bit numbers.
-ID_TYPE = np.dtype("<u4")
-
-_MAX_CACHED_BYTES = 96 << 20
-_BYTES_PER_CACHE_ENTRY = 130
-_SPACING_PROBE = " It's one,  two\tthree\r\nfour\x0b5\x0cand \u0301e 67 ?! \n"
-
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary in the folder that the variable ``TOKENIZER_DIR`` names."""
@@ -36,11 +29,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: in
     as bytes. ``tokenizer`` is a file of the ``tokenizers`` library on the submitting machine. A
     null text is empty, and so is just the end id. Repeated rows give repeated pieces.
     """
-    definition = Tokenizer.from_file(tokenizer).to_str()
-    encoder = _Encoder(docs.sparkSession.sparkContext.broadcast(definition))
-    end, piece_bytes = np.array([end_id], ID_TYPE).tobytes(), max_tokens * ID_TYPE.itemsize
+    definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer).to_str())
+    end, piece_bytes, encoder = end_id.to_bytes(ID_BYTES, "little"), max_tokens * ID_BYTES, None
 
     def pieces(text: bytes) -> list[bytes]:
+        nonlocal encoder
+        encoder = encoder or Encoder(definition.value)
         ids = encoder.encode(text) + end
         return [ids[start : start + piece_bytes] for start in range(0, len(ids), piece_bytes)]
 
@@ -49,7 +43,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: in
         "doc_id",
         "piece",
         (F.col("piece").cast("bigint") * max_tokens).alias("start"),
-        (F.length("ids") / ID_TYPE.itemsize).cast("bigint").alias("length"),
+        (F.length("ids") / ID_BYTES).cast("bigint").alias("length"),
         "ids",
     )
 
@@ -108,36 +102,3 @@ def _places(lengths: list[int], max_tokens: int, max_fillings: int) -> np.ndarra
             places[:, waiting[length].pop()] = sequence, offset
             offset += length
     return places
-
-
-class _Encoder(dict):
-    """A task's tokenizer. If white space does not affect its ids, it remembers those of words."""
-
-    def __init__(self, definition: Broadcast):
-        self._definition = definition
-        self._tokenizer: Tokenizer | None = None
-        self._ignores_spacing, self._cached_bytes = False, 0
-
-    def encode(self, text: bytes) -> bytes:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition.value)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-            probe = _SPACING_PROBE.encode()
-            self._ignores_spacing = self._by_word(probe) == self._at_once(probe)
-        return self._by_word(text) if self._ignores_spacing else self._at_once(text)
-
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def _at_once(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        if self._cached_bytes > _MAX_CACHED_BYTES:
-            self.clear()
-            self._cached_bytes = 0
-        ids = self[word] = self._at_once(word)
-        self._cached_bytes += len(word) + len(ids) + _BYTES_PER_CACHE_ENTRY
-        return ids

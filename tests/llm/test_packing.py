@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rollbook.llm.bin_completion import best_fit, complete_bins, fewest_bins
+from rollbook.llm.encoding import Encoder
 from rollbook.llm.packing import assemble_sequences, cut_into_pieces, pack, tokenizer_file
 from rollbook.llm.queries import packed_sequences
 from tests.llm.prose import by_repr, documents, invented_text
@@ -63,6 +64,17 @@ def test_a_size_that_fits_no_bin_is_refused():
         complete_bins([4, 11], 10, max_fillings=5)
 
 
+def test_encoding_word_by_word_gives_the_ids_of_the_tokenizer_for_any_characters(chance):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoder = Encoder(tokenizer.to_str())
+    usual = [*"aStT'.<|>!5 \n\u0301\u1100\u1161ΣİßẞǅÉ", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    for code in [*range(0xD800), *range(0xE000, 0x20000, 7)]:
+        around = ["".join(chance.choices(usual, k=chance.randint(0, 3))) for _ in range(2)]
+        text = chr(code).join(around)
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text.encode()) == np.array(ids, "<u4").tobytes(), ascii(text)
+
+
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_hold_exactly_the_tokens_of_all_rows(spark, chance, vocabulary):
     texts = [invented_text(chance, chance.randint(1, 4)) for _ in range(60)]
