@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.rows import draw
 from rollbook.scratch import materialize
 
 _NEWTON_STEPS = 50
@@ -22,16 +23,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     The choice depends only on the ids. Null labels are ignored, and where the labels of an id or
     of a text disagree, it counts as positive.
     """
-    chosen = (
+    labelled = (
         labels.dropna(subset=["doc_id", label])
         .groupBy("doc_id")
         .agg(F.max(F.col(label).cast("boolean")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
     one_per_id = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(draw(labelled, "doc_id", max_rows)), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.kdtree import KdTree
-from rollbook.llm.rows import broadcast_up_to
+from rollbook.llm.rows import broadcast_up_to, draw
 from rollbook.operators.ordered import top_rows
 from rollbook.scratch import materialize
 
@@ -196,18 +196,13 @@ def _depth_for(n_boxes: float) -> int:
 
 
 def _fit_cells(vectors: DataFrame, space: _Space) -> KdTree:
-    settings, n_vectors = space.settings, vectors.count()
-    every = max(n_vectors // settings.sample_rows, 1)
+    settings = space.settings
     point = _of_vectors(lambda rows: pa.array(list(space.project(rows))), "array<double>")
-    sample = (
-        vectors.where(F.pmod(F.hash("vec_id"), F.lit(every)) == 0)
-        .select(F.xxhash64("vec_id").alias("draw"), point.alias("point"))
-        .orderBy("draw", "point")
-        .limit(settings.sample_rows)
-        .toArrow()
-    )
-    points = sample["point"].combine_chunks().flatten().to_numpy().reshape(-1, settings.projections)
-    wanted = max(n_vectors / settings.slot_rows, _MIN_CELLS)
+    chosen = F.broadcast(draw(vectors.select("vec_id"), "vec_id", settings.sample_rows))
+    sample = vectors.join(chosen, "vec_id").select("vec_id", point.alias("point")).toArrow()
+    numbers = sample.sort_by("vec_id")["point"].combine_chunks().flatten().to_numpy()
+    points = numbers.reshape(-1, settings.projections)
+    wanted = max(vectors.count() / settings.slot_rows, _MIN_CELLS)
     return KdTree(points, _depth_for(min(wanted, len(points) / _MIN_SAMPLED_PER_CELL)))
 
 

@@ -61,6 +61,14 @@ def broadcast_up_to(rows: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def draw(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """All ``rows`` if they are few, else about and at most ``max_rows``, chosen by their keys."""
+    # Thinning them first keeps the final choice from gathering so many from every partition.
+    one_in = max(rows.count() // max_rows, 1)
+    thinned = rows.where(F.pmod(F.hash(key), F.lit(one_in)) == 0)
+    return thinned.orderBy(F.xxhash64(key), key).limit(max_rows)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
