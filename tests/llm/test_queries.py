@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from rollbook.llm import queries
+from rollbook.llm.__main__ import main
 from tests.support import assert_same, statement_of
 
 
@@ -25,3 +26,11 @@ def test_a_job_needs_no_python_and_one_scan(spark, sample, capsys, job):
     assert not [step for step in slow_steps if step in plan]
     assert plan.count("documents.parquet") + plan.count("pages.parquet") == 1
     assert "html" not in plan
+
+
+def test_the_command_line_lists_and_runs_the_jobs(spark, sample, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "85% of their" in " ".join(capsys.readouterr().out.split())
+    main(["url_verdicts", "--source", sample, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).count() == 250
