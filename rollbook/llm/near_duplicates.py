@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.llm.minhash import SIGNATURE_TYPE, MinHasher, Similarity
-from rollbook.llm.rows import map_groups, row_key, unused_name, without_rows
+from rollbook.llm.rows import join_written, map_groups, row_key, unused_name, without_rows
 from rollbook.llm.texts import per_text, text_bytes
 from rollbook.operators.graphs import connected_components
-from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import top_rows
 from rollbook.scratch import materialize
 
@@ -56,13 +55,14 @@ def drop_near_duplicates(
 
     Wordless documents all stay, though only once where id and text both repeat.
     """
-    grouped = materialize(_grouped(docs, similarity, block_nodes), "groups")
+    grouped = materialize(_grouped(docs, similarity, block_nodes), "grouped")
     counts = grouped.where("kept").groupBy("group", "row_key").agg(F.count("*").alias("copies"))
     first = F.min(F.struct("row_key", "copies")).alias("first")
     on_its_own = F.when(F.col("group").isNull(), F.col("row_key"))
     winners = counts.groupBy("group", on_its_own).agg(first).select("first.*")
     winners, is_single = materialize(winners, "winners"), F.col("copies") == 1
-    kept = without_rows(docs, grouped.join(winners.where(is_single), "row_key", "left_anti"))
+    losers = join_written(grouped, winners.where(is_single), ["row_key"], "left_anti")
+    kept = without_rows(docs, losers)
 
     # Rows with one id and one text cannot be told apart by a key, so they are ranked instead.
     name = unused_name(docs, "repeated")
@@ -75,6 +75,7 @@ def drop_near_duplicates(
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """The results with each ``row_key`` and ``group``, which is null for a row on its own."""
     hasher = MinHasher(similarity)
     digest = F.unhex(F.sha2(text_bytes(), 256)).alias("digest")
     sketch = per_text(hasher.sketch, "n_shingles bigint, signature binary").alias("sketch")
@@ -83,19 +84,21 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
     nodes = (
         rows.where(F.col("n_shingles") > 0)
         .groupBy("digest", "n_shingles", "signature", "row_key.text_hash")
-        .agg(F.min("row_key.doc_id").alias("doc_id"))
+        .agg(F.min("row_key.doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    components = connected_components(_links(docs, nodes, hasher, block_nodes))
-    groups = nodes.join(components, "node", "left").select(
-        "digest", "doc_id", F.coalesce("component", "node").alias("group")
+    components = connected_components(_links(docs, rows, nodes, hasher, block_nodes))
+    groups = (
+        join_written(nodes, materialize(components, "components"), ["node"], "left")
+        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
+        .select("digest", "doc_id", F.coalesce("component", "node").alias("group"))
     )
-    groups = materialize(groups, "components")
+    groups = materialize(groups, "groups")
     names = materialize(groups.groupBy("group").agg(F.min("doc_id").alias("smallest")), "names")
-    named = materialize(lookup_join(groups.drop("doc_id"), names, ["group"]), "named")
+    named = materialize(join_written(groups.drop("doc_id"), names, ["group"]), "named")
     component = F.coalesce("smallest", "row_key.doc_id")
-    return lookup_join(rows.drop("signature"), named, ["digest"]).select(
+    return join_written(rows, named, ["digest"], "left").select(
         "row_key.doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -105,22 +108,26 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
     )
 
 
-def _links(docs: DataFrame, nodes: DataFrame, hasher: MinHasher, block_nodes: int) -> DataFrame:
+def _links(
+    docs: DataFrame, sketches: DataFrame, nodes: DataFrame, hasher: MinHasher, block_nodes: int
+) -> DataFrame:
     """Verified links (``src``, ``dst``) that connect the nodes as far as all links would."""
     members = materialize(_shared_buckets(nodes, hasher), "buckets")
-    wanted = nodes.select(F.struct("text_hash", "doc_id").alias("row_key"), "node")
-    wanted = wanted.join(members, "node", "left_semi")
-    texts = docs.select(row_key(), text_bytes().alias("text")).join(wanted, "row_key")
+    hubs = materialize(_hubs(members), "hubs")
+    keyed = nodes.select("node", F.struct("text_hash", "doc_id").alias("row_key"), "signature")
+    candidates = materialize(join_written(keyed, hubs.select("node"), ["node"]), "candidates")
+    wanted = materialize(candidates.drop("signature"), "wanted")
+    texts = docs.select(row_key(), text_bytes().alias("text"))
+    texts = join_written(texts, wanted, ["row_key"], skewed_like=sketches)
     texts = materialize(texts.select("node", "text").distinct(), "texts")
 
     def links_in(buckets: DataFrame) -> DataFrame:
-        tiles = _tiles(buckets, block_nodes).join(nodes.select("node", "signature"), "node")
+        tiles = _tiles(buckets, block_nodes).join(candidates.drop("row_key"), "node")
         screened = map_groups(tiles, _TILE, partial(_screen, hasher), tiles.schema)
         schema = StructType.fromDDL("src bigint, dst bigint")
         links = map_groups(screened.join(texts, "node"), _TILE, partial(_verify, hasher), schema)
         return materialize(links, "links")
 
-    hubs = materialize(_hubs(members), "hubs")
     to_hubs = links_in(_around_hubs(hubs))
     return to_hubs.union(links_in(_with_known_groups(members, hubs, to_hubs)))
 
@@ -136,7 +143,7 @@ def _shared_buckets(nodes: DataFrame, hasher: MinHasher) -> DataFrame:
         F.ceil(F.col("n_shingles") / _SHINGLES_PER_NODE).alias("weight"),
     )
     crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    return lookup_join(banded, materialize(crowds, "crowds"), ["bucket"], "inner")
+    return join_written(banded, materialize(crowds, "crowds"), ["bucket"])
 
 
 def _hubs(members: DataFrame) -> DataFrame:
@@ -145,7 +152,7 @@ def _hubs(members: DataFrame) -> DataFrame:
     ranked = members.select("bucket", F.struct(centrality, "node").alias("leader"))
     leaders = materialize(ranked.groupBy("bucket").agg(F.max("leader").alias("leader")), "leaders")
     return (
-        lookup_join(members, leaders, ["bucket"], "inner")
+        join_written(members, leaders, ["bucket"])
         .groupBy("node", "weight")
         .agg(F.max("leader")["node"].alias("hub"))
     )
@@ -154,7 +161,7 @@ def _hubs(members: DataFrame) -> DataFrame:
 def _around_hubs(hubs: DataFrame) -> DataFrame:
     """One bucket per hub, with the hub on one ``side`` and its followers on the other."""
     followers = hubs.where(F.col("node") != F.col("hub"))
-    leading = hubs.join(followers.select(F.col("hub").alias("node")).distinct(), "node")
+    leading = join_written(hubs, followers.select(F.col("hub").alias("node")).distinct(), ["node"])
     stars = followers.unionByName(leading.withColumn("hub", F.col("node"))).select(
         F.col("hub").alias("bucket"),
         F.lit(0).alias("band"),
@@ -169,9 +176,9 @@ def _around_hubs(hubs: DataFrame) -> DataFrame:
 def _with_known_groups(members: DataFrame, hubs: DataFrame, to_hubs: DataFrame) -> DataFrame:
     """Members with their hub as ``group`` and ``side`` if it proved similar, else themselves."""
     links = to_hubs.union(to_hubs.select("dst", "src")).toDF("node", "hub")
-    attached = hubs.join(links, ["node", "hub"], "left_semi").select("node", "hub")
+    attached = join_written(hubs, links, ["node", "hub"], "left_semi").select("node", "hub")
     group = F.coalesce("hub", "node")
-    known = members.join(attached, "node", "left").select(
+    known = join_written(members, attached, ["node"], "left").select(
         "bucket", "band", "node", "weight", group.alias("group"), group.alias("side")
     )
     return materialize(known, "known")
@@ -196,7 +203,7 @@ def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
     block = F.when(is_main, n_other + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_other))
     n_partners = F.when(is_main, n_other).otherwise(n_other + n_main)
     return (
-        lookup_join(members, plans, ["bucket"], "inner")
+        join_written(members, plans, ["bucket"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(
             "bucket",
