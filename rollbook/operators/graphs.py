@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
-from rollbook.operators.sizing import shuffle_width
+from rollbook.operators.sizing import is_small, shuffle_width
 from rollbook.operators.skew import split_hot
 from rollbook.scratch import materialize
 
@@ -55,7 +55,9 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     edges = edges.where(F.col("src") != F.col("dst")).select(*scope, "src", "dst")
     edges = materialize(edges.distinct(), "edges")
     while not (levels and edges.isEmpty()):
-        nearby = edges.repartitionByRange(*scope, "dst", "src")
+        # Once the edges have shrunk to one task's share, merging them together ends the levels.
+        by_range = edges.repartitionByRange(*scope, "dst", "src")
+        nearby = edges.coalesce(1) if is_small(edges) else by_range
         schema = nearby.toDF(*scope, "node", "piece").schema
         pieces = materialize(nearby.mapInPandas(_piece_finder(len(levels)), schema), "pieces")
         levels.append(pieces)
