@@ -2,9 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The working tables written so far within the innermost ``short_lived_tables``, if there is one.
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -30,7 +36,40 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Besides cutting the lineage, the written table tells the optimizer its true size, so later
     joins choose between broadcast and shuffle on facts.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    return _read_back(rows, _write(rows, purpose))
+
+
+def materialize_only(
+    spark: SparkSession, build: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the working tables that it needed for that."""
+    with short_lived_tables(spark):
+        rows = build()
+        folder = _write(rows, purpose)
+    return _read_back(rows, folder)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that ``materialize`` wrote in it, and nothing else."""
+    written: list[str] = []
+    token = _short_lived.set(written)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in written:
+            location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def _write(rows: DataFrame, purpose: str) -> str:
+    folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def _read_back(rows: DataFrame, folder: str) -> DataFrame:
+    if (written := _short_lived.get()) is not None:
+        written.append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rollbook.operators.sizing import input_bytes, shuffle_width
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, short_lived_tables
 from rollbook.sources import files
 from rollbook.sources.records import Records
 from rollbook.sources.schemas import conform, declared_schema, with_source_names
@@ -55,10 +55,15 @@ def drain(
 
     After a failure the last batch comes again under the same name.
     """
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with short_lived_tables(stream.sparkSession):
+            apply_batch(f"batch-{number}", rows)
+
     conf = stream.sparkSession.conf
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, number: apply_batch(f"batch-{number}", rows))
+        .foreachBatch(run_batch)
         .option("checkpointLocation", f"{store}/checkpoint")
         .trigger(availableNow=True)
     )
