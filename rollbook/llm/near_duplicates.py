@@ -3,7 +3,7 @@
 Equal texts are folded into one *node*, and nodes that agree in a band of their signatures share a
 *bucket*. Only the groups matter, so a pair that is connected already is never compared:
 
-1. Every node is compared with one *hub*, the most central node that it shares a bucket with. This
+1. Every node is compared with one *hub*, a central node that it shares many buckets with. This
    connects a large family of near copies with one comparison per member.
 2. In the buckets that still hold more than one group, all pairs of different groups are compared.
 
@@ -24,7 +24,7 @@ from rollbook.llm.rows import join_written, map_groups, row_key, unused_name, wi
 from rollbook.llm.texts import per_text, text_bytes
 from rollbook.operators.graphs import connected_components
 from rollbook.operators.ordered import top_rows
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, materialize_only
 
 DEFAULT_BLOCK_NODES = 512
 
@@ -88,9 +88,12 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    components = connected_components(_links(docs, rows, nodes, hasher, block_nodes))
+    def connect() -> DataFrame:
+        return connected_components(_links(docs, rows, nodes, hasher, block_nodes))
+
+    components = materialize_only(docs.sparkSession, connect, "components")
     groups = (
-        join_written(nodes, materialize(components, "components"), ["node"], "left")
+        join_written(nodes, components, ["node"], "left")
         .where(F.col("component").isNotNull() | (F.col("copies") > 1))
         .select("digest", "doc_id", F.coalesce("component", "node").alias("group"))
     )
@@ -147,14 +150,18 @@ def _shared_buckets(nodes: DataFrame, hasher: MinHasher) -> DataFrame:
 
 
 def _hubs(members: DataFrame) -> DataFrame:
-    """Each node's ``hub``: of all nodes in its buckets, the one whose own buckets are fullest."""
+    """Each node's ``hub``, the node that leads most of its buckets.
+
+    A bucket is led by the member whose own buckets are fullest. Counting the buckets keeps a family
+    from following the hub of a larger one that it merely shares a band with.
+    """
     centrality = F.sum("crowd").over(Window.partitionBy("node")).alias("centrality")
-    ranked = members.select("bucket", F.struct(centrality, "node").alias("leader"))
-    leaders = materialize(ranked.groupBy("bucket").agg(F.max("leader").alias("leader")), "leaders")
+    ranked = members.select("bucket", F.struct(centrality, "node").alias("rank"))
+    leaders = ranked.groupBy("bucket").agg(F.max("rank")["node"].alias("leader"))
     return (
-        join_written(members, leaders, ["bucket"])
+        join_written(members, materialize(leaders, "leaders"), ["bucket"])
         .groupBy("node", "weight")
-        .agg(F.max("leader")["node"].alias("hub"))
+        .agg(F.mode("leader", deterministic=True).alias("hub"))
     )
 
 
