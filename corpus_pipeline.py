@@ -5,6 +5,8 @@ the ``labels`` and the ``benchmark``. All but the last return their input's colu
 included. Ids may be null or repeat, and no documents give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from rollbook.llm.packing import cut_into_pieces, pack, tokenizer_file
 from rollbook.llm.quality import drop_low_quality, train_quality
 from rollbook.llm.queries import END_ID, SEQUENCE_TOKENS, SITE, TOKENIZER, read_table
 from rollbook.llm.secret_scan import redact_secrets
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize_only
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, writing each result to the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_only(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
