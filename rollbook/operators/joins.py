@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.sizing import estimated_bytes, fits_broadcast
+from rollbook.operators.sizing import estimated_bytes, fits_broadcast, shuffle_width
 from rollbook.operators.skew import COPIED, TASK, HotKeys, Skew
 
 # A bitmap of keys has 2 ** 20 cells of 64 bits, however many the keys are.
@@ -73,7 +73,9 @@ def repeat_rows(rows: DataFrame, times: Column, spread: bool) -> DataFrame:
     firsts = F.sequence(F.lit(0), times - 1, F.lit(_COPIES_AT_ONCE))
     runs = rows.withColumn("_first", F.explode(firsts))
     if spread:
-        runs = runs.repartition(F.spark_partition_id(), "_first")
+        tasks, run = shuffle_width(rows), F.floor(F.col("_first") / _COPIES_AT_ONCE)
+        task = F.pmod(F.spark_partition_id() + run, F.lit(tasks)).cast("int")
+        runs = runs.withColumn(TASK, task).repartitionById(tasks, TASK).drop(TASK)
     copies = F.sequence(F.lit(1), F.least(times - F.col("_first"), F.lit(_COPIES_AT_ONCE)))
     return runs.withColumn("_copy", F.explode(copies)).drop("_first", "_copy")
 
