@@ -11,18 +11,19 @@ import logging
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rollbook.llm.rows import join_written
+from rollbook.llm.rows import join_written, unused_name
 from rollbook.llm.texts import text_bytes
 from rollbook.operators.joins import flag_matches
 from rollbook.operators.ordered import number_rows
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, materialize_only
 
 # What a stored document takes beside its text.
 ID_BYTES = 8
 
+_TEXT = ["text_hash", "text_crc32"]
 _PARCEL = ["shard", "target", "urgency", "draw"]
 _MAX_URGENCY = 3
 _PARCELS_PER_URGENCY = 1 << 14
@@ -54,27 +55,27 @@ def shard_documents(docs: DataFrame, settings: ShardSettings = ShardSettings())
     Each row gets ``doc_id``, ``size``, ``text_crc32``, ``shard`` and its ``slot`` there, from 0. A
     null text is empty. Rows that share an id, or a text and a null id, stay in one shard.
     """
-    text = text_bytes()
-    rows = docs.select(
-        "doc_id",
-        F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text)).alias("node"),
-        (F.length(text).cast("bigint") + ID_BYTES).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash"),
-    )
-    rows, same_text = materialize(rows, "sizes"), ["text_hash", "text_crc32"]
-    # Copies are tied to the first of them, so n copies make n - 1 links.
-    firsts = rows.groupBy(*same_text).agg(F.min("node").alias("dst"), F.count("*").alias("copies"))
-    firsts = materialize(firsts.where(F.col("copies") > 1), "firsts")
-    copies = rows.select(*same_text, F.col("node").alias("src"))
-    shards = balanced_shards(rows, join_written(copies, firsts, same_text), settings)
-
-    placed = materialize(join_written(rows, materialize(shards, "shards"), ["node"]), "placed")
+    rows = _measured(docs)
+    placed = materialize(join_written(rows, _shards_of(rows, settings), ["node"]), "placed")
     numbered = number_rows(placed, ["shard"], ["node", "text_hash"], "slot")
     slot = (F.col("slot") - 1).cast("bigint").alias("slot")
     return numbered.select("doc_id", "size", "text_crc32", "shard", slot)
 
 
+def write_shards(docs: DataFrame, output: str, settings: ShardSettings = ShardSettings()) -> None:
+    """Write whole rows to a new folder ``<output>/shard=<n>`` for each of their shards.
+
+    The files of a shard, in the order of their names, hold its rows in the order of their slots. A
+    column that is itself named ``shard`` is replaced.
+    """
+    node = unused_name(docs, "node")
+    shards = _shards_of(_measured(docs), settings).toDF(node, "shard")
+    placed = join_written(docs.drop("shard").withColumn(node, _node()), shards, [node])
+    order = ["shard", node, F.xxhash64(text_bytes())]
+    in_order = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order.drop(node).write.partitionBy("shard").parquet(output)
+
+
 def balanced_shards(
     nodes: DataFrame, links: DataFrame, settings: ShardSettings = ShardSettings()
 ) -> DataFrame:
@@ -107,6 +108,33 @@ def balanced_shards(
     return placed.union(_level(nodes.where(~F.col("linked")), loads, mean, settings)).drop("size")
 
 
+def _node() -> Column:
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text_bytes()))
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    text = text_bytes()
+    rows = docs.select(
+        "doc_id",
+        _node().alias("node"),
+        (F.length(text).cast("bigint") + ID_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    return materialize(rows, "sizes")
+
+
+def _shards_of(rows: DataFrame, settings: ShardSettings) -> DataFrame:
+    def place() -> DataFrame:
+        # Copies are tied to the first of them, so n copies make n - 1 links.
+        firsts = rows.groupBy(*_TEXT).agg(F.min("node").alias("dst"), F.count("*").alias("copies"))
+        firsts = materialize(firsts.where(F.col("copies") > 1), "firsts")
+        copies = rows.select(*_TEXT, F.col("node").alias("src"))
+        return balanced_shards(rows, join_written(copies, firsts, _TEXT), settings)
+
+    return materialize_only(rows.sparkSession, place, "shards")
+
+
 def _level(nodes: DataFrame, loads: list[int], mean: float, settings: ShardSettings) -> DataFrame:
     """Place nodes so that the ``loads``, to which they are added, become as even as possible.
 

@@ -9,7 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.rows import broadcast_up_to
+from rollbook.llm.rows import broadcast_up_to, unused_name
 from rollbook.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -75,6 +75,14 @@ def judge_urls(
     )
 
 
+def allowed_pages(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+    """The rows, unchanged and with their repeats, whose verdict is to allow them."""
+    name, address = unused_name(pages, "refused"), F.coalesce("url", F.lit(""))
+    refused = judge_urls(pages, rules, default).where(F.col("verdict") != ALLOW)
+    refused = materialize(refused.select(address.alias(name)).distinct(), "refused")
+    return pages.join(refused, address == F.col(name), "left_anti")
+
+
 def _hashed_rules(rules: DataFrame) -> DataFrame:
     """Each distinct rule's digest and shape, and a ``ruling`` that sorts by precedence."""
     rule = F.concat("host", "path")

@@ -3,8 +3,10 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+
 from rollbook.llm.queries import document_shards
-from rollbook.llm.sharding import ShardSettings, balanced_shards, shard_documents
+from rollbook.llm.sharding import ShardSettings, balanced_shards, shard_documents, write_shards
 from tests.llm.prose import by_repr, documents, invented_text
 from tests.support import frame
 
@@ -65,5 +67,15 @@ def test_full_shards_trade_nodes_until_communities_are_together(spark, chance):
     assert sum(shard[a] != shard[b] for a, b in links) < 0.2 * len(links)
 
 
+def test_written_shards_hold_every_row_once_and_in_order(spark, chance, tmp_path):
+    rows = [(doc_id, f"text {doc_id % 90}") for doc_id in chance.sample(range(100), 100)]
+    write_shards(documents(spark, rows), str(tmp_path / "out"), ShardSettings(3, max_rounds=1))
+    shards = [pq.read_table(folder).to_pylist() for folder in (tmp_path / "out").glob("shard=*")]
+    written = [[(row["doc_id"], row["text"]) for row in shard] for shard in shards]
+    assert [sorted(shard) == shard for shard in written] == [True] * 3
+    assert sorted(row for shard in written for row in shard) == sorted(rows)
+    assert shards[0][0]["node"] == "node"
+
+
 def test_no_documents_give_no_shards(spark):
     assert shard_documents(documents(spark, [])).count() == 0

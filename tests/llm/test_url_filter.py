@@ -1,6 +1,6 @@
 """URL rules against trying every rule on every URL."""
 
-from rollbook.llm.url_filter import judge_urls
+from rollbook.llm.url_filter import allowed_pages, judge_urls
 from tests.llm.prose import by_repr, documents
 from tests.support import frame
 
@@ -29,8 +29,11 @@ def test_odd_urls_are_split_and_the_longest_rule_wins(spark):
         None: ("", "", None, "review"),
     }
     rows = [(page_id, url) for url in expected for page_id in (None, 1, 1)]
-    found = judge_urls(documents(spark, rows, PAGES), frame(spark, rules, RULES), default="review")
+    given = documents(spark, rows, PAGES), frame(spark, rules, RULES), "review"
+    found = judge_urls(*given)
     assert by_repr(found.collect()) == by_repr((i, *expected[url], url) for i, url in rows)
+    allowed = [row for row in rows if expected[row[1]][-1] == "allow"]
+    assert by_repr(row[:2] for row in allowed_pages(*given).collect()) == by_repr(allowed)
 
 
 def test_colliding_prefixes_and_a_shuffled_join_change_nothing(spark, chance, at_scale):
