@@ -84,18 +84,21 @@ def first_generation_sources(spark: SparkSession, source: Source) -> DataFrame:
 
 def recoded_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """Every test attempt beside the main code of its test."""
-    attempts = open_records(spark, source).test_attempts
-    return attempts.withColumn("main_code", recode("test_code", rules.TEST_CODE_ALIASES))
+    records = open_records(spark, source)
+    main_code = recode("test_code", records.policy.test_code_aliases)
+    return records.test_attempts.withColumn("main_code", main_code)
 
 
 def placement_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """The attempts at the tests that the freshmen report shows."""
-    return scores.placement_attempts(open_records(spark, source).test_attempts)
+    records = open_records(spark, source)
+    return scores.placement_attempts(records.test_attempts, records.policy)
 
 
 def best_test_scores(spark: SparkSession, source: Source) -> DataFrame:
     """The highest score per person and placement test, one row each."""
-    return scores.best_scores(open_records(spark, source).test_attempts)
+    records = open_records(spark, source)
+    return scores.best_scores(records.test_attempts, records.policy)
 
 
 def best_attempts(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook import rules
 from rollbook.functions.academics import course_label, is_first_year_course
 from rollbook.functions.lists import empty_to_null
 from rollbook.functions.terms import year_text
@@ -45,4 +44,6 @@ def first_year_sections(spark: SparkSession, source: Source) -> DataFrame:
 
 def non_gateway_sections(spark: SparkSession, source: Source) -> DataFrame:
     """The sections of known subjects other than English and math."""
-    return section_catalog(spark, source).where(~F.col("subject").isin(rules.ENGLISH, rules.MATH))
+    records = open_records(spark, source)
+    known = records.sections.dropna(subset="subject")
+    return known.where(~F.col("subject").isin(*records.policy.gateway_subjects))

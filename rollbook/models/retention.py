@@ -45,12 +45,13 @@ def entering_students(records: Records, terms: Column) -> DataFrame:
             F.sum("offer_amt").alias("aid"),
         )
     )
+    attempts = prefilter(records.test_attempts, admitted)
     return (
         cohort_outcomes(records, terms)
         .drop("enrolled_terms")
         .withColumn("is_full_time", is_full_time("credits", records.policy))
         .join(background, "pidm", "left")
-        .join(best_scores_wide(prefilter(records.test_attempts, admitted)), "pidm", "left")
+        .join(best_scores_wide(attempts, records.policy), "pidm", "left")
         .join(aid, PERSON_TERM, "left")
     )
 

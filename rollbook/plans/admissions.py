@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook import rules
 from rollbook.functions.academics import index_score
 from rollbook.functions.choices import first_by
 from rollbook.functions.times import calendar_day
@@ -17,7 +16,8 @@ from rollbook.students.registrations import PERSON_TERM, enrolled_rows
 
 def placement_scores_wide(spark: SparkSession, source: Source) -> DataFrame:
     """Give each person's best score on five admission and placement tests, one column per test."""
-    return scores.best_scores_wide(open_records(spark, source).test_attempts)
+    records = open_records(spark, source)
+    return scores.best_scores_wide(records.test_attempts, records.policy)
 
 
 def latest_high_school(spark: SparkSession, source: Source) -> DataFrame:
@@ -29,7 +29,8 @@ def latest_high_school(spark: SparkSession, source: Source) -> DataFrame:
 def admission_index(spark: SparkSession, source: Source) -> DataFrame:
     """Compute ACT composite plus ten times high-school GPA, listing everyone who has either."""
     records = open_records(spark, source)
-    composites = scores.best_scores(records.test_attempts, rules.PLACEMENT_TESTS["act_score"])
+    act = records.policy.placement_tests["act_score"]
+    composites = scores.best_scores(records.test_attempts, records.policy, act)
     schools = people.latest_schools(records.details, records.policy)
     return composites.join(schools, "pidm", "full").select(
         "pidm",
@@ -57,12 +58,14 @@ def cohort_score_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give the exact quartiles of best test scores for each entering class."""
     records = open_records(spark, source)
     attempts = prefilter(records.test_attempts, admitted_freshmen(records).select("pidm"))
+    tests = records.policy.placement_tests
+    by_code = F.map_from_arrays(F.lit(list(tests.values())), F.array(*tests))
     # Every member gets a row for every test, so the rows of a group also count its cohort.
     member_scores = (
         cohort_members(records)
-        .join(scores.best_scores_wide(attempts), "pidm", "left")
-        .withColumnsRenamed({"term_code": "cohort_term", **rules.PLACEMENT_TESTS})
-        .unpivot("cohort_term", list(rules.PLACEMENT_TESTS.values()), "test_code", "score")
+        .join(scores.best_scores_wide(attempts, records.policy), "pidm", "left")
+        .withColumnRenamed("term_code", "cohort_term")
+        .select("cohort_term", F.explode(by_code).alias("test_code", "score"))
     )
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     return (
@@ -114,7 +117,7 @@ def math_placement_by_score(spark: SparkSession, source: Source, band: int = 10)
     """Show which math course students start in, by the best placement score they held by then."""
     records = open_records(spark, source)
     math_sections = courses.active_sections(records).where(
-        (F.col("subject") == rules.MATH) & F.col("course_number").isNotNull()
+        F.col("subject").isin(*records.policy.math_subjects) & F.col("course_number").isNotNull()
     )
     starts = (
         courses.with_course(enrolled_rows(records), math_sections)
@@ -123,9 +126,10 @@ def math_placement_by_score(spark: SparkSession, source: Source, band: int = 10)
         .select("pidm", "first.*")
         .join(records.calendar, "term_code", "left")
     )
+    aleks = records.policy.placement_tests["aleks"]
     # A score is held from the first day it was reached, so a person has one row per score.
     held = (
-        scores.placement_attempts(records.test_attempts, rules.PLACEMENT_TESTS["aleks"])
+        scores.placement_attempts(records.test_attempts, records.policy, aleks)
         .groupBy("pidm", "score")
         .agg(F.min("test_date").alias("held_from"))
     )

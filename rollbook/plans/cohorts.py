@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook import rules
 from rollbook.functions.choices import first_match, is_true
 from rollbook.functions.terms import in_years
 from rollbook.operators.joins import prefilter
@@ -41,7 +40,7 @@ def student_term_snapshot(
     attended = enrolled_terms(records).where(in_years("term_code", first_year, last_year))
     snapshot = (
         cohorts.with_record_in_force(attended, records.history.drop("resd_code"))
-        .where(F.col("stst_code") == rules.ACTIVE_STUDENT)
+        .where(cohorts.is_active(records.policy))
         .transform(cohorts.with_term_label, records)
         .transform(cohorts.with_level_label, records)
         .transform(cohorts.with_merged_college, records)
@@ -112,7 +111,7 @@ def cohort_exclusion_reasons(spark: SparkSession, source: Source) -> DataFrame:
     )
     outcome = first_match(
         [
-            (~is_true(F.col("stst_code") == rules.ACTIVE_STUDENT), "inactive"),
+            (~is_true(cohorts.is_active(records.policy)), "inactive"),
             (F.col("any_in_scope").isNull(), "no_registration"),
             (~F.col("any_in_scope"), "out_of_scope"),
             (F.col("any_enrolled"), "in_cohort"),

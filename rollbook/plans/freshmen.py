@@ -217,8 +217,8 @@ def freshmen_outreach_list(
         .agg(
             F.bool_or(this_term).alias("is_member"),
             F.sum(F.when(this_term, F.col("credits"))).alias("credits"),
-            F.bool_or(F.col("subject") == rules.ENGLISH).alias("has_english"),
-            F.bool_or(F.col("subject") == rules.MATH).alias("has_math"),
+            F.bool_or(F.col("subject").isin(*records.policy.english_subjects)).alias("has_english"),
+            F.bool_or(F.col("subject").isin(*records.policy.math_subjects)).alias("has_math"),
         )
         .where("is_member")
         .transform(flag_matches, held, ["pidm"], "is_held")
@@ -268,7 +268,7 @@ def _profiles(
         _enrolled_with_courses(admitted, history, settings, records.policy)
         .join(_personal_facts(details, records.policy), "pidm", "left")
         .join(people.ap_summaries(people.ap_comments(details, settings.ap_marker)), "pidm", "left")
-        .join(best_scores_wide(attempts), "pidm", "left")
+        .join(best_scores_wide(attempts, records.policy), "pidm", "left")
         .join(held, [key for key in PERSON_TERM if key in held.columns], "left")
         .transform(with_member_labels, records)
         .transform(people.with_race_desc, records)
@@ -318,8 +318,8 @@ def _enrolled_with_courses(
     shelf = first_match(
         [
             (current, courses.registered_shelf(policy)),
-            (enrolled, courses.prior_shelf()),
-            (this_term, courses.waitlist_shelf(settings.waitlist_skips)),
+            (enrolled, courses.prior_shelf(policy)),
+            (this_term, courses.waitlist_shelf(policy, settings.waitlist_skips)),
         ]
     )
     return courses.shelve_courses(

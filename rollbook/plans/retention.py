@@ -142,17 +142,20 @@ def gateway_course_uptake(
     """Measure how many fall freshmen take college-level English and math before their next fall."""
     records = open_records(spark, source)
     gateways = courses.active_sections(records).where(
-        F.col("subject").isin(rules.ENGLISH, rules.MATH)
+        F.col("subject").isin(*records.policy.gateway_subjects)
         & (F.col("course_number") >= rules.COLLEGE_LEVEL_NUMBER)
     )
 
-    def first_term_of(subject: str) -> Column:
-        return F.min(F.when(F.col("subject") == subject, F.col("term_code")))
+    def first_term_of(subjects: tuple[str, ...]) -> Column:
+        return F.min(F.when(F.col("subject").isin(*subjects), F.col("term_code")))
 
     firsts = (
         courses.with_course(enrolled_rows(records), gateways)
         .groupBy("pidm")
-        .agg(first_term_of(rules.ENGLISH).alias("english"), first_term_of(rules.MATH).alias("math"))
+        .agg(
+            first_term_of(records.policy.english_subjects).alias("english"),
+            first_term_of(records.policy.math_subjects).alias("math"),
+        )
     )
     next_fall = years_later("term_code", 1)
     took_english, took_math = F.col("english") < next_fall, F.col("math") < next_fall

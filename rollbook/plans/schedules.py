@@ -63,7 +63,7 @@ def prior_course_lists(
         enrolled_rows(records).where(earlier), courses.active_sections(records).where(earlier)
     )
     counted = courses.count_courses(rows, ["pidm"])
-    shelved = courses.shelve_courses(counted, ["pidm"], courses.prior_shelf())
+    shelved = courses.shelve_courses(counted, ["pidm"], courses.prior_shelf(records.policy))
     return courses.spell_prior_lists(shelved.where(F.size("runs") > 0), max_bytes).drop("runs")
 
 
@@ -76,6 +76,6 @@ def waitlisted_courses(
     waiting = classify(waitlisted, records).where(F.col("enrl_status") == WAITING)
     rows = courses.with_course(waiting, courses.active_sections(records))
     counted = courses.count_courses(rows, PERSON_TERM)
-    shelved = courses.shelve_courses(counted, PERSON_TERM, courses.waitlist_shelf())
+    shelved = courses.shelve_courses(counted, PERSON_TERM, courses.waitlist_shelf(records.policy))
     listed = courses.spell_lists(shelved.where(F.size("runs") > 0), [courses.WAITLIST], max_bytes)
     return listed.drop("runs")

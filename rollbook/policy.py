@@ -18,22 +18,40 @@ class Policy:
 
     # Student types whose new records make up an entering class.
     student_types: tuple[str, ...] = (rules.FRESHMAN,)
+    active_student_statuses: tuple[str, ...] = (rules.ACTIVE_STUDENT,)
+    active_section_statuses: tuple[str, ...] = (rules.ACTIVE_SECTION,)
     course_level: str = rules.UNDERGRADUATE
     excluded_campus: str = rules.EXCLUDED_CAMPUS
     full_time_credits: float = rules.FULL_TIME_CREDITS
     pell_funds: tuple[str, ...] = (rules.PELL_FUND,)
     ged_schools: tuple[str, ...] = rules.GED_SCHOOLS
+    # The gateway subjects, which have course lists of their own.
+    english_subjects: tuple[str, ...] = (rules.ENGLISH,)
+    math_subjects: tuple[str, ...] = (rules.MATH,)
     # First-year experience: whole subjects, and single courses as subject and number.
     first_year_subjects: tuple[str, ...] = (rules.FIRST_YEAR_SUBJECT,)
     first_year_courses: tuple[tuple[str, str], ...] = rules.FIRST_YEAR_COURSES
     college_code_mergers: Mapping[str, str] = field(default_factory=rules.COLLEGE_CODE_MERGERS.copy)
     college_name_mergers: Mapping[str, str] = field(default_factory=rules.COLLEGE_NAME_MERGERS.copy)
+    # The test code behind each score column of the reports, and second codes of those tests.
+    placement_tests: Mapping[str, str] = field(default_factory=rules.PLACEMENT_TESTS.copy)
+    test_code_aliases: Mapping[str, str] = field(default_factory=rules.TEST_CODE_ALIASES.copy)
 
     def __post_init__(self) -> None:
         for setting in fields(self):
             # A lone text would otherwise be taken for a list of its letters.
             if isinstance(getattr(self, setting.name), str) != (setting.type is str):
                 raise ValueError(f"{setting.name} must be a {setting.type.__name__}")
+        columns, tests = rules.PLACEMENT_TESTS.keys(), dict(self.placement_tests)
+        if tests.keys() != columns or len(set(tests.values())) < len(columns):
+            raise ValueError(f"placement_tests needs a code of its own for {', '.join(columns)}")
+        if both := set(tests.values()).intersection(self.test_code_aliases):
+            raise ValueError(f"test_code_aliases renames the main codes {', '.join(sorted(both))}")
+
+    @property
+    def gateway_subjects(self) -> tuple[str, ...]:
+        """The English and the math subjects together."""
+        return (*self.english_subjects, *self.math_subjects)
 
     def changed(self, changes: Changes) -> "Policy":
         """This policy with some settings replaced. An unknown setting is refused."""

@@ -87,9 +87,6 @@ INDEX_GPA_WEIGHT = 10
 ENGLISH = "ENGL"
 MATH = "MATH"
 
-# Subjects that the list of waitlisted courses leaves out.
-UNLISTED_WAITS = (ENGLISH, MATH)
-
 # First-year experience: one whole subject, and single courses of other subjects.
 FIRST_YEAR_SUBJECT = "SSC"
 FIRST_YEAR_COURSES = (

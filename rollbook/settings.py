@@ -50,7 +50,8 @@ class FreshmenSettings:
     holds_at: datetime | None = None
     corrected: bool = False
     ap_marker: str = rules.AP_MARKER
-    waitlist_skips: tuple[str, ...] = rules.UNLISTED_WAITS
+    # The subjects whose waits are not listed; ``None`` is the policy's English and math.
+    waitlist_skips: tuple[str, ...] | None = None
     max_list_bytes: int = rules.MAX_LIST_BYTES
 
     def __post_init__(self) -> None:

@@ -22,11 +22,12 @@ def stream_best_scores(
     The state per person and test is one attempt and the set of days on which they sat it.
     """
     store = store or new_folder(spark, "scores")
-    attempts = stream_table(open_records(spark, source), "sortest", store, batches)
+    records = open_records(spark, source)
+    attempts = stream_table(records, "sortest", store, batches)
     score = F.col("score").cast("bigint")
     first_best_day = first_by(F.col("test_date"), [-score, "test_date"], score.isNotNull())
     best = (
-        placement_attempts(attempts)
+        placement_attempts(attempts, records.policy)
         .groupBy(*_KEYS)
         .agg(
             F.max("score").alias("best_score"),

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook import rules
 from rollbook.functions.academics import merged_college_code
 from rollbook.functions.choices import yes_no
 from rollbook.functions.terms import years_later
@@ -33,11 +32,15 @@ def is_entering(policy: Policy) -> Column:
     return F.col("styp_code").isin(*policy.student_types)
 
 
+def is_active(policy: Policy) -> Column:
+    """Whether a record's status is that of an active student."""
+    return F.col("stst_code").isin(*policy.active_student_statuses)
+
+
 def admitted_freshmen(records: Records, terms: Column | None = None) -> DataFrame:
     """Active freshman records, with the term in which they take effect as ``term_code``."""
-    admitted = records.history.where(
-        (F.col("stst_code") == rules.ACTIVE_STUDENT) & is_entering(records.policy)
-    ).withColumnRenamed("effective_term", "term_code")
+    entering = records.history.where(is_active(records.policy) & is_entering(records.policy))
+    admitted = entering.withColumnRenamed("effective_term", "term_code")
     return admitted if terms is None else admitted.where(terms)
 
 

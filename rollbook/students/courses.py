@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook import rules
 from rollbook.functions.academics import course_label, is_first_year_course
 from rollbook.functions.choices import first_match
 from rollbook.functions.lists import collect_runs, cut_list, runs_on, whole_list
@@ -24,7 +23,7 @@ _BY_SUBJECT = ("oth_registered", SCHEDULE)
 
 def active_sections(records: Records) -> DataFrame:
     """The sections whose status is active."""
-    return records.sections.where(F.col("ssts_code") == rules.ACTIVE_SECTION)
+    return records.sections.where(F.col("ssts_code").isin(*records.policy.active_section_statuses))
 
 
 def named_sections(records: Records) -> DataFrame:
@@ -88,25 +87,25 @@ def registered_shelf(policy: Policy) -> Column:
     first_year_labels = ["".join(course) for course in policy.first_year_courses]
     is_other = subject.isNotNull() & ~course_label(subject, "course_number").isin(first_year_labels)
     tests = [
-        subject == rules.ENGLISH,
-        subject == rules.MATH,
+        subject.isin(*policy.english_subjects),
+        subject.isin(*policy.math_subjects),
         is_first_year_course(subject, "course_number", policy),
         is_other,
     ]
     return first_match(zip(tests, REGISTERED_LISTS))
 
 
-def prior_shelf() -> Column:
+def prior_shelf(policy: Policy) -> Column:
     """Which of the three lists of earlier courses a course belongs to, if any."""
     subject = F.col("subject")
-    tests = [subject == rules.ENGLISH, subject == rules.MATH, subject.isNotNull()]
-    return first_match(zip(tests, PRIOR_LISTS))
+    gateways = [subject.isin(*policy.english_subjects), subject.isin(*policy.math_subjects)]
+    return first_match(zip([*gateways, subject.isNotNull()], PRIOR_LISTS))
 
 
-def waitlist_shelf(skipped_subjects: Sequence[str] = rules.UNLISTED_WAITS) -> Column:
-    """The list of courses waited for, unless the subject is unknown or skipped."""
-    subject = F.col("subject")
-    return F.when(subject.isNotNull() & ~subject.isin(*skipped_subjects), WAITLIST)
+def waitlist_shelf(policy: Policy, skipped: Sequence[str] | None = None) -> Column:
+    """The list of courses waited for, but for unknown and ``skipped`` (else gateway) subjects."""
+    subject, skipped = F.col("subject"), policy.gateway_subjects if skipped is None else skipped
+    return F.when(subject.isNotNull() & ~subject.isin(*skipped), WAITLIST)
 
 
 def shelve_courses(

@@ -7,27 +7,27 @@ from rollbook import rules
 from rollbook.functions.choices import recode
 from rollbook.operators.joins import fan_out_join, highest_by_code, lookup_join
 from rollbook.operators.skew import Skew
+from rollbook.policy import Policy
 
 
-def placement_attempts(attempts: DataFrame, *tests: str) -> DataFrame:
+def placement_attempts(attempts: DataFrame, policy: Policy, *tests: str) -> DataFrame:
     """Attempts at the given placement tests (default: all), each under its main code."""
-    tests = tests or tuple(rules.PLACEMENT_TESTS.values())
-    aliases = [alias for alias, test in rules.TEST_CODE_ALIASES.items() if test in tests]
+    tests = tests or tuple(policy.placement_tests.values())
+    aliases = [alias for alias, test in policy.test_code_aliases.items() if test in tests]
     wanted = attempts.where(F.col("test_code").isin(*tests, *aliases))
-    return wanted.withColumn("test_code", recode("test_code", rules.TEST_CODE_ALIASES))
+    return wanted.withColumn("test_code", recode("test_code", policy.test_code_aliases))
 
 
-def best_scores(attempts: DataFrame, *tests: str) -> DataFrame:
+def best_scores(attempts: DataFrame, policy: Policy, *tests: str) -> DataFrame:
     """The highest ``score`` per person and placement test."""
-    per_test = placement_attempts(attempts, *tests).groupBy("pidm", "test_code")
+    per_test = placement_attempts(attempts, policy, *tests).groupBy("pidm", "test_code")
     return per_test.agg(F.max("score").alias("score"))
 
 
-def best_scores_wide(attempts: DataFrame) -> DataFrame:
+def best_scores_wide(attempts: DataFrame, policy: Policy) -> DataFrame:
     """Per person, one column with the highest score for each placement test."""
-    return highest_by_code(
-        placement_attempts(attempts), ["pidm"], "test_code", "score", rules.PLACEMENT_TESTS
-    )
+    placed = placement_attempts(attempts, policy)
+    return highest_by_code(placed, ["pidm"], "test_code", "score", policy.placement_tests)
 
 
 def best_exams(exams: DataFrame) -> DataFrame:

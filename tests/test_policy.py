@@ -2,6 +2,7 @@
 
 import pytest
 
+from rollbook.plans.admissions import cohort_score_quartiles
 from rollbook.plans.enrollment import enrollment_report_corrected
 from rollbook.plans.freshmen import freshmen_report_corrected, rule_change_impact
 from rollbook.plans.schedules import term_credit_load
@@ -31,6 +32,45 @@ def test_reports_and_analyses_follow_the_same_changed_rules(spark, college, tmp_
     assert enrollment_report_corrected(spark, records).first().college_id1 == "NS"
 
 
+def test_a_college_can_have_its_own_statuses_subjects_and_test_codes(spark, college, tmp_path):
+    college.freshman(1)
+    college.record(2, stst_code="OK")
+    for course in ("WRIT 1010", "ENGL 2010", "STAT 1040", "STAT 2040", "MATH 1050"):
+        college.section(course, ssts_code="O")
+    college.section("STAT 0990", "202120", ssts_code="O")
+    college.register(2, "STAT 0990", "202120")
+    for course in ("WRIT 1010", "ENGL 2010", "STAT 1040", "BIOL 1010"):
+        college.register(2, course)
+    for course in ("STAT 2040", "MATH 1050"):
+        college.register(2, course, rsts_code="WL")
+    for code, score in {"A05": 35, "ACT.C": 20, "OLD": 24}.items():
+        college.add("sortest", pidm=2, test_code=code, score=score)
+    records = open_records(spark, college.write(tmp_path)).under(
+        {
+            "active_student_statuses": ["OK"],
+            "active_section_statuses": ["O"],
+            "english_subjects": ["WRIT"],
+            "math_subjects": ["STAT"],
+            "placement_tests": {**Policy().placement_tests, "act_score": "ACT.C"},
+            "test_code_aliases": {"OLD": "ACT.C"},
+        }
+    )
+
+    expected = {
+        "pidm": 2,
+        "act_score": 24,
+        "engl_registered": "WRIT1010",
+        "math_registered": "STAT1040",
+        "oth_registered": "ENGL2010",
+        "math_prior": "STAT0990",
+        "waitlisted": "MATH1050",
+    }
+    report = freshmen_report_corrected(spark, records)
+    assert report.select(*expected).toArrow().to_pylist() == [expected]
+    quartiles = cohort_score_quartiles(spark, records).dropna(subset="median")
+    assert sorted_rows(quartiles.select("test_code", "median")) == [("ACT.C", 24)]
+
+
 def test_the_impact_of_a_proposal_lists_just_the_fields_that_change(college, run):
     college.code("stvcoll", "HL", description="Health")
     college.record(1, coll_code="NU")
@@ -54,7 +94,15 @@ def test_the_impact_of_a_proposal_lists_just_the_fields_that_change(college, run
     assert run(rule_change_impact, proposed={}) == []
 
 
-@pytest.mark.parametrize("changes", [{"fulltime": 15}, {"pell_funds": "FPELL"}])
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"fulltime": 15},
+        {"pell_funds": "FPELL"},
+        {"placement_tests": {"act_score": "ACT"}},
+        {"test_code_aliases": {"A05": "A02"}},
+    ],
+)
 def test_an_unknown_or_misshapen_setting_is_refused(changes):
     with pytest.raises(ValueError, match=next(iter(changes))):
         Policy().changed(changes)
