@@ -136,9 +136,9 @@ def campus_schedules(spark: SparkSession, source: Source) -> DataFrame:
 def _shelve(
     rows: DataFrame, records: Records, keys: list[str], shelf: Column, *shelf_inputs: str
 ) -> DataFrame:
-    named = courses.with_course(rows, courses.active_sections(records), "left")
+    sections = courses.active_sections(records)
     return courses.shelve_courses(
-        courses.count_courses(named, [*keys, *shelf_inputs]),
+        courses.count_courses(rows, sections, [*keys, *shelf_inputs], "left"),
         keys,
         F.when(F.col("subject").isNotNull(), shelf),
         total_credits("credits").alias("credits"),

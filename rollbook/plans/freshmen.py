@@ -303,8 +303,7 @@ def _course_history(records: Records, persons: DataFrame, terms: Sequence[str])
     skew = Skew(rows, ["pidm"], SECTION)
     theirs = lookup_join(rows, persons, ["pidm"], "left_semi", skew, spread_by=["crn"])
     sections = courses.active_sections(records).where(so_far)
-    named = courses.with_course(theirs, sections, "left", skew)
-    counted = courses.count_courses(named, [*PERSON_TERM, "enrl_status"])
+    counted = courses.count_courses(theirs, sections, [*PERSON_TERM, "enrl_status"], "left", skew)
     return counted.withColumnRenamed("term_code", "taken_in")
 
 

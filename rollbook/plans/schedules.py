@@ -45,7 +45,7 @@ def current_course_lists(spark: SparkSession, source: Source, term: str | None =
     if term is not None:
         in_term = F.col("term_code") == term
         rows, sections = rows.where(in_term), sections.where(in_term)
-    counted = courses.count_courses(courses.with_course(rows, sections, "left"), PERSON_TERM)
+    counted = courses.count_courses(rows, sections, PERSON_TERM, "left")
     shelved = courses.shelve_courses(counted, PERSON_TERM, courses.registered_shelf(records.policy))
     return courses.spell_lists(shelved, courses.REGISTERED_LISTS).drop("runs")
 
@@ -59,10 +59,8 @@ def prior_course_lists(
     """List each student's courses before a term as English, math and other. Retakes repeat."""
     records = open_records(spark, source)
     earlier = F.col("term_code") < term
-    rows = courses.with_course(
-        enrolled_rows(records).where(earlier), courses.active_sections(records).where(earlier)
-    )
-    counted = courses.count_courses(rows, ["pidm"])
+    rows, sections = enrolled_rows(records), courses.active_sections(records)
+    counted = courses.count_courses(rows.where(earlier), sections.where(earlier), ["pidm"])
     shelved = courses.shelve_courses(counted, ["pidm"], courses.prior_shelf(records.policy))
     return courses.spell_prior_lists(shelved.where(F.size("runs") > 0), max_bytes).drop("runs")
 
@@ -74,8 +72,7 @@ def waitlisted_courses(
     records = open_records(spark, source)
     waitlisted = records.registrations.where(F.col("rsts_code") == rules.WAITLISTED)
     waiting = classify(waitlisted, records).where(F.col("enrl_status") == WAITING)
-    rows = courses.with_course(waiting, courses.active_sections(records))
-    counted = courses.count_courses(rows, PERSON_TERM)
+    counted = courses.count_courses(waiting, courses.active_sections(records), PERSON_TERM)
     shelved = courses.shelve_courses(counted, PERSON_TERM, courses.waitlist_shelf(records.policy))
     listed = courses.spell_lists(shelved.where(F.size("runs") > 0), [courses.WAITLIST], max_bytes)
     return listed.drop("runs")

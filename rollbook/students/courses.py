@@ -71,12 +71,24 @@ def course_flows(schedules: DataFrame) -> DataFrame:
     )
 
 
-def count_courses(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_courses(
+    rows: DataFrame,
+    sections: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skew: Skew | None = None,
+) -> DataFrame:
     """Reduce rows to one per key and course, with their number ``n_rows`` and ``credits``.
 
-    After this step even a person with millions of rows has no more than the catalog has courses.
+    ``keys`` include the person. After this step even a person with millions of rows has no more
+    than the catalog has courses. If there is nobody like that, the rows are shuffled by person
+    alone, so that the lists need no shuffle of their own. ``skew`` knows hot people and sections.
     """
-    return rows.groupBy(*keys, "subject", "course_number").agg(
+    skew = skew or Skew(rows, ["pidm"], SECTION)
+    named = with_course(rows, sections, how, skew)
+    if not skew.hot_keys(["pidm"]):
+        named = named.repartition("pidm")
+    return named.groupBy(*keys, "subject", "course_number").agg(
         F.count("*").alias("n_rows"), F.sum("credit_hr").alias("credits")
     )
 
@@ -119,6 +131,7 @@ def shelve_courses(
     label = course_label("subject", "course_number")
     runs = collect_runs(label, "n_rows", [subject_first, "course_number"], "shelf")
     # The rows are distinct already, so shuffling them as they are beats shuffling partial lists.
+    # Spark leaves this shuffle out if they are partitioned by person already.
     shelved = counted.withColumn("shelf", shelf).repartition("pidm")
     return shelved.groupBy(*keys).agg(runs.alias("runs"), *totals)
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.jobs import all_jobs
+from rollbook.operators.sizing import SMALL_INPUT_SETTING
 from rollbook.plans.enrollment import enrollment_rows
 from rollbook.plans.freshmen import freshmen_rows
+from rollbook.plans.schedules import current_course_lists
 from rollbook.settings import EnrollmentSettings, FreshmenSettings
 from rollbook.sources import records
 from tests.support import assert_same, session_settings, statement_of, write_source
@@ -87,6 +89,20 @@ def test_a_building_block_needs_one_shuffle(spark, tables, plan_of, at_scale, na
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
 
+@pytest.mark.parametrize(("rows_of_first", "shuffles"), [(1, 1), (100, 2)])
+def test_course_lists_are_counted_in_a_shuffle_of_their_own_only_for_a_hot_person(
+    spark, college, tmp_path, plan_of, rows_of_first, shuffles
+):
+    for pidm in [1] * rows_of_first + list(range(2, 200)):
+        college.register(pidm)
+    with session_settings(spark, {SMALL_INPUT_SETTING: "0"}):
+        lists = current_course_lists(spark, college.write(tmp_path))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(lists), re.MULTILINE)) == shuffles
+    listed = {row.pidm: row.oth_registered for row in lists.collect()}
+    assert listed.pop(1) == ", ".join(["BIOL1010"] * rows_of_first)
+    assert listed == dict.fromkeys(range(2, 200), "BIOL1010")
+
+
 def test_a_table_filed_by_term_is_read_only_for_the_terms_needed(spark, tables, plan_of, tmp_path):
     def load(table):
         rows = spark.read.parquet(f"{tables.folder}/{table}.parquet")
