@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rollbook.llm.rows import join_written, unused_name
+from rollbook.llm.rows import join_written
 from rollbook.llm.texts import text_bytes
 from rollbook.operators.joins import flag_matches
 from rollbook.operators.ordered import number_rows
@@ -48,14 +48,21 @@ class ShardSettings:
         if not (1 <= self.shards <= _MAX_SHARDS and self.slack >= 0.001):
             raise ValueError(f"need 1 to {_MAX_SHARDS} shards and a slack of at least 0.001")
 
+    @property
+    def lots(self) -> int:
+        """In so many equal portions, each a quarter of a shard's slack, nodes are first placed."""
+        return round(4 * self.shards / self.slack)
+
 
 def shard_documents(docs: DataFrame, settings: ShardSettings = ShardSettings()) -> DataFrame:
     """Shard documents by bytes, keeping equal texts together as far as a shard can hold them.
 
     Each row gets ``doc_id``, ``size``, ``text_crc32``, ``shard`` and its ``slot`` there, from 0. A
-    null text is empty. Rows that share an id, or a text and a null id, stay in one shard.
+    null text is empty. Rows that share an id, or a text and a null id, stay in one shard, unless
+    they are enough to make the shards uneven. Then they are placed like rows with ids of their own.
     """
     rows = _measured(docs)
+    rows = _split_nodes(rows, _crowded_nodes(rows, settings))
     placed = materialize(join_written(rows, _shards_of(rows, settings), ["node"]), "placed")
     numbered = number_rows(placed, ["shard"], ["node", "text_hash"], "slot")
     slot = (F.col("slot") - 1).cast("bigint").alias("slot")
@@ -68,12 +75,14 @@ def write_shards(docs: DataFrame, output: str, settings: ShardSettings = ShardSe
     The files of a shard, in the order of their names, hold its rows in the order of their slots. A
     column that is itself named ``shard`` is replaced.
     """
-    node = unused_name(docs, "node")
-    shards = _shards_of(_measured(docs), settings).toDF(node, "shard")
-    placed = join_written(docs.drop("shard").withColumn(node, _node()), shards, [node])
-    order = ["shard", node, F.xxhash64(text_bytes())]
+    rows = _measured(docs)
+    crowded = _crowded_nodes(rows, settings)
+    shards = _shards_of(_split_nodes(rows, crowded), settings)
+    whole = docs.drop("shard").select(*_node_and_hash(), F.struct("*").alias("row"))
+    placed = join_written(_split_nodes(whole, crowded), shards, ["node"])
+    order = ["shard", "node", "text_hash"]
     in_order = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.drop(node).write.partitionBy("shard").parquet(output)
+    in_order.select("row.*", "shard").write.partitionBy("shard").parquet(output)
 
 
 def balanced_shards(
@@ -108,22 +117,43 @@ def balanced_shards(
     return placed.union(_level(nodes.where(~F.col("linked")), loads, mean, settings)).drop("size")
 
 
-def _node() -> Column:
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text_bytes()))
+def _node_and_hash() -> list[Column]:
+    text_hash = F.xxhash64(text_bytes())
+    node = F.coalesce(F.col("doc_id").cast("bigint"), text_hash)
+    return [node.alias("node"), text_hash.alias("text_hash")]
 
 
 def _measured(docs: DataFrame) -> DataFrame:
     text = text_bytes()
     rows = docs.select(
         "doc_id",
-        _node().alias("node"),
+        *_node_and_hash(),
         (F.length(text).cast("bigint") + ID_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash"),
     )
     return materialize(rows, "sizes")
 
 
+def _crowded_nodes(rows: DataFrame, settings: ShardSettings) -> DataFrame:
+    """The nodes of several rows that outweigh a lot, and so are fewer than the lots."""
+    lot_bytes = (rows.agg(F.sum("size")).first()[0] or 0) / settings.lots
+    is_crowded = (F.count("*") > 1) & (F.sum("size") > lot_bytes)
+    nodes = rows.groupBy("node").agg(is_crowded.alias("is_crowded"))
+    return materialize(nodes.where("is_crowded").select("node"), "crowded")
+
+
+def _split_nodes(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Make each row of a ``crowded`` node a node, named by its text and its number among copies."""
+    if crowded.isEmpty():
+        return rows
+    repeats = join_written(rows, crowded, ["node"], "left_semi")
+    # Once written down, the places stay the same when a task is run again.
+    repeats = materialize(repeats.withColumn("place", F.monotonically_increasing_id()), "repeats")
+    apart = number_rows(repeats, ["node", "text_hash"], ["place"], "copy")
+    apart = apart.withColumn("node", F.xxhash64("node", "text_hash", "copy")).drop("place", "copy")
+    return join_written(rows, crowded, ["node"], "left_anti").unionByName(apart)
+
+
 def _shards_of(rows: DataFrame, settings: ShardSettings) -> DataFrame:
     def place() -> DataFrame:
         # Copies are tied to the first of them, so n copies make n - 1 links.
@@ -141,9 +171,9 @@ def _level(nodes: DataFrame, loads: list[int], mean: float, settings: ShardSetti
     Small nodes are hashed into a fixed number of lots. The large ones, which are as few because
     they are large, are lots of their own. From the heaviest down, a lot joins the lightest shard.
     """
-    n_lots = round(4 * settings.shards / settings.slack)
     is_large, draw = F.col("size") > mean * settings.slack / 4, F.xxhash64("node")
-    nodes = nodes.withColumn("lot", F.when(is_large, draw).otherwise(F.pmod(draw, F.lit(n_lots))))
+    shared_lot = F.pmod(draw, F.lit(settings.lots))
+    nodes = nodes.withColumn("lot", F.when(is_large, draw).otherwise(shared_lot))
     lots = nodes.groupBy("lot").agg(F.sum("size").alias("size")).select("size", "lot").collect()
     lightest, places = sorted((load, shard) for shard, load in enumerate(loads)), []
     for size, lot in sorted(lots, reverse=True):

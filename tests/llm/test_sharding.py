@@ -50,6 +50,22 @@ def test_a_group_too_large_for_a_shard_fills_one_and_spills_over(spark, chance,
     assert max(shards_by_text(found)[zlib.crc32(flood.encode())].values()) > 0.9 * fitting
 
 
+def test_shards_stay_even_when_one_row_or_id_is_repeated_very_often(spark, tmp_path):
+    rows = [(doc_id, f"text {doc_id:03d}") for doc_id in range(200)]
+    rows += [rows[7]] * 300 + [(None, "text 007")] * 150
+    rows += [(8, f"more {number:03d}") for number in range(150)]
+    docs, settings = documents(spark, rows), ShardSettings(shards=8, max_rounds=1)
+    found = shard_documents(docs, settings).collect()
+    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
+    assert_even_and_gapless(found, 8, slack=0.01)
+
+    write_shards(docs, str(tmp_path / "out"), settings)
+    written = pq.read_table(tmp_path / "out").to_pylist()
+    assert by_repr(
+        (row["doc_id"], zlib.crc32(row["text"].encode()), row["shard"]) for row in written
+    ) == by_repr((row.doc_id, row.text_crc32, row.shard) for row in found)
+
+
 def test_full_shards_trade_nodes_until_communities_are_together(spark, chance):
     ids = chance.sample(range(10_000), 480)
     communities = [ids[start : start + 12] for start in range(0, 480, 12)]
