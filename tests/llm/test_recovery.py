@@ -30,23 +30,28 @@ def start_all(spark, pool, folder: str) -> dict:
     return {job: pool.submit(run, job) for job in JOBS}
 
 
+def stages_run_again(tracker, job_ids) -> int:
+    jobs = filter(None, map(tracker.getJobInfo, job_ids))
+    stages = (tracker.getStageInfo(stage_id) for job in jobs for stage_id in job.stageIds)
+    return sum(stage.currentAttemptId > 0 for stage in stages if stage)
+
+
 @pytest.fixture(scope="module")
 def runs(spark, data_root):
     """Each job's undisturbed and disturbed result, and the number of stages that were run again."""
     folder, tracker = str(data_root / "sf0.001"), spark.sparkContext.statusTracker()
     outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    struck, retried = set(), set()
+    struck, retries = set(), 0
     with ThreadPoolExecutor(len(JOBS)) as pool:
         wait((calm := start_all(spark, pool, folder)).values())
         disturbed = start_all(spark, pool, folder)
         while wait(disturbed.values(), timeout=0.5).not_done:
-            stages = map(tracker.getStageInfo, tracker.getActiveStageIds())
-            retried |= {stage.stageId for stage in stages if stage and stage.currentAttemptId}
             # No Spark job is struck twice, since Spark gives up on a stage that keeps failing.
             if (running := set(tracker.getActiveJobsIds())) and not running & struck:
+                retries += stages_run_again(tracker, struck)
                 outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-                struck |= running | set(tracker.getActiveJobsIds())
-    return calm, disturbed, len(retried)
+                struck = running | set(tracker.getActiveJobsIds())
+    return calm, disturbed, retries
 
 
 @pytest.mark.parametrize("job", JOBS)
