@@ -28,7 +28,8 @@ class Detector:
     """One kind of secret.
 
     Every match of ``pattern`` must begin with one of the ASCII ``keywords``, in either case or, if
-    ``by_shape``, in its shape. The secret is the group named ``secret``, or else the whole match.
+    ``by_shape``, in its shape. The secret, which is validated and redacted, is the group named
+    ``secret``, or else the whole match.
     """
 
     kind: str
@@ -80,8 +81,9 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) ->
     """Every row with its ``secrets``, in place of any column of that name.
 
     These are (``kind``, ``start``, ``end``) in code points, the end exclusive, ordered by start and
-    then as the detectors are. Matches of one kind are leftmost and do not overlap; an invalid one
-    is dropped, but still uses up its characters. A null or empty text has no secrets.
+    then as the detectors are. A span is a whole match, so that of an assignment begins at its
+    keyword. Matches of one kind are leftmost and do not overlap; an invalid one is dropped, but
+    still uses up its characters. A null or empty text has no secrets.
     """
     spans = "array<struct<kind: string, start: bigint, end: bigint>>"
     scanner = _Scanner(detectors)
@@ -94,15 +96,15 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with ``placeholder`` for each run of overlapping secrets.
 
-    Texts without secrets, also null ones, stay as they are. If there is a column ``n_chars``, it
-    follows the length of a changed text.
+    An assignment loses only its value. Texts without secrets, also null ones, stay as they are. If
+    there is a column ``n_chars``, it follows the length of a changed text.
     """
     scanner = _Scanner(detectors)
 
     def redacted(raw: bytes) -> str | None:
         text = raw.decode(errors="replace")
         between, done = [], 0
-        for _, start, end in scanner.spans(text):
+        for _, start, end in scanner.spans(text, whole=False):
             if start >= done:
                 between.append(text[done:start])
             done = max(done, end)
@@ -122,7 +124,7 @@ class _Scanner:
         self._patterns = [re.compile(detector.pattern, re.ASCII) for detector in detectors]
         self._in_text, self._in_shape = self._automaton(False), self._automaton(True)
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
+    def spans(self, text: str, whole: bool = True) -> list[tuple[str, int, int]]:
         found, resume = [], [0] * len(self._detectors)
         for start, number in sorted(self._hits(text)):
             if start >= resume[number] and (match := self._patterns[number].match(text, start)):
@@ -130,7 +132,8 @@ class _Scanner:
                 detector, group = self._detectors[number], match.re.groupindex.get("secret", 0)
                 is_intact = detector.checksum is None or detector.checksum(match[group])
                 if is_intact and len(match[group]) >= detector.min_length:
-                    found.append((match.start(group), number, match.end(group)))
+                    first, end = match.span(0 if whole else group)
+                    found.append((first, number, end))
         return [(self._detectors[number].kind, start, end) for start, number, end in sorted(found)]
 
     def _hits(self, text: str) -> set[tuple[int, int]]:

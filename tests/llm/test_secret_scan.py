@@ -48,7 +48,7 @@ def test_the_general_kinds_equal_scanning_whole_texts(spark, chance, tmp_path):
     expected = []
     for doc_id, text in enumerate(texts):
         spans = sorted(
-            (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, group, length) in enumerate(GENERAL)
             for match in re.finditer(pattern, text or "", re.ASCII)
             if len(match[group]) >= length
@@ -60,6 +60,12 @@ def test_the_general_kinds_equal_scanning_whole_texts(spark, chance, tmp_path):
     assert by_repr(secret_findings(spark, str(tmp_path)).collect()) == by_repr(expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_judged_by_its_value(spark):
+    rows = [(1, f"é token = '{'ab' * 16}'"), (2, "password = 1234567")]
+    found = dict(find_secrets(documents(spark, rows)).select("doc_id", "secrets").collect())
+    assert found == {1: [("assign", 2, 43), ("hex", 11, 43)], 2: []}
+
+
 def test_a_credential_counts_only_with_its_checksum(spark):
     valid = [
         ("github", crc_token("ghp_")),
