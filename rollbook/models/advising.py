@@ -1,11 +1,12 @@
 """Course suggestions for continuing students."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.terms import main_term_before
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ordered import top_rows
+from rollbook.operators.sizing import input_bytes, tasks_for
 from rollbook.scratch import materialize
 from rollbook.settings import TARGET_TERM
 from rollbook.sources.records import Source, open_records
@@ -13,6 +14,9 @@ from rollbook.students.courses import course_flows, enrolled_courses, term_sched
 
 # Popularity is too light to outweigh any rule; it only fills lists that would stay short.
 _POPULARITY_WEIGHT = 1e-9
+# A student has hundreds of candidates, and a task holds those of all its students.
+_STUDENTS_PER_TASK = 5000
+_MAX_BROADCAST_MODEL_BYTES = 8 << 20
 
 
 def course_recommendations(
@@ -44,20 +48,38 @@ def course_recommendations(
         )
         .where(F.col("last_courses").isNotNull())
     )
+    scores = _score(materialize(students, "students"), rules, popular, choices)
+    best = top_rows(scores, ["pidm"], [F.desc("score"), "course"], choices, "choice_no")
+    return best.select("pidm", "choice_no", "course", "score")
+
+
+def _score(students: DataFrame, rules: DataFrame, popular: DataFrame, choices: int) -> DataFrame:
+    """The ``score`` of each student's candidates: untaken courses that follow or are popular."""
+    model = rules.withColumn("place", F.lit(0)).unionByName(popular.withColumn("course", F.lit("")))
+
+    def cue(course: Column, place: Column) -> Column:
+        return F.struct(course.alias("course"), place.alias("place"))
+
     # A student with n courses finds enough new ones among the n + choices most popular.
     places = F.sequence(F.lit(1), F.size("taken") + choices)
-    by_course = students.select("pidm", "taken", F.explode("last_courses").alias("course"))
-    by_place = students.select("pidm", "taken", F.explode(places).alias("place"))
-    from_rules = lookup_join(by_course, rules, ["course"], "inner").drop("course")
-    from_popularity = lookup_join(by_place, popular, ["place"], "inner").drop("place")
-    scores = (
-        from_rules.unionByName(from_popularity)
-        .where(~F.array_contains("taken", F.col("next_course")))
-        .groupBy("pidm", F.col("next_course").alias("course"))
+    cues = F.concat(
+        F.transform("last_courses", lambda course: cue(course, F.lit(0))),
+        F.transform(places, lambda place: cue(F.lit(""), place)),
+    )
+    tasks = tasks_for(students, students.count(), _STUDENTS_PER_TASK)
+    cued = students.repartition(tasks, "pidm").select("pidm", "taken", F.inline(cues))
+    if input_bytes(model) <= _MAX_BROADCAST_MODEL_BYTES:
+        candidates = cued.join(F.broadcast(model), ["course", "place"])
+    else:
+        candidates = lookup_join(cued, model, ["course", "place"], "inner")
+    # After a broadcast the candidates are in place already, and Spark leaves this shuffle out.
+    return (
+        candidates.where(~F.array_contains("taken", F.col("next_course")))
+        .select("pidm", F.col("next_course").alias("course"), "score")
+        .repartition(tasks, "pidm")
+        .groupBy("pidm", "course")
         .agg(F.sum("score").alias("score"))
     )
-    best = top_rows(scores, ["pidm"], [F.desc("score"), "course"], choices, "choice_no")
-    return best.select("pidm", "choice_no", "course", "score")
 
 
 def _learn(schedules: DataFrame, min_confidence: float) -> tuple[DataFrame, DataFrame]:
