@@ -7,13 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
 from rollbook.llm.bin_completion import complete_bins
 from rollbook.llm.encoding import ID_BYTES, Encoder
 from rollbook.llm.rows import unused_name
-from rollbook.llm.texts import per_text
+from rollbook.llm.texts import chunk_sized_batches, per_text
 from rollbook.scratch import materialize
 
 
@@ -55,24 +54,29 @@ def pack(
 
     Pieces have a ``length`` from 1 to ``max_tokens``. They are dealt evenly into groups of about
     ``group_pieces``, whatever their ids or their order, and each group is packed by bin completion,
-    which may try ``max_fillings`` alternatives. Each group ends in a partly filled sequence. Drop
-    wide columns beforehand if they are not needed.
+    which may try ``max_fillings`` alternatives. Each group ends in a partly filled sequence. Only
+    the lengths of a group are held in memory; the other columns stream past their places.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType([*pieces.schema]).add("sequence_id", LongType()).add("offset", LongType())
-    number, group = unused_name(pieces, "number"), unused_name(pieces, "group")
+    number = unused_name(pieces, "number")
     # Once written down, the numbers stay the same when a task is run again.
-    numbered = materialize(pieces.withColumn(number, F.monotonically_increasing_id()), "pieces")
+    with chunk_sized_batches(pieces.sparkSession):
+        numbered = materialize(pieces.withColumn(number, F.monotonically_increasing_id()), "pieces")
     n_groups = numbered.count() // group_pieces + 1
 
     def pack_group(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
-        members = members.sort_by(number).drop_columns([number, group])
+        members = members.sort_by(number)
         sequences, offsets = _places(members["length"].to_pylist(), max_tokens, max_fillings)
-        members = members.append_column("sequence_id", [sequences * n_groups + key[0].as_py()])
-        return members.append_column("offset", [offsets])
-
-    dealt = numbered.withColumn(group, F.pmod(F.xxhash64(number), F.lit(n_groups)))
-    return dealt.groupBy(group).applyInArrow(pack_group, schema)
+        sequence_ids = sequences * n_groups + key[0].as_py()
+        return pa.table({number: members[number], "sequence_id": sequence_ids, "offset": offsets})
+
+    group = F.pmod(F.xxhash64(number), F.lit(n_groups)).alias("group")
+    places = (
+        numbered.select(number, "length", group)
+        .groupBy("group")
+        .applyInArrow(pack_group, f"{number} bigint, sequence_id bigint, offset bigint")
+    )
+    return numbered.join(places.hint("shuffle_hash"), number).drop(number)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

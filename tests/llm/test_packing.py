@@ -4,16 +4,19 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rollbook.llm.bin_completion import best_fit, complete_bins, fewest_bins
 from rollbook.llm.encoding import Encoder
 from rollbook.llm.packing import assemble_sequences, cut_into_pieces, pack, tokenizer_file
 from rollbook.llm.queries import packed_sequences
+from rollbook.llm.texts import BATCH_BYTES_SETTING, CHUNK_BYTES
 from tests.llm.prose import by_repr, documents, invented_text
 
 
@@ -100,3 +103,17 @@ def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spar
     assert by_repr(row[:5] for row in found) == [(*p[:4], zlib.crc32(p[4])) for p in expected]
     lengths = [row.length for row in found]
     assert len(gapless_sequences(found, 2048)) <= fewest_bins(lengths, 2048) + 1
+
+
+def test_packing_holds_neither_a_group_nor_a_large_batch_of_wide_rows(spark, capsys):
+    def batch_bytes(ids: pa.Array) -> pa.Array:
+        return pa.array([ids.nbytes] * len(ids))
+
+    ids = F.rpad(F.col("id").cast("string"), 1 << 16, "x").cast("binary")
+    pieces = spark.range(100, numPartitions=1).withColumns({"length": F.lit(4), "ids": ids})
+    packed = pack(pieces.withColumn("batch_bytes", F.arrow_udf(batch_bytes, "bigint")("ids")), 8)
+    packed.explain()
+    [grouped] = [line for line in capsys.readouterr().out.splitlines() if "GroupsInArrow" in line]
+    assert "ids#" not in grouped
+    assert packed.where(F.col("batch_bytes") <= 2 * CHUNK_BYTES).count() == 100
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
