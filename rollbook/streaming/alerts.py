@@ -1,14 +1,17 @@
 """Live lists for offices that must act: lost full-time status, and registrations despite a hold."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.academics import is_full_time
 from rollbook.functions.choices import or_zero
 from rollbook.operators.intervals import covering_join, without_overlaps
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import prefilter
 from rollbook.operators.ordered import OrderedGroups
-from rollbook.operators.skew import Skew
+from rollbook.operators.sizing import tasks_for
+from rollbook.operators.skew import Skew, split_hot
 from rollbook.scratch import materialize, new_folder
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.schemas import CREDIT_TOTAL
@@ -25,6 +28,7 @@ from rollbook.students.registrations import (
     with_seat_flag,
 )
 
+_CHANGES_PER_TASK = 1_000_000
 _EVENT = [*REGISTRATION, "rsts_date"]
 _DROPS = (
     f"pidm bigint, term_code string, peak_credits {CREDIT_TOTAL}, "
@@ -55,9 +59,10 @@ def stream_full_time_drops(
         changes.compact(lambda crowded: deciding_rows(crowded, _EVENT))
         touched = materialize(rows.select(*PERSON_TERM).distinct(), "touched")
         terms = changes.partitions_of(touched)
-        skew = Skew(changes.read(terms), PERSON_TERM, REGISTRATION)
-        theirs = lookup_join(changes.read(terms), touched, PERSON_TERM, "left_semi", skew)
-        found = full_time_drops(theirs, records, skew)
+        stored = changes.read(terms)
+        found = full_time_drops(prefilter(stored, touched), records, Skew(stored, PERSON_TERM))
+        # The prefilter lets some other students through, each with all their changes.
+        found = found.join(touched, PERSON_TERM, "left_semi")
         drops.upsert(batch, found, remove=drops.read(terms, touched))
 
     drain(stream, store, apply_batch)
@@ -65,14 +70,26 @@ def stream_full_time_drops(
 
 
 def full_time_drops(changes: DataFrame, records: Records, skew: Skew | None = None) -> DataFrame:
-    """Follow each student's load through a term's dated changes; keep those who end part-time."""
+    """Follow each student's load through a term's dated changes; keep those who end part-time.
+
+    One shuffle by person and term serves all steps. Only hot students are followed in slices.
+    """
+    hot, others = split_hot(changes, PERSON_TERM, skew)
+    tasks = tasks_for(changes, changes.count(), _CHANGES_PER_TASK)
+    found = _drops(others.repartition(tasks, *PERSON_TERM), records, OrderedGroups.whole)
+    return found if hot is None else found.union(_drops(hot, records, OrderedGroups.sliced))
+
+
+def _drops(
+    changes: DataFrame, records: Records, in_order: Callable[..., OrderedGroups]
+) -> DataFrame:
     policy = records.policy
     counted = or_zero(F.when(in_scope(policy) & F.col("is_seated"), F.col("credit_hr")))
     states = with_seat_flag(deciding_rows(changes, _EVENT), records).select(
         *_EVENT, counted.alias("credits")
     )
     steps = (
-        OrderedGroups.of(states, REGISTRATION, ["rsts_date"], skew)
+        in_order(states, REGISTRATION, ["rsts_date"])
         .max_before("previous", F.struct("rsts_date", "credits"))
         .rows.groupBy(*PERSON_TERM, "rsts_date")
         .agg(F.sum(F.col("credits") - or_zero("previous.credits")).alias("step"))
@@ -80,7 +97,7 @@ def full_time_drops(changes: DataFrame, records: Records, skew: Skew | None = No
     after = F.col("before") + F.col("step")
     falls_below = is_full_time("before", policy) & ~is_full_time(after, policy)
     return (
-        OrderedGroups.of(steps, PERSON_TERM, ["rsts_date"], skew)
+        in_order(steps, PERSON_TERM, ["rsts_date"])
         .sum_before("before", "step")
         .rows.groupBy(*PERSON_TERM)
         .agg(
