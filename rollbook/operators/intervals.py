@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.choices import first_match
 from rollbook.functions.times import clock_seconds
-from rollbook.operators.joins import lookup_join
+from rollbook.operators.joins import lookup_join, prefilter
 from rollbook.operators.ordered import OrderedGroups
+from rollbook.operators.sizing import fits_broadcast
 
 # Widths of the time grids, as powers of two of a second: about an hour, 12 days, 8 years, and more
 # than any timestamp can span.
@@ -63,12 +64,13 @@ def covering_join(
 
     An interval is filed in the finest time grid on which it touches at most two cells, and a point
     looks into its own cell of every grid. A point thus meets only nearby intervals of its key,
-    and an interval that stays open for decades is stored no more than twice.
+    and an interval that stays open for decades is stored no more than twice. Most looks go into
+    empty cells, and are dropped before any shuffle.
     """
 
     def cell(time: str, bits: int) -> Column:
         number = F.shiftright(clock_seconds(time), bits)
-        return F.struct(F.lit(bits).alias("_grid"), number.alias("_cell"))
+        return F.struct(F.lit(bits).alias("_grid"), number.alias("_grid_cell"))
 
     length = clock_seconds(end) - clock_seconds(start)
     end_cells = first_match(
@@ -76,8 +78,10 @@ def covering_join(
     )
     filed = intervals.select("*", F.inline(F.array_distinct(end_cells)))
     probes = points.select("*", F.inline(F.array(*(cell(at, bits) for bits in _GRID_BITS))))
+    address = [*keys, "_grid", "_grid_cell"]
+    promising = probes if fits_broadcast(filed) else prefilter(probes, filed.select(*address))
     return (
-        lookup_join(probes, filed, [*keys, "_grid", "_cell"], "inner")
+        lookup_join(promising, filed, address, "inner")
         .where(F.col(at).between(F.col(start), F.col(end)))
-        .drop("_grid", "_cell")
+        .drop("_grid", "_grid_cell")
     )

@@ -124,8 +124,11 @@ def stream_hold_violations(
     alerts = StoredTable(spark, f"{store}/alerts", "term_code", _ALERTS)
 
     def apply_batch(batch: str, rows: DataFrame) -> None:
+        # Repeats are dropped only among the few rows that meet a hold.
         blocked = (
-            covering_join(rows.distinct(), held, ["pidm"], "rsts_date", "owns_from", "to_date")
+            covering_join(rows, held, ["pidm"], "rsts_date", "owns_from", "to_date")
+            .select(*_EVENT, "hold_type", "from_date")
+            .distinct()
             .groupBy(*_EVENT)
             .agg(F.count("*").alias("n_hold_types"), F.min("from_date").alias("held_since"))
         )
