@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from rollbook.sources.schemas import TABLES, require_columns, with_source_names
 
 UNPARSED = "unparsed_text"
+ROWS_PER_FILE = 250_000
+
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 _FORMAT = {
     "header": True,
@@ -22,8 +26,12 @@ _FORMAT = {
 
 
 def write_extract(rows: DataFrame, table: str, folder: str) -> None:
-    """Export rows of a source table to a new folder, under the source's column names."""
-    writer = with_source_names(rows, table).write.options(**_FORMAT)
+    """Export rows of a source table to a new folder, under the source's column names.
+
+    Files are of bounded size, since one in which a field spans lines must be read by one task.
+    """
+    named = with_source_names(rows, table)
+    writer = named.write.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(folder)
 
 
@@ -31,13 +39,16 @@ def read_extract(spark: SparkSession, table: str, folder: str) -> DataFrame:
     """Read an extract with the table's declared types and the library's column names.
 
     Columns may come in any order and extra ones are ignored, but all files must agree and none
-    may be missing. A row that does not parse keeps its text in ``unparsed_text``.
+    may be missing. A row that does not parse keeps its text in ``unparsed_text``. Files that are
+    too large for one task are split among several, unless a field spans lines.
     """
     fields = TABLES[table]
     # Spark reads quoted empty text as null unless the null marker is something else.
     options = {**_FORMAT, "multiLine": True, "nullValue": uuid.uuid4().hex}
     header = spark.read.options(**options).csv(folder).columns
     require_columns(table, fields, header)
+    if _has_large_file(spark, folder) and _has_one_record_per_line(spark, folder):
+        options["multiLine"] = False
     types = {field.column: field.type for field in fields}
     schema = ", ".join(f"`{name}` {types.get(name.lower(), 'string')}" for name in header)
     return (
@@ -46,3 +57,15 @@ def read_extract(spark: SparkSession, table: str, folder: str) -> DataFrame:
         .csv(folder)
         .select(*(F.col(field.column).alias(field.name) for field in fields), UNPARSED)
     )
+
+
+def _has_large_file(spark: SparkSession, folder: str) -> bool:
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sizes = spark.read.format("binaryFile").load(folder).select("length")
+    return not sizes.where(F.col("length") > task_bytes).isEmpty()
+
+
+def _has_one_record_per_line(spark: SparkSession, folder: str) -> bool:
+    """Whether every quote belongs to a quoted field that ends on the line where it begins."""
+    line = F.col("value")
+    return spark.read.text(folder).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
